@@ -69,7 +69,7 @@ def cohort_stream_share(charts: DataFrame, study: Study = DEFAULT_STUDY) -> Data
     months = (
         mark_cohort(tracks.agg(F.sum("streams").alias("streams")), charts, study)
         .groupBy("region", "month")
-        .agg(sum_where("in_cohort", "streams").alias("cohort_streams"), F.sum("streams").alias("all_streams"))
+        .agg(sum_where(F.col("in_cohort"), "streams").alias("cohort_streams"), F.sum("streams").alias("all_streams"))
         .withColumn("share", F.col("cohort_streams") / F.col("all_streams"))
     )
     history = Window.partitionBy("region").orderBy("month")

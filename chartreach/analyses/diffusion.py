@@ -36,9 +36,9 @@ def spread_from_origin(charts: DataFrame, study: Study = DEFAULT_STUDY) -> DataF
     histogram = abroad.groupBy("region", "lag").count().withColumns(running)
     return histogram.groupBy("region").agg(
         F.sum(count).alias("track_count"),
-        sum_where(lag < 0, count).alias("earlier"),
-        sum_where(lag == 0, count).alias("same_day"),
-        sum_where(lag > 0, count).alias("later"),
+        sum_where(lag < 0, "count").alias("earlier"),
+        sum_where(lag == 0, "count").alias("same_day"),
+        sum_where(lag > 0, "count").alias("later"),
         (F.sum(lag * count) / F.sum(count)).alias("mean_lag"),
         F.avg(F.when(holds_median(), lag)).alias("median_lag"),
     )

@@ -69,13 +69,14 @@ def cohort_funnel(charts: DataFrame, features: DataFrame, study: Study = DEFAULT
     tracks = counts.withColumn("member", member).join(catalogue_coverage(features), "track_id", "left")
 
     member, copies = F.col("member"), F.col("complete_copies")
-    return tracks.groupBy("region").agg(
+    regions = tracks.withColumn("pairs", F.col("year_rows") * copies).groupBy("region")
+    return regions.agg(
         F.sum("all_rows").alias("all_rows"),
         F.sum("year_rows").alias("year_rows"),
         sum_where(member, "year_rows").alias("cohort_rows"),
         sum_where(member & copies.isNotNull(), "year_rows").alias("matched_rows"),
         sum_where(member & (copies > 0), "year_rows").alias("complete_rows"),
-        sum_where(member, F.col("year_rows") * copies).alias("joined_rows"),
+        sum_where(member, "pairs").alias("joined_rows"),
     )
 
 

@@ -20,6 +20,7 @@ from chartreach.functions.parsing import parse_decimal, parse_rank, parse_stream
 from chartreach.functions.statistics import TIE_DECIMALS
 from chartreach.operators.joins import join_lookup
 from chartreach.schemas import CHART_COLUMNS, PROFILE_VALUES, STREAM_PREDICTORS
+from chartreach.sources.catalog import sql_over
 from chartreach.sources.monthly import MONTH
 from chartreach.study import DEFAULT_STUDY, Study
 
@@ -121,4 +122,4 @@ def stream_concentration_sql(view: DataFrame, limit: int = 30, min_regions: int
 
 
 def _ask(view: DataFrame, query: str) -> DataFrame:
-    return sql.sql_over(view, "cohort_view", query)
+    return sql_over(view, "cohort_view", query)

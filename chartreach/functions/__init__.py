@@ -1,12 +1 @@
-"""Column expressions. All are built-in Spark functions and behave alike with ANSI mode on or off."""
-
-from __future__ import annotations
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-ColumnOrName = Column | str
-
-
-def as_column(column: ColumnOrName) -> Column:
-    return F.col(column) if isinstance(column, str) else column
+"""Expressions on named columns. All are built-in Spark functions and behave alike with ANSI mode on or off."""

@@ -5,31 +5,29 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chartreach.functions import ColumnOrName, as_column
-
 SECONDS_PER_DAY = 24 * 60 * 60
 
 
-def month_key(day: ColumnOrName) -> Column:
+def month_key(day: str) -> Column:
     """``yyyy-MM`` of a date, or of ``yyyy-MM-dd`` text."""
-    return F.substring(as_column(day).cast("string"), 1, 7)
+    return F.substring(F.col(day).cast("string"), 1, 7)
 
 
-def week_start(day: ColumnOrName) -> Column:
+def week_start(day: str) -> Column:
     """The Monday on or before a date."""
     return F.trunc(day, "week")
 
 
-def utc_date(timestamp: ColumnOrName) -> Column:
+def utc_date(timestamp: str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / SECONDS_PER_DAY).cast("int"))
 
 
-def span_days(day: ColumnOrName) -> Column:
+def span_days(day: str) -> Column:
     """Aggregate: days from a group's first date to its last. Gaps count, and a single day gives 0."""
     return F.datediff(F.max(day), F.min(day))
 
 
-def days_of_month(day: ColumnOrName) -> Column:
+def days_of_month(day: str) -> Column:
     """Aggregate: the number of distinct dates of a group that lies within one month.
 
     The days are bits of one number, which spares the extra shuffle of a distinct count.

@@ -1,66 +1,47 @@
-"""Readings of raw text. Text that doesn't fit a reading gives null and never fails the job.
-
-Every cast sits behind a pattern. Spark's casts accept more than these readings do ("2021-3", "1d",
-"NaN"), and a cast that fails costs an exception per row.
-"""
+"""Readings of raw text columns. Text that doesn't fit a reading gives null and never fails the job."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chartreach.functions import ColumnOrName, as_column
-
-# The text formats of the raw exports.
-TRACK_ID_PATTERN = r"/track/([A-Za-z0-9]+)"
-ARTIST_ID_PATTERN = r"'([A-Za-z0-9]+)'"
-DAY_PATTERN = r"\A(?!0000)\d\d\d\d-\d\d-\d\d\z"
-LOOSE_DAY_PATTERN = r"\A(?!0000)\d{4}([-/])\d\d?\1\d\d?(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
-WHOLE_NUMBER_PATTERN = r"\A *[+-]?\d+(?:\.\d*)? *\z"
-DECIMAL_PATTERN = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
+from chartreach.functions import sql
+from chartreach.functions.sql import identifier
 
 
-def extract_track_id(url: ColumnOrName = "url") -> Column:
+def extract_track_id(column: str = "url") -> Column:
     """The letters and digits after ``/track/``: '' if the link has none, null for a null link."""
-    return F.regexp_extract(url, TRACK_ID_PATTERN, 1)
+    return F.expr(sql.track_id(identifier(column)))
 
 
-def extract_artist_ids(artist_ids: ColumnOrName = "artist_ids") -> Column:
+def extract_artist_ids(column: str = "artist_ids") -> Column:
     """The distinct ids of a list written as ``['a1', 'b2']``, sorted."""
-    return F.sort_array(F.array_distinct(F.regexp_extract_all(artist_ids, F.lit(ARTIST_ID_PATTERN), 1)))
+    return F.expr(sql.artist_ids(identifier(column)))
 
 
-def parse_date(text: ColumnOrName = "chart_date") -> Column:
+def parse_date(column: str = "chart_date") -> Column:
     """A real date written exactly as ``yyyy-MM-dd``."""
-    text = as_column(text)
-    return F.when(text.rlike(DAY_PATTERN), text.try_cast("date"))
+    return F.expr(sql.date(identifier(column)))
 
 
-def parse_loose_date(text: ColumnOrName = "chart_date") -> Column:
+def parse_loose_date(column: str = "chart_date") -> Column:
     """A real date that may use slashes, lack leading zeros or carry a time: ``2021/3/5 08:00:00``."""
-    text = as_column(text)
-    date_part = F.replace(F.substring_index(text, " ", 1), F.lit("/"), F.lit("-"))
-    return F.when(text.rlike(LOOSE_DAY_PATTERN), date_part.try_cast("date"))
+    return F.expr(sql.loose_date(identifier(column)))
 
 
-def parse_whole_number(text: ColumnOrName, data_type: str = "bigint") -> Column:
+def parse_whole_number(column: str, data_type: str = "bigint") -> Column:
     """A whole number with any fraction cut off, since exports often write 123 as ``123.0``."""
-    text = as_column(text)
-    return F.when(text.rlike(WHOLE_NUMBER_PATTERN), F.substring_index(text, ".", 1).try_cast(data_type))
+    return F.expr(sql.whole_number(identifier(column), data_type))
 
 
-def parse_streams(text: ColumnOrName = "streams") -> Column:
-    return parse_whole_number(text, "bigint")
+def parse_streams(column: str = "streams") -> Column:
+    return parse_whole_number(column, "bigint")
 
 
-def parse_rank(text: ColumnOrName = "chart_rank") -> Column:
-    return parse_whole_number(text, "int")
+def parse_rank(column: str = "chart_rank") -> Column:
+    return parse_whole_number(column, "int")
 
 
-def parse_decimal(text: ColumnOrName) -> Column:
+def parse_decimal(column: str) -> Column:
     """A finite double, with optional outer spaces, sign and exponent."""
-    text = as_column(text)
-    number = text.try_cast("double")
-    return F.when(text.rlike(DECIMAL_PATTERN) & (F.abs(number) < math.inf), number)
+    return F.expr(sql.decimal(identifier(column)))

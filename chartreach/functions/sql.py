@@ -1,20 +1,23 @@
-"""The readings of ``parsing`` and the aggregates of ``statistics`` as Spark SQL text.
+"""The library's readings and aggregates as Spark SQL text.
 
-A stored view is text, and must work for users who have not imported this library.
+They are defined as text because a stored view is text, and must work for users who have not imported this
+library. ``parsing``, ``statistics`` and ``text`` offer the same expressions as columns.
+
+Every cast of raw text sits behind a pattern. Spark's casts accept more than the readings do ("2021-3",
+"1d", "NaN"), and a cast that fails costs an exception per row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
-from chartreach.functions.parsing import DAY_PATTERN, DECIMAL_PATTERN, TRACK_ID_PATTERN, WHOLE_NUMBER_PATTERN
-from chartreach.functions.text import any_case_pattern
-
+import re
 
-def sql_over(rows: DataFrame, name: str, query: str) -> DataFrame:
-    """Run a query in which ``name`` stands for ``rows``. No view is left behind in the session."""
-    template = query.replace("{", "{{").replace("}", "}}").replace(name, "{rows}")
-    return rows.sparkSession.sql(template, rows=rows)
+# The text formats of the raw exports.
+TRACK_ID_PATTERN = r"/track/([A-Za-z0-9]+)"
+ARTIST_ID_PATTERN = r"'([A-Za-z0-9]+)'"
+DAY_PATTERN = r"\A(?!0000)\d\d\d\d-\d\d-\d\d\z"
+LOOSE_DAY_PATTERN = r"\A(?!0000)\d{4}([-/])\d\d?\1\d\d?(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
+WHOLE_NUMBER_PATTERN = r"\A *[+-]?\d+(?:\.\d*)? *\z"
+DECIMAL_PATTERN = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
 
 
 def identifier(*parts: str) -> str:
@@ -26,26 +29,35 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("\n", "\\n") + "'"
 
 
-def contains_text(column: str, text: str) -> str:
-    return f"{column} RLIKE {literal(any_case_pattern(text))}"
+def contains_text(value: str, text: str) -> str:
+    return f"{value} RLIKE {literal('(?iu)' + re.escape(text))}"
 
 
 def track_id(url: str) -> str:
     return f"regexp_extract({url}, {literal(TRACK_ID_PATTERN)}, 1)"
 
 
+def artist_ids(text: str) -> str:
+    return f"sort_array(array_distinct(regexp_extract_all({text}, {literal(ARTIST_ID_PATTERN)}, 1)))"
+
+
 def date(text: str) -> str:
-    return f"CASE WHEN {text} RLIKE {literal(DAY_PATTERN)} THEN try_cast({text} AS DATE) END"
+    return _if_matching(text, DAY_PATTERN, f"try_cast({text} AS DATE)")
+
+
+def loose_date(text: str) -> str:
+    date_part = f"replace(substring_index({text}, ' ', 1), '/', '-')"
+    return _if_matching(text, LOOSE_DAY_PATTERN, f"try_cast({date_part} AS DATE)")
 
 
 def whole_number(text: str, data_type: str) -> str:
-    number = f"try_cast(substring_index({text}, '.', 1) AS {data_type})"
-    return f"CASE WHEN {text} RLIKE {literal(WHOLE_NUMBER_PATTERN)} THEN {number} END"
+    digits = f"substring_index({text}, '.', 1)"
+    return _if_matching(text, WHOLE_NUMBER_PATTERN, f"try_cast({digits} AS {data_type})")
 
 
 def decimal(text: str) -> str:
     number = f"try_cast({text} AS DOUBLE)"
-    return f"CASE WHEN {text} RLIKE {literal(DECIMAL_PATTERN)} AND abs({number}) < double('inf') THEN {number} END"
+    return _if_matching(text, DECIMAL_PATTERN, f"if(abs({number}) < double('inf'), {number}, NULL)")
 
 
 def varies(value: str) -> str:
@@ -56,8 +68,17 @@ def mean(value: str) -> str:
     return f"if({varies(value)}, avg({value}), double(min({value})))"
 
 
+def spread(aggregate: str, value: str) -> str:
+    """A variance or deviation, by the name of its built-in aggregate, that is 0 unless the values differ."""
+    return f"if({varies(value)}, {aggregate}({value}), 0D)"
+
+
 def correlation(x: str, y: str) -> str:
     paired_x, paired_y = f"if({y} IS NULL, NULL, {x})", f"if({x} IS NULL, NULL, {y})"
-    spread = f"stddev_pop({paired_x}) * stddev_pop({paired_y})"
-    r = f"try_divide(covar_pop({x}, {y}), {spread})"
-    return f"CASE WHEN {varies(paired_x)} AND {varies(paired_y)} AND abs({r}) < 2 THEN least(greatest({r}, -1D), 1D) END"
+    r = f"try_divide(covar_pop({x}, {y}), stddev_pop({paired_x}) * stddev_pop({paired_y}))"
+    defined = f"{varies(paired_x)} AND {varies(paired_y)} AND {r} < double('inf')"
+    return f"if({defined}, least(greatest({r}, -1D), 1D), NULL)"
+
+
+def _if_matching(text: str, pattern: str, value: str) -> str:
+    return f"CASE WHEN {text} RLIKE {literal(pattern)} THEN {value} END"

@@ -9,59 +9,57 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chartreach.functions import ColumnOrName, as_column
+from chartreach.functions import sql
+from chartreach.functions.sql import identifier
 
 # Statistics that agree to this many decimals are a tie; further digits depend on the order of summation.
 TIE_DECIMALS = 12
 
 
-def varies(column: ColumnOrName) -> Column:
-    return F.min(column) < F.max(column)
+def varies(column: str) -> Column:
+    return F.expr(sql.varies(identifier(column)))
 
 
-def mean(column: ColumnOrName) -> Column:
-    return F.when(varies(column), F.avg(column)).otherwise(F.min(column).cast("double"))
+def mean(column: str) -> Column:
+    return F.expr(sql.mean(identifier(column)))
 
 
-def weighted_mean(column: ColumnOrName, weight: ColumnOrName) -> Column:
-    weight = as_column(weight).cast("double")
-    return F.try_divide(F.sum(as_column(column) * weight), F.sum(weight))
+def weighted_mean(column: str, weight: str) -> Column:
+    weights = f"double({identifier(weight)})"
+    return F.expr(f"try_divide(sum({identifier(column)} * {weights}), sum({weights}))")
 
 
-def deviation(column: ColumnOrName) -> Column:
+def deviation(column: str) -> Column:
     """The sample standard deviation; 0 unless the group has two different values."""
-    return F.when(varies(column), F.stddev_samp(column)).otherwise(0.0)
+    return F.expr(sql.spread("stddev_samp", identifier(column)))
 
 
-def sum_of_squares(column: ColumnOrName) -> Column:
+def sum_of_squares(column: str) -> Column:
     """The summed squared distances of the values from their mean."""
-    return F.when(varies(column), F.var_pop(column) * F.count(column)).otherwise(0.0)
+    return F.expr(sql.spread("var_pop", identifier(column))) * F.count(column)
 
 
-def sum_where(condition: ColumnOrName, column: ColumnOrName) -> Column:
+def sum_where(condition: Column, column: str) -> Column:
     """The sum over the rows that meet the condition; 0 if none does."""
-    return F.coalesce(F.sum(F.when(as_column(condition), as_column(column))), F.lit(0))
+    return F.zeroifnull(F.sum(F.when(condition, F.col(column))))
 
 
-def correlation(x: ColumnOrName, y: ColumnOrName) -> Column:
+def correlation(x: str, y: str) -> Column:
     """Pearson's r over the rows that have both values; null if either side is constant there.
 
     The built-in ``corr`` raises a division error for a constant side in ANSI mode.
     """
-    x, y = as_column(x), as_column(y)
-    paired_x, paired_y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
-    r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(paired_x) * F.stddev_pop(paired_y))
-    return F.when(varies(paired_x) & varies(paired_y), clamp(r, -1.0, 1.0))
+    return F.expr(sql.correlation(identifier(x), identifier(y)))
 
 
 def clamp(value: Column, low: float, high: float) -> Column:
-    """Pull a value that rounding pushed out of its range back in. Null and NaN give null."""
-    return F.when(value.isNotNull() & ~F.isnan(value), F.least(F.greatest(value, F.lit(low)), F.lit(high)))
+    """Pull a value that rounding pushed out of its range back in. Null stays null."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
-def ranking_value(column: ColumnOrName) -> Column:
+def ranking_value(value: Column | str) -> Column:
     """A statistic as a sort key, under which equal statistics tie on every run."""
-    return F.round(column, TIE_DECIMALS)
+    return F.round(value, TIE_DECIMALS)
 
 
 def f_upper_tail(statistic: Column, numerator_df: Column, denominator_df: Column) -> Column:

@@ -2,43 +2,39 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chartreach.functions import ColumnOrName, as_column
+from chartreach.functions import sql
+from chartreach.functions.sql import identifier
 
 
-def any_case_pattern(text: str) -> str:
-    """A regular expression that finds ``text`` literally, in any case."""
-    return "(?iu)" + re.escape(text)
+def contains_text(column: str, text: str) -> Column:
+    """Whether the column holds ``text``, taken literally, in any case."""
+    return F.expr(sql.contains_text(identifier(column), text))
 
 
-def contains_text(column: ColumnOrName, text: str) -> Column:
-    return as_column(column).rlike(any_case_pattern(text))
-
-
-def is_worldwide(region: ColumnOrName = "region") -> Column:
+def is_worldwide(column: str = "region") -> Column:
     """Whether a region is the worldwide list, which counts the streams of the countries a second time."""
-    return as_column(region).rlike(r"(?i)\A *global *\z")
+    return F.col(column).rlike(r"(?i)\A *global *\z")
 
 
-def normalize_text(column: ColumnOrName) -> Column:
+def normalize_text(column: str) -> Column:
     """Lower case, without outer spaces."""
     return F.lower(F.trim(column))
 
 
-def short_label(column: ColumnOrName, width: int, default: str = "Unknown") -> Column:
+def short_label(column: str, width: int, default: str = "Unknown") -> Column:
     """A display label of at most ``width`` code points."""
     return F.substring(F.coalesce(column, F.lit(default)), 1, width)
 
 
 def row_fingerprint(columns: Sequence[str]) -> Column:
-    """128 bits that stand for the whole values of ``columns``, so that they need not be shuffled.
+    """128 bits, ``high`` and ``low``, that stand for the columns' whole values, so these need no shuffle.
 
     Spark's hash skips nulls, so each column also contributes whether it is null.
     """
-    parts = [part for name in columns for part in (F.col(name).isNull(), F.col(name))]
-    return F.struct(F.xxhash64(F.lit(1), *parts).alias("high"), F.xxhash64(F.lit(2), *parts).alias("low"))
+    parts = ", ".join(f"{name} IS NULL, {name}" for name in map(identifier, columns))
+    return F.expr(f"struct(xxhash64(1, {parts}) AS high, xxhash64(2, {parts}) AS low)")

@@ -10,12 +10,14 @@ import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import starmap
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartreach.functions.sql import identifier
 from chartreach.functions.statistics import deviation
 from chartreach.session import run_together
 from chartreach.sources.scratch import materialize
@@ -37,11 +39,12 @@ class Scaler:
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Scaler:
         return cls(tuple(columns), tuple(rows.agg(*(deviation(name) for name in columns)).first()))
 
-    def values(self) -> list[Column]:
-        return [F.col(name) / size if size else F.lit(0.0) for name, size in zip(self.columns, self.deviations)]
+    def values_sql(self) -> list[str]:
+        scales = zip(map(identifier, self.columns), self.deviations)
+        return [f"{name} / {size!r}D" if size else "0D" for name, size in scales]
 
     def vector(self) -> Column:
-        return F.array(*self.values())
+        return F.expr(f"array({', '.join(self.values_sql())})")
 
 
 @dataclass(frozen=True)
@@ -55,15 +58,13 @@ class ClusterModel:
 
     def nearest(self) -> Column:
         """A struct of the nearest ``cluster`` and the ``squared_distance`` to it. Ties go to the lesser number."""
-        values = self.scaler.values()
-        options = [
-            F.struct(
-                sum((value - coordinate) ** 2 for value, coordinate in zip(values, centre)).alias("squared_distance"),
-                F.lit(number).alias("cluster"),
-            )
-            for number, centre in enumerate(self.centres)
-        ]
-        return F.array_min(F.array(*options).cast("array<struct<squared_distance: double, cluster: int>>"))
+
+        def option(number: int, centre: Vector) -> str:
+            squares = (f"pow({value} - ({at!r}D), 2)" for value, at in zip(self.scaler.values_sql(), centre))
+            return f"struct({' + '.join(squares)}, {number})"
+
+        options = F.expr(f"array({', '.join(starmap(option, enumerate(self.centres)))})")
+        return F.array_min(options.cast("array<struct<squared_distance: double, cluster: int>>"))
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``cluster`` and its ``distance``. A model fitted on no rows assigns none."""

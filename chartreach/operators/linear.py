@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartreach.functions.statistics import varies
+from chartreach.functions import sql
 from chartreach.sources.tables import small_table
 
 # Predictors count as linearly dependent if their correlation matrix has an eigenvalue below this.
@@ -23,13 +24,11 @@ def moments(columns: Sequence[str]) -> Column:
 
     The variance of a constant column is exactly 0.
     """
-    triangle = [
-        F.when(varies(x), F.var_pop(x)).otherwise(0.0) if x == y else F.covar_pop(x, y)
-        for index, x in enumerate(columns)
-        for y in columns[index:]
-    ]
-    means = F.array(*(F.avg(name) for name in columns))
-    return F.struct(means.alias("means"), F.array(*triangle).alias("covariances"))
+    names = list(map(sql.identifier, columns))
+    means = ", ".join(f"avg({name})" for name in names)
+    pairs = combinations_with_replacement(names, 2)
+    triangle = ", ".join(sql.spread("var_pop", x) if x == y else f"covar_pop({x}, {y})" for x, y in pairs)
+    return F.expr(f"struct(array({means}) AS means, array({triangle}) AS covariances)")
 
 
 def least_squares(group_moments: Column) -> Column:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartreach.functions.sql import identifier
+
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Like ``withColumns``, but each expression is evaluated once per row however it is used later.
@@ -13,7 +15,7 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     pattern matching that dominates a scan of raw text. It doesn't look through a generator. Filters on
     the other columns still reach the scan; the new columns are not pruned, so ask only for those needed.
     """
-    values = F.struct(*(column.alias(f"_new_{name}") for name, column in columns.items()))
-    names = [*rows.columns, *(name for name in columns if name not in rows.columns)]
-    generated = rows.select("*", F.inline(F.array(values)))
-    return generated.select(*(F.col(f"_new_{name}").alias(name) if name in columns else name for name in names))
+    drafts = {name: f"_new_{name}" for name in columns}
+    generated = rows.select("*", F.inline(F.array(F.struct(*columns.values()))).alias(*drafts.values()))
+    sources = {**{name: name for name in rows.columns}, **drafts}
+    return generated.selectExpr(*(f"{identifier(old)} AS {identifier(new)}" for new, old in sources.items()))

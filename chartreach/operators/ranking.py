@@ -7,11 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartreach.functions import ColumnOrName
 from chartreach.sources.scratch import materialize
 
 
-def top_k(rows: DataFrame, order: Sequence[ColumnOrName], k: int) -> DataFrame:
+def top_k(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows in the given order, numbered from 1 in a leading ``position`` column.
 
     Every task keeps its own best ``k``, and only the ``k`` winners reach the numbering.
@@ -21,7 +20,7 @@ def top_k(rows: DataFrame, order: Sequence[ColumnOrName], k: int) -> DataFrame:
 
 
 def top_k_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k: int, position: str = "position"
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, position: str = "position"
 ) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1.
 
@@ -31,7 +30,7 @@ def top_k_per_group(
     return numbered.where(F.col(position) <= k)
 
 
-def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     return top_k_per_group(rows, keys, order, 1, "_position").drop("_position")
 
 

@@ -15,7 +15,7 @@ from chartreach.functions.sql import identifier
 from chartreach.plans.layout import ANSWER_LAYOUTS, SQL_ANSWER_LAYOUTS, StudyFolder
 from chartreach.schemas import CHART_COLUMNS, FEATURE_COLUMNS, STREAM_PREDICTORS
 from chartreach.session import run_together
-from chartreach.sources.catalog import create_database, create_view, expose_to_sql, external_csv_table
+from chartreach.sources.catalog import create_database, create_view, external_csv_table
 from chartreach.sources.delimited import load_delimited, load_result, write_csv, write_delimited
 from chartreach.sources.filesystem import qualify
 from chartreach.sources.monthly import MONTH
@@ -45,7 +45,8 @@ def publish_answers(spark: SparkSession, folder: StudyFolder) -> None:
 
     The table stays open to the session's SQL as ``joined_charts``.
     """
-    joined = expose_to_sql(scan_parquet(spark, folder.joined), JOINED_VIEW)
+    joined = scan_parquet(spark, folder.joined)
+    joined.createOrReplaceTempView(JOINED_VIEW)
     run_together(spark, [partial(write_csv, ask(joined), folder.result(name)) for name, ask in QUESTIONS.items()])
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
@@ -26,6 +27,7 @@ DISK_STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = threading.Lock()
 
 
 def stream_input(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -59,7 +61,7 @@ class StreamJob(ABC):
         """Process the files that have arrived and stop, or with an ``interval``, keep looking for more."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writers = self.writers(stream)
-        with _state_on_disk(self.spark), ExitStack() as on_failure:
+        with _starting, _state_on_disk(self.spark), ExitStack() as on_failure:
             queries = []
             for name, writer in writers.items():
                 checkpoint = join_path(self.folder, "checkpoints", name)
