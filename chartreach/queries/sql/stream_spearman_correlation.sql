@@ -6,8 +6,16 @@ WITH measured AS (
 -- The rows up to a value, minus half of those equal to it, are its mean rank less a constant.
 ranked AS (
     SELECT region,
-           count() OVER (PARTITION BY region ORDER BY COLUMNS(* EXCLUDE region))
-           - count() OVER (PARTITION BY region, COLUMNS(* EXCLUDE region)) / 2
+           count() OVER (PARTITION BY region ORDER BY streams)
+           - count() OVER (PARTITION BY region, streams) / 2 AS streams,
+           count() OVER (PARTITION BY region ORDER BY danceability)
+           - count() OVER (PARTITION BY region, danceability) / 2 AS danceability,
+           count() OVER (PARTITION BY region ORDER BY energy)
+           - count() OVER (PARTITION BY region, energy) / 2 AS energy,
+           count() OVER (PARTITION BY region ORDER BY tempo)
+           - count() OVER (PARTITION BY region, tempo) / 2 AS tempo,
+           count() OVER (PARTITION BY region ORDER BY valence)
+           - count() OVER (PARTITION BY region, valence) / 2 AS valence
     FROM measured
 )
 SELECT region,
