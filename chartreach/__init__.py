@@ -1,5 +1,6 @@
 """Spark jobs that measure how the songs of one market's charts travel to other markets."""
 
+from chartreach.analyses.cohort import Cohort
 from chartreach.study import Study
 
-__all__ = ["Study"]
+__all__ = ["Cohort", "Study"]

@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartreach.functions.parsing import parse_decimal
+from chartreach.functions import sql
 from chartreach.operators.projection import compute_once
 from chartreach.schemas import AUDIO_VALUES
 
 
 def has_all_audio() -> Column:
     """On raw rows: whether all nine audio values are numbers."""
-    return reduce(and_, (parse_decimal(name).isNotNull() for name in AUDIO_VALUES))
+    finite = " AND ".join(sql.is_finite(sql.unbounded_decimal(name)) for name in AUDIO_VALUES)
+    return F.expr(f"({finite}) IS TRUE")
 
 
 def is_complete() -> Column:
@@ -26,8 +24,8 @@ def is_complete() -> Column:
 def complete_features(features: DataFrame) -> DataFrame:
     """The complete rows, with ``id`` as ``track_id`` and the audio values as doubles. Repeated ids stay."""
     identified = features.where(F.col("id").isNotNull()).withColumnRenamed("id", "track_id")
-    typed = compute_once(identified, **{name: parse_decimal(name) for name in AUDIO_VALUES})
-    return typed.dropna(subset=list(AUDIO_VALUES))
+    typed = compute_once(identified, **{name: F.expr(sql.unbounded_decimal(name)) for name in AUDIO_VALUES})
+    return typed.where(" AND ".join(map(sql.is_finite, AUDIO_VALUES)))
 
 
 def own_audio(features: DataFrame) -> DataFrame:

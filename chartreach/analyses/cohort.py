@@ -1,19 +1,79 @@
-"""The cohort, its chart rows in every region, and the joined table that most analyses start from."""
+"""The cohort, its chart rows in every region, and the joined table that most analyses are about."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartreach.analyses.audio import catalogue_coverage, complete_features, own_audio
-from chartreach.analyses.entries import ROW_SPREAD, filter_origin, filter_year, has_track, with_values
-from chartreach.functions.parsing import extract_track_id, parse_date, parse_streams
+from chartreach.analyses.entries import (
+    ROW_SPREAD,
+    filter_origin,
+    filter_year,
+    has_track,
+    typed_rows,
+    was_streamed,
+    with_values,
+)
+from chartreach.functions.parsing import extract_track_id
+from chartreach.functions.statistics import sum_where
 from chartreach.operators.joins import join_lookup
 from chartreach.operators.ranking import first_per_group
-from chartreach.schemas import CHART_COLUMNS, FEATURE_COLUMNS, STYLE_VALUES
+from chartreach.schemas import AUDIO_VALUES, CHART_COLUMNS, FEATURE_COLUMNS, JOINED_COLUMNS, STYLE_VALUES
+from chartreach.sources.scratch import Measured, materialize, measure
 from chartreach.study import DEFAULT_STUDY, Study
 
-JOINED_COLUMNS = ("track_id", *CHART_COLUMNS, *FEATURE_COLUMNS[1:])
+
+@dataclass(frozen=True)
+class Cohort:
+    """A study's cohort in raw charts and a raw catalogue, and the table that joins the two.
+
+    The joined table pairs the cohort's chart rows of the year, from every region, with each complete
+    catalogue row of their track. Tracks without such a row vanish, and a repeated id multiplies its rows.
+    Most analyses need only ``tracks`` or ``totals``, which are found without building the table.
+    """
+
+    charts: DataFrame
+    features: DataFrame
+    study: Study = DEFAULT_STUDY
+
+    def keys(self) -> DataFrame:
+        return cohort_keys(self.charts, self.study)
+
+    def joined_table(self) -> DataFrame:
+        """The cohort narrows the catalogue rather than the charts, so chart rows take part in a single join."""
+        described = describe_tracks(measure(self.keys(), "cohort"), self.features)
+        return join_features(filter_year(self.charts, self.study), described)
+
+    def tracks(self) -> DataFrame:
+        """The joined table's tracks, each once with its own audio values."""
+        return own_audio(self.features).join(self.keys(), "track_id", "left_semi")
+
+    def totals(
+        self, by: Sequence[str], sums: Mapping[str, Column], statistics: Mapping[str, Column] | None = None
+    ) -> DataFrame:
+        """The joined table aggregated per ``track_id`` and ``by``: chart columns, ``month`` or audio values.
+
+        The chart rows are aggregated first, and only their totals meet the catalogue. ``sums`` are the
+        counts and sums, which a repeated catalogue id multiplies. ``statistics`` are the aggregates that it
+        leaves alone, such as extremes, means, population variances and distinct counts.
+        """
+        audio_keys = [name for name in by if name in AUDIO_VALUES]
+        chart_keys = [name for name in by if name not in AUDIO_VALUES]
+        aggregates = (value.alias(name) for name, value in {**sums, **(statistics or {})}.items())
+        rows = typed_rows(filter_year(self.charts, self.study)).withColumn("month", F.trunc("chart_date", "month"))
+        totals = rows.groupBy("track_id", *chart_keys).agg(*aggregates)
+        audio = complete_features(self.features).groupBy("track_id", *audio_keys).agg(F.count("*").alias("_copies"))
+
+        if set(chart_keys) - {"month"} == {"region"}:
+            totals = only_members(totals, self.study.in_origin())
+        else:
+            audio = audio.join(self.keys(), "track_id", "left_semi")
+        multiplied = {name: F.col(name) * F.col("_copies") for name in sums}
+        return totals.join(audio, "track_id").withColumns(multiplied).drop("_copies")
 
 
 def cohort_keys(charts: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -24,15 +84,31 @@ def cohort_keys(charts: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     return filter_origin(charts, study).select(extract_track_id().alias("track_id")).distinct()
 
 
-def in_cohort(summaries: DataFrame, charts: DataFrame, study: Study) -> DataFrame:
-    """Keep the cohort's rows of a table already aggregated per track, so that no track is hot any more."""
-    return summaries.join(cohort_keys(charts, study), "track_id", "left_semi")
+def is_member(qualifies: Column) -> Column:
+    """Whether any row of the same track qualifies it for the cohort, which spares a second scan of the charts.
+
+    It is a window, so use it only on totals per track and region or month, of which no track has many.
+    """
+    return F.count_if(qualifies).over(Window.partitionBy("track_id")) > 0
+
+
+def only_members(totals: DataFrame, qualifies: Column) -> DataFrame:
+    """The rows of the tracks for which ``is_member`` holds. Links without an id are no tracks."""
+    return totals.withColumn("_member", is_member(qualifies) & has_track()).where("_member").drop("_member")
+
 
+def cohort_presence(charts: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Each cohort track's stay in each region in the year: ``first_day``, ``last_day`` and positive ``streams``.
 
-def mark_cohort(summaries: DataFrame, charts: DataFrame, study: Study) -> DataFrame:
-    """Add ``in_cohort`` to a table already aggregated per track. Links without an id are not in it."""
-    members = cohort_keys(charts, study).where(has_track()).withColumn("in_cohort", F.lit(True))
-    return summaries.join(members, "track_id", "left").fillna({"in_cohort": False})
+    A row whose date is not a real one can put its track in the cohort, but is no part of a stay.
+    """
+    rows = typed_rows(filter_year(charts, study).where(F.col("region").isNotNull()))
+    stays = rows.groupBy("track_id", "region").agg(
+        F.min("chart_date").alias("first_day"),
+        F.max("chart_date").alias("last_day"),
+        sum_where(F.col("chart_date").isNotNull() & was_streamed(), "streams").alias("streams"),
+    )
+    return only_members(stays, study.in_origin()).where(F.col("first_day").isNotNull())
 
 
 def cohort_rows(charts: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -42,53 +118,39 @@ def cohort_rows(charts: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """
     rows = filter_year(charts, study).where(F.col("url").isNotNull())
     urls = rows.groupBy("url").agg((F.count_if(study.in_origin()) > 0).alias("same_url"))
-    members = join_lookup(with_values(urls, "track_id"), cohort_keys(charts, study), ["track_id"], "left_semi", ["url"])
+    urls = materialize(with_values(urls, "track_id"), "urls")
+    members = urls.join(urls.where("same_url").select("track_id").distinct(), "track_id", "left_semi")
     return join_lookup(rows, members, ["url"], spread_by=ROW_SPREAD).select("track_id", *CHART_COLUMNS, "same_url")
 
 
-def catalogue_rows_of(features: DataFrame, tracks: DataFrame) -> DataFrame:
-    """The raw catalogue rows of the given ``track_id`` values."""
-    ids = tracks.select(F.col("track_id").alias("id"))
-    return join_lookup(features.where(F.col("id").isNotNull()), ids, ["id"], "left_semi")
-
-
-def cohort_features(charts: DataFrame, features: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """The complete, typed catalogue rows of the cohort's tracks."""
-    return complete_features(catalogue_rows_of(features, cohort_keys(charts, study)))
-
+def describe_tracks(tracks: Measured, features: DataFrame) -> Measured:
+    """The complete, typed catalogue rows of the given ``track_id`` values."""
+    identified = features.select(*FEATURE_COLUMNS).where(F.col("id").isNotNull())
+    theirs = join_lookup(identified, tracks.renamed(track_id="id"), ["id"], "left_semi", spread_by=STYLE_VALUES)
+    return measure(complete_features(theirs), "described")
 
-def cohort_audio(charts: DataFrame, features: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """The tracks of the joined table, each once with its audio values, without building that table."""
-    return own_audio(catalogue_rows_of(features, cohort_keys(charts, study)))
 
-
-def join_features(charts: DataFrame, typed_features: DataFrame) -> DataFrame:
-    """Pair raw chart rows with every typed catalogue row of their track, and type their date and streams."""
-    joined = join_lookup(with_values(charts, "track_id"), typed_features, ["track_id"], spread_by=ROW_SPREAD)
-    return joined.withColumns({"chart_date": parse_date(), "streams": parse_streams()}).select(*JOINED_COLUMNS)
-
-
-def prepare(charts: DataFrame, features: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """The joined table: the cohort's chart rows of the year, from every region, with their audio features.
-
-    Tracks without a complete catalogue row vanish, and a repeated catalogue id multiplies its rows. The
-    cohort narrows the catalogue rather than the charts, so the chart rows take part in a single join.
-    """
-    return join_features(filter_year(charts, study), cohort_features(charts, features, study))
+def join_features(charts: DataFrame, described: Measured) -> DataFrame:
+    """Pair raw chart rows with every described catalogue row of their track, and type their date and streams."""
+    return join_lookup(typed_rows(charts), described, ["track_id"], spread_by=ROW_SPREAD).select(*JOINED_COLUMNS)
 
 
-def prepare_counts(charts: DataFrame, features: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """One row with the ``cohort_size`` and the ``joined_rows`` of ``prepare``, from counts per track."""
-    tracks = filter_year(charts, study).groupBy(extract_track_id().alias("track_id"))
-    cohort = tracks.agg(F.count("*").alias("rows"), F.bool_or(study.in_origin()).alias("member")).where("member")
-    return cohort.join(catalogue_coverage(features), "track_id", "left").agg(
+def prepare_counts(cohort: Cohort) -> DataFrame:
+    """One row with the ``cohort_size`` and the number of ``joined_rows``, from counts per track."""
+    urls = filter_year(cohort.charts, cohort.study).groupBy("url")
+    urls = urls.agg(F.count("*").alias("rows"), F.count_if(cohort.study.in_origin()).alias("origin_rows"))
+    tracks = urls.groupBy(extract_track_id().alias("track_id"))
+    members = tracks.agg(F.sum("rows").alias("rows"), (F.sum("origin_rows") > 0).alias("member")).where("member")
+    return members.join(catalogue_coverage(cohort.features), "track_id", "left").agg(
         F.count("*").alias("cohort_size"),
-        F.coalesce(F.sum(F.col("rows") * F.col("complete_copies")), F.lit(0)).alias("joined_rows"),
+        F.zeroifnull(F.sum(F.col("rows") * F.col("complete_copies"))).alias("joined_rows"),
     )
 
 
-def one_row_per_track(joined: DataFrame) -> DataFrame:
+def one_row_per_track(cohort: Cohort) -> DataFrame:
     """One joined row for each track: its first appearance, with its own audio. Reruns choose the same."""
     described = ("title", "chart_date", "region", "streams")
-    order = [*STYLE_VALUES, *(F.asc_nulls_last(name) for name in ("chart_date", "region", "title", "streams"))]
-    return first_per_group(joined.select("track_id", *described, *STYLE_VALUES), ["track_id"], order)
+    rows = typed_rows(filter_year(cohort.charts, cohort.study)).select("track_id", *described)
+    order = [F.asc_nulls_last(name) for name in ("chart_date", "region", "title", "streams")]
+    firsts = first_per_group(rows, ["track_id"], order)
+    return firsts.join(cohort.tracks(), "track_id").select("track_id", *described, *STYLE_VALUES)

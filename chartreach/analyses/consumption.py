@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartreach.analyses.cohort import mark_cohort
+from chartreach.analyses.cohort import Cohort, cohort_keys, is_member
 from chartreach.analyses.entries import (
     chart_entries,
-    dated_rows,
     distinct_tracks,
     filter_year,
+    has_track,
+    positive_streams,
+    typed_rows,
     was_streamed,
-    with_values,
 )
 from chartreach.analyses.questions import WIDE_REGIONS
 from chartreach.functions.dates import days_of_month, month_key
@@ -25,29 +26,28 @@ from chartreach.study import DEFAULT_STUDY, Study
 
 def month_totals(months: DataFrame) -> DataFrame:
     """What each month of the chart archive holds: rows, days, tracks and streams."""
-    rows = with_values(months, "track_id", "day", "streams")
-    return rows.groupBy("ym").agg(
+    return typed_rows(months).groupBy("ym").agg(
         F.count("*").alias("row_count"),
-        days_of_month("day").alias("day_count"),
+        days_of_month("chart_date").alias("day_count"),
         distinct_tracks().alias("track_count"),
         F.sum("streams").alias("total_streams"),
     )
 
 
-def monthly_weighted_profile(joined: DataFrame) -> DataFrame:
+def monthly_weighted_profile(cohort: Cohort) -> DataFrame:
     """Each region's style values month by month, weighted by what was actually played."""
-    played = joined.where(F.col("chart_date").isNotNull() & F.col("region").isNotNull() & was_streamed())
-    return played.groupBy("region", month_key("chart_date").alias("ym")).agg(
+    tracks = cohort.totals(["region", "month", *STYLE_VALUES], {"streams": F.sum(positive_streams())})
+    played = tracks.dropna(subset=["region", "month", "streams"])
+    return played.groupBy("region", month_key("month").alias("ym")).agg(
         F.sum("streams").alias("total_streams"),
         F.count_distinct("track_id").alias("track_count"),
         *(weighted_mean(name, "streams").alias(name) for name in STYLE_VALUES),
     )
 
 
-def country_total_concentration(joined: DataFrame, min_regions: int = WIDE_REGIONS) -> DataFrame:
+def country_total_concentration(cohort: Cohort, min_regions: int = WIDE_REGIONS) -> DataFrame:
     """How unevenly each widely charted track's total streams are spread over countries."""
-    countries = joined.where(was_streamed() & ~is_worldwide())
-    totals = countries.groupBy("track_id", "region").agg(F.sum("streams").alias("streams"))
+    totals = cohort.totals(["region"], {"streams": F.sum(positive_streams())}).where(was_streamed() & ~is_worldwide())
     # The summed differences between all pairs follow from each total's place in descending order.
     place = F.row_number().over(Window.partitionBy("track_id").orderBy(F.desc("streams"), "region"))
     lead = F.count("*").over(Window.partitionBy("track_id")) + 1 - 2 * place
@@ -64,10 +64,12 @@ def country_total_concentration(joined: DataFrame, min_regions: int = WIDE_REGIO
 
 def cohort_stream_share(charts: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The cohort's share of all charted streams in each region and month, beside the month before."""
-    rows = dated_rows(filter_year(charts, study), "track_id", "streams").where(was_streamed())
-    tracks = rows.groupBy("track_id", "region", F.trunc("day", "month").alias("month"))
     months = (
-        mark_cohort(tracks.agg(F.sum("streams").alias("streams")), charts, study)
+        typed_rows(filter_year(charts, study))
+        .groupBy("track_id", "region", F.trunc("chart_date", "month").alias("month"))
+        .agg(F.sum(positive_streams()).alias("streams"))
+        .withColumn("in_cohort", is_member(study.in_origin()) & has_track())
+        .dropna(subset=["region", "month", "streams"])
         .groupBy("region", "month")
         .agg(sum_where(F.col("in_cohort"), "streams").alias("cohort_streams"), F.sum("streams").alias("all_streams"))
         .withColumn("share", F.col("cohort_streams") / F.col("all_streams"))
@@ -78,14 +80,13 @@ def cohort_stream_share(charts: DataFrame, study: Study = DEFAULT_STUDY) -> Data
     return months.select("region", month_key("month").alias("ym"), *measures)
 
 
-def cohort_stream_cube(joined: DataFrame) -> DataFrame:
+def cohort_stream_cube(cohort: Cohort) -> DataFrame:
     """Rows, tracks and streams by region, month and list, with every subtotal.
 
     ``level`` adds 4, 2 and 1 where region, month and list are summed over. The cube repeats its input
     eight times, so the input is first reduced to one row per track and cell.
     """
-    cells = joined.groupBy("track_id", "region", F.trunc("chart_date", "month").alias("month"), "chart")
-    cells = cells.agg(F.count("*").alias("rows"), F.sum("streams").alias("streams"))
+    cells = cohort.totals(["region", "month", "chart"], {"rows": F.count("*"), "streams": F.sum("streams")})
     cube = cells.withColumn("ym", month_key("month")).cube("region", "ym", "chart")
     return cube.agg(
         F.grouping_id().cast("int").alias("level"),
@@ -104,7 +105,9 @@ def top_tracks_by_region_month(charts: DataFrame, study: Study = DEFAULT_STUDY,
         .agg(F.sum("streams").alias("total_streams"), days_of_month("day").alias("charted_days"))
     )
     best = top_k_per_group(totals, ["region", "month"], [F.desc("total_streams"), "track_id"], count)
-    return mark_cohort(best, charts, study).select(
+    members = cohort_keys(charts, study).withColumn("in_cohort", F.lit(True))
+    marked = best.join(members, "track_id", "left").fillna({"in_cohort": False})
+    return marked.select(
         "region", month_key("month").alias("ym"), "position", "track_id", "total_streams", "charted_days", "in_cohort"
     )
 

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartreach.analyses.cohort import catalogue_rows_of
 from chartreach.analyses.entries import has_track, with_values
 from chartreach.functions.parsing import extract_artist_ids
 from chartreach.functions.statistics import sum_where
 from chartreach.functions.text import is_worldwide, normalize_text
 from chartreach.operators.graphs import connected_components, group_memberships, nearest_sources, neighbour_counts
 from chartreach.operators.joins import join_lookup
+from chartreach.session import run_together
 from chartreach.sources.scratch import materialize
 from chartreach.study import DEFAULT_STUDY, Study
 
@@ -38,22 +38,24 @@ def artist_reach(presence: DataFrame, features: DataFrame, study: Study = DEFAUL
     )
 
 
-def artist_collaboration_hops(features: DataFrame, cohort: DataFrame) -> DataFrame:
+def artist_collaboration_hops(features: DataFrame, cohort_keys: DataFrame) -> DataFrame:
     """How many shared credits separate each catalogue artist from the nearest artist of the cohort."""
     credits = materialize(features.select("id", extract_artist_ids().alias("artists")).distinct(), "credits")
     artist = F.explode("artists").alias("node")
     memberships = group_memberships(credits, "artists")
-    distances = nearest_sources(memberships, catalogue_rows_of(credits, cohort).select(artist))
-    artists = credits.select(artist).distinct()
-    return (
-        artists.join(distances, "node", "left")
-        .join(neighbour_counts(memberships), "node", "left")
-        .select(
-            F.col("node").alias("artist_id"),
-            "hops",
-            F.col("source").alias("nearest_source"),
-            F.coalesce("neighbours", F.lit(0)).alias("collaborators"),
-        )
+    sources = credits.join(cohort_keys, F.col("id") == F.col("track_id"), "left_semi").select(artist)
+
+    def count_collaborators() -> DataFrame:
+        artists = credits.select(artist).distinct()
+        return materialize(artists.join(neighbour_counts(memberships), "node", "left").fillna(0), "artists")
+
+    searches = [count_collaborators, lambda: nearest_sources(memberships, sources)]
+    artists, distances = run_together(features.sparkSession, searches)
+    return artists.join(distances, "node", "left").select(
+        F.col("node").alias("artist_id"),
+        "hops",
+        F.col("source").alias("nearest_source"),
+        F.col("neighbours").alias("collaborators"),
     )
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartreach.analyses.cohort import in_cohort
-from chartreach.analyses.entries import chart_entries, filter_year, first_days, was_streamed
+from chartreach.analyses.cohort import only_members
+from chartreach.analyses.entries import first_days, with_values
 from chartreach.functions.statistics import clamp, sum_where
 from chartreach.operators.cooccurrence import cross_products, precedence_counts, with_own_totals
 from chartreach.operators.graphs import pagerank
@@ -16,19 +16,14 @@ from chartreach.sources.scratch import materialize
 from chartreach.study import DEFAULT_STUDY, Study
 
 
-def cohort_presence(charts: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Each cohort track once for every region it entered in the year, with its positive ``streams`` there."""
-    entries = chart_entries(filter_year(charts, study), "streams")
-    presence = entries.groupBy("track_id", "region").agg(sum_where(was_streamed(), "streams").alias("streams"))
-    return in_cohort(presence, charts, study)
-
-
 def spread_from_origin(charts: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """How many days after the origin, or before it, each other region picks up the cohort's tracks."""
+    stays = with_values(charts, "track_id", "day").groupBy("track_id", "region")
+    stays = stays.agg(F.min("day").alias("first_day"), F.bool_or(study.in_year()).alias("in_year"))
     origin_day = F.min(F.when(study.in_origin(), F.col("first_day"))).over(Window.partitionBy("track_id"))
-    arrivals = first_days(charts).withColumn("lag", F.datediff("first_day", origin_day))
+    arrivals = only_members(stays, study.in_origin() & F.col("in_year"))
     lag, count = F.col("lag"), F.col("count")
-    abroad = in_cohort(arrivals.where(~study.in_origin() & lag.isNotNull()), charts, study)
+    abroad = arrivals.withColumn("lag", F.datediff("first_day", origin_day)).where(~study.in_origin() & lag.isNotNull())
 
     # A region has no more distinct lags than the calendar has days, so its histogram fits one window.
     region = Window.partitionBy("region")
@@ -73,10 +68,9 @@ def region_influence_rank(charts: DataFrame) -> DataFrame:
 
 
 def frequent_region_sets(
-    charts: DataFrame, study: Study = DEFAULT_STUDY, max_size: int = 4, min_share: float = 0.02
+    presence: DataFrame, study: Study = DEFAULT_STUDY, max_size: int = 4, min_share: float = 0.02
 ) -> DataFrame:
     """The groups of foreign markets in which cohort tracks often chart together, with support and lift."""
-    abroad = chart_entries(filter_year(charts, study).where(~study.in_origin()))
-    baskets = abroad.groupBy("track_id").agg(F.collect_set("region").alias("regions"))
-    sets = frequent_itemsets(in_cohort(baskets, charts, study), "track_id", "regions", max_size, min_share, min_count=2)
+    baskets = presence.where(~study.in_origin()).groupBy("track_id").agg(F.collect_list("region").alias("regions"))
+    sets = frequent_itemsets(baskets, "track_id", "regions", max_size, min_share, min_count=2)
     return sets.withColumnsRenamed({"items": "regions", "count": "track_count"})

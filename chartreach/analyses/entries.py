@@ -21,6 +21,12 @@ def with_values(charts: DataFrame, *names: str) -> DataFrame:
     return compute_once(charts, **{name: _READINGS[name]() for name in names})
 
 
+def typed_rows(charts: DataFrame) -> DataFrame:
+    """Make ``chart_date`` a date and ``streams`` a number, and add ``track_id`` unless it was stored."""
+    keyed = charts if "track_id" in charts.columns else with_values(charts, "track_id")
+    return keyed.withColumns({"chart_date": parse_date(), "streams": parse_streams()})
+
+
 def has_track() -> Column:
     return F.col("track_id") != ""
 
@@ -29,6 +35,11 @@ def was_streamed() -> Column:
     return F.col("streams") > 0
 
 
+def positive_streams() -> Column:
+    """The streams of a row that was played at all, else null."""
+    return F.when(was_streamed(), F.col("streams"))
+
+
 def filter_year(charts: DataFrame, study: Study) -> DataFrame:
     """The rows whose date text starts with the study's year. Of monthly files, only that year's are read."""
     rows = charts.where(study.in_year())

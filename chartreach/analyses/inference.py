@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartreach.analyses.entries import filter_year, was_streamed, with_values
+from chartreach.analyses.cohort import Cohort
+from chartreach.analyses.entries import filter_year, positive_streams, with_values
 from chartreach.analyses.questions import MIN_REGION_ROWS
 from chartreach.functions.statistics import clamp, f_upper_tail, mean, sum_of_squares
 from chartreach.operators.joins import join_lookup
-from chartreach.operators.linear import least_squares, moments
+from chartreach.operators.linear import least_squares
+from chartreach.operators.moments import covariance_name, pool_moments
 from chartreach.operators.ranking import centred_rank, cumulative_counts
 from chartreach.schemas import PROFILE_VALUES, STREAM_PREDICTORS, STYLE_VALUES
 from chartreach.sources.scratch import materialize
@@ -103,14 +106,14 @@ def _summarize(values: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def stream_spearman_correlation(joined: DataFrame, min_rows: int = MIN_REGION_ROWS) -> DataFrame:
+def stream_spearman_correlation(cohort: Cohort, min_rows: int = MIN_REGION_ROWS) -> DataFrame:
     """Question 3 with rank correlation, so that a few huge hits don't decide the answer.
 
     Rows are never sorted. Ranks come from running counts of distinct values, and are centred on 0, which
     turns the correlation into plain sums of products.
     """
     rows, rank = F.col("rows"), F.col("rank")
-    cells = joined.where(F.col("region").isNotNull()).groupBy("region", "streams", *STREAM_PREDICTORS)
+    cells = cohort.joined_table().where(F.col("region").isNotNull()).groupBy("region", "streams", *STREAM_PREDICTORS)
     cells = materialize(cells.agg(F.count("streams").alias("rows")).where(rows > 0), "cells")
 
     stream_counts = cells.groupBy("region", "streams").agg(F.sum(rows).alias("count"))
@@ -142,15 +145,22 @@ def stream_spearman_correlation(joined: DataFrame, min_rows: int = MIN_REGION_RO
     return correlations.groupBy("region").agg(*by_feature, F.max("cnt").alias("cnt"))
 
 
-def stream_regression_by_region(joined: DataFrame, min_rows: int = MIN_REGION_ROWS, min_tracks: int = 8) -> DataFrame:
+def stream_regression_by_region(cohort: Cohort, min_rows: int = MIN_REGION_ROWS, min_tracks: int = 8) -> DataFrame:
     """Per region, each audio value's effect on the logarithm of streams with the others held equal."""
-    rows = joined.where(F.col("region").isNotNull() & was_streamed()).withColumn("log_streams", F.log("streams"))
-    regions = rows.groupBy("region").agg(
-        F.count("*").alias("cnt"),
-        F.count_distinct("track_id").alias("tracks"),
-        moments([*STREAM_PREDICTORS, "log_streams"]).alias("moments"),
-    )
+    target = F.log(positive_streams())
+    varies = F.min(target) < F.max(target)
+    statistics = {
+        "target": F.when(varies, F.avg(target)).otherwise(F.min(target)),
+        covariance_name("target", "target"): F.when(varies, F.var_pop(target)).otherwise(0.0),
+    }
+    stays = cohort.totals(["region", *STREAM_PREDICTORS], {"cnt": F.count(target)}, statistics)
+    played = stays.where(F.col("region").isNotNull() & (F.col("cnt") > 0))
+
+    columns = [*STREAM_PREDICTORS, "target"]
+    pairs = list(combinations_with_replacement(columns, 2))
+    regions = pool_moments(played, ["region"], "cnt", pairs, "track_id", {"tracks": F.count_distinct("track_id")})
     large_enough = regions.where((F.col("cnt") >= min_rows) & (F.col("tracks") >= min_tracks))
-    fitted = large_enough.withColumn("fit", least_squares(F.col("moments")))
+    fit = least_squares(F.array(*columns), F.array(*(covariance_name(*pair) for pair in pairs)))
     terms = ["intercept", *(f"coef_{short}" for short in STREAM_PREDICTORS.values()), "r_squared"]
+    fitted = large_enough.withColumn("fit", fit)
     return fitted.select("region", "cnt", *(F.col("fit")[index].alias(name) for index, name in enumerate(terms)))

@@ -5,12 +5,12 @@ Windows here run over days or durations that were aggregated first, so the calen
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartreach.analyses.cohort import in_cohort
+from chartreach.analyses.cohort import cohort_keys
 from chartreach.analyses.entries import chart_entries, filter_year, has_track, was_streamed, with_values
-from chartreach.analyses.questions import MIN_SPAN_ENTRIES, chart_spans, regional_longevity
+from chartreach.analyses.questions import MIN_SPAN_ENTRIES, regional_longevity
 from chartreach.functions.dates import span_days
 from chartreach.functions.parsing import extract_track_id
 from chartreach.operators.cooccurrence import PRESENT, cross_products
@@ -18,15 +18,29 @@ from chartreach.operators.ranking import exact_median
 from chartreach.study import DEFAULT_STUDY, Study
 
 
+def yearly_stays(charts: DataFrame) -> DataFrame:
+    """Per year, track and region: the first and last day, the days between them, and the number of entries."""
+    entries = chart_entries(charts).withColumn("chart_year", F.year("day"))
+    return entries.groupBy("chart_year", "track_id", "region").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        span_days("day").alias("chart_days"),
+        F.count("*").alias("chart_entries"),
+    )
+
+
+def is_span() -> Column:
+    """On ``yearly_stays``: whether a stay has enough entries to have a length."""
+    return F.col("chart_entries") >= MIN_SPAN_ENTRIES
+
+
 def longevity_by_origin_and_year(charts: DataFrame) -> DataFrame:
     """Question 1 for every market as the origin and every year, without features or titles."""
-    entries = chart_entries(charts).withColumn("chart_year", F.year("day"))
-    stays = chart_spans(entries, ("chart_year", "track_id", "region"), "day", min_entries=1)
     # Any stay makes its region an origin of the track, but only a span counts towards the means.
-    is_span = (F.col("chart_entries") >= MIN_SPAN_ENTRIES).cast("int")
-    measures = {"spans": is_span, "days": is_span * F.col("chart_days"), "entries": is_span * F.col("chart_entries")}
+    counted = is_span().cast("int")
+    measures = {"spans": counted, "days": counted * F.col("chart_days"), "entries": counted * F.col("chart_entries")}
     sums = {name: (PRESENT, name) for name in measures}
-    totals = cross_products(stays.withColumns(measures), "track_id", "region", sums, by=["chart_year"])
+    totals = cross_products(yearly_stays(charts).withColumns(measures), "track_id", "region", sums, by=["chart_year"])
     return totals.where(F.col("spans") > 0).select(
         "chart_year",
         F.col("a").alias("origin"),
@@ -39,7 +53,7 @@ def longevity_by_origin_and_year(charts: DataFrame) -> DataFrame:
 
 def longevity_of_listed_tracks(charts: DataFrame, listed_urls: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Question 1 for a hand-kept list of track links instead of a market's cohort."""
-    spans = chart_spans(chart_entries(filter_year(charts, study)), ("track_id", "region"), "day")
+    spans = yearly_stays(filter_year(charts, study)).where(is_span())
     listed = listed_urls.select(extract_track_id().alias("track_id")).distinct()
     return regional_longevity(spans.join(listed, "track_id", "left_semi"))
 
@@ -72,18 +86,11 @@ def chart_streaks(charts: DataFrame) -> DataFrame:
     )
 
 
-def chart_survival(charts: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+def chart_survival(presence: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Kaplan-Meier curves of the cohort's stays per region. A stay that reaches the year's end is censored."""
-    stays = (
-        chart_entries(filter_year(charts, study))
-        .groupBy("track_id", "region")
-        .agg(span_days("day").alias("duration_days"), (F.max("day") == study.last_day).alias("cut_off"))
-    )
-    durations = (
-        in_cohort(stays, charts, study)
-        .groupBy("region", "duration_days")
-        .agg(F.count_if(~F.col("cut_off")).alias("ended"), F.count_if("cut_off").alias("censored"))
-    )
+    cut_off = F.col("last_day") == study.last_day
+    durations = presence.groupBy("region", F.datediff("last_day", "first_day").alias("duration_days"))
+    durations = durations.agg(F.count_if(~cut_off).alias("ended"), F.count_if(cut_off).alias("censored"))
     region = Window.partitionBy("region")
     at_risk = F.sum(F.col("ended") + F.col("censored")).over(region.orderBy(F.desc("duration_days")))
     survival = F.product(1 - F.col("ended") / F.col("at_risk")).over(region.orderBy("duration_days"))
@@ -101,7 +108,7 @@ def stream_decay_curve(charts: DataFrame, study: Study = DEFAULT_STUDY) -> DataF
     weeks = days.withColumn("week", week).groupBy("track_id", "region", "week").agg(F.sum("streams").alias("streams"))
     ratios = weeks.withColumn("ratio", F.col("streams") / F.first("streams").over(stay.orderBy("week")))
 
-    curve = exact_median(in_cohort(ratios, charts, study), ["region", "week"], "ratio")
+    curve = exact_median(ratios.join(cohort_keys(charts, study), "track_id", "left_semi"), ["region", "week"], "ratio")
     entered = F.first("count").over(Window.partitionBy("region").orderBy("week"))
     return curve.select(
         "region",

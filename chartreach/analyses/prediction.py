@@ -9,8 +9,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartreach.analyses.cohort import in_cohort
-from chartreach.analyses.entries import dated_rows, first_days, has_track, was_streamed, with_values
+from chartreach.analyses.cohort import only_members
+from chartreach.analyses.entries import dated_rows, first_days, was_streamed, with_values
 from chartreach.analyses.questions import WIDE_REGIONS
 from chartreach.functions.statistics import sum_where, varies
 from chartreach.operators.linear import least_absolute_deviations, linear_combination
@@ -79,8 +79,11 @@ def region_track_recommendations(charts: DataFrame, study: Study = DEFAULT_STUDY
     A track's strength in a region is 1 for charting there, in any year, plus the logarithm of its streams.
     ``score`` is the strength to expect from the track's strengths in the other regions.
     """
-    rows = with_values(charts.where(F.col("region").isNotNull()), "track_id", "streams").where(has_track())
-    strength = 1 + F.log1p(sum_where(was_streamed(), "streams"))
-    strengths = in_cohort(rows.groupBy("track_id", "region").agg(strength.alias("strength")), charts, study)
+    rows = with_values(charts.where(F.col("region").isNotNull()), "track_id", "streams")
+    stays = rows.groupBy("track_id", "region").agg(
+        (1 + F.log1p(sum_where(was_streamed(), "streams"))).alias("strength"),
+        F.bool_or(study.in_year()).alias("in_year"),
+    )
+    strengths = only_members(stays, study.in_origin() & F.col("in_year")).drop("in_year")
     picks = recommend(strengths.withColumnsRenamed({"region": "user", "track_id": "item"}), count)
     return picks.withColumnsRenamed({"user": "region", "item": "track_id"})

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartreach.analyses.audio import catalogue_coverage, has_all_audio
+from chartreach.analyses.cohort import is_member
 from chartreach.analyses.entries import (
     chart_entries,
     dated_rows,
@@ -65,7 +66,7 @@ def cohort_funnel(charts: DataFrame, features: DataFrame, study: Study = DEFAULT
     track_of_year = F.when(study.in_year(), extract_track_id()).alias("track_id")
     counts = charts.groupBy(track_of_year, "region")
     counts = counts.agg(F.count("*").alias("all_rows"), F.count_if(study.in_year()).alias("year_rows"))
-    member = F.col("track_id").isNotNull() & F.bool_or(study.in_origin()).over(Window.partitionBy("track_id"))
+    member = F.col("track_id").isNotNull() & is_member(study.in_origin())
     tracks = counts.withColumn("member", member).join(catalogue_coverage(features), "track_id", "left")
 
     member, copies = F.col("member"), F.col("complete_copies")
@@ -135,7 +136,8 @@ def chart_calendar_gaps(charts: DataFrame) -> DataFrame:
     """The runs of days on which a region's list is missing, between two days on which it is present."""
     days = dated_rows(charts.select("region", "chart", "chart_date").dropna().distinct())
     previous = F.lag("day").over(Window.partitionBy("region", "chart").orderBy("day"))
-    gaps = days.select("region", "chart", F.date_add(previous, 1).alias("gap_start"), F.date_sub("day", 1).alias("gap_end"))
+    ends = F.date_add(previous, 1).alias("gap_start"), F.date_sub("day", 1).alias("gap_end")
+    gaps = days.select("region", "chart", *ends)
     return gaps.withColumn("missing_days", F.datediff("gap_end", "gap_start") + 1).where(F.col("missing_days") > 0)
 
 

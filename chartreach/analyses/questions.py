@@ -1,17 +1,20 @@
-"""The study's four questions, answered from the joined table.
+"""The study's four questions, answered straight from the raw inputs.
 
-Lists are pooled, text is compared as written, and a track weighs once for each of its chart rows.
+Lists are pooled, text is compared as written, and a track weighs once for each of its joined rows.
+``sql_questions`` asks the same of a joined table that is already stored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartreach.analyses.cohort import Cohort
 from chartreach.functions.dates import span_days
-from chartreach.functions.statistics import correlation, deviation, mean
+from chartreach.functions.statistics import mean, variance, weighted_mean
+from chartreach.operators.moments import covariance_name, pool_moments, pooled_correlation
 from chartreach.schemas import PROFILE_VALUES, STREAM_PREDICTORS
 
 # The least rows that make a span, rows that earn a region a statistic, and regions that make a track wide.
@@ -20,15 +23,11 @@ MIN_REGION_ROWS = 101
 WIDE_REGIONS = 5
 
 
-def chart_spans(
-    rows: DataFrame,
-    keys: Sequence[str] = ("track_id", "title", "region"),
-    day: str = "chart_date",
-    min_entries: int = MIN_SPAN_ENTRIES,
-) -> DataFrame:
-    """For each group of enough rows: ``chart_days`` from its first date to its last, and ``chart_entries``."""
-    spans = rows.groupBy(*keys).agg(span_days(day).alias("chart_days"), F.count("*").alias("chart_entries"))
-    return spans.where(F.col("chart_entries") >= min_entries)
+def chart_spans(cohort: Cohort, min_entries: int = MIN_SPAN_ENTRIES) -> DataFrame:
+    """Per track, title and region: ``chart_days`` from the first date to the last, and ``chart_entries``."""
+    spans = cohort.totals(["title", "region"], {"chart_entries": F.count("*")}, {"chart_days": span_days("chart_date")})
+    long_enough = spans.where(F.col("chart_entries") >= min_entries)
+    return long_enough.select("track_id", "title", "region", "chart_days", "chart_entries")
 
 
 def regional_longevity(spans: DataFrame) -> DataFrame:
@@ -40,52 +39,57 @@ def regional_longevity(spans: DataFrame) -> DataFrame:
     return regions.orderBy(F.desc("avg_chart_days"), "region")
 
 
-def chart_longevity(joined: DataFrame) -> DataFrame:
+def chart_longevity(cohort: Cohort) -> DataFrame:
     """Question 1: how long do the cohort's tracks stay on each region's charts? A retitled track splits."""
-    return regional_longevity(chart_spans(joined))
+    return regional_longevity(chart_spans(cohort))
 
 
-def profile_means() -> list[Column]:
-    """Aggregates: the three means of an audio profile."""
-    return [mean(name).alias(STREAM_PREDICTORS[name]) for name in PROFILE_VALUES]
+def regional_means(cohort: Cohort, values: Sequence[str]) -> DataFrame:
+    """Per region: the means of audio values over its joined rows, and ``cnt``, the number of those rows."""
+    regions = cohort.totals(["region", *values], {"cnt": F.count("*")}).groupBy("region")
+    return regions.agg(*(weighted_mean(name, "cnt").alias(name) for name in values), F.sum("cnt").alias("cnt"))
 
 
-def stream_correlations(measure: str = "streams") -> list[Column]:
-    """Aggregates: the correlation of a measure with each of four audio values."""
-    return [correlation(measure, name).alias(f"corr_{short}") for name, short in STREAM_PREDICTORS.items()]
-
-
-def feature_profile(joined: DataFrame, by: str = "region") -> DataFrame:
+def feature_profile(cohort: Cohort) -> DataFrame:
     """Question 2: what is the mean audio profile of each region's rows? The busiest region comes first."""
-    return _busiest_first(joined, by, profile_means())
+    return _busiest_first(regional_means(cohort, PROFILE_VALUES).withColumnsRenamed(STREAM_PREDICTORS))
 
 
-def stream_correlation(
-    joined: DataFrame, by: str = "region", measure: str = "streams", min_rows: int = MIN_REGION_ROWS
-) -> DataFrame:
+def stream_correlation(cohort: Cohort, min_rows: int = MIN_REGION_ROWS) -> DataFrame:
     """Question 3: how do streams correlate with audio values in each region?
 
     Rows without streams count towards ``cnt`` and ``min_rows``, but not towards the correlations.
     """
-    return _busiest_first(joined, by, stream_correlations(measure)).where(F.col("cnt") >= min_rows)
+    stays = cohort.totals(
+        ["region", *STREAM_PREDICTORS],
+        {"cnt": F.count("*"), "measured": F.count("streams")},
+        {"streams": mean("streams"), covariance_name("streams", "streams"): variance("streams")},
+    )
+    pairs = [("streams", "streams"), *((other, name) for name in STREAM_PREDICTORS for other in ("streams", name))]
+    regions = pool_moments(stays, ["region"], "measured", pairs, "track_id", {"cnt": F.sum("cnt")})
+    r = (pooled_correlation("streams", name).alias(f"corr_{short}") for name, short in STREAM_PREDICTORS.items())
+    return _busiest_first(regions.where(F.col("cnt") >= min_rows).select("region", *r, "cnt"))
 
 
-def stream_concentration(
-    joined: DataFrame, keys: Sequence[str] = ("track_id", "title"), min_regions: int = WIDE_REGIONS
-) -> DataFrame:
+def stream_concentration(cohort: Cohort, min_regions: int = WIDE_REGIONS) -> DataFrame:
     """Question 4: which widely charted tracks have the most uneven streams? The highest ``cv`` comes first.
 
     Daily rows are pooled, so variation over time counts as well as variation between regions.
     """
-    measured = joined.where(F.col("streams").isNotNull()).groupBy(*keys)
-    tracks = measured.agg(
-        F.count_distinct("region").alias("country_count"),
-        mean("streams").alias("avg_streams"),
-        deviation("streams").alias("std_streams"),
+    statistics = {
+        "country_count": F.count_distinct(F.when(F.col("streams").isNotNull(), F.col("region"))),
+        "avg_streams": mean("streams"),
+        "variance": variance("streams"),
+    }
+    tracks = cohort.totals(["title"], {"measured": F.count("streams")}, statistics)
+    sample_deviation = F.sqrt(F.col("variance") * F.try_divide("measured", F.col("measured") - 1))
+    return (
+        tracks.where(F.col("country_count") >= min_regions)
+        .select("track_id", "title", "country_count", "avg_streams", sample_deviation.alias("std_streams"))
+        .withColumn("cv", F.try_divide("std_streams", "avg_streams"))
+        .orderBy(F.desc("cv"), "track_id", "title")
     )
-    wide = tracks.where(F.col("country_count") >= min_regions)
-    return wide.withColumn("cv", F.try_divide("std_streams", "avg_streams")).orderBy(F.desc("cv"), *keys)
 
 
-def _busiest_first(joined: DataFrame, by: str, measures: Sequence[Column]) -> DataFrame:
-    return joined.groupBy(by).agg(*measures, F.count("*").alias("cnt")).orderBy(F.desc("cnt"), by)
+def _busiest_first(regions: DataFrame) -> DataFrame:
+    return regions.orderBy(F.desc("cnt"), "region")

@@ -21,7 +21,8 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 def track_sketches(charts: DataFrame) -> DataFrame:
     """Per region and month: the number of ``entries``, and a ``sketch`` of their tracks that can be merged."""
     months = chart_entries(charts).groupBy("region", F.trunc("day", "month").alias("month"))
-    sketches = months.agg(F.count("*").alias("entries"), F.hll_sketch_agg("track_id", HLL_REGISTER_BITS).alias("sketch"))
+    sketch = F.hll_sketch_agg("track_id", HLL_REGISTER_BITS)
+    sketches = months.agg(F.count("*").alias("entries"), sketch.alias("sketch"))
     return sketches.select("region", month_key("month").alias("ym"), "entries", "sketch")
 
 

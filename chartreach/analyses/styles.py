@@ -10,7 +10,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartreach.analyses.questions import MIN_REGION_ROWS
+from chartreach.analyses.cohort import Cohort
+from chartreach.analyses.questions import MIN_REGION_ROWS, regional_means
 from chartreach.functions.statistics import mean, ranking_value
 from chartreach.operators.kmeans import ClusterModel, Scaler, fit_cluster_range, fit_clusters
 from chartreach.operators.linear import principal_components
@@ -85,12 +86,11 @@ def similar_tracks(tracks: DataFrame, catalogue: DataFrame, count: int = 10) ->
     return neighbours.withColumnRenamed("id", "track_id")
 
 
-def region_taste_clusters(joined: DataFrame, segments: int = 4, min_rows: int = MIN_REGION_ROWS) -> DataFrame:
+def region_taste_clusters(cohort: Cohort, segments: int = 4, min_rows: int = MIN_REGION_ROWS) -> DataFrame:
     """Segment the markets by the mean sound of their chart rows. Each market counts once."""
-    regions = joined.where(F.col("region").isNotNull()).groupBy("region")
-    means = (ranking_value(mean(name)).alias(name) for name in STYLE_VALUES)
-    profiles = regions.agg(*means, F.count("*").alias("rows")).where(F.col("rows") >= min_rows)
-    profiles = materialize(profiles, "profiles")
+    regions = regional_means(cohort, STYLE_VALUES).where(F.col("region").isNotNull() & (F.col("cnt") >= min_rows))
+    means = (ranking_value(name).alias(name) for name in STYLE_VALUES)
+    profiles = materialize(regions.select("region", *means), "profiles")
     return fit_clusters(profiles, STYLE_VALUES, segments).assign(profiles).select("region", *STYLE_VALUES, "cluster")
 
 

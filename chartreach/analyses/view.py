@@ -1,11 +1,10 @@
-"""The cohort as SQL users see it, and the four questions asked of that view in SQL.
+"""The cohort as SQL users see it.
 
-The view differs from the joined table on purpose, and ``quality.reconcile_results`` shows by how much:
+The view differs from the joined table on purpose:
 
 * a row belongs to the cohort by its whole url, so other link forms of a track are left out;
 * tracks with incomplete audio values stay, with nulls;
-* dates stay text, and a span ignores the title;
-* question 3 counts only rows with streams, and question 4 is a top 30 by population deviation.
+* dates stay text, and ranks become numbers.
 """
 
 from __future__ import annotations
@@ -14,13 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartreach.analyses.entries import ROW_SPREAD, filter_origin, filter_year, with_values
-from chartreach.analyses.questions import MIN_REGION_ROWS, MIN_SPAN_ENTRIES, WIDE_REGIONS
 from chartreach.functions import sql
 from chartreach.functions.parsing import parse_decimal, parse_rank, parse_streams
-from chartreach.functions.statistics import TIE_DECIMALS
 from chartreach.operators.joins import join_lookup
-from chartreach.schemas import CHART_COLUMNS, PROFILE_VALUES, STREAM_PREDICTORS
-from chartreach.sources.catalog import sql_over
+from chartreach.schemas import CHART_COLUMNS, STREAM_PREDICTORS
 from chartreach.sources.monthly import MONTH
 from chartreach.study import DEFAULT_STUDY, Study
 
@@ -34,16 +30,16 @@ VIEW_LANES = 8
 def analysis_view(charts: DataFrame, features: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The view's rows, for tables that are not in a catalog."""
     urls = with_values(filter_origin(charts, study).select("url").distinct(), "track_id")
-    catalogue = features.where(F.col("id").isNotNull()).select(F.col("id").alias("track_id"), *STREAM_PREDICTORS)
-    described = join_lookup(catalogue, urls, ["track_id"], spread_by=list(STREAM_PREDICTORS))
-    described = described.withColumns({name: parse_decimal(name) for name in STREAM_PREDICTORS})
+    audio = (parse_decimal(name).alias(name) for name in STREAM_PREDICTORS)
+    described = features.join(urls, F.col("id") == F.col("track_id")).select("url", "track_id", *audio)
     rows = join_lookup(filter_year(charts, study), described, ["url"], spread_by=ROW_SPREAD)
     return rows.withColumns({"chart_rank": parse_rank(), "streams": parse_streams()}).select(*VIEW_COLUMNS)
 
 
 def analysis_view_query(charts_table: str, features_table: str, study: Study, by_month: bool = False) -> str:
     """The same rows as a statement over catalog tables. ``by_month`` says that the charts are partitioned."""
-    in_year = " AND ".join(f"startswith({name}, '{study.year}')" for name in ["chart_date", *[MONTH] * by_month])
+    dated = ["chart_date", MONTH] if by_month else ["chart_date"]
+    in_year = " AND ".join(f"startswith({name}, '{study.year}')" for name in dated)
     typed = {"chart_rank": sql.whole_number("chart_rank", "INT"), "streams": sql.whole_number("streams", "BIGINT")}
     return f"""
         WITH year_rows AS (
@@ -62,64 +58,3 @@ def analysis_view_query(charts_table: str, features_table: str, study: Study, by
         SELECT {", ".join(f"{typed.get(name, name)} AS {name}" for name in VIEW_COLUMNS)}
         FROM year_rows JOIN url_lanes USING (url, lane)
     """
-
-
-def chart_longevity_sql(view: DataFrame) -> DataFrame:
-    """Question 1. A span has no days if its least or greatest date text is not a real date."""
-    return _ask(
-        view,
-        f"""
-        WITH stays AS (
-            SELECT region, min(chart_date) AS first_text, max(chart_date) AS last_text, count(*) AS entries
-            FROM cohort_view GROUP BY track_id, region
-        )
-        SELECT region,
-               avg(datediff({sql.date("last_text")}, {sql.date("first_text")})) AS avg_chart_days,
-               avg(entries) AS avg_chart_entries,
-               count(*) AS track_count
-        FROM stays WHERE entries >= {MIN_SPAN_ENTRIES}
-        GROUP BY region ORDER BY avg_chart_days DESC, region
-        """,
-    )
-
-
-def feature_profile_sql(view: DataFrame) -> DataFrame:
-    """Question 2. Each mean skips the rows that lack its value, while ``cnt`` counts them."""
-    means = ", ".join(f"{sql.mean(name)} AS {name}" for name in PROFILE_VALUES)
-    return _ask(view, f"SELECT region, {means}, count(*) AS cnt FROM cohort_view GROUP BY region ORDER BY cnt DESC, region")
-
-
-def stream_correlation_sql(view: DataFrame, min_rows: int = MIN_REGION_ROWS) -> DataFrame:
-    """Question 3, counting only the rows that have streams."""
-    correlations = ", ".join(
-        f"{sql.correlation('streams', name)} AS corr_{short}" for name, short in STREAM_PREDICTORS.items()
-    )
-    return _ask(
-        view,
-        f"""
-        SELECT region, {correlations}, count(streams) AS cnt FROM cohort_view
-        GROUP BY region HAVING cnt >= {min_rows:d} ORDER BY cnt DESC, region
-        """,
-    )
-
-
-def stream_concentration_sql(view: DataFrame, limit: int = 30, min_regions: int = WIDE_REGIONS) -> DataFrame:
-    """Question 4: the ``limit`` most uneven tracks by population deviation."""
-    return _ask(
-        view,
-        f"""
-        WITH tracks AS (
-            SELECT track_id, title,
-                   count(DISTINCT if(streams IS NULL, NULL, region)) AS country_count,
-                   {sql.mean("streams")} AS avg_streams,
-                   if({sql.varies("streams")}, stddev_pop(streams), 0D) AS std_streams
-            FROM cohort_view GROUP BY track_id, title
-        )
-        SELECT *, try_divide(std_streams, avg_streams) AS cv FROM tracks WHERE country_count >= {min_regions:d}
-        ORDER BY round(cv, {TIE_DECIMALS}) DESC, track_id, title LIMIT {limit:d}
-        """,
-    )
-
-
-def _ask(view: DataFrame, query: str) -> DataFrame:
-    return sql_over(view, "cohort_view", query)

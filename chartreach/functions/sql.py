@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import re
 
-# The text formats of the raw exports.
-TRACK_ID_PATTERN = r"/track/([A-Za-z0-9]+)"
-ARTIST_ID_PATTERN = r"'([A-Za-z0-9]+)'"
+# The text formats of the raw exports. Alnum is the ASCII letters and digits, and matches faster than ranges.
+TRACK_ID_PATTERN = r"/track/(\p{Alnum}+)"
+ARTIST_ID_PATTERN = r"'(\p{Alnum}+)'"
 DAY_PATTERN = r"\A(?!0000)\d\d\d\d-\d\d-\d\d\z"
 LOOSE_DAY_PATTERN = r"\A(?!0000)\d{4}([-/])\d\d?\1\d\d?(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 WHOLE_NUMBER_PATTERN = r"\A *[+-]?\d+(?:\.\d*)? *\z"
@@ -55,9 +55,17 @@ def whole_number(text: str, data_type: str) -> str:
     return _if_matching(text, WHOLE_NUMBER_PATTERN, f"try_cast({digits} AS {data_type})")
 
 
+def unbounded_decimal(text: str) -> str:
+    return _if_matching(text, DECIMAL_PATTERN, f"try_cast({text} AS DOUBLE)")
+
+
+def is_finite(number: str) -> str:
+    return f"abs({number}) < double('inf')"
+
+
 def decimal(text: str) -> str:
     number = f"try_cast({text} AS DOUBLE)"
-    return _if_matching(text, DECIMAL_PATTERN, f"if(abs({number}) < double('inf'), {number}, NULL)")
+    return _if_matching(text, DECIMAL_PATTERN, f"if({is_finite(number)}, {number}, NULL)")
 
 
 def varies(value: str) -> str:
@@ -68,6 +76,10 @@ def mean(value: str) -> str:
     return f"if({varies(value)}, avg({value}), double(min({value})))"
 
 
+def weighted_mean(value: str, weight: str) -> str:
+    return f"if({varies(value)}, try_divide(sum({value} * double({weight})), sum(double({weight}))), min({value}))"
+
+
 def spread(aggregate: str, value: str) -> str:
     """A variance or deviation, by the name of its built-in aggregate, that is 0 unless the values differ."""
     return f"if({varies(value)}, {aggregate}({value}), 0D)"

@@ -25,8 +25,8 @@ def mean(column: str) -> Column:
 
 
 def weighted_mean(column: str, weight: str) -> Column:
-    weights = f"double({identifier(weight)})"
-    return F.expr(f"try_divide(sum({identifier(column)} * {weights}), sum({weights}))")
+    """The mean of non-null values under positive weights."""
+    return F.expr(sql.weighted_mean(identifier(column), identifier(weight)))
 
 
 def deviation(column: str) -> Column:
@@ -34,9 +34,14 @@ def deviation(column: str) -> Column:
     return F.expr(sql.spread("stddev_samp", identifier(column)))
 
 
+def variance(column: str) -> Column:
+    """The population variance; 0 unless the group has two different values."""
+    return F.expr(sql.spread("var_pop", identifier(column)))
+
+
 def sum_of_squares(column: str) -> Column:
     """The summed squared distances of the values from their mean."""
-    return F.expr(sql.spread("var_pop", identifier(column))) * F.count(column)
+    return variance(column) * F.count(column)
 
 
 def sum_where(condition: Column, column: str) -> Column:

@@ -3,45 +3,38 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Iterator
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartreach.operators.joins import join_lookup
-from chartreach.sources.scratch import materialize
+from chartreach.sources.scratch import Measured, materialize, measure
 from chartreach.sources.tables import small_table
 
-# A search level with fewer nodes than this is mostly job overhead. Once levels are that thin, and no more
-# than so many memberships are left to visit, one task finishes the search.
-THIN_LEVEL_NODES = 1_000
-MAX_TAIL_MEMBERSHIPS = 500_000
 # PageRank is solved as a linear system up to this many nodes, and iterated beyond.
 MAX_DENSE_NODES = 500
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each ``node`` linked to another by an edge (``a``, ``b``): its ``component``, the least node, and ``size``.
+    """For each ``node`` that an edge (``a``, ``b``) links to another: its ``component`` and that one's ``size``.
 
-    In each pass every node merges into one of its neighbours, and the edges are rewritten between the
-    merged nodes. Choosing by a fresh hash shrinks any graph, long chains too, by a constant factor per pass
-    (randomised contraction: Bögeholz, Brand and Todor, ICDE 2020).
+    A component is named after its least node. In each pass every node merges into one of its neighbours,
+    and the edges are rewritten between the merged nodes. Choosing by a fresh hash shrinks any graph, long
+    chains too, by a constant factor per pass (randomised contraction: Bögeholz, Brand and Todor, ICDE 2020).
     """
-    edges = materialize(_undirected(edges), "edges")
-    merges: list[DataFrame] = []
-    while not merges or not edges.isEmpty():
-        merges.append(materialize(_choose_leaders(edges, len(merges)), "leaders"))
-        edges = materialize(_undirected(_follow(_follow(edges, "a", merges[-1]), "b", merges[-1])), "edges")
+    remaining = measure(_undirected(edges), "edges")
+    merges: list[Measured] = []
+    while remaining.count or not merges:
+        merges.append(measure(_choose_leaders(remaining.rows, len(merges)), "leaders"))
+        remaining = measure(_undirected(_follow(_follow(remaining.rows, "a", merges[-1]), "b", merges[-1])), "edges")
 
     leaders = merges.pop()
     while merges:
-        leaders = materialize(_follow(merges.pop(), "leader", leaders), "leaders")
-    components = leaders.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return join_lookup(leaders, components, ["leader"], spread_by=["node"]).drop("leader")
+        leaders = measure(_follow(merges.pop().rows, "leader", leaders), "leaders")
+    components = leaders.rows.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return join_lookup(leaders.rows, components, ["leader"], spread_by=["node"]).drop("leader")
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -55,21 +48,22 @@ def _choose_leaders(edges: DataFrame, pass_number: int) -> DataFrame:
         rank = F.xxhash64(F.lit(pass_number), end) if pass_number else F.lit(0)
         return F.struct(rank.alias("rank"), F.col(end).alias("node"))
 
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(priority("a"), priority("b")).alias("best"))
+    best = F.least(priority("a"), priority("b"))
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), best.alias("best"))
     return ends.groupBy("node").agg(F.min("best")["node"].alias("leader"))
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, column: str, leaders: Measured) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders, where they have one."""
-    lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader"))
-    joined = join_lookup(rows, lookup, [column], "left", spread_by=rows.columns)
+    joined = join_lookup(rows, leaders.renamed(leader="_leader").renamed(node=column), [column], "left", rows.columns)
     return joined.withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)
 
 
 def group_memberships(groups: DataFrame, members: str) -> DataFrame:
     """The graph in which the nodes of each sorted, distinct ``members`` array are all neighbours.
 
-    It is kept as rows of ``group``, its ``size`` and ``node``, which is linear in a group's size.
+    It is kept as rows of ``group``, its ``size`` and ``node``, which is linear in a group's size. The task
+    that numbers a group also stores all its rows, so a retry cannot mix two numberings.
     """
     distinct = groups.where(F.size(members) > 1).select(members).distinct()
     numbered = distinct.select(F.monotonically_increasing_id().alias("group"), F.size(members).alias("size"), members)
@@ -83,71 +77,34 @@ def neighbour_counts(memberships: DataFrame) -> DataFrame:
     the largest one lacks, so one huge group costs no more than its length.
     """
     largest = memberships.groupBy("node").agg(F.max(F.struct("size", "group")).alias("largest"))
-    largest = largest.select("node", F.col("largest.group").alias("home"), F.col("largest.size").alias("home_size"))
-    others = join_lookup(memberships, largest, ["node"], spread_by=["group"]).where(F.col("group") != F.col("home"))
+    homes = measure(largest.selectExpr("node", "largest.group AS home", "largest.size AS home_size"), "homes")
+    others = join_lookup(memberships, homes, ["node"], spread_by=["group"]).where(F.col("group") != F.col("home"))
 
     members = memberships.select("group", F.col("node").alias("member"))
-    met = join_lookup(others, members, ["group"], spread_by=["node"]).select("node", "home", "member").distinct()
+    met = others.join(members, "group").select("node", "home", "member").distinct()
     beyond_home = met.join(members.withColumnRenamed("group", "home"), ["home", "member"], "left_anti")
-    return largest.join(beyond_home.groupBy("node").count(), "node", "left").select(
-        "node", (F.col("home_size") - 1 + F.coalesce("count", F.lit(0))).alias("neighbours")
+    return homes.rows.join(beyond_home.groupBy("node").count(), "node", "left").select(
+        "node", (F.col("home_size") - 1 + F.zeroifnull("count")).alias("neighbours")
     )
 
 
-def nearest_sources(memberships: DataFrame, sources: DataFrame, max_tail: int = MAX_TAIL_MEMBERSHIPS) -> DataFrame:
+def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """For each ``node`` that a source can reach: the least ``hops``, and the least ``source`` that near.
 
-    A breadth-first search from all sources at once, with no limit on depth. A group is crossed once and
-    then dropped, so every level reads less than the one before.
+    A breadth-first search from all sources at once, with no limit on depth. The neighbours of a level lie
+    in that level, the one before or the next, so older levels need not be read again.
     """
     start = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")).distinct()
-    levels = [materialize(start, "level")]
-    unvisited = memberships.select("group", "node")
-    while True:
-        level, unvisited = _next_level(unvisited, levels[-1], len(levels))
-        levels.append(level)
-        width = level.count()
-        if width == 0:
-            return reduce(DataFrame.unionByName, levels)
-        if width < THIN_LEVEL_NODES and unvisited.count() <= max_tail:
-            rest = unvisited.join(level.drop("hops"), "node", "left").repartition(1)
-            tail = rest.mapInPandas(partial(_search_tail, len(levels)), level.schema)
-            return reduce(DataFrame.unionByName, [*levels, tail])
-
-
-def _next_level(unvisited: DataFrame, level: DataFrame, hops: int) -> tuple[DataFrame, DataFrame]:
-    touching = join_lookup(unvisited, level.drop("hops"), ["node"], spread_by=["group"])
-    crossed = materialize(touching.groupBy("group").agg(F.min("source").alias("source")), "groups")
-    reached = (
-        join_lookup(unvisited, crossed, ["group"], spread_by=["node"])
-        .groupBy("node")
-        .agg(F.lit(hops).alias("hops"), F.min("source").alias("source"))
-        .join(level, "node", "left_anti")
-    )
-    remaining = join_lookup(unvisited, crossed, ["group"], "left_anti", spread_by=["node"])
-    return materialize(reached, "level"), materialize(remaining, "memberships")
-
-
-def _search_tail(hops: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    members, groups, level = defaultdict(list), defaultdict(list), {}
-    for batch in batches:
-        for group, node in zip(batch["group"], batch["node"]):
-            members[group].append(node)
-            groups[node].append(group)
-        known = batch.dropna(subset="source")
-        level.update(zip(known["node"], known["source"]))
-
-    seen, found = set(level), []
-    while level:
-        reached = {}
-        # Nodes with lesser sources go first, so the first to reach a node is the one to keep.
-        for node, source in sorted(level.items(), key=lambda entry: entry[1]):
-            fresh = {member for group in groups[node] for member in members.pop(group, ())} - seen
-            seen |= fresh
-            reached.update(dict.fromkeys(fresh, source))
-        found += [(node, hops, source) for node, source in reached.items()]
-        level, hops = reached, hops + 1
-    yield pd.DataFrame(found, columns=["node", "hops", "source"])
+    levels = [measure(start, "level")]
+    while levels[-1].count:
+        hops = len(levels)
+        touching = join_lookup(memberships, levels[-1], ["node"], spread_by=["group"])
+        crossed = touching.groupBy("group").agg(F.min("source").alias("source"))
+        reached = memberships.join(crossed, "group").select("node", F.lit(hops).alias("hops"), "source")
+        with_known = reduce(DataFrame.unionByName, (level.rows for level in levels[-2:]), reached)
+        nearest = with_known.groupBy("node").agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
+        levels.append(measure(nearest.where(F.col("hops") == hops), "level"))
+    return reduce(DataFrame.unionByName, (level.rows for level in levels))
 
 
 def pagerank(
@@ -172,13 +129,15 @@ def pagerank(
 
 def _solve_pagerank(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     index = {node: number for number, node in enumerate(sorted(row["node"] for row in nodes.collect()))}
-    weights = np.zeros((len(index), len(index)))
+    count = len(index)
+    weights = np.zeros((count, count))
     for source, target, weight in edges.select("source", "target", "weight").collect():
         weights[index[source], index[target]] = weight
     weights[weights.sum(axis=1) == 0] = 1.0
     steps = weights / weights.sum(axis=1, keepdims=True)
-    scores = np.linalg.solve(np.eye(len(index)) - damping * steps.T, np.full(len(index), (1 - damping) / len(index)))
-    return small_table(nodes.sparkSession, zip(index, scores.tolist()), nodes.select("node").schema.add("score", "double"))
+    scores = np.linalg.solve(np.eye(count) - damping * steps.T, np.full(count, (1 - damping) / count))
+    layout = f"node {nodes.schema['node'].dataType.simpleString()}, score double"
+    return small_table(nodes.sparkSession, zip(index, scores.tolist()), layout)
 
 
 def _iterate_pagerank(nodes: DataFrame, edges: DataFrame, count: int, damping: float, tolerance: float) -> DataFrame:

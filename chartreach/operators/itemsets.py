@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartreach.operators.cooccurrence import cross_products, with_own_totals
-from chartreach.sources.scratch import materialize
+from chartreach.sources.scratch import materialize, measure
 
 BASKETS_PER_BLOCK = 200_000
 WORDS_PER_STEP = 1_000_000
@@ -38,8 +38,8 @@ def frequent_itemsets(
     ``baskets`` has a unique ``basket`` id and an array of distinct ``items``. Lift is a set's support over
     the product of its items' own supports.
     """
-    baskets = materialize(baskets.select(basket, F.col(items).alias("contents")), "baskets")
-    total = baskets.count()
+    stored = measure(baskets.select(basket, F.col(items).alias("contents")), "baskets")
+    baskets, total = stored.rows, stored.count
     threshold = max(min_count, math.ceil(Fraction(str(min_share)) * total))
     blocks = max(1, math.ceil(total / baskets_per_block))
 

@@ -5,11 +5,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from chartreach.sources.scratch import materialize
+from chartreach.sources.scratch import Measured, measure
 from chartreach.sources.tables import small_table
 
 # The largest lookup to broadcast, as measured on its uncompressed values.
@@ -24,24 +23,22 @@ _SUPPORTED_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
+    rows: DataFrame, lookup: DataFrame | Measured, on: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
 ) -> DataFrame:
     """An equi-join that never sends all rows of a hot key to one task.
 
-    The lookup is broadcast if the planner's estimate is within the session's threshold. That estimate
-    ignores filters, so a lookup that fails it is computed and measured, and broadcast if it proves small.
-    Beyond that, or if the session has turned broadcasts off, the join is salted.
+    The lookup is stored and measured first, since adaptive execution would learn its size only after it has
+    begun to shuffle ``rows``. It is broadcast if it proves small. Beyond that, or if the session has turned
+    broadcasts off, the join is salted.
     """
     if how not in _SUPPORTED_JOINS:
         raise ValueError(f"A lookup join must be one of {', '.join(_SUPPORTED_JOINS)}, got {how}")
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if threshold >= 0:
-        if _estimated_bytes(lookup) <= threshold:
-            return rows.join(F.broadcast(lookup), list(on), how)
-        lookup = materialize(lookup, "lookup")
-        if measured_bytes(lookup) <= MAX_BROADCAST_BYTES:
-            return rows.join(F.broadcast(lookup), list(on), how)
-    return salted_join(rows, lookup, on, how, spread_by)
+    if not isinstance(lookup, Measured):
+        lookup = measure(lookup, "lookup")
+    broadcasts_off = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    if lookup.size_in_bytes <= MAX_BROADCAST_BYTES and not broadcasts_off:
+        return rows.join(F.broadcast(lookup.rows), list(on), how)
+    return salted_join(rows, lookup.rows, on, how, spread_by)
 
 
 def salted_join(
@@ -80,24 +77,6 @@ def hot_key_lanes(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     return {key: count for key, count in lanes.items() if count > 1}
 
 
-def measured_bytes(rows: DataFrame) -> int:
-    """The uncompressed size of a table's values."""
-    row_bytes = sum((_value_bytes(field) for field in rows.schema), F.lit(8).cast("long"))
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
-
-
-def _value_bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, (StringType, BinaryType)):
-        return 8 + F.coalesce(F.octet_length(field.name), F.lit(0))
-    if isinstance(field.dataType, AtomicType):
-        return F.lit(8)
-    return 8 + 4 * F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def _with_lane_count(side: DataFrame, on: Sequence[str], hot_keys: DataFrame) -> DataFrame:
     tagged = side.withColumn("_key_hash", F.xxhash64(*on)).join(F.broadcast(hot_keys), "_key_hash", "left")
     return tagged.select(*side.columns, F.coalesce("_lanes", F.lit(1)).alias("_lanes"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from chartreach.functions.sql import identifier
 from chartreach.functions.statistics import deviation
 from chartreach.session import run_together
-from chartreach.sources.scratch import materialize
+from chartreach.sources.scratch import measure
 from chartreach.sources.tables import scan_parquet, small_table, write_parquet
 
 POINTS_PER_PARTITION = 250_000
@@ -72,11 +72,12 @@ class ClusterModel:
         return scored.select(*rows.columns, "_nearest.cluster", F.sqrt("_nearest.squared_distance").alias("distance"))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        write_parquet(small_table(spark, [(self.scaler.columns, self.scaler.deviations, self.centres)], self._LAYOUT), path)
+        parameters = (self.scaler.columns, self.scaler.deviations, self.centres)
+        write_parquet(small_table(spark, [parameters], self._LAYOUT), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ClusterModel:
-        columns, deviations, centres = scan_parquet(spark, path).first()
+        columns, deviations, centres = scan_parquet(spark, path, cls._LAYOUT).first()
         return cls(Scaler(tuple(columns), tuple(deviations)), tuple(map(tuple, centres)))
 
 
@@ -99,9 +100,10 @@ def fit_cluster_range(
     counts = list(counts)
     if any(k < 2 for k in counts):
         raise ValueError(f"K-means needs at least two clusters, got {counts}")
-    scaler = Scaler.fit(rows, columns)
-    points = materialize(rows.groupBy(*columns).agg(F.count("*").alias("_weight")), "points")
-    size = points.count()
+    weighted = rows.groupBy(*columns).agg(F.count("*").alias("_weight"))
+    passes = [lambda: Scaler.fit(rows, columns), lambda: measure(weighted, "points")]
+    scaler, distinct = run_together(rows.sparkSession, passes)
+    points, size = distinct.rows, distinct.count
 
     def fit(k: int) -> ClusterModel:
         if size <= k:
@@ -109,7 +111,8 @@ def fit_cluster_range(
         laid_out = points.repartition(math.ceil(size / POINTS_PER_PARTITION), *columns).sortWithinPartitions(*columns)
         estimator = KMeans(k=k, seed=seed, maxIter=max_iterations, weightCol="_weight")
         fitted = estimator.fit(laid_out.select(array_to_vector(scaler.vector()).alias("features"), "_weight"))
-        used = [centre.tolist() for centre, members in zip(fitted.clusterCenters(), fitted.summary.clusterSizes) if members]
+        clusters = zip(fitted.clusterCenters(), fitted.summary.clusterSizes)
+        used = [centre.tolist() for centre, members in clusters if members]
         return fill_empty_clusters(_numbered(scaler, used), points, k)
 
     return dict(zip(counts, run_together(rows.sparkSession, [partial(fit, k) for k in counts])))

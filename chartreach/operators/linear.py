@@ -31,8 +31,8 @@ def moments(columns: Sequence[str]) -> Column:
     return F.expr(f"struct(array({means}) AS means, array({triangle}) AS covariances)")
 
 
-def least_squares(group_moments: Column) -> Column:
-    """The ordinary least squares fit of the last column of ``moments`` on the others.
+def least_squares(means: Column, covariances: Column) -> Column:
+    """The ordinary least squares fit of the last of some columns on the others, from their ``moments``.
 
     It is an array of the intercept, the coefficients and R squared, or null if the fit is not unique or
     the target is constant.
@@ -41,7 +41,7 @@ def least_squares(group_moments: Column) -> Column:
     def solve_each(means: pd.Series, covariances: pd.Series) -> pd.Series:
         return pd.Series(list(map(_solve, means, covariances)), dtype=object)
 
-    return F.pandas_udf(solve_each, "array<double>")(group_moments["means"], group_moments["covariances"])
+    return F.pandas_udf(solve_each, "array<double>")(means, covariances)
 
 
 def principal_components(rows: DataFrame, columns: Sequence[str], count: int, min_rows: int) -> DataFrame:

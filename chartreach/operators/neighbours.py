@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from chartreach.operators.joins import join_lookup
 from chartreach.operators.ranking import top_k_per_group
-from chartreach.sources.scratch import materialize
+from chartreach.sources.scratch import Measured, materialize, measure
 
 CELL_SIZE = 2_000
 MAX_CUTS_PER_AXIS = 7
@@ -34,7 +34,7 @@ class _Split:
     """One level of the cell tree: for each ``cell`` that was too large, its ``cuts`` along one axis."""
 
     axis: int
-    cuts: DataFrame
+    cuts: Measured
 
     def descend(self, rows: DataFrame, radius: Column) -> DataFrame:
         """Send each row to the parts of its cell that lie within ``radius`` along the axis."""
@@ -81,7 +81,7 @@ def _cut_into_cells(points: DataFrame, dimensions: int, cell_size: int) -> tuple
     while largest > 2 * cell_size and fruitless < dimensions:
         axis = len(splits) % dimensions
         parts = min(MAX_CUTS_PER_AXIS + 1, math.ceil(largest / cell_size))
-        splits.append(_Split(axis, materialize(_quantile_cuts(points, axis, parts, 2 * cell_size), "cuts")))
+        splits.append(_Split(axis, measure(_quantile_cuts(points, axis, parts, 2 * cell_size), "cuts")))
         points = materialize(splits[-1].descend(points, F.lit(0.0)), "points")
         before, largest = largest, points.groupBy("cell").count().agg(F.max("count")).first()[0]
         fruitless = fruitless + 1 if largest == before else 0

@@ -9,45 +9,33 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartreach.analyses import questions, view
 from chartreach.analyses.quality import MEASURE_KEY
+from chartreach.analyses.sql_questions import ON_JOINED_TABLE, ON_VIEW
+from chartreach.analyses.view import analysis_view_query
 from chartreach.functions.sql import identifier
 from chartreach.plans.layout import ANSWER_LAYOUTS, SQL_ANSWER_LAYOUTS, StudyFolder
 from chartreach.schemas import CHART_COLUMNS, FEATURE_COLUMNS, STREAM_PREDICTORS
 from chartreach.session import run_together
-from chartreach.sources.catalog import create_database, create_view, external_csv_table
+from chartreach.sources.catalog import create_database, create_view, external_csv_table, temporary_view
 from chartreach.sources.delimited import load_delimited, load_result, write_csv, write_delimited
 from chartreach.sources.filesystem import qualify
 from chartreach.sources.monthly import MONTH
 from chartreach.sources.scratch import materialize
-from chartreach.sources.tables import scan_parquet
+from chartreach.sources.tables import scan_joined
 from chartreach.study import DEFAULT_STUDY, Study
 
-JOINED_VIEW = "joined_charts"
 ANALYSIS_VIEW = "analysis_view"
 
-QUESTIONS = {
-    "q1": questions.chart_longevity,
-    "q2": questions.feature_profile,
-    "q3": questions.stream_correlation,
-    "q4": questions.stream_concentration,
-}
-SQL_QUESTIONS = {
-    "q1": view.chart_longevity_sql,
-    "q2": view.feature_profile_sql,
-    "q3": view.stream_correlation_sql,
-    "q4": view.stream_concentration_sql,
-}
-
-
-def publish_answers(spark: SparkSession, folder: StudyFolder) -> None:
+
+def publish_answers(spark: SparkSession, folder: StudyFolder, view: str | None = None) -> None:
     """Answer the questions from the stored joined table, each into a CSV folder.
 
-    The table stays open to the session's SQL as ``joined_charts``.
+    The table stays open to the session's SQL under the name ``view``, or one that follows from the folder.
     """
-    joined = scan_parquet(spark, folder.joined)
-    joined.createOrReplaceTempView(JOINED_VIEW)
-    run_together(spark, [partial(write_csv, ask(joined), folder.result(name)) for name, ask in QUESTIONS.items()])
+    view = identifier(view or f"{default_name(spark, folder)}_joined")
+    scan_joined(spark, folder.joined).createOrReplaceTempView(view)
+    statements = ON_JOINED_TABLE.all(view).items()
+    run_together(spark, [partial(write_csv, spark.sql(text), folder.result(name)) for name, text in statements])
 
 
 def declare_view(
@@ -61,7 +49,7 @@ def declare_view(
 
     With ``monthly``, the charts are the monthly files rather than the raw export. Running it again is safe.
     """
-    database = database or default_database(spark, folder)
+    database = database or default_name(spark, folder)
     charts, features = identifier(database, "charts"), identifier(database, "features")
     create_database(spark, database, folder.warehouse)
     if monthly:
@@ -69,11 +57,11 @@ def declare_view(
     else:
         external_csv_table(spark, charts, folder.charts_csv, CHART_COLUMNS)
     external_csv_table(spark, features, folder.features_csv, FEATURE_COLUMNS)
-    query = view.analysis_view_query(charts, features, study, monthly)
+    query = analysis_view_query(charts, features, study, monthly)
     return create_view(spark, identifier(database, ANALYSIS_VIEW), query)
 
 
-def default_database(spark: SparkSession, folder: StudyFolder) -> str:
+def default_name(spark: SparkSession, folder: StudyFolder) -> str:
     """A name that follows from the folder, so that two studies never share their tables."""
     return "chartreach_" + hashlib.sha256(qualify(spark, folder.root).encode()).hexdigest()[:12]
 
@@ -83,10 +71,11 @@ def publish_sql_answers(view_rows: DataFrame, folder: StudyFolder) -> None:
 
     The columns they need are read from the view once, rather than parsing the CSV files four times.
     """
+    spark = view_rows.sparkSession
     needed = view_rows.select("track_id", "title", "chart_date", "region", "streams", *STREAM_PREDICTORS)
-    rows = materialize(needed, "view")
-    writes = [partial(write_delimited, ask(rows), folder.sql_result(name)) for name, ask in SQL_QUESTIONS.items()]
-    run_together(rows.sparkSession, writes)
+    with temporary_view(materialize(needed, "view")) as view:
+        results = {name: spark.sql(text) for name, text in ON_VIEW.all(view).items()}
+    run_together(spark, [partial(write_delimited, rows, folder.sql_result(name)) for name, rows in results.items()])
 
 
 def read_answers(spark: SparkSession, folder: StudyFolder) -> dict[str, DataFrame]:
@@ -94,7 +83,8 @@ def read_answers(spark: SparkSession, folder: StudyFolder) -> dict[str, DataFram
 
 
 def read_sql_answers(spark: SparkSession, folder: StudyFolder) -> dict[str, DataFrame]:
-    return {name: load_delimited(spark, folder.sql_result(name), layout) for name, layout in SQL_ANSWER_LAYOUTS.items()}
+    layouts = SQL_ANSWER_LAYOUTS.items()
+    return {name: load_delimited(spark, folder.sql_result(name), layout) for name, layout in layouts}
 
 
 def long_form(answers: Mapping[str, DataFrame]) -> DataFrame:

@@ -11,12 +11,12 @@ from chartreach.schemas import AUDIO_VALUES
 from chartreach.session import run_together
 from chartreach.sources.delimited import write_csv
 from chartreach.sources.scratch import materialize
-from chartreach.sources.tables import scan_parquet
+from chartreach.sources.tables import scan_joined
 
 
 def publish_styles(spark: SparkSession, folder: StudyFolder) -> DataFrame:
     """Store the model, the cluster summary and the streams by cluster and region. Return each track's style."""
-    joined = scan_parquet(spark, folder.joined)
+    joined = scan_joined(spark, folder.joined)
     tracks = materialize(one_audio_per_track(joined.select("track_id", *AUDIO_VALUES).distinct()), "tracks")
     model = fit_styles(tracks)
     assigned = assign_styles(model, tracks)

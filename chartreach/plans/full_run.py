@@ -10,26 +10,31 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartreach.analyses.cohort import Cohort
 from chartreach.plans import answers
 from chartreach.plans.clustering import publish_styles
-from chartreach.plans.layout import StudyFolder
+from chartreach.plans.layout import ANSWER_LAYOUTS, StudyFolder
 from chartreach.plans.preparation import store_joined_table
 from chartreach.plans.reporting import REPORTS, publish_reports, read_result
 from chartreach.schemas import CHARTS, FEATURES, text_schema
-from chartreach.sources.delimited import scan_csv, write_csv
+from chartreach.session import run_together
+from chartreach.sources.delimited import export_csv, scan_csv
 from chartreach.sources.filesystem import InputError, Journal, listing_digest, require_input
 from chartreach.sources.monthly import read_months, split_by_month
-from chartreach.sources.tables import read_input, scan_parquet
+from chartreach.sources.scratch import scratch_scope
+from chartreach.sources.tables import read_input, scan_joined
 from chartreach.study import DEFAULT_STUDY, Study
 
 logger = logging.getLogger(__name__)
 
-STAGE_NAMES = ("split", "features", "prepare", "analysis", "catalog", "styles", "reports")
+# The stages in order. Those of one step don't depend on each other, and run at the same time.
+STEPS = (("split", "features"), ("prepare",), ("analysis", "catalog", "styles"), ("reports",))
+STAGE_NAMES = tuple(name for step in STEPS for name in step)
 
 
 @dataclass(frozen=True)
@@ -60,7 +65,7 @@ class StudyRun:
     def run(self, stage: str | None = None) -> list[str]:
         """Run every stage that is not finished, or run the named one. Return the names of those that ran.
 
-        A failure is raised at once, so no later stage sees what it left behind.
+        A failure ends the run with its step, so no later stage sees what it left behind.
         """
         if stage is not None:
             self._run_alone(stage)
@@ -69,12 +74,13 @@ class StudyRun:
             require_input(self.spark, source)
         outputs: dict[str, str] = {}
         ran = []
-        for name in STAGE_NAMES:
-            inputs = self._inputs(name, outputs)
-            finished = self._finished_output(name, inputs)
-            outputs[name] = finished or self._execute(name, inputs)
-            if not finished:
-                ran.append(name)
+        for step in STEPS:
+            inputs = {name: self._inputs(name, outputs) for name in step}
+            outputs |= {name: self._finished_output(name, inputs[name]) for name in step}
+            pending = [name for name in step if not outputs[name]]
+            digests = run_together(self.spark, [partial(self._execute, name, inputs[name]) for name in pending])
+            outputs |= zip(pending, digests)
+            ran += pending
         return ran
 
     def row_counts(self) -> DataFrame:
@@ -82,12 +88,12 @@ class StudyRun:
         spark, folder = self.spark, self.folder
         tables = {
             "monthly_charts": read_months(spark, folder.monthly_charts),
-            "joined": scan_parquet(spark, folder.joined),
+            "joined": scan_joined(spark, folder.joined),
             **answers.read_answers(spark, folder),
             **{f"sql_{name}": rows for name, rows in answers.read_sql_answers(spark, folder).items()},
         }
         for name, (result, _) in REPORTS.items():
-            if result in answers.QUESTIONS:
+            if result in ANSWER_LAYOUTS:
                 tables[name] = scan_csv(spark, folder.report(name), text_schema(["first_column"]))
         counts = [rows.agg(F.lit(name), F.count("*")) for name, rows in tables.items()]
         summary = read_result(spark, folder, "cluster_summary")
@@ -127,7 +133,8 @@ class StudyRun:
 
     def _execute(self, name: str, inputs: Mapping[str, object]) -> str:
         logger.info("Running stage %s", name)
-        self._stages[name].work()
+        with scratch_scope():
+            self._stages[name].work()
         output = listing_digest(self.spark, self._stages[name].outputs)
         Journal(self.spark, self.folder.stage_journal(name)).add({"inputs": inputs, "output": output})
         return output
@@ -141,18 +148,18 @@ def _define_stages(
         split_by_month(read_input(spark, charts, CHARTS), folder.monthly_charts, keep_other_months=False)
 
     def store_features() -> None:
-        write_csv(read_input(spark, features, FEATURES), folder.features_csv)
+        export_csv(read_input(spark, features, FEATURES), folder.features_csv)
 
     def prepare() -> None:
         catalogue = scan_csv(spark, folder.features_csv, FEATURES)
-        store_joined_table(read_months(spark, folder.monthly_charts), catalogue, folder.joined, study)
+        store_joined_table(Cohort(read_months(spark, folder.monthly_charts), catalogue, study), folder.joined)
 
     def answer_in_sql() -> None:
         answers.publish_sql_answers(answers.declare_view(spark, folder, study, database, monthly=True), folder)
 
     raw = ("split", "features")
-    results = tuple(map(folder.result, answers.QUESTIONS))
-    sql_results = tuple(map(folder.sql_result, answers.SQL_QUESTIONS))
+    results = tuple(map(folder.result, ANSWER_LAYOUTS))
+    sql_results = tuple(map(folder.sql_result, ANSWER_LAYOUTS))
     clusters = (folder.style_model, folder.result("cluster_summary"), folder.result("cluster_region_streams"))
     reports = tuple(map(folder.report, REPORTS))
     return {

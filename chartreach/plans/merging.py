@@ -6,14 +6,14 @@ any number of times. Only the partitions that a feed touches are read and rewrit
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartreach.analyses.audio import is_complete
-from chartreach.analyses.cohort import prepare
+from chartreach.analyses.cohort import Cohort, describe_tracks, join_features
 from chartreach.analyses.entries import ROW_SPREAD, filter_year, has_track, with_values
 from chartreach.functions.dates import month_key
 from chartreach.functions.parsing import extract_track_id
@@ -22,12 +22,12 @@ from chartreach.operators.ranking import first_per_group
 from chartreach.schemas import CHART_COLUMNS, FEATURE_COLUMNS
 from chartreach.session import run_together
 from chartreach.sources.filesystem import join_path
-from chartreach.sources.scratch import materialize
-from chartreach.sources.stored import KeyedTable, StoredTable
+from chartreach.sources.scratch import materialize, measure, scratch_scope
+from chartreach.sources.stored import PARTITION, KeyedTable, StoredTable
 from chartreach.study import DEFAULT_STUDY, Study
 
 UNDATED = "undated"
-TRACK_BUCKETS = 16
+CATALOGUE_BUCKETS = 16
 
 
 @dataclass(frozen=True)
@@ -46,9 +46,13 @@ class MergeRules:
     def rejected(self, updates: DataFrame) -> DataFrame:
         return self.add_key(updates).where(~self.accepts().eqNullSafe(True)).select(*updates.columns)
 
+    def latest(self, messages: DataFrame) -> DataFrame:
+        """Each key's winning message: the latest by time of receipt, then by id."""
+        return first_per_group(messages, self.key, [F.desc("received_at"), F.desc("update_id")])
 
-def track_bucket(column: str) -> Column:
-    return F.pmod(F.xxhash64(column), F.lit(TRACK_BUCKETS)).cast("string")
+
+def _month_partition(day: str) -> Column:
+    return F.coalesce(month_key(day), F.lit(UNDATED))
 
 
 def _has_chart_key() -> Column:
@@ -60,7 +64,7 @@ CHART_RULES = MergeRules(
     key=("day", "region", "chart", "track_id"),
     add_key=lambda rows: with_values(rows, "day", "track_id"),
     accepts=_has_chart_key,
-    partition=lambda: F.coalesce(month_key("day"), F.lit(UNDATED)),
+    partition=lambda: _month_partition("day"),
 )
 # An incomplete measurement is rejected, so it can never replace a usable row.
 FEATURE_RULES = MergeRules(
@@ -68,7 +72,7 @@ FEATURE_RULES = MergeRules(
     key=("id",),
     add_key=lambda rows: rows,
     accepts=is_complete,
-    partition=lambda: track_bucket("id"),
+    partition=lambda: F.pmod(F.xxhash64("id"), F.lit(CATALOGUE_BUCKETS)).cast("string"),
 )
 
 
@@ -76,41 +80,49 @@ class CorrectedTable:
     """A stored raw table that takes a feed of whole rows, with a quarantine for the messages it rejects."""
 
     def __init__(self, spark: SparkSession, path: str, rules: MergeRules):
+        self._spark = spark
         self._rules = rules
-        self._rows = StoredTable(spark, join_path(path, "rows"))
+        self.stored = StoredTable(spark, join_path(path, "rows"))
         self._quarantine = KeyedTable(spark, join_path(path, "quarantine"), ["update_id"])
 
     def load(self, rows: DataFrame) -> None:
         """Start the table afresh from an export."""
         no_message = {"update_id": F.lit(None).cast("long"), "received_at": F.lit(None).cast("timestamp")}
         keyed = self._rules.add_key(rows.select(*self._rules.columns).withColumns(no_message))
-        self._rows.overwrite(keyed, self._rules.partition())
+        self.stored.overwrite(self._placed(keyed).hint("rebalance", PARTITION))
 
     def merge(self, updates: DataFrame) -> None:
-        """Let each key's latest message, by time and then id, replace all of the key's rows."""
-        rules = self._rules
-        accepted = materialize(rules.accepted(updates), "updates")
-        touched = _distinct_partitions(accepted, rules.partition())
-        stored = self._rows.read(touched)
-
-        from_feed = F.col("update_id").isNotNull()
-        messages = stored.where(from_feed).unionByName(accepted)
-        winners = first_per_group(messages, rules.key, [F.desc("received_at"), F.desc("update_id")])
-        untouched = join_lookup(stored.where(~from_feed), accepted.select(*rules.key).distinct(), rules.key, "left_anti")
-        writes = [
-            lambda: self._quarantine.upsert(rules.rejected(updates).distinct()),
-            lambda: self._rows.replace_partitions(winners.unionByName(untouched), rules.partition(), touched),
-        ]
-        run_together(updates.sparkSession, writes)
+        """Let each key's latest message replace all of the key's rows, and set the rejected messages aside."""
+        rejected = self._rules.rejected(updates).distinct()
+        with scratch_scope():
+            run_together(self._spark, [lambda: self._quarantine.upsert(rejected), lambda: self._upsert(updates)])
 
-    def read(self, partitions: list[str] | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """The raw columns, and the ``update_id`` of the rows that came from the feed."""
-        return self._rows.read(partitions).select(*self._rules.columns, "update_id")
+        return self.stored.read().select(*self._rules.columns, "update_id")
 
     def rejected(self) -> DataFrame:
         """The quarantined messages, each once."""
         return self._quarantine.read()
 
+    def _upsert(self, updates: DataFrame) -> None:
+        rules = self._rules
+        accepted = materialize(rules.accepted(updates), "updates")
+        passes = [
+            lambda: _distinct_partitions(accepted, rules.partition()),
+            lambda: measure(accepted.select(*rules.key).distinct(), "keys"),
+        ]
+        touched, keys = run_together(self._spark, passes)
+
+        stored, from_feed = self.stored.read(touched), F.col("update_id").isNotNull()
+        winners = self._placed(rules.latest(stored.where(from_feed).unionByName(accepted)))
+        # The other rows are read partition by partition, so they need no shuffle to be written that way.
+        others = self._placed(join_lookup(stored.where(~from_feed), keys, rules.key, "left_anti", rules.columns))
+        self.stored.replace_partitions(others.unionByName(winners.hint("rebalance", PARTITION)), touched)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(PARTITION, self._rules.partition())
+
 
 class MaintainedStudy:
     """A stored joined table, kept equal to a fresh preparation of the corrected charts and catalogue."""
@@ -120,36 +132,50 @@ class MaintainedStudy:
         self._study = study
         self.charts = CorrectedTable(spark, join_path(path, "charts"), CHART_RULES)
         self.features = CorrectedTable(spark, join_path(path, "features"), FEATURE_RULES)
-        self.joined = StoredTable(spark, join_path(path, "joined"))
+        self.joined = StoredTable(spark, join_path(path, "joined", study.slug))
 
     def load(self, charts: DataFrame, features: DataFrame) -> None:
         """Start all three tables afresh from the exports."""
         writes = [
             lambda: self.charts.load(charts),
             lambda: self.features.load(features),
-            lambda: self.joined.overwrite(prepare(charts, features, self._study), track_bucket("track_id")),
+            lambda: self.joined.overwrite(_by_month(Cohort(charts, features, self._study).joined_table())),
         ]
-        run_together(self._spark, writes)
+        with scratch_scope():
+            run_together(self._spark, writes)
 
     def refresh(self, chart_updates: DataFrame, feature_updates: DataFrame) -> None:
-        """Merge both feeds, then prepare again only the tracks that they name.
+        """Merge both feeds, then prepare again only the cohort tracks that they name.
 
         A track's joined rows depend on nothing but its own chart and catalogue rows. The tracks are taken
         from the feeds rather than from what the merges changed, so a stopped refresh can simply run again.
         """
         merges = [lambda: self.charts.merge(chart_updates), lambda: self.features.merge(feature_updates)]
         run_together(self._spark, merges)
-
         charted = filter_year(chart_updates, self._study).select(extract_track_id().alias("track_id"))
-        named = materialize(charted.union(feature_updates.select("id")).dropna().distinct(), "tracks")
-        months = [UNDATED, *(f"{self._study.year}-{month:02d}" for month in range(1, 13))]
-        year_rows = with_values(self.charts.read(months), "track_id")
-        their_rows = join_lookup(year_rows, named, ["track_id"], "left_semi", ROW_SPREAD).select(*CHART_COLUMNS)
-        fresh = prepare(their_rows, self.features.read().drop("update_id"), self._study)
-
-        buckets = _distinct_partitions(named, track_bucket("track_id"))
-        others = join_lookup(self.joined.read(buckets), named, ["track_id"], "left_anti", ROW_SPREAD)
-        self.joined.replace_partitions(others.unionByName(fresh), track_bucket("track_id"), buckets)
+        with scratch_scope():
+            self._prepare_again(charted.union(feature_updates.select("id")).distinct())
+
+    def _prepare_again(self, tracks: DataFrame) -> None:
+        """A merge never takes a track out of the cohort or out of a month, so its present months cover its old."""
+        all_months = [UNDATED, *(f"{self._study.year}-{month:02d}" for month in range(1, 13))]
+        charted = self._year_rows(all_months).groupBy("track_id")
+        charted = charted.agg(
+            F.bool_or(self._study.in_origin()).alias("member"), F.collect_set(_month_partition("day")).alias("months")
+        )
+        changed = measure(charted.where("member").join(tracks, "track_id"), "tracks")
+        months = _distinct_partitions(changed.rows, F.explode("months"))
+
+        fresh = join_features(self._year_rows(months), describe_tracks(changed, self.features.read()))
+        others = join_lookup(self.joined.read(months), changed, ["track_id"], "left_anti", ROW_SPREAD)
+        self.joined.replace_partitions(_by_month(others.unionByName(fresh)), months)
+
+    def _year_rows(self, months: Collection[str]) -> DataFrame:
+        return filter_year(self.charts.stored.read(months), self._study)
+
+
+def _by_month(joined: DataFrame) -> DataFrame:
+    return joined.withColumn(PARTITION, _month_partition("chart_date"))
 
 
 def _distinct_partitions(rows: DataFrame, partition: Column) -> list[str]:

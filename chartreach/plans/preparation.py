@@ -7,12 +7,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from chartreach.analyses.audio import complete_features
-from chartreach.analyses.cohort import catalogue_rows_of, cohort_keys, join_features
+from chartreach.analyses.cohort import Cohort, describe_tracks, join_features
 from chartreach.analyses.entries import filter_year
-from chartreach.sources.scratch import materialize
-from chartreach.sources.tables import scan_parquet, write_parquet
-from chartreach.study import DEFAULT_STUDY, Study
+from chartreach.sources.scratch import measure
+from chartreach.sources.tables import scan_joined, write_parquet
 
 logger = logging.getLogger(__name__)
 
@@ -23,16 +21,15 @@ class Prepared(NamedTuple):
     joined_rows: int
 
 
-def store_joined_table(charts: DataFrame, features: DataFrame, path: str, study: Study = DEFAULT_STUDY) -> Prepared:
+def store_joined_table(cohort: Cohort, path: str) -> Prepared:
     """Overwrite the joined table as Parquet, and return it as read back, with its counts.
 
-    Both counts come from stored Parquet, so reporting them doesn't read the inputs again.
+    Both counts come from what was stored, so reporting them doesn't read the inputs again.
     """
-    cohort = materialize(cohort_keys(charts, study), "cohort")
-    described = complete_features(catalogue_rows_of(features, cohort))
-    write_parquet(join_features(filter_year(charts, study), described), path)
+    keys = measure(cohort.keys(), "cohort")
+    write_parquet(join_features(filter_year(cohort.charts, cohort.study), describe_tracks(keys, cohort.features)), path)
 
-    joined = scan_parquet(charts.sparkSession, path)
-    prepared = Prepared(joined, cohort.count(), joined.count())
+    joined = scan_joined(cohort.charts.sparkSession, path)
+    prepared = Prepared(joined, keys.count, joined.count())
     logger.info("The cohort has %d tracks and the joined table %d rows", prepared.cohort_size, prepared.joined_rows)
     return prepared

@@ -11,7 +11,7 @@ from chartreach.analyses.quality import chart_rules, check_charts, check_feature
 from chartreach.schemas import CHARTS, FEATURES
 from chartreach.session import run_together
 from chartreach.sources.filesystem import join_path
-from chartreach.sources.tables import read_input
+from chartreach.sources.tables import read_input, write_by_verdict
 
 
 def validate_raw_tables(spark: SparkSession, charts_path: str, features_path: str, output: str) -> DataFrame:
@@ -32,11 +32,9 @@ def validate_raw_tables(spark: SparkSession, charts_path: str, features_path: st
 
 
 def _sort_rows(checked: DataFrame, rules: Iterable[str], output: str, table: str) -> DataFrame:
-    path = join_path(output, table)
-    judged = checked.withColumn("verdict", F.when(F.size("broken_rules") == 0, "passed").otherwise("quarantined"))
-    judged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("verdict").parquet(path)
-
-    stored = checked.sparkSession.read.schema(judged.schema).parquet(path)
+    verdict = F.when(F.size("broken_rules") == 0, "passed").otherwise("quarantined")
+    stored = write_by_verdict(checked.withColumn("verdict", verdict), join_path(output, table))
     failures = (F.count_if(F.array_contains("broken_rules", rule)).alias(rule) for rule in rules)
-    counts = stored.agg(F.count("*").alias("checked_rows"), *failures).unpivot("checked_rows", None, "rule", "failed_rows")
-    return counts.select(F.lit(table).alias("table_name"), "rule", "failed_rows", "checked_rows")
+    counts = stored.agg(F.count("*").alias("checked_rows"), *failures)
+    by_rule = counts.unpivot("checked_rows", None, "rule", "failed_rows")
+    return by_rule.select(F.lit(table).alias("table_name"), "rule", "failed_rows", "checked_rows")

@@ -4,33 +4,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartreach.analyses import inference, questions, view
+from chartreach.analyses import inference, questions
 from chartreach.analyses.quality import reconcile_results
+from chartreach.analyses.sql_questions import ON_VIEW
+from chartreach.analyses.view import analysis_view
 from chartreach.plans import answers
-from chartreach.plans.reporting import REPORTS, make_report
 from chartreach.queries import inputs
 from chartreach.session import run_together
-from chartreach.sources.delimited import write_csv
+from chartreach.sources.catalog import sql_over
 
 
 def chart_longevity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 1: how long do the cohort's tracks stay on each region's charts?"""
-    return questions.chart_longevity(inputs.joined(spark, data_dir))
+    return questions.chart_longevity(inputs.cohort(spark, data_dir))
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 2: what does the cohort sound like in each region?"""
-    return questions.feature_profile(inputs.joined(spark, data_dir))
+    return questions.feature_profile(inputs.cohort(spark, data_dir))
 
 
 def stream_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 3: how do streams correlate with audio values in each region?"""
-    return questions.stream_correlation(inputs.joined(spark, data_dir))
+    return questions.stream_correlation(inputs.cohort(spark, data_dir))
 
 
 def stream_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 4: which widely charted tracks have the most uneven streams?"""
-    return questions.stream_concentration(inputs.joined(spark, data_dir))
+    return questions.stream_concentration(inputs.cohort(spark, data_dir))
 
 
 def analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,22 +43,22 @@ def analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_longevity_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 1 on the view, where a retitled track stays one span."""
-    return view.chart_longevity_sql(_view_rows(spark, data_dir))
+    return sql_over(_view_rows(spark, data_dir), ON_VIEW.longevity)
 
 
 def feature_profile_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 2 on the view, where tracks with incomplete audio values still count."""
-    return view.feature_profile_sql(_view_rows(spark, data_dir))
+    return sql_over(_view_rows(spark, data_dir), ON_VIEW.profile)
 
 
 def stream_correlation_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 3 on the view, counting only the rows that have streams."""
-    return view.stream_correlation_sql(_view_rows(spark, data_dir))
+    return sql_over(_view_rows(spark, data_dir), ON_VIEW.correlation)
 
 
 def stream_concentration_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 4 on the view: the 30 most uneven tracks by population deviation."""
-    return view.stream_concentration_sql(_view_rows(spark, data_dir))
+    return sql_over(_view_rows(spark, data_dir), ON_VIEW.concentration)
 
 
 def catalog_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,22 +77,22 @@ def path_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def longevity_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the 20 regions where the cohort stays longest."""
-    return _report(spark, data_dir, "longevity_leaders")
+    return inputs.report_on(chart_longevity(spark, data_dir), "longevity_leaders")
 
 
 def normalized_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the audio profile of the 20 busiest regions, scaled from 0 to 1 among them."""
-    return _report(spark, data_dir, "normalized_profile")
+    return inputs.report_on(feature_profile(spark, data_dir), "normalized_profile")
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the correlations of streams with audio values for the 20 busiest regions."""
-    return _report(spark, data_dir, "correlation_matrix")
+    return inputs.report_on(stream_correlation(spark, data_dir), "correlation_matrix")
 
 
 def concentration_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the 15 most concentrated and the 15 most evenly streamed tracks."""
-    return _report(spark, data_dir, "concentration_extremes")
+    return inputs.report_on(stream_concentration(spark, data_dir), "concentration_extremes")
 
 
 def region_feature_anova(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,20 +110,13 @@ def region_feature_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_spearman_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ask question 3 with rank correlation, which a few huge hits cannot decide."""
-    return inference.stream_spearman_correlation(inputs.joined(spark, data_dir))
+    return inference.stream_spearman_correlation(inputs.cohort(spark, data_dir))
 
 
 def stream_regression_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each audio value's effect on a region's streams, with the others held equal."""
-    return inference.stream_regression_by_region(inputs.joined(spark, data_dir))
+    return inference.stream_regression_by_region(inputs.cohort(spark, data_dir))
 
 
 def _view_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return view.analysis_view(*inputs.charts_and_features(spark, data_dir))
-
-
-def _report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Store the one answer that a report needs, and make the report from the stored files."""
-    folder, (question, _) = inputs.empty_study_folder(spark), REPORTS[name]
-    write_csv(answers.QUESTIONS[question](inputs.joined(spark, data_dir)), folder.result(question))
-    return make_report(spark, folder, name)
+    return analysis_view(*inputs.charts_and_features(spark, data_dir))

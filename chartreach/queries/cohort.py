@@ -17,12 +17,12 @@ def prepare_joined_table(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = inputs.folder_with_csv_exports(spark, data_dir)
     charts = scan_csv(spark, folder.charts_csv, CHARTS)
     features = scan_csv(spark, folder.features_csv, FEATURES)
-    return store_joined_table(charts, features, folder.joined).joined
+    return store_joined_table(cohort.Cohort(charts, features), folder.joined).joined
 
 
 def prepare_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the cohort's tracks and the joined table's rows."""
-    return cohort.prepare_counts(*inputs.charts_and_features(spark, data_dir))
+    return cohort.prepare_counts(inputs.cohort(spark, data_dir))
 
 
 def cohort_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def cohort_chart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_row_per_track(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the joined table to the first appearance of each track."""
-    return cohort.one_row_per_track(inputs.joined(spark, data_dir))
+    return cohort.one_row_per_track(inputs.cohort(spark, data_dir))
 
 
 def analysis_view(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chartreach.analyses.audio import own_audio
-from chartreach.analyses.cohort import cohort_audio, prepare
+from chartreach.analyses.cohort import Cohort, cohort_presence
 from chartreach.plans.layout import StudyFolder
+from chartreach.plans.reporting import REPORTS, make_report
 from chartreach.session import run_together
-from chartreach.sources.delimited import write_csv
+from chartreach.sources.delimited import export_csv, write_csv
 from chartreach.sources.scratch import materialize, scratch_folder
 from chartreach.sources.tables import load_table, write_parquet
 
@@ -25,14 +26,17 @@ def charts_and_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return charts(spark, data_dir), features(spark, data_dir)
 
 
-def joined(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The joined table as a plan, so that a query reads only the columns it uses."""
-    return prepare(*charts_and_features(spark, data_dir))
+def cohort(spark: SparkSession, data_dir: str) -> Cohort:
+    return Cohort(*charts_and_features(spark, data_dir))
+
+
+def presence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohort_presence(charts(spark, data_dir))
 
 
 def cohort_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined table's tracks with their audio values, stored, since models read them several times."""
-    return materialize(cohort_audio(*charts_and_features(spark, data_dir)), "tracks")
+    return materialize(cohort(spark, data_dir).tracks(), "tracks")
 
 
 def catalogue_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +49,7 @@ def empty_study_folder(spark: SparkSession) -> StudyFolder:
 
 def folder_with_joined_table(spark: SparkSession, data_dir: str) -> StudyFolder:
     folder = empty_study_folder(spark)
-    write_parquet(joined(spark, data_dir), folder.joined)
+    write_parquet(cohort(spark, data_dir).joined_table(), folder.joined)
     return folder
 
 
@@ -53,8 +57,15 @@ def folder_with_csv_exports(spark: SparkSession, data_dir: str) -> StudyFolder:
     """A study folder that holds both tables, unchanged, in the form in which they are delivered."""
     folder = empty_study_folder(spark)
     writes = [
-        lambda: write_csv(charts(spark, data_dir), folder.charts_csv),
-        lambda: write_csv(features(spark, data_dir), folder.features_csv),
+        lambda: export_csv(charts(spark, data_dir), folder.charts_csv),
+        lambda: export_csv(features(spark, data_dir), folder.features_csv),
     ]
     run_together(spark, writes)
     return folder
+
+
+def report_on(result: DataFrame, report: str) -> DataFrame:
+    """Store the one result that a report needs, and make the report from the stored files."""
+    folder, (result_name, _) = empty_study_folder(result.sparkSession), REPORTS[report]
+    write_csv(result, folder.result(result_name))
+    return make_report(result.sparkSession, folder, report)

@@ -11,7 +11,7 @@ from chartreach.sources.tables import load_table
 
 def chart_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the span between each cohort track's first and last chart day in each region."""
-    return questions.chart_spans(inputs.joined(spark, data_dir))
+    return questions.chart_spans(inputs.cohort(spark, data_dir))
 
 
 def longevity_by_origin_and_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def chart_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate per region how long cohort tracks last, allowing for stays cut off by the year's end."""
-    return longevity.chart_survival(inputs.charts(spark, data_dir))
+    return longevity.chart_survival(inputs.presence(spark, data_dir))
 
 
 def stream_decay_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,12 +15,12 @@ from chartreach.study import DEFAULT_STUDY
 
 def monthly_weighted_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each region's audio profile month by month, weighted by streams."""
-    return consumption.monthly_weighted_profile(inputs.joined(spark, data_dir))
+    return consumption.monthly_weighted_profile(inputs.cohort(spark, data_dir))
 
 
 def country_total_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how unevenly each cohort track's total streams are spread over countries."""
-    return consumption.country_total_concentration(inputs.joined(spark, data_dir))
+    return consumption.country_total_concentration(inputs.cohort(spark, data_dir))
 
 
 def cohort_stream_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def cohort_stream_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_stream_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the cohort's rows, tracks and streams by region, month and list, with every subtotal."""
-    return consumption.cohort_stream_cube(inputs.joined(spark, data_dir))
+    return consumption.cohort_stream_cube(inputs.cohort(spark, data_dir))
 
 
 def top_tracks_by_region_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def spread_from_origin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the markets that consume the cohort alike, by shared tracks and by streams."""
-    return diffusion.region_similarity(diffusion.cohort_presence(inputs.charts(spark, data_dir)))
+    return diffusion.region_similarity(inputs.presence(spark, data_dir))
 
 
 def region_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,13 +55,12 @@ def region_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_region_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the groups of foreign markets in which cohort tracks often chart together."""
-    return diffusion.frequent_region_sets(inputs.charts(spark, data_dir))
+    return diffusion.frequent_region_sets(inputs.presence(spark, data_dir))
 
 
 def artist_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each cohort artist's tracks travel, and how much of them is streamed abroad."""
-    charts, features = inputs.charts_and_features(spark, data_dir)
-    return credits.artist_reach(diffusion.cohort_presence(charts), features)
+    return credits.artist_reach(inputs.presence(spark, data_dir), inputs.features(spark, data_dir))
 
 
 def artist_collaboration_hops(spark: SparkSession, data_dir: str) -> DataFrame:

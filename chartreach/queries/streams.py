@@ -7,56 +7,56 @@ from pyspark.sql import DataFrame, SparkSession
 from chartreach.analyses.cohort import cohort_keys
 from chartreach.analyses.styles import fit_styles
 from chartreach.queries import inputs
-from chartreach.schemas import PLAY_COLUMNS, TABLES
+from chartreach.schemas import PLAY_COLUMNS
 from chartreach.sources.scratch import scratch_folder
 from chartreach.sources.tables import table_path
 from chartreach.streaming.charts import ChartSpans, MonthSplit, WeeklyStreams, WideReachAlerts
 from chartreach.streaming.cohort import CohortJoin, RegionStatistics
 from chartreach.streaming.feeds import ChartUpsert, FeedLateness, StyleScoring
-from chartreach.streaming.job import stream_input
+from chartreach.streaming.job import StreamJob
 
 
 def streaming_month_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """File chart rows under their months as they arrive, and total what each month holds."""
-    return MonthSplit(spark, scratch_folder(spark, "stream")).run(_stream(spark, data_dir, "charts"))
+    return _consume(MonthSplit(spark, scratch_folder(spark, "stream")), data_dir)
 
 
 def streaming_cohort_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the joined table current as chart rows arrive and tracks join the cohort."""
     job = CohortJoin(spark, scratch_folder(spark, "stream"), inputs.features(spark, data_dir))
-    return job.run(_stream(spark, data_dir, "charts")).select(*PLAY_COLUMNS)
+    return _consume(job, data_dir).select(*PLAY_COLUMNS)
 
 
 def streaming_chart_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain every track's span in every region and year as chart rows arrive."""
-    return ChartSpans(spark, scratch_folder(spark, "stream")).run(_stream(spark, data_dir, "charts"))
+    return _consume(ChartSpans(spark, scratch_folder(spark, "stream")), data_dir)
 
 
 def streaming_region_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the answers to questions 2 and 3 current as chart rows arrive."""
     charts, features = inputs.charts_and_features(spark, data_dir)
     job = RegionStatistics(spark, scratch_folder(spark, "stream"), features, cohort_keys(charts))
-    return job.run(_stream(spark, data_dir, "charts"))
+    return _consume(job, data_dir)
 
 
 def streaming_weekly_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each region's streams by week as chart rows arrive, counting redelivered rows once."""
-    return WeeklyStreams(spark, scratch_folder(spark, "stream")).run(_stream(spark, data_dir, "charts"))
+    return _consume(WeeklyStreams(spark, scratch_folder(spark, "stream")), data_dir)
 
 
 def streaming_wide_reach_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag each track as soon as it has charted in five regions."""
-    return WideReachAlerts(spark, scratch_folder(spark, "stream")).run(_stream(spark, data_dir, "charts"))
+    return _consume(WideReachAlerts(spark, scratch_folder(spark, "stream")), data_dir)
 
 
 def streaming_chart_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the latest version of every chart row that the correction feed has touched."""
-    return ChartUpsert(spark, scratch_folder(spark, "stream")).run(_stream(spark, data_dir, "chart_updates"))
+    return _consume(ChartUpsert(spark, scratch_folder(spark, "stream")), data_dir)
 
 
 def streaming_feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor day by day how late chart corrections arrive."""
-    return FeedLateness(spark, scratch_folder(spark, "stream")).run(_stream(spark, data_dir, "chart_updates"))
+    return _consume(FeedLateness(spark, scratch_folder(spark, "stream")), data_dir)
 
 
 def streaming_style_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +64,8 @@ def streaming_style_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     model_path = inputs.empty_study_folder(spark).style_model
     fit_styles(inputs.cohort_tracks(spark, data_dir)).save(spark, model_path)
     job = StyleScoring(spark, scratch_folder(spark, "stream"), model_path)
-    return job.run(_stream(spark, data_dir, "feature_updates"))
+    return _consume(job, data_dir)
 
 
-def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return stream_input(spark, table_path(data_dir, table), TABLES[table])
+def _consume(job: StreamJob, data_dir: str) -> DataFrame:
+    return job.run(table_path(data_dir, job.source))

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartreach.analyses import prediction, styles
 from chartreach.analyses.cohort import one_row_per_track
 from chartreach.operators.kmeans import ClusterModel
 from chartreach.plans.clustering import publish_styles
-from chartreach.plans.reporting import make_report
 from chartreach.queries import inputs
-from chartreach.sources.delimited import write_csv
+from chartreach.session import run_together
+from chartreach.sources.scratch import materialize
 from chartreach.study import DEFAULT_STUDY
 
 
@@ -31,20 +32,18 @@ def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_region_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the streams of each style in each region, over all chart rows."""
-    return styles.cluster_region_streams(inputs.joined(spark, data_dir), _styled_tracks(spark, data_dir))
+    stays = inputs.cohort(spark, data_dir).totals(["region"], {"streams": F.sum("streams")})
+    return _streams_by_style(stays, data_dir)
 
 
 def cluster_region_one_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the streams of each style in each region, over only the one row kept for each track."""
-    kept = one_row_per_track(inputs.joined(spark, data_dir))
-    return styles.cluster_region_streams(kept, _styled_tracks(spark, data_dir))
+    return _streams_by_style(one_row_per_track(inputs.cohort(spark, data_dir)), data_dir)
 
 
 def cluster_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each style with its display name and a profile on a common scale."""
-    folder = inputs.empty_study_folder(spark)
-    write_csv(cluster_summary(spark, data_dir), folder.result("cluster_summary"))
-    return make_report(spark, folder, "cluster_profile_report")
+    return inputs.report_on(cluster_summary(spark, data_dir), "cluster_profile_report")
 
 
 def cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +66,7 @@ def similar_catalog_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment the markets into four groups by the sound of the cohort tracks they chart."""
-    return styles.region_taste_clusters(inputs.joined(spark, data_dir))
+    return styles.region_taste_clusters(inputs.cohort(spark, data_dir))
 
 
 def audio_principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +83,10 @@ def wide_reach_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def _styled_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     tracks = inputs.cohort_tracks(spark, data_dir)
     return styles.assign_styles(styles.fit_styles(tracks), tracks)
+
+
+def _streams_by_style(stays: DataFrame, data_dir: str) -> DataFrame:
+    """The charts are scanned while the model is fitted, since its small passes leave most cores idle."""
+    spark, streams = stays.sparkSession, stays.select("track_id", "region", "streams")
+    both = run_together(spark, [lambda: materialize(streams, "streams"), lambda: _styled_tracks(spark, data_dir)])
+    return styles.cluster_region_streams(*both)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 # The columns of a chart export and of the track catalogue, in file order.
 CHART_COLUMNS = ("title", "chart_rank", "chart_date", "artist", "url", "region", "chart", "trend", "streams")
@@ -69,6 +69,10 @@ def feed_schema(payload: StructType) -> StructType:
 CHARTS = text_schema(CHART_COLUMNS)
 FEATURES = text_schema(FEATURE_COLUMNS)
 
+_JOINED_TYPES = {"chart_date": DateType(), "streams": LongType(), **dict.fromkeys(AUDIO_VALUES, DoubleType())}
+JOINED_COLUMNS = ("track_id", *CHART_COLUMNS, *FEATURE_COLUMNS[1:])
+JOINED = StructType([StructField(name, _JOINED_TYPES.get(name, StringType())) for name in JOINED_COLUMNS])
+
 TABLES = {
     "charts": CHARTS,
     "charts_reexport": CHARTS,

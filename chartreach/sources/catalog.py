@@ -6,7 +6,9 @@ Names are always qualified, and the current database is left alone, since the se
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,7 +52,18 @@ def create_view(spark: SparkSession, view: str, query: str) -> DataFrame:
     return spark.table(view)
 
 
-def sql_over(rows: DataFrame, name: str, query: str) -> DataFrame:
-    """Run a query in which ``name`` stands for ``rows``. No view is left behind in the session."""
-    template = query.replace("{", "{{").replace("}", "}}").replace(name, "{rows}")
-    return rows.sparkSession.sql(template, rows=rows)
+@contextmanager
+def temporary_view(rows: DataFrame) -> Iterator[str]:
+    """A new name under which SQL can read ``rows``. Queries made inside the block stay usable after it."""
+    name = f"chartreach_{uuid.uuid4().hex}"
+    rows.createTempView(name)
+    try:
+        yield name
+    finally:
+        rows.sparkSession.catalog.dropTempView(name)
+
+
+def sql_over(rows: DataFrame, statement: Callable[[str], str]) -> DataFrame:
+    """Query ``rows`` in SQL. ``statement`` is given the name to read them by."""
+    with temporary_view(rows) as name:
+        return rows.sparkSession.sql(statement(name))

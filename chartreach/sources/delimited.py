@@ -23,8 +23,10 @@ EXPORT_OPTIONS = {
 # The library's own files have a fixed line end, which keeps the reader from rewriting those inside values.
 CSV_OPTIONS = {**EXPORT_OPTIONS, "lineSep": "\n"}
 
-# A file with line breaks inside values is read by one task, so written files are kept to about 100 MB.
+# A file with line breaks inside values is read by one task, so written files are kept to about 100 MB,
+# and to less where a small table would otherwise leave most cores without a file.
 RECORDS_PER_FILE = 500_000
+RECORDS_PER_SMALL_FILE = 64_000
 
 NULL_MARKER = r"\N"
 
@@ -35,9 +37,15 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE) -> None:
     """Overwrite a folder of CSV files with headers. Sorted rows keep their order across the file names."""
-    rows.write.mode("overwrite").options(**CSV_OPTIONS, maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
+    rows.write.mode("overwrite").options(**CSV_OPTIONS, maxRecordsPerFile=records_per_file).csv(path)
+
+
+def export_csv(table: DataFrame, path: str) -> None:
+    """Lay a table that is read straight from files down as CSV, in enough files to be read in parallel."""
+    is_small = table.rdd.getNumPartitions() < table.sparkSession.sparkContext.defaultParallelism
+    write_csv(table, path, RECORDS_PER_SMALL_FILE if is_small else RECORDS_PER_FILE)
 
 
 def write_delimited(rows: DataFrame, path: str, sep: str = ",") -> None:

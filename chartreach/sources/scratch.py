@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
-What is written here outlives any executor, cuts the lineage of iterative jobs, and gives the planner
-real sizes in place of estimates. Each folder is new, and is removed when the application ends.
+What is written here outlives any executor, cuts the lineage of iterative jobs, and has a real size in
+place of an estimate. Each folder is new, and is removed when the application ends.
 """
 
 from __future__ import annotations
@@ -10,9 +10,13 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
+from chartreach.functions.sql import identifier
 from chartreach.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -20,6 +24,22 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
+@dataclass(frozen=True)
+class Measured:
+    """A scratch table with its number of rows and the uncompressed size of its values."""
+
+    rows: DataFrame
+    count: int
+    size_in_bytes: int
+
+    def renamed(self, **new_names: str) -> Measured:
+        return replace(self, rows=self.rows.withColumnsRenamed(new_names))
+
+    def where(self, condition: Column | str) -> Measured:
+        """Some of the rows, for which the measures of all are upper bounds."""
+        return replace(self, rows=self.rows.where(condition))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without the setting."""
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -51,3 +71,22 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     folder = scratch_folder(spark, label)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def measure(rows: DataFrame, label: str) -> Measured:
+    """Like ``materialize``, and count the stored rows and their bytes."""
+    # An Observation would save this job, but in Spark 4.1 it leaves the session unable to apply MLlib models.
+    stored = materialize(rows, label)
+    row_bytes = " + ".join(["8L", *map(_value_bytes, rows.schema)])
+    ((count, size),) = stored.selectExpr("count(*)", f"sum({row_bytes})").collect()
+    return Measured(stored, count, size or 0)
+
+
+def _value_bytes(field: StructField) -> str:
+    name = identifier(field.name)
+    if isinstance(field.dataType, (StringType, BinaryType)):
+        return f"coalesce(8L + octet_length({name}), 8L)"
+    if isinstance(field.dataType, AtomicType):
+        return "8L"
+    # An element of a nested value takes at least two characters to print.
+    return f"coalesce(8L + 4L * octet_length(string({name})), 8L)"

@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,14 +18,15 @@ from chartreach.operators.ranking import first_per_group
 from chartreach.sources.filesystem import InputError, Journal, join_path, list_names
 from chartreach.sources.tables import small_table
 
-_PARTITION = "part"
+PARTITION = "part"
 _WHOLE_TABLE = ""
 
 
 class StoredTable:
     """A table whose partitions can be replaced, or to which batches can be appended, atomically.
 
-    Partition values become folder names, so they must be non-null text of letters, digits and dashes.
+    Rows that are written with a ``PARTITION`` column are partitioned by it. Its values become folder names
+    and are not read back, so they must be non-null text of letters, digits and dashes.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -52,16 +53,16 @@ class StoredTable:
         ]
         return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
 
-    def overwrite(self, rows: DataFrame, partition_by: Column | None = None) -> None:
+    def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table, or create it."""
         state = self._journal.latest() or {"batch": -1}
-        self._journal.add({**state, "schema": rows.schema.jsonValue(), "folders": self._write(rows, partition_by)})
+        self._journal.add({**state, "schema": rows.drop(PARTITION).schema.jsonValue(), "folders": self._write(rows)})
 
-    def replace_partitions(self, rows: DataFrame, partition_by: Column, partitions: Collection[str]) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
         """Make ``rows`` the whole content of the named partitions. The files of the others stay as they are."""
         state = self._state()
         kept = {name: folders for name, folders in state["folders"].items() if name not in partitions}
-        written = self._write(rows, partition_by)
+        written = self._write(rows)
         if strays := sorted(set(written) - set(partitions)):
             raise ValueError(f"Rows fall outside the partitions being replaced: {', '.join(strays)}")
         self._journal.add({**state, "folders": {**kept, **written}})
@@ -70,7 +71,7 @@ class StoredTable:
         """Add a numbered batch to an unpartitioned table. A batch that was added before is skipped."""
         state = self._state()
         if batch > state["batch"]:
-            folders = state["folders"].get(_WHOLE_TABLE, []) + self._write(rows, None)[_WHOLE_TABLE]
+            folders = state["folders"].get(_WHOLE_TABLE, []) + self._write(rows)[_WHOLE_TABLE]
             self._journal.add({**state, "batch": batch, "folders": {**state["folders"], _WHOLE_TABLE: folders}})
 
     def last_batch(self) -> int:
@@ -92,14 +93,13 @@ class StoredTable:
             raise InputError(f"No table is stored at {self.path}")
         return state
 
-    def _write(self, rows: DataFrame, partition_by: Column | None) -> dict[str, list[str]]:
+    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         change = uuid.uuid4().hex
         target = join_path(self.path, "data", change)
-        if partition_by is None:
+        if PARTITION not in rows.columns:
             rows.write.parquet(target)
             return {_WHOLE_TABLE: [change]}
-        partitioned = rows.withColumn(_PARTITION, partition_by).hint("rebalance", _PARTITION)
-        partitioned.write.partitionBy(_PARTITION).parquet(target)
+        rows.write.partitionBy(PARTITION).parquet(target)
         return {name.partition("=")[2]: [f"{change}/{name}"] for name in list_names(self.spark, target)}
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from chartreach.schemas import TABLES
-from chartreach.sources.delimited import EXPORT_OPTIONS
+from chartreach.schemas import JOINED, TABLES
+from chartreach.sources.delimited import EXPORT_OPTIONS, write_csv
 from chartreach.sources.filesystem import InputError, join_path, require_input
 
 PARQUET_SUFFIX = ".parquet"
@@ -26,10 +26,8 @@ def is_parquet(path: str) -> bool:
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the declared tables of a data folder. Its schema is not inferred, so no job runs."""
-    path = table_path(data_dir, name)
-    require_input(spark, path)
-    return spark.read.schema(TABLES[name]).parquet(path)
+    """One of the declared tables of a data folder."""
+    return scan_parquet(spark, table_path(data_dir, name), TABLES[name])
 
 
 def read_input(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -54,15 +52,32 @@ def require_columns(rows: DataFrame, columns: Sequence[str], source: str) -> Dat
     return rows.select(*columns)
 
 
-def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
+def scan_parquet(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """A Parquet file or folder. Giving its schema spares the job that would infer it."""
     require_input(spark, path)
-    return spark.read.parquet(path)
+    return spark.read.load(path, "parquet", schema)
+
+
+def scan_joined(spark: SparkSession, path: str) -> DataFrame:
+    return scan_parquet(spark, path, JOINED)
 
 
 def write_parquet(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").parquet(path)
 
 
+def write_output(rows: DataFrame, path: str) -> None:
+    """Overwrite an output for the outside: Parquet if its name ends in ``.parquet``, else quoted CSV."""
+    write = write_parquet if is_parquet(path) else write_csv
+    write(rows, path)
+
+
+def write_by_verdict(rows: DataFrame, path: str) -> DataFrame:
+    """Overwrite a Parquet folder with a subfolder for each ``verdict``, in one pass, and return it as read back."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("verdict").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], layout: StructType | str) -> DataFrame:
     """A few rows, such as a model's parameters, as a table whose size the planner knows."""
     schema = StructType.fromDDL(layout) if isinstance(layout, str) else layout

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from chartreach.analyses.consumption import month_totals
-from chartreach.analyses.entries import chart_entries, dated_rows, first_days
-from chartreach.analyses.questions import MIN_SPAN_ENTRIES, WIDE_REGIONS
-from chartreach.functions.dates import span_days, week_start
+from chartreach.analyses.entries import dated_rows, first_days
+from chartreach.analyses.longevity import is_span, yearly_stays
+from chartreach.analyses.questions import WIDE_REGIONS
+from chartreach.functions.dates import week_start
 from chartreach.functions.text import row_fingerprint
 from chartreach.operators.duplicates import drop_redelivered
 from chartreach.schemas import CHART_COLUMNS
@@ -46,13 +47,7 @@ class ChartSpans(AggregateJob):
     key = ("chart_year", "track_id", "region")
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
-        stays = chart_entries(stream).withColumn("chart_year", F.year("day")).groupBy(*self.key)
-        return stays.agg(
-            F.min("day").alias("first_day"),
-            F.max("day").alias("last_day"),
-            span_days("day").alias("chart_days"),
-            F.count("*").alias("chart_entries"),
-        ).where(F.col("chart_entries") >= MIN_SPAN_ENTRIES)
+        return yearly_stays(stream).where(is_span())
 
 
 class WeeklyStreams(AggregateJob):
@@ -65,7 +60,9 @@ class WeeklyStreams(AggregateJob):
         narrow = rows.select("content.*", "region", week_start("day").alias("week_start"), "streams")
         weeks = drop_redelivered(narrow, ["high", "low"]).groupBy(*self.key)
         return weeks.agg(
-            F.count("*").alias("row_count"), F.sum("streams").alias("total_streams"), F.max("streams").alias("peak_streams")
+            F.count("*").alias("row_count"),
+            F.sum("streams").alias("total_streams"),
+            F.max("streams").alias("peak_streams"),
         )
 
 

@@ -6,17 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from chartreach.analyses.audio import complete_features
-from chartreach.analyses.cohort import catalogue_rows_of, cohort_keys, join_features
+from chartreach.analyses.cohort import describe_tracks, join_features
 from chartreach.analyses.entries import ROW_SPREAD, filter_year, has_track, with_values
-from chartreach.analyses.questions import profile_means, stream_correlations
+from chartreach.functions.statistics import correlation, mean
 from chartreach.operators.joins import join_lookup
-from chartreach.schemas import CHART_COLUMNS, CHARTS, FEATURES, text_schema
+from chartreach.schemas import CHART_COLUMNS, JOINED, PROFILE_VALUES, STREAM_PREDICTORS, text_schema
 from chartreach.session import run_together
 from chartreach.sources.filesystem import join_path
-from chartreach.sources.scratch import materialize, scratch_scope
+from chartreach.sources.scratch import measure, scratch_scope
 from chartreach.sources.stored import StoredTable
-from chartreach.sources.tables import small_table
 from chartreach.streaming.job import AggregateJob, StreamJob
 from chartreach.study import DEFAULT_STUDY, Study
 
@@ -37,35 +35,39 @@ class CohortJoin(StreamJob):
         self.members = StoredTable(spark, join_path(folder, "members"))
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        no_charts, no_features = (small_table(self.spark, [], schema) for schema in (CHARTS, FEATURES))
-        self.joined.create_if_missing(join_features(no_charts, complete_features(no_features)).schema)
+        self.joined.create_if_missing(JOINED)
         self.waiting.create_if_missing(text_schema([*CHART_COLUMNS, "track_id"]))
         self.members.create_if_missing(text_schema(["track_id"]))
-        return {"joined": filter_year(stream, self._study).writeStream.foreachBatch(self.apply_batch)}
+        rows = filter_year(stream, self._study).select(*CHART_COLUMNS)
+        return {"joined": rows.writeStream.foreachBatch(self.apply_batch)}
 
     def apply_batch(self, charts: DataFrame, batch: int) -> None:
         """Each table takes a batch number once. Members go last, so a repeated batch finds the same newcomers."""
         with scratch_scope():
-            members = self.members.read()
-            newcomers = cohort_keys(charts, self._study).where(has_track()).join(members, "track_id", "left_anti")
-            newcomers = materialize(newcomers, "newcomers")
-            cohort = members.unionByName(newcomers)
+            arrived = with_values(charts, "track_id").where(has_track())
+            active = measure(self._members_among(arrived), "members")
+            newcomers = active.where("is_new")
 
             released = join_lookup(self.waiting.read(), newcomers, ["track_id"], "left_semi", ROW_SPREAD)
-            candidates = charts.select(*CHART_COLUMNS).unionByName(released.select(*CHART_COLUMNS))
-            ready = join_features(candidates, complete_features(catalogue_rows_of(self._features, cohort)))
-            arrived = with_values(charts, "track_id").where(has_track())
-            held_back = join_lookup(arrived, cohort, ["track_id"], "left_anti", ROW_SPREAD)
+            ready = join_features(arrived.unionByName(released), describe_tracks(active, self._features))
+            held_back = join_lookup(arrived, active, ["track_id"], "left_anti", ROW_SPREAD)
 
-            run_together(self.spark, [lambda: self.joined.append(ready, batch), lambda: self.waiting.append(held_back, batch)])
-            self.members.append(newcomers, batch)
+            writes = [lambda: self.joined.append(ready, batch), lambda: self.waiting.append(held_back, batch)]
+            run_together(self.spark, writes)
+            self.members.append(newcomers.rows.select("track_id"), batch)
 
     def result(self) -> DataFrame:
         return self.joined.read()
 
+    def _members_among(self, arrived: DataFrame) -> DataFrame:
+        """The batch's tracks that are in the cohort, and whether each ``is_new`` to it."""
+        tracks = arrived.groupBy("track_id").agg(F.bool_or(self._study.in_origin()).alias("in_origin"))
+        known = self.members.read().withColumn("is_new", F.lit(False))
+        return tracks.join(known, "track_id", "left").fillna({"is_new": True}).where("in_origin OR NOT is_new")
+
 
 class RegionStatistics(AggregateJob):
-    """Keeps the answers to questions 2 and 3 current for a cohort that is known in advance.
+    """Keeps the answers to questions 2 and 3 current for a cohort whose ``track_id`` values are known in advance.
 
     The state is a few running moments per region.
     """
@@ -77,11 +79,14 @@ class RegionStatistics(AggregateJob):
     ):
         super().__init__(spark, folder)
         self._features = features
-        self._cohort = cohort
+        self._cohort = cohort.select("track_id").distinct()
         self._study = study
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
-        # Stored once, since the fixed side of a join is otherwise computed again for every batch.
-        described = materialize(complete_features(catalogue_rows_of(self._features, self._cohort)), "features")
+        described = describe_tracks(measure(self._cohort, "cohort"), self._features)
         regions = join_features(filter_year(stream, self._study), described).groupBy(*self.key)
-        return regions.agg(F.count("*").alias("cnt"), *profile_means(), *stream_correlations())
+        return regions.agg(
+            F.count("*").alias("cnt"),
+            *(mean(name).alias(STREAM_PREDICTORS[name]) for name in PROFILE_VALUES),
+            *(correlation("streams", name).alias(f"corr_{short}") for name, short in STREAM_PREDICTORS.items()),
+        )

@@ -22,14 +22,16 @@ LATE_AFTER_DAYS = 7
 class ChartUpsert(AggregateJob):
     """Keeps the latest version of every corrected chart row, and quarantines messages without a key."""
 
+    source = "chart_updates"
     key = ("chart_date", "region", "chart", "track_id")
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
         values = ("title", "chart_rank", "streams")
         typed = {"chart_date": F.col("day"), "chart_rank": parse_rank(), "streams": parse_streams()}
-        messages = CHART_RULES.accepted(stream).withColumns(typed).select(*self.key, "update_id", "received_at", *values)
+        message = ("update_id", "received_at", *values)
+        messages = CHART_RULES.accepted(stream).withColumns(typed).select(*self.key, *message)
         rows = drop_redelivered(messages, ["update_id"]).groupBy(*self.key)
-        latest = (f"latest.{name}" for name in ("update_id", "received_at", *values))
+        latest = (f"latest.{name}" for name in message)
         return rows.agg(_latest(*values), F.count("*").alias("versions")).select(*self.key, *latest, "versions")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -38,7 +40,7 @@ class ChartUpsert(AggregateJob):
 
     def rejected(self) -> DataFrame:
         """The quarantined messages, as often as they were delivered."""
-        return self.spark.read.schema(TABLES["chart_updates"]).parquet(self._quarantine)
+        return self.spark.read.schema(TABLES[self.source]).parquet(self._quarantine)
 
     @property
     def _quarantine(self) -> str:
@@ -48,11 +50,12 @@ class ChartUpsert(AggregateJob):
 class FeedLateness(AggregateJob):
     """Monitors, for each UTC day of receipt, how many days after their chart day corrections arrive."""
 
+    source = "chart_updates"
     key = ("received_day",)
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
-        received_day = utc_date("received_at")
-        lags = stream.select("update_id", received_day.alias("received_day"), F.datediff(received_day, parse_date()).alias("lag"))
+        received = stream.withColumn("received_day", utc_date("received_at"))
+        lags = received.select("update_id", "received_day", F.datediff("received_day", parse_date()).alias("lag"))
         days = drop_redelivered(lags, ["update_id"]).groupBy(*self.key)
         return days.agg(
             F.count("*").alias("updates"),
@@ -66,6 +69,7 @@ class FeedLateness(AggregateJob):
 class StyleScoring(AggregateJob):
     """Gives each newly measured track the style of its latest complete measurement, by a saved model."""
 
+    source = "feature_updates"
     key = ("track_id",)
 
     def __init__(self, spark: SparkSession, folder: str, model_path: str):

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from chartreach.schemas import TABLES
 from chartreach.sources.delimited import EXPORT_OPTIONS
 from chartreach.sources.filesystem import is_file, join_path, qualify, require_input
 from chartreach.sources.stored import KeyedTable
@@ -30,7 +31,7 @@ DISK_STATE_STORE = {
 _starting = threading.Lock()
 
 
-def stream_input(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def stream_input(spark: SparkSession, path: str, schema: StructType, files_per_batch: int) -> DataFrame:
     """The files that are or arrive at ``path``: Parquet if its name ends in ``.parquet``, else quoted CSV."""
     require_input(spark, path)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
@@ -45,6 +46,9 @@ def stream_input(spark: SparkSession, path: str, schema: StructType, files_per_b
 class StreamJob(ABC):
     """A job that keeps its output and its checkpoints in one folder, and resumes from them when run again."""
 
+    # The declared table whose rows arrive.
+    source = "charts"
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -57,10 +61,12 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
-        """Process the files that have arrived and stop, or with an ``interval``, keep looking for more."""
+    def start(
+        self, path: str, interval: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    ) -> list[StreamingQuery]:
+        """Process the files that have arrived at ``path`` and stop, or with an ``interval``, keep looking for more."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writers = self.writers(stream)
+        writers = self.writers(stream_input(self.spark, path, TABLES[self.source], files_per_batch))
         with _starting, _state_on_disk(self.spark), ExitStack() as on_failure:
             queries = []
             for name, writer in writers.items():
@@ -70,9 +76,9 @@ class StreamJob(ABC):
             on_failure.pop_all()
         return queries
 
-    def run(self, stream: DataFrame, interval: str | None = None) -> DataFrame:
+    def run(self, path: str, interval: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """Start the job, wait for its end and return its result. If one sink fails, all are stopped."""
-        queries = self.start(stream, interval)
+        queries = self.start(path, interval, files_per_batch)
         try:
             running = queries
             while running:

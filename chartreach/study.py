@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,6 +33,11 @@ class Study:
     def last_day(self) -> datetime.date:
         return datetime.date(self.year, 12, 31)
 
+    @property
+    def slug(self) -> str:
+        """A folder name that tells this study from any other."""
+        return f"{self.year}-{quote(self.origin.lower(), safe='').replace('%', '_')}"
+
     def in_year(self, column: str = "chart_date") -> Column:
         """Whether date text starts with the year, valid or not. File sources can push this test down."""
         return F.col(column).startswith(str(self.year))
