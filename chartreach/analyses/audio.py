@@ -12,8 +12,8 @@ from chartreach.schemas import AUDIO_VALUES
 
 def has_all_audio() -> Column:
     """On raw rows: whether all nine audio values are numbers."""
-    finite = " AND ".join(sql.is_finite(sql.unbounded_decimal(name)) for name in AUDIO_VALUES)
-    return F.expr(f"({finite}) IS TRUE")
+    finite = " AND ".join(sql.is_finite(f"try_cast({name} AS DOUBLE)") for name in AUDIO_VALUES)
+    return F.expr(f"coalesce({sql.may_be_decimals(AUDIO_VALUES)} AND {finite}, false)")
 
 
 def is_complete() -> Column:
@@ -23,9 +23,9 @@ def is_complete() -> Column:
 
 def complete_features(features: DataFrame) -> DataFrame:
     """The complete rows, with ``id`` as ``track_id`` and the audio values as doubles. Repeated ids stay."""
-    identified = features.where(F.col("id").isNotNull()).withColumnRenamed("id", "track_id")
-    typed = compute_once(identified, **{name: F.expr(sql.unbounded_decimal(name)) for name in AUDIO_VALUES})
-    return typed.where(" AND ".join(map(sql.is_finite, AUDIO_VALUES)))
+    promising = features.where(f"id IS NOT NULL AND {sql.may_be_decimals(AUDIO_VALUES)}")
+    typed = compute_once(promising, **{name: F.expr(f"try_cast({name} AS DOUBLE)") for name in AUDIO_VALUES})
+    return typed.where(" AND ".join(map(sql.is_finite, AUDIO_VALUES))).withColumnRenamed("id", "track_id")
 
 
 def own_audio(features: DataFrame) -> DataFrame:

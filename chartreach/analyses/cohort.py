@@ -84,12 +84,12 @@ def cohort_keys(charts: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     return filter_origin(charts, study).select(extract_track_id().alias("track_id")).distinct()
 
 
-def is_member(qualifies: Column) -> Column:
+def is_member(qualifies: Column, track: str = "track_id") -> Column:
     """Whether any row of the same track qualifies it for the cohort, which spares a second scan of the charts.
 
     It is a window, so use it only on totals per track and region or month, of which no track has many.
     """
-    return F.count_if(qualifies).over(Window.partitionBy("track_id")) > 0
+    return F.count_if(qualifies).over(Window.partitionBy(track)) > 0
 
 
 def only_members(totals: DataFrame, qualifies: Column) -> DataFrame:

@@ -17,7 +17,7 @@ from chartreach.analyses.entries import (
 )
 from chartreach.analyses.questions import WIDE_REGIONS
 from chartreach.functions.dates import days_of_month, month_key
-from chartreach.functions.statistics import deviation, sum_where, weighted_mean
+from chartreach.functions.statistics import deviation, mean, sum_where, variance, varies, weighted_mean
 from chartreach.functions.text import is_worldwide
 from chartreach.operators.ranking import top_k_per_group
 from chartreach.schemas import STYLE_VALUES
@@ -62,6 +62,34 @@ def country_total_concentration(cohort: Cohort, min_regions: int = WIDE_REGIONS)
     ).where(F.col("country_count") >= min_regions)
 
 
+def concentration_sources(cohort: Cohort, min_regions: int = WIDE_REGIONS) -> DataFrame:
+    """Split the variance of each widely charted track's daily streams, which question 4 takes as a whole.
+
+    ``regional_cv`` is the part between the countries' means, and ``temporal_cv`` the part within countries.
+    ``regional_share`` is the former's share of the variance.
+    """
+    statistics = {"level": mean("streams"), "variance": variance("streams")}
+    stays = cohort.totals(["region"], {"rows": F.count("streams")}, statistics)
+    countries = stays.where((F.col("rows") > 0) & ~is_worldwide())
+
+    track = Window.partitionBy("track_id")
+    overall = F.sum(F.col("rows") * F.col("level")).over(track) / F.sum("rows").over(track)
+    tracks = countries.withColumn("squared_gap", (F.col("level") - overall) ** 2).groupBy("track_id")
+    tracks = tracks.agg(
+        F.count("*").alias("country_count"),
+        weighted_mean("level", "rows").alias("level"),
+        F.when(varies("level"), weighted_mean("squared_gap", "rows")).otherwise(0.0).alias("between"),
+        weighted_mean("variance", "rows").alias("within"),
+    )
+    return tracks.where(F.col("country_count") >= min_regions).select(
+        "track_id",
+        "country_count",
+        F.try_divide(F.sqrt("between"), "level").alias("regional_cv"),
+        F.try_divide(F.sqrt("within"), "level").alias("temporal_cv"),
+        F.try_divide("between", F.col("between") + F.col("within")).alias("regional_share"),
+    )
+
+
 def cohort_stream_share(charts: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The cohort's share of all charted streams in each region and month, beside the month before."""
     months = (

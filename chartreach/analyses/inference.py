@@ -8,7 +8,8 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartreach.analyses.cohort import Cohort
+from chartreach.analyses.audio import own_audio
+from chartreach.analyses.cohort import Cohort, only_members
 from chartreach.analyses.entries import filter_year, positive_streams, with_values
 from chartreach.analyses.questions import MIN_REGION_ROWS
 from chartreach.functions.statistics import clamp, f_upper_tail, mean, sum_of_squares
@@ -19,21 +20,22 @@ from chartreach.operators.ranking import centred_rank, cumulative_counts
 from chartreach.schemas import PROFILE_VALUES, STREAM_PREDICTORS, STYLE_VALUES
 from chartreach.sources.scratch import materialize
 from chartreach.sources.tables import small_table
-from chartreach.study import DEFAULT_STUDY, Study
 
 SMALLEST_P_VALUE = 1e-9
 # A sum of squares found by subtraction is rounding noise if it is below this share of the total.
 SUBTRACTION_NOISE = 1e-13
 
 
-def regional_repertoires(charts: DataFrame, tracks: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Each of ``tracks`` once for every region it reached in the year, with its audio values."""
-    rows = with_values(filter_year(charts, study).where(F.col("region").isNotNull()), "track_id")
-    return rows.select("track_id", "region").distinct().join(tracks, "track_id")
+def regional_repertoires(cohort: Cohort) -> DataFrame:
+    """Each track of the joined table once for every region it reached, with its own audio values."""
+    rows = with_values(filter_year(cohort.charts, cohort.study).where(F.col("region").isNotNull()), "track_id")
+    reached = only_members(rows.select("track_id", "region").distinct(), cohort.study.in_origin())
+    return reached.join(own_audio(cohort.features), "track_id")
 
 
-def region_feature_anova(repertoires: DataFrame, features: Sequence[str] = PROFILE_VALUES) -> DataFrame:
+def region_feature_anova(cohort: Cohort, features: Sequence[str] = PROFILE_VALUES) -> DataFrame:
     """One-way analysis of variance of each feature between the regions' repertoires."""
+    repertoires = regional_repertoires(cohort)
     groups = _summarize(repertoires.unpivot("region", list(features), "feature", "value"), "feature", "region")
     feature = Window.partitionBy("feature")
     grand_mean = F.sum(F.col("size") * F.col("mean")).over(feature) / F.sum("size").over(feature)
@@ -64,14 +66,13 @@ def region_feature_anova(repertoires: DataFrame, features: Sequence[str] = PROFI
     )
 
 
-def region_feature_contrast(
-    repertoires: DataFrame, tracks: DataFrame, features: Sequence[str] = STYLE_VALUES
-) -> DataFrame:
+def region_feature_contrast(cohort: Cohort, features: Sequence[str] = STYLE_VALUES) -> DataFrame:
     """Welch's t of each feature between the tracks that reached a region and those that missed it.
 
     The missed tracks are never listed. Their moments are those of all tracks minus those of the reached.
     """
-    values = tracks.unpivot([], list(features), "feature", "value")
+    repertoires = materialize(regional_repertoires(cohort).select("track_id", "region", *features), "repertoires")
+    values = repertoires.drop("region").distinct().unpivot([], list(features), "feature", "value")
     overall = _summarize(values, "feature").select("feature", F.struct("size", "mean", "squares").alias("all"))
     level = F.struct("value", "count")
     levels = values.groupBy("feature", "value").count().groupBy("feature")
@@ -156,11 +157,9 @@ def stream_regression_by_region(cohort: Cohort, min_rows: int = MIN_REGION_ROWS,
     stays = cohort.totals(["region", *STREAM_PREDICTORS], {"cnt": F.count(target)}, statistics)
     played = stays.where(F.col("region").isNotNull() & (F.col("cnt") > 0))
 
-    columns = [*STREAM_PREDICTORS, "target"]
-    pairs = list(combinations_with_replacement(columns, 2))
+    pairs = list(combinations_with_replacement([*STREAM_PREDICTORS, "target"], 2))
     regions = pool_moments(played, ["region"], "cnt", pairs, "track_id", {"tracks": F.count_distinct("track_id")})
     large_enough = regions.where((F.col("cnt") >= min_rows) & (F.col("tracks") >= min_tracks))
-    fit = least_squares(F.array(*columns), F.array(*(covariance_name(*pair) for pair in pairs)))
-    terms = ["intercept", *(f"coef_{short}" for short in STREAM_PREDICTORS.values()), "r_squared"]
-    fitted = large_enough.withColumn("fit", fit)
-    return fitted.select("region", "cnt", *(F.col("fit")[index].alias(name) for index, name in enumerate(terms)))
+    coefficients = (F.col("fit")[name].alias(f"coef_{short}") for name, short in STREAM_PREDICTORS.items())
+    fitted = least_squares(large_enough, list(STREAM_PREDICTORS), "target")
+    return fitted.select("region", "cnt", "fit.intercept", *coefficients, "fit.r_squared")

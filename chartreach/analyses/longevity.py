@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartreach.analyses.cohort import cohort_keys
-from chartreach.analyses.entries import chart_entries, filter_year, has_track, was_streamed, with_values
-from chartreach.analyses.questions import MIN_SPAN_ENTRIES, regional_longevity
+from chartreach.analyses.cohort import cohort_keys, is_member
+from chartreach.analyses.entries import chart_entries, filter_year, has_track, typed_rows, was_streamed, with_values
+from chartreach.analyses.questions import MIN_SPAN_ENTRIES, mean_span, regional_longevity
 from chartreach.functions.dates import span_days
 from chartreach.functions.parsing import extract_track_id
 from chartreach.operators.cooccurrence import PRESENT, cross_products
@@ -58,6 +58,31 @@ def longevity_of_listed_tracks(charts: DataFrame, listed_urls: DataFrame, study:
     return regional_longevity(spans.join(listed, "track_id", "left_semi"))
 
 
+def song_longevity(charts: DataFrame, songs: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Question 1 for songs instead of tracks, so that a re-release continues a stay rather than starting one.
+
+    ``songs`` gives each ``track_id`` its ``song_id``. A song is in the cohort if any of its releases is.
+    ``merged_songs`` counts the spans that take in more than one release.
+    """
+    releases = typed_rows(filter_year(charts, study).where(F.col("region").isNotNull())).groupBy("track_id", "region")
+    releases = releases.agg(
+        F.min("chart_date").alias("first_day"),
+        F.max("chart_date").alias("last_day"),
+        F.count("chart_date").alias("entries"),
+    )
+    stays = releases.join(songs, "track_id").groupBy("song_id", "region")
+    stays = stays.agg(
+        F.datediff(F.max("last_day"), F.min("first_day")).alias("chart_days"),
+        F.sum("entries").alias("chart_entries"),
+        F.count("first_day").alias("releases"),
+    )
+    spans = stays.withColumn("member", is_member(study.in_origin(), "song_id")).where(F.col("member") & is_span())
+    regions = spans.groupBy("region").agg(
+        *mean_span(), F.count("*").alias("song_count"), F.count_if(F.col("releases") > 1).alias("merged_songs")
+    )
+    return regions.orderBy(F.desc("avg_chart_days"), "region")
+
+
 def chart_streaks(charts: DataFrame) -> DataFrame:
     """Each unbroken run of days that a track spent in a region, with its best rank and the break before it."""
     days = (

@@ -17,10 +17,10 @@ from chartreach.analyses.entries import (
     has_track,
     with_values,
 )
+from chartreach.functions.dates import day_bits, days_of_bits
 from chartreach.functions.parsing import extract_track_id, parse_date, parse_decimal, parse_rank, parse_streams
 from chartreach.functions.statistics import sum_where
-from chartreach.functions.text import row_fingerprint
-from chartreach.operators.duplicates import mark_copies, mark_repeated_keys
+from chartreach.operators.duplicates import mark_copies, mark_repeated_keys, possible_repeats
 from chartreach.schemas import AUDIO_VALUES, CHART_COLUMNS
 from chartreach.study import DEFAULT_STUDY, Study
 
@@ -57,7 +57,7 @@ def check_features(features: DataFrame) -> DataFrame:
 
 
 def _judge(marked: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
-    broken = F.array_compact(F.array(*(F.when(met, None).otherwise(name) for name, met in rules.items())))
+    broken = F.array_remove(F.array(*(F.when(met, "").otherwise(name) for name, met in rules.items())), "")
     return marked.withColumn("broken_rules", broken).drop("is_repeat")
 
 
@@ -99,6 +99,7 @@ def tracks_missing_features(charts: DataFrame, features: DataFrame, study: Study
 
 def reconcile_results(from_table: DataFrame, from_view: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """Compare, number by number, the answers from the joined table with those from the catalog view."""
+    from_table = from_table.replace("dance", "danceability", "measure")
     sides = from_table.withColumn("is_table", F.lit(True)).unionByName(from_view.withColumn("is_table", F.lit(False)))
     is_table = F.col("is_table")
     paired = sides.groupBy(*MEASURE_KEY).agg(
@@ -120,11 +121,11 @@ def reconcile_results(from_table: DataFrame, from_view: DataFrame, tolerance: fl
 
 def chart_slot_conflicts(charts: DataFrame) -> DataFrame:
     """The chart positions delivered more than once: as plain repeats, restatements or clashes of tracks."""
-    listed = charts.where(F.col("chart").isNotNull()).withColumn("content", row_fingerprint(CHART_COLUMNS))
-    rows = dated_rows(listed, "rank", "track_id").where(F.col("rank").isNotNull())
-    slot = ["day", "region", "chart", "rank"]
-    variants = rows.groupBy(*slot, "track_id", "content.high", "content.low").count()
-    slots = variants.groupBy(*slot).agg(
+    # A day has only one spelling, so its text can stand for it until the few crowded slots are found.
+    ranked = with_values(charts, "rank").dropna(subset=["chart", "rank"])
+    crowded = possible_repeats(ranked, ["chart_date", "region", "chart", "rank"])
+    variants = dated_rows(crowded.groupBy(*CHART_COLUMNS, "rank").count(), "track_id")
+    slots = variants.groupBy("day", "region", "chart", "rank").agg(
         F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"), distinct_tracks().alias("track_count")
     )
     kind = F.when(F.col("distinct_rows") == 1, "repeat").when(F.col("track_count") > 1, "clash").otherwise("restated")
@@ -133,8 +134,13 @@ def chart_slot_conflicts(charts: DataFrame) -> DataFrame:
 
 
 def chart_calendar_gaps(charts: DataFrame) -> DataFrame:
-    """The runs of days on which a region's list is missing, between two days on which it is present."""
-    days = dated_rows(charts.select("region", "chart", "chart_date").dropna().distinct())
+    """The runs of days on which a region's list is missing, between two days on which it is present.
+
+    A list's days are shuffled as one number per month, with a bit for each day.
+    """
+    rows = dated_rows(charts.where(F.col("chart").isNotNull())).withColumn("month", F.trunc("day", "month"))
+    months = rows.groupBy("region", "chart", "month").agg(day_bits("day").alias("bits"))
+    days = months.repartition("region", "chart").withColumn("day", F.explode(days_of_bits("month", "bits")))
     previous = F.lag("day").over(Window.partitionBy("region", "chart").orderBy("day"))
     ends = F.date_add(previous, 1).alias("gap_start"), F.date_sub("day", 1).alias("gap_end")
     gaps = days.select("region", "chart", *ends)

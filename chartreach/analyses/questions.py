@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartreach.analyses.cohort import Cohort
@@ -30,12 +30,14 @@ def chart_spans(cohort: Cohort, min_entries: int = MIN_SPAN_ENTRIES) -> DataFram
     return long_enough.select("track_id", "title", "region", "chart_days", "chart_entries")
 
 
+def mean_span() -> list[Column]:
+    """Aggregates on spans: their mean days and entries."""
+    return [F.avg(name).alias(f"avg_{name}") for name in ("chart_days", "chart_entries")]
+
+
 def regional_longevity(spans: DataFrame) -> DataFrame:
     """The mean span of each region, longest first."""
-    regions = spans.groupBy("region").agg(
-        *(F.avg(name).alias(f"avg_{name}") for name in ("chart_days", "chart_entries")),
-        F.count("*").alias("track_count"),
-    )
+    regions = spans.groupBy("region").agg(*mean_span(), F.count("*").alias("track_count"))
     return regions.orderBy(F.desc("avg_chart_days"), "region")
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from chartreach.analyses.entries import chart_entries, dated_rows
 from chartreach.functions.dates import month_key
-from chartreach.functions.statistics import clamp
 
 # 2^13 HyperLogLog registers give a standard error of 1.2%, in at most 8 KB.
 HLL_REGISTER_BITS = 13
@@ -54,4 +53,5 @@ def region_overlap(charts: DataFrame) -> DataFrame:
     a, b = (sketches.toDF("chart_year", f"region_{side}", side) for side in ("a", "b"))
     both, either = (F.theta_sketch_estimate(combine("a", "b")) for combine in (F.theta_intersection, F.theta_union))
     pairs = a.join(b, "chart_year").where(F.col("region_a") < F.col("region_b"))
-    return pairs.select("chart_year", "region_a", "region_b", clamp(both / either, 0.0, 1.0).alias("approx_jaccard"))
+    jaccard = F.least(both / either, F.lit(1.0))
+    return pairs.select("chart_year", "region_a", "region_b", jaccard.alias("approx_jaccard"))

@@ -7,15 +7,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
 from chartreach.analyses.questions import MIN_REGION_ROWS, MIN_SPAN_ENTRIES, WIDE_REGIONS
 from chartreach.functions import sql
 from chartreach.functions.statistics import TIE_DECIMALS
 from chartreach.schemas import PROFILE_VALUES, STREAM_PREDICTORS
+from chartreach.sources.catalog import temporary_view
 
 
 @dataclass(frozen=True)
 class SqlQuestions:
-    """One way of asking the questions. Each method takes a table's name and returns a statement."""
+    """One way of asking the questions. Each question takes a table's name and returns a statement."""
 
     span_keys: tuple[str, ...]
     dates_are_text: bool
@@ -24,11 +27,16 @@ class SqlQuestions:
     deviation: str
     top_tracks: int | None
 
-    def all(self, table: str) -> dict[str, str]:
+    def statements(self, table: str) -> dict[str, str]:
         """The statements by the names of their results."""
         asked = (self.longevity, self.profile, self.correlation, self.concentration)
         return {f"q{number}": question(table) for number, question in enumerate(asked, start=1)}
 
+    def answer(self, rows: DataFrame) -> dict[str, DataFrame]:
+        """The answers for rows that have no name in the catalog, by the names of their results."""
+        with temporary_view(rows) as name:
+            return {result: rows.sparkSession.sql(statement) for result, statement in self.statements(name).items()}
+
     def longevity(self, table: str) -> str:
         """Question 1. Where dates are text, a span has no days unless its least and greatest are real dates."""
         first, last = (sql.date(end) if self.dates_are_text else end for end in ("first_date", "last_date"))

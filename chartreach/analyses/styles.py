@@ -7,12 +7,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartreach.analyses.cohort import Cohort
-from chartreach.analyses.questions import MIN_REGION_ROWS, regional_means
+from chartreach.analyses.entries import was_streamed
+from chartreach.analyses.questions import MIN_REGION_ROWS, mean_span, regional_means
 from chartreach.functions.statistics import mean, ranking_value
+from chartreach.functions.text import is_worldwide
 from chartreach.operators.kmeans import ClusterModel, Scaler, fit_cluster_range, fit_clusters
 from chartreach.operators.linear import principal_components
 from chartreach.operators.neighbours import nearest_neighbours
@@ -52,6 +54,27 @@ def cluster_region_streams(rows: DataFrame, assigned: DataFrame) -> DataFrame:
     return totals.orderBy("cluster", F.desc("total_streams"), "region")
 
 
+def region_style_affinity(rows: DataFrame, assigned: DataFrame) -> DataFrame:
+    """Each style's ``share`` of a country's positive streams, and its ``lift`` over its share in all countries.
+
+    Totals mostly tell how large a market is. A lift above 1 tells that it leans towards the style.
+    """
+    totals = cluster_region_streams(rows.where(was_streamed() & ~is_worldwide()), assigned)
+    streams = F.col("total_streams").cast("double")
+    # These windows see one row per style and country.
+    of_region, of_style, of_all = (F.sum(streams).over(Window.partitionBy(*by)) for by in (["region"], ["cluster"], []))
+    share = streams / of_region
+    lift = share / (of_style / of_all)
+    return totals.select("region", "cluster", "total_streams", share.alias("share"), lift.alias("lift"))
+
+
+def longevity_by_style(spans: DataFrame, assigned: DataFrame) -> DataFrame:
+    """Question 1 for each style apart: which kinds of track last in which region."""
+    styled = spans.join(assigned.select("track_id", "cluster"), "track_id")
+    means = styled.groupBy("cluster", "region").agg(*mean_span(), F.count("*").alias("track_count"))
+    return means.orderBy("cluster", F.desc("avg_chart_days"), "region")
+
+
 def cluster_count_sweep(tracks: DataFrame, counts: Iterable[int] = range(2, 9)) -> DataFrame:
     """The centres, sizes and costs of a style model for each ``k``. All are scored in one pass."""
     layout = "k int, cluster int, centre array<double>"

@@ -44,7 +44,7 @@ STREAM_JOBS = {
 PREVIEW_ROWS = 30
 
 
-def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Run a whole study, from raw exports to report tables. Finished stages are skipped."""
     study_run = StudyRun(spark, args.charts, args.features, args.output, _study(args), args.database)
     study_run.run(args.stage)

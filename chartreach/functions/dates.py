@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from chartreach.functions.sql import identifier
+
 SECONDS_PER_DAY = 24 * 60 * 60
 
 
@@ -27,9 +29,17 @@ def span_days(day: str) -> Column:
     return F.datediff(F.max(day), F.min(day))
 
 
-def days_of_month(day: str) -> Column:
-    """Aggregate: the number of distinct dates of a group that lies within one month.
+def day_bits(day: str) -> Column:
+    """Aggregate: the dates of a group that lies within one month, as the bits of one number."""
+    return F.expr(f"bit_or(shiftleft(1L, dayofmonth({identifier(day)}) - 1))")
+
 
-    The days are bits of one number, which spares the extra shuffle of a distinct count.
-    """
-    return F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth(day)))).cast("long")
+def days_of_bits(month: str, bits: str) -> Column:
+    """The dates that ``day_bits`` stands for, given the first day of their month."""
+    offsets = F.filter(F.sequence(F.lit(0), F.lit(30)), lambda offset: F.bit_get(bits, offset) == 1)
+    return F.transform(offsets, lambda offset: F.date_add(month, offset))
+
+
+def days_of_month(day: str) -> Column:
+    """Aggregate: the number of distinct dates within one month, without the shuffle of a distinct count."""
+    return F.bit_count(day_bits(day)).cast("long")

@@ -10,6 +10,7 @@ Every cast of raw text sits behind a pattern. Spark's casts accept more than the
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 # The text formats of the raw exports. Alnum is the ASCII letters and digits, and matches faster than ranges.
 TRACK_ID_PATTERN = r"/track/(\p{Alnum}+)"
@@ -17,7 +18,8 @@ ARTIST_ID_PATTERN = r"'(\p{Alnum}+)'"
 DAY_PATTERN = r"\A(?!0000)\d\d\d\d-\d\d-\d\d\z"
 LOOSE_DAY_PATTERN = r"\A(?!0000)\d{4}([-/])\d\d?\1\d\d?(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 WHOLE_NUMBER_PATTERN = r"\A *[+-]?\d+(?:\.\d*)? *\z"
-DECIMAL_PATTERN = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
+# Of text made of these characters, a cast to double accepts exactly the decimal numbers.
+DECIMAL_PATTERN = r"\A[0123456789.eE +-]+\z"
 
 
 def identifier(*parts: str) -> str:
@@ -55,8 +57,9 @@ def whole_number(text: str, data_type: str) -> str:
     return _if_matching(text, WHOLE_NUMBER_PATTERN, f"try_cast({digits} AS {data_type})")
 
 
-def unbounded_decimal(text: str) -> str:
-    return _if_matching(text, DECIMAL_PATTERN, f"try_cast({text} AS DOUBLE)")
+def may_be_decimals(texts: Sequence[str]) -> str:
+    """Whether all the texts are safe to cast. One match on them all costs far less than one on each."""
+    return f"concat({', '.join(texts)}) RLIKE {literal(DECIMAL_PATTERN)}"
 
 
 def is_finite(number: str) -> str:

@@ -2,49 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartreach.functions.text import row_fingerprint
-from chartreach.operators.joins import join_lookup
+from chartreach.operators.joins import can_broadcast, join_lookup
+from chartreach.sources.scratch import Measured, measure
 
 COPIES_PER_RUN = 100_000
 
 
-def mark_copies(rows: DataFrame, copies_per_run: int = COPIES_PER_RUN) -> DataFrame:
-    """All rows, with ``is_repeat`` true for each copy beyond the first. Nulls count as equal.
+def possible_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows whose key occurs more than once, and now and then one whose key only hashes like another.
 
-    Copies are counted before the shuffle and written out again after it, in runs that spread over tasks.
+    Repeats are rare, so finding them by their hashes spares shuffling all the other rows.
     """
-    counted = rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("_surplus"))
-    run_starts = F.sequence(F.lit(0).cast("long"), F.col("_surplus") - 1, F.lit(copies_per_run))
-    runs = counted.where(F.col("_surplus") > 0).withColumn("_start", F.explode(run_starts))
-    run_length = F.least(F.col("_surplus") - F.col("_start"), F.lit(copies_per_run)).cast("int")
-    repeats = runs.repartition(*rows.columns, "_start").select(
-        *rows.columns, F.explode(F.array_repeat(F.lit(True), run_length)).alias("is_repeat")
-    )
-    # Naming the count keeps this branch's aggregate equal to the other's, so that they share one shuffle.
-    firsts = counted.select(*rows.columns, (F.col("_surplus") < 0).alias("is_repeat"))
-    return firsts.unionByName(repeats)
+    hashed, repeated = _repeated_hashes(rows, key)
+    return join_lookup(hashed, repeated, ["_hash"], "left_semi", spread_by=rows.columns).drop("_hash")
+
+
+def mark_copies(rows: DataFrame, copies_per_run: int = COPIES_PER_RUN) -> DataFrame:
+    """All rows, with ``is_repeat`` true for each copy beyond the first. Nulls count as equal."""
+    return _mark_possible_repeats(rows, rows.columns, lambda suspects: _number_copies(suspects, copies_per_run))
 
 
 def mark_repeated_keys(rows: DataFrame, key: str, prefer: Sequence[Column]) -> DataFrame:
     """All rows, with ``is_repeat`` true for all but one row of each non-null key: the least by ``prefer``."""
     fingerprint = row_fingerprint(rows.columns)
     best = F.min(F.struct(*prefer, fingerprint.alias("fingerprint")))["fingerprint"]
-    keepers = (
-        rows.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(best.alias("_keeper"), F.count("*").alias("_rows"))
-        .where(F.col("_rows") > 1)
-        .drop("_rows")
-    )
     is_repeat = F.col("_keeper").isNotNull() & (F.col("is_repeat") | (F.col("_keeper") != fingerprint))
-    tagged = join_lookup(mark_copies(rows), keepers, [key], "left", spread_by=rows.columns)
-    return tagged.select(*rows.columns, is_repeat.alias("is_repeat"))
+
+    def mark(suspects: DataFrame) -> DataFrame:
+        keys = suspects.where(F.col(key).isNotNull()).groupBy(key).agg(best.alias("_keeper"), F.count("*").alias("_n"))
+        keepers = keys.where(F.col("_n") > 1).drop("_n")
+        tagged = join_lookup(_number_copies(suspects, COPIES_PER_RUN), keepers, [key], "left", spread_by=rows.columns)
+        return tagged.select(*rows.columns, is_repeat.alias("is_repeat"))
+
+    return _mark_possible_repeats(rows, [key], mark)
 
 
 def drop_redelivered(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
@@ -56,6 +53,34 @@ def drop_redelivered(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(_distinct_within_chunks, stream.schema).dropDuplicates(list(identity))
 
 
+def _repeated_hashes(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Measured]:
+    hashed = rows.withColumn("_hash", F.xxhash64(*key))
+    return hashed, measure(hashed.groupBy("_hash").count().where("count > 1").select("_hash"), "repeats")
+
+
+def _mark_possible_repeats(rows: DataFrame, key: Sequence[str], mark: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Let ``mark`` judge only the rows that may repeat, if these can be told from the rest without a shuffle."""
+    hashed, repeated = _repeated_hashes(rows, key)
+    if not can_broadcast(repeated):
+        return mark(rows)
+    suspects, singles = (join_lookup(hashed, repeated, ["_hash"], how) for how in ("left_semi", "left_anti"))
+    return mark(suspects.drop("_hash")).unionByName(singles.drop("_hash").withColumn("is_repeat", F.lit(False)))
+
+
+def _number_copies(rows: DataFrame, copies_per_run: int) -> DataFrame:
+    """Copies are counted before the shuffle and written out again after it, in runs that spread over tasks."""
+    counted = rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("_surplus"))
+    run_starts = F.sequence(F.lit(0).cast("long"), F.col("_surplus") - 1, F.lit(copies_per_run))
+    runs = counted.where(F.col("_surplus") > 0).withColumn("_start", F.explode(run_starts))
+    run_length = F.least(F.col("_surplus") - F.col("_start"), F.lit(copies_per_run)).cast("int")
+    repeats = runs.repartition(*rows.columns, "_start").select(
+        *rows.columns, F.explode(F.array_repeat(F.lit(True), run_length)).alias("is_repeat")
+    )
+    # Naming the count keeps this branch's aggregate equal to the other's, so that they share one shuffle.
+    firsts = counted.select(*rows.columns, (F.col("_surplus") < 0).alias("is_repeat"))
+    return firsts.unionByName(repeats)
+
+
 def _distinct_within_chunks(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks:
         yield from pa.table(chunk).group_by(chunk.schema.names, use_threads=False).aggregate([]).to_batches()

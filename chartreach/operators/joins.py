@@ -35,12 +35,16 @@ def join_lookup(
         raise ValueError(f"A lookup join must be one of {', '.join(_SUPPORTED_JOINS)}, got {how}")
     if not isinstance(lookup, Measured):
         lookup = measure(lookup, "lookup")
-    broadcasts_off = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    if lookup.size_in_bytes <= MAX_BROADCAST_BYTES and not broadcasts_off:
+    if can_broadcast(lookup):
         return rows.join(F.broadcast(lookup.rows), list(on), how)
     return salted_join(rows, lookup.rows, on, how, spread_by)
 
 
+def can_broadcast(table: Measured) -> bool:
+    turned_off = table.rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return table.size_in_bytes <= MAX_BROADCAST_BYTES and not turned_off
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
 ) -> DataFrame:

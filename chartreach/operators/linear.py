@@ -3,45 +3,72 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations_with_replacement
+from operator import and_
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartreach.functions import sql
+from chartreach.functions.statistics import clamp
+from chartreach.operators.moments import covariance_name
 from chartreach.sources.tables import small_table
 
-# Predictors count as linearly dependent if their correlation matrix has an eigenvalue below this.
+# A predictor counts as a linear combination of others if they leave less than this share of its variance.
 SINGULAR_BELOW = 1e-11
 # Errors below this share of the typical error all weigh the same, so that exact hits don't pin a fit.
 SMALLEST_ERROR_SHARE = 0.25
 
 
-def moments(columns: Sequence[str]) -> Column:
-    """Aggregate: a struct of the ``means`` and the upper triangle of ``covariances`` of non-null columns.
+def covariances(rows: DataFrame, columns: Sequence[str]) -> tuple[int, list[float]]:
+    """The number of rows, and the upper triangle of the covariance matrix of a few non-null columns.
 
-    The variance of a constant column is exactly 0.
+    The pairs are groups of one aggregate, since a separate aggregate for each is too wide for generated
+    code. The variance of a constant column is exactly 0.
     """
-    names = list(map(sql.identifier, columns))
-    means = ", ".join(f"avg({name})" for name in names)
-    pairs = combinations_with_replacement(names, 2)
-    triangle = ", ".join(sql.spread("var_pop", x) if x == y else f"covar_pop({x}, {y})" for x, y in pairs)
-    return F.expr(f"struct(array({means}) AS means, array({triangle}) AS covariances)")
+    pairs = combinations_with_replacement(map(sql.identifier, columns), 2)
+    structs = ", ".join(f"struct({number} AS pair, {x} AS x, {y} AS y)" for number, (x, y) in enumerate(pairs))
+    covariance = F.expr(f"if({sql.varies('x')}, covar_pop(x, y), 0D)")
+    found = sorted(rows.selectExpr(f"inline(array({structs}))").groupBy("pair").agg(F.count("*"), covariance).collect())
+    return (found[0][1] if found else 0), [value for _, _, value in found]
 
 
-def least_squares(means: Column, covariances: Column) -> Column:
-    """The ordinary least squares fit of the last of some columns on the others, from their ``moments``.
+def least_squares(moments: DataFrame, predictors: Sequence[str], target: str) -> DataFrame:
+    """Add the ordinary least squares ``fit`` to each row of ``pool_moments``.
 
-    It is an array of the intercept, the coefficients and R squared, or null if the fit is not unique or
-    the target is constant.
+    It is a struct of the ``intercept``, a coefficient named after each predictor, and ``r_squared``, or null
+    if the fit is not unique or the target is constant. Each step of the elimination is one projection.
     """
-
-    def solve_each(means: pd.Series, covariances: pd.Series) -> pd.Series:
-        return pd.Series(list(map(_solve, means, covariances)), dtype=object)
-
-    return F.pandas_udf(solve_each, "array<double>")(means, covariances)
+    columns = [*predictors, target]
+
+    def cell(x: str, y: str) -> str:
+        return f"_cell_{columns.index(x)}_{columns.index(y)}"
+
+    def covariance(x: str, y: str) -> Column:
+        return F.col(covariance_name(*sorted((x, y), key=columns.index)))
+
+    table = moments.withColumns({cell(x, y): covariance(x, y) for x in columns for y in columns})
+    for step, pivot in enumerate(predictors, start=1):
+        scaled = {y: f"try_divide({cell(pivot, y)}, {cell(pivot, pivot)})" for y in columns[step:]}
+        reduced = {
+            cell(x, y): F.expr(value if x == pivot else f"{cell(x, y)} - {cell(x, pivot)} * {value}")
+            for x in columns
+            for y, value in scaled.items()
+        }
+        table = table.withColumns(reduced)
+
+    # What is left on the diagonal is the variance of each column that the ones before it don't explain.
+    unexplained = {name: F.try_divide(cell(name, name), covariance(name, name)) for name in columns}
+    solvable = reduce(and_, (unexplained[name] > SINGULAR_BELOW for name in predictors), covariance(target, target) > 0)
+    coefficients = {name: F.col(cell(name, target)) for name in predictors}
+    fit = F.struct(
+        (F.col(target) - sum(F.col(name) * value for name, value in coefficients.items())).alias("intercept"),
+        *(value.alias(name) for name, value in coefficients.items()),
+        clamp(1 - unexplained[target], 0.0, 1.0).alias("r_squared"),
+    )
+    return table.select(*moments.columns, F.when(solvable, fit).alias("fit"))
 
 
 def principal_components(rows: DataFrame, columns: Sequence[str], count: int, min_rows: int) -> DataFrame:
@@ -51,10 +78,10 @@ def principal_components(rows: DataFrame, columns: Sequence[str], count: int, mi
     variance. There are no rows if the input has fewer than ``min_rows`` or no column varies.
     """
     layout = "component int, feature string, loading double, explained_share double"
-    size, summary = rows.agg(F.count("*"), moments(columns)).first()
+    size, triangle = covariances(rows, columns)
     if size < min_rows:
         return small_table(rows.sparkSession, [], layout)
-    correlations, deviations = _correlations(summary["covariances"], len(columns))
+    correlations, deviations = _correlations(triangle, len(columns))
     if not deviations.any():
         return small_table(rows.sparkSession, [], layout)
 
@@ -102,15 +129,3 @@ def _correlations(triangle: Sequence[float], width: int) -> tuple[np.ndarray, np
     deviations = np.sqrt(np.diag(upper))
     scales = np.divide(1.0, deviations, out=np.zeros(width), where=deviations > 0)
     return (upper + np.triu(upper, 1).T) * np.outer(scales, scales), deviations
-
-
-def _solve(means: np.ndarray, triangle: np.ndarray) -> list[float] | None:
-    if not np.isfinite(triangle).all():
-        return None
-    correlations, deviations = _correlations(triangle, len(means))
-    among_predictors, with_target = correlations[:-1, :-1], correlations[:-1, -1]
-    if not deviations.all() or np.linalg.eigvalsh(among_predictors)[0] < SINGULAR_BELOW:
-        return None
-    standardized = np.linalg.solve(among_predictors, with_target)
-    coefficients = standardized * deviations[-1] / deviations[:-1]
-    return [means[-1] - coefficients @ means[:-1], *coefficients, min(1.0, standardized @ with_target)]

@@ -24,9 +24,11 @@ from chartreach.sources.scratch import Measured, materialize, measure
 CELL_SIZE = 2_000
 MAX_CUTS_PER_AXIS = 7
 QUERIES_PER_GROUP = 5_000
-DISTANCES_PER_STEP = 250_000
+DISTANCES_PER_STEP = 50_000
 # Widens a search so that rounding cannot hide a candidate that lies exactly at its edge.
 EDGE_MARGIN = 1 + 1e-9
+# An upper bound on the rounding error of a squared distance, relative to the squared norms it was found from.
+ROUNDING_SLACK = 1e-13
 
 
 @dataclass(frozen=True)
@@ -40,7 +42,7 @@ class _Split:
         """Send each row to the parts of its cell that lie within ``radius`` along the axis."""
 
         def part_at(coordinate: Column) -> Column:
-            return F.coalesce(F.array_size(F.filter("cuts", lambda cut: cut < coordinate)), F.lit(0))
+            return F.zeroifnull(F.array_size(F.filter("cuts", lambda cut: cut < coordinate)))
 
         x = F.col("vector")[self.axis]
         joined = join_lookup(rows, self.cuts, ["cell"], "left", spread_by=["id"])
@@ -136,14 +138,22 @@ def _matrix(rows: pa.Table) -> np.ndarray:
 
 
 def _closest(queries: np.ndarray, radii: np.ndarray, candidates: np.ndarray, k: int) -> list[np.ndarray]:
-    """Query numbers, candidate numbers and distances of each query's best ``k`` within its radius, with ties."""
+    """Query numbers, candidate numbers and distances of each query's best ``k`` within its radius, with ties.
+
+    A matrix product finds them fast but rounds badly, so it only draws up a shortlist, with room to spare.
+    """
     found = [(np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), np.empty(0))]
-    if len(candidates):
+    if len(candidates) and len(queries):
+        asked, offered = queries - candidates[0], candidates - candidates[0]
+        asked_norms, offered_norms = (asked**2).sum(axis=1), (offered**2).sum(axis=1)
+        slack = ROUNDING_SLACK * (asked_norms + offered_norms.max())
         kth, step = min(k, len(candidates)) - 1, max(1, DISTANCES_PER_STEP // len(candidates))
         for start in range(0, len(queries), step):
-            chunk = queries[start : start + step]
-            distances = np.sqrt(sum(np.subtract.outer(mine, theirs) ** 2 for mine, theirs in zip(chunk.T, candidates.T)))
-            limits = np.minimum(np.partition(distances, kth, axis=1)[:, kth], radii[start : start + step])
-            query, candidate = np.nonzero(distances <= limits[:, None])
-            found.append((start + query, candidate, distances[query, candidate]))
+            chunk = slice(start, start + step)
+            # Squared distances less the query's own norm, which is the same for all its candidates.
+            excess = offered_norms - 2 * asked[chunk] @ offered.T
+            limits = np.minimum(np.partition(excess, kth, axis=1)[:, kth], radii[chunk] ** 2 - asked_norms[chunk])
+            query, candidate = np.nonzero(~(excess > (limits + slack[chunk])[:, None]))
+            distances = np.linalg.norm(queries[start + query] - candidates[candidate], axis=1)
+            found.append((start + query, candidate, distances))
     return [np.concatenate(column) for column in zip(*found)]

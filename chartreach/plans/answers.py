@@ -16,7 +16,7 @@ from chartreach.functions.sql import identifier
 from chartreach.plans.layout import ANSWER_LAYOUTS, SQL_ANSWER_LAYOUTS, StudyFolder
 from chartreach.schemas import CHART_COLUMNS, FEATURE_COLUMNS, STREAM_PREDICTORS
 from chartreach.session import run_together
-from chartreach.sources.catalog import create_database, create_view, external_csv_table, temporary_view
+from chartreach.sources.catalog import create_database, create_view, external_csv_table
 from chartreach.sources.delimited import load_delimited, load_result, write_csv, write_delimited
 from chartreach.sources.filesystem import qualify
 from chartreach.sources.monthly import MONTH
@@ -34,7 +34,7 @@ def publish_answers(spark: SparkSession, folder: StudyFolder, view: str | None =
     """
     view = identifier(view or f"{default_name(spark, folder)}_joined")
     scan_joined(spark, folder.joined).createOrReplaceTempView(view)
-    statements = ON_JOINED_TABLE.all(view).items()
+    statements = ON_JOINED_TABLE.statements(view).items()
     run_together(spark, [partial(write_csv, spark.sql(text), folder.result(name)) for name, text in statements])
 
 
@@ -73,8 +73,7 @@ def publish_sql_answers(view_rows: DataFrame, folder: StudyFolder) -> None:
     """
     spark = view_rows.sparkSession
     needed = view_rows.select("track_id", "title", "chart_date", "region", "streams", *STREAM_PREDICTORS)
-    with temporary_view(materialize(needed, "view")) as view:
-        results = {name: spark.sql(text) for name, text in ON_VIEW.all(view).items()}
+    results = ON_VIEW.answer(materialize(needed, "view"))
     run_together(spark, [partial(write_delimited, rows, folder.sql_result(name)) for name, rows in results.items()])
 
 

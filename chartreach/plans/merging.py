@@ -22,7 +22,7 @@ from chartreach.operators.ranking import first_per_group
 from chartreach.schemas import CHART_COLUMNS, FEATURE_COLUMNS
 from chartreach.session import run_together
 from chartreach.sources.filesystem import join_path
-from chartreach.sources.scratch import materialize, measure, scratch_scope
+from chartreach.sources.scratch import measure, scratch_scope
 from chartreach.sources.stored import PARTITION, KeyedTable, StoredTable
 from chartreach.study import DEFAULT_STUDY, Study
 
@@ -107,12 +107,9 @@ class CorrectedTable:
 
     def _upsert(self, updates: DataFrame) -> None:
         rules = self._rules
-        accepted = materialize(rules.accepted(updates), "updates")
-        passes = [
-            lambda: _distinct_partitions(accepted, rules.partition()),
-            lambda: measure(accepted.select(*rules.key).distinct(), "keys"),
-        ]
-        touched, keys = run_together(self._spark, passes)
+        accepted = rules.accepted(updates)
+        keys = measure(accepted.select(*rules.key).distinct(), "keys")
+        touched = _distinct_partitions(keys.rows, rules.partition())
 
         stored, from_feed = self.stored.read(touched), F.col("update_id").isNotNull()
         winners = self._placed(rules.latest(stored.where(from_feed).unionByName(accepted)))

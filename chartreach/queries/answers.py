@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartreach.analyses import inference, questions
 from chartreach.analyses.quality import reconcile_results
-from chartreach.analyses.sql_questions import ON_VIEW
+from chartreach.analyses.sql_questions import ON_JOINED_TABLE, ON_VIEW
 from chartreach.analyses.view import analysis_view
 from chartreach.plans import answers
 from chartreach.queries import inputs
@@ -69,10 +69,10 @@ def catalog_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def path_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the published answers of the joined table and of the view, number by number."""
-    jobs = [lambda: analysis_job(spark, data_dir), lambda: catalog_analysis_job(spark, data_dir)]
-    from_table, from_view = run_together(spark, jobs)
-    return reconcile_results(from_table.replace("dance", "danceability", "measure"), from_view)
+    """Compare the answers from the joined table with those from the view, number by number."""
+    sides = [inputs.cohort(spark, data_dir).joined_table, lambda: _view_rows(spark, data_dir)]
+    joined, view = run_together(spark, sides)
+    return reconcile_results(answers.long_form(ON_JOINED_TABLE.answer(joined)), answers.long_form(ON_VIEW.answer(view)))
 
 
 def longevity_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,15 +97,12 @@ def concentration_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_feature_anova(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether the differences that question 2 finds between regions are significant."""
-    tracks = inputs.cohort_tracks(spark, data_dir)
-    return inference.region_feature_anova(inference.regional_repertoires(inputs.charts(spark, data_dir), tracks))
+    return inference.region_feature_anova(inputs.cohort(spark, data_dir))
 
 
 def region_feature_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the sound of the cohort tracks that reached each region with those that did not."""
-    tracks = inputs.cohort_tracks(spark, data_dir)
-    repertoires = inference.regional_repertoires(inputs.charts(spark, data_dir), tracks)
-    return inference.region_feature_contrast(repertoires, tracks)
+    return inference.region_feature_contrast(inputs.cohort(spark, data_dir))
 
 
 def stream_spearman_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

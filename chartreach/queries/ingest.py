@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartreach.analyses.consumption import month_totals
 from chartreach.plans.full_run import StudyRun
+from chartreach.plans.intake import take_in_deliveries
 from chartreach.queries import inputs
 from chartreach.sources.deliveries import parse_deliveries
 from chartreach.sources.monthly import read_months, split_by_month
@@ -26,6 +27,11 @@ def read_chart_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_deliveries(load_table(spark, data_dir, "chart_files"))
 
 
+def delivery_intake_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the delivered records apart from the unusable ones, and report on each file."""
+    return take_in_deliveries(load_table(spark, data_dir, "chart_files"), scratch_folder(spark, "intake"))
+
+
 def split_charts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the chart export as CSV by month, with its dates repaired, and read it back."""
     archive = scratch_folder(spark, "months")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartreach.analyses import consumption, credits, longevity, questions
+from chartreach.analyses import consumption, credits, longevity, positions, questions
 from chartreach.queries import inputs
 from chartreach.sources.tables import load_table
 
@@ -53,3 +53,19 @@ def track_title_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def song_version_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the track ids that are releases of one song, so that its history can be seen whole."""
     return credits.song_version_groups(inputs.charts(spark, data_dir))
+
+
+def song_longevity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ask question 1 with the releases of each song taken together."""
+    charts = inputs.charts(spark, data_dir)
+    return longevity.song_longevity(charts, credits.song_version_groups(charts))
+
+
+def cohort_chart_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find how high each cohort track climbs in each region, and how long after the origin."""
+    return positions.cohort_chart_peaks(inputs.charts(spark, data_dir))
+
+
+def viral_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per region how often, and how soon, a viral track goes on to a top list."""
+    return positions.viral_conversion(inputs.charts(spark, data_dir))

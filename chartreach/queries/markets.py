@@ -6,7 +6,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartreach.analyses import consumption, credits, diffusion, prediction, sketches
+from chartreach.analyses import consumption, credits, diffusion, positions, prediction, sketches
 from chartreach.analyses.cohort import cohort_keys
 from chartreach.queries import inputs
 from chartreach.sources.scratch import materialize
@@ -23,6 +23,16 @@ def country_total_concentration(spark: SparkSession, data_dir: str) -> DataFrame
     return consumption.country_total_concentration(inputs.cohort(spark, data_dir))
 
 
+def concentration_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell whether a track's uneven streams come from differences between countries or between days."""
+    return consumption.concentration_sources(inputs.cohort(spark, data_dir))
+
+
+def rank_stream_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit how streams fall with rank on each list, so that ranks can be compared between markets."""
+    return positions.rank_stream_curve(inputs.charts(spark, data_dir))
+
+
 def cohort_stream_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the cohort's share of all charted streams in each region, month by month."""
     return consumption.cohort_stream_share(inputs.charts(spark, data_dir))

@@ -1,2 +1,2 @@
 WITH merged_charts AS {{merge_chart_updates}}, merged_features AS {{merge_feature_updates}}
-FROM (WITH charts AS (FROM merged_charts), features AS (FROM merged_features) FROM {{streaming_cohort_join}})
+FROM (WITH charts AS (FROM merged_charts), features AS (FROM merged_features) FROM {{joined_plays}})

@@ -1 +1 @@
-SELECT region, COLUMNS('corr_.*'), cnt FROM {{streaming_region_statistics}} WHERE cnt > 100
+SELECT region, COLUMNS('corr_.*'), cnt FROM {{region_statistics}} WHERE cnt > 100

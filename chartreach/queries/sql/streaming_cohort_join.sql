@@ -1,2 +1 @@
-SELECT track_id, title, chart_date, region, chart, streams, danceability, energy, tempo, valence, acousticness
-FROM {{prepare_joined_table}}
+SELECT * FROM {{joined_plays}}

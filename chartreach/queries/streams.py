@@ -23,8 +23,8 @@ def streaming_month_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_cohort_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the joined table current as chart rows arrive and tracks join the cohort."""
-    job = CohortJoin(spark, scratch_folder(spark, "stream"), inputs.features(spark, data_dir))
-    return _consume(job, data_dir).select(*PLAY_COLUMNS)
+    job = CohortJoin(spark, scratch_folder(spark, "stream"), inputs.features(spark, data_dir), columns=PLAY_COLUMNS)
+    return _consume(job, data_dir)
 
 
 def streaming_chart_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from chartreach.analyses import prediction, styles
 from chartreach.analyses.cohort import one_row_per_track
+from chartreach.analyses.entries import positive_streams
+from chartreach.analyses.questions import chart_spans
 from chartreach.operators.kmeans import ClusterModel
 from chartreach.plans.clustering import publish_styles
 from chartreach.queries import inputs
@@ -33,12 +35,24 @@ def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_region_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the streams of each style in each region, over all chart rows."""
     stays = inputs.cohort(spark, data_dir).totals(["region"], {"streams": F.sum("streams")})
-    return _streams_by_style(stays, data_dir)
+    return styles.cluster_region_streams(*_beside_styles(stays, data_dir))
 
 
 def cluster_region_one_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the streams of each style in each region, over only the one row kept for each track."""
-    return _streams_by_style(one_row_per_track(inputs.cohort(spark, data_dir)), data_dir)
+    kept = one_row_per_track(inputs.cohort(spark, data_dir)).select("track_id", "region", "streams")
+    return styles.cluster_region_streams(*_beside_styles(kept, data_dir))
+
+
+def region_style_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which styles each country streams more, or less, than the countries as a whole."""
+    stays = inputs.cohort(spark, data_dir).totals(["region"], {"streams": F.sum(positive_streams())})
+    return styles.region_style_affinity(*_beside_styles(stays, data_dir))
+
+
+def longevity_by_style(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ask question 1 for each style apart."""
+    return styles.longevity_by_style(*_beside_styles(chart_spans(inputs.cohort(spark, data_dir)), data_dir))
 
 
 def cluster_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +99,7 @@ def _styled_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return styles.assign_styles(styles.fit_styles(tracks), tracks)
 
 
-def _streams_by_style(stays: DataFrame, data_dir: str) -> DataFrame:
-    """The charts are scanned while the model is fitted, since its small passes leave most cores idle."""
-    spark, streams = stays.sparkSession, stays.select("track_id", "region", "streams")
-    both = run_together(spark, [lambda: materialize(streams, "streams"), lambda: _styled_tracks(spark, data_dir)])
-    return styles.cluster_region_streams(*both)
+def _beside_styles(totals: DataFrame, data_dir: str) -> list[DataFrame]:
+    """Stored ``totals``, and each track's style. The fit's small passes leave enough cores free for the former."""
+    spark = totals.sparkSession
+    return run_together(spark, [lambda: materialize(totals, "totals"), lambda: _styled_tracks(spark, data_dir)])

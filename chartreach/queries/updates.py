@@ -1,9 +1,10 @@
-"""Applying the correction feeds to stored tables."""
+"""Looking at corrections, and applying them to stored tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartreach.analyses import revisions
 from chartreach.plans.merging import CHART_RULES, FEATURE_RULES, CorrectedTable, MaintainedStudy
 from chartreach.queries import inputs
 from chartreach.schemas import PLAY_COLUMNS
@@ -11,6 +12,17 @@ from chartreach.sources.scratch import scratch_folder
 from chartreach.sources.tables import load_table
 
 
+def reexport_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the entries that the second export would add, withdraw and revise."""
+    return revisions.reexport_changes(inputs.charts(spark, data_dir), load_table(spark, data_dir, "charts_reexport"))
+
+
+def feature_remeasurement_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far new measurements move the catalogue's audio values."""
+    updates = load_table(spark, data_dir, "feature_updates")
+    return revisions.remeasurement_drift(inputs.features(spark, data_dir), updates)
+
+
 def merge_chart_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the charts, and upsert the corrected and late rows into them."""
     table = CorrectedTable(spark, scratch_folder(spark, "charts"), CHART_RULES)

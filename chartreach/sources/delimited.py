@@ -29,6 +29,8 @@ RECORDS_PER_FILE = 500_000
 RECORDS_PER_SMALL_FILE = 64_000
 
 NULL_MARKER = r"\N"
+# Text that a reader would take for the null marker or, at the start of a file, for a byte order mark.
+_MISTAKABLE = r"(\\+N\z|\\*﻿)"
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -51,9 +53,9 @@ def export_csv(table: DataFrame, path: str) -> None:
 def write_delimited(rows: DataFrame, path: str, sep: str = ",") -> None:
     r"""Overwrite a folder of delimited text as warehouse loaders expect it: no header, null as ``\N``.
 
-    Text that would read as the null marker gets one more backslash, which ``load_delimited`` takes off.
+    Text that would read as a marker gets one more backslash, which ``load_delimited`` takes off.
     """
-    escaped = _replace_in_text(rows, r"\A(\\+N)\z", r"\\$1")
+    escaped = _replace_in_text(rows, rf"\A{_MISTAKABLE}", r"\\$1")
     writer = escaped.write.mode("overwrite").options(**CSV_OPTIONS, maxRecordsPerFile=RECORDS_PER_FILE)
     writer.csv(path, sep=sep, header=False, nullValue=NULL_MARKER)
 
@@ -75,7 +77,7 @@ def load_delimited(spark: SparkSession, path: str, layout: str, sep: str = ",")
     schema = StructType.fromDDL(layout)
     reader = spark.read.schema(text_schema(schema.names)).options(**CSV_OPTIONS)
     text = reader.csv(path, sep=sep, header=False, nullValue=NULL_MARKER)
-    return _replace_in_text(cast_columns(text, schema), r"\A\\(\\+N)\z", "$1")
+    return _replace_in_text(cast_columns(text, schema), rf"\A\\{_MISTAKABLE}", "$1")
 
 
 def cast_columns(text: DataFrame, schema: StructType) -> DataFrame:

@@ -1,8 +1,8 @@
 """Loading delivered chart files, one whole file per row, and marking their malformed records.
 
 Spark's CSV reader takes paths rather than a column of file bodies, and doesn't tell how many fields a
-record had. Bodies are therefore cut up with built-in pattern functions. Every repetition in the patterns
-is possessive, so matching takes linear time and constant stack however long a field is.
+record had. Bodies are therefore cut up with built-in pattern functions. Every repeated group in the
+patterns is possessive, so matching takes linear time and constant stack however long a field is.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from chartreach.schemas import CHART_COLUMNS
 from chartreach.sources.filesystem import require_input
 
 # A quote opens a field only at its start, and an unclosed one runs to the end of the file.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]+|\r(?!\n))*+'
 _EMPTY_LINES = r"(?:\r?\n)*+"
 _RECORD = rf"(?!\z){_FIELD}(?:,{_FIELD})*+"
 
@@ -46,10 +46,9 @@ def parse_deliveries(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES)
         F.posexplode(_matches(F.col("block"), rf"{_EMPTY_LINES}({_RECORD})")).alias("record_number", "record"),
     )
     data = records.where((F.col("block_number") > 0) | (F.col("record_number") > 0))
-    split = compute_once(data, fields=_matches(F.concat(F.lit(","), "record"), f",({_FIELD})"))
-    return split.select(
+    return compute_once(data, fields=_fields(F.col("record"))).select(
         "file_id",
-        *(_unquote(F.get("fields", index)).alias(name) for index, name in enumerate(CHART_COLUMNS)),
+        *(F.nullif(F.get("fields", index), F.lit("")).alias(name) for index, name in enumerate(CHART_COLUMNS)),
         (F.size("fields") == len(CHART_COLUMNS)).alias("well_formed"),
     )
 
@@ -68,8 +67,12 @@ def _matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(rf"\G{pattern}"), 1)
 
 
+def _fields(record: Column) -> Column:
+    with_quotes = F.transform(_matches(F.concat(F.lit(","), record), f",({_FIELD})"), _unquote)
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+
+
 def _unquote(field: Column) -> Column:
     parts = rf'(?s)\A"({_INSIDE_QUOTES})"?+(.*)'
     inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-    value = F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, parts, 2))).otherwise(field)
-    return F.when(~field.isin("", '"', '""'), value)
+    return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, parts, 2))).otherwise(field)

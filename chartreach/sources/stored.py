@@ -83,9 +83,10 @@ class StoredTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer uses, for a retention job to expire while no job is writing."""
-        in_force = {folder.partition("/")[0] for folder in self.folders()}
-        data = join_path(self.path, "data")
-        return [join_path(data, name) for name in list_names(self.spark, data) if name not in in_force]
+        data, written = join_path(self.path, "data"), set()
+        for change in list_names(self.spark, data):
+            written |= {f"{change}/{name}" for name in self._partition_folders(change)} or {change}
+        return [join_path(data, folder) for folder in sorted(written - set(self.folders()))]
 
     def _state(self) -> dict:
         state = self._journal.latest()
@@ -100,7 +101,11 @@ class StoredTable:
             rows.write.parquet(target)
             return {_WHOLE_TABLE: [change]}
         rows.write.partitionBy(PARTITION).parquet(target)
-        return {name.partition("=")[2]: [f"{change}/{name}"] for name in list_names(self.spark, target)}
+        return {name.partition("=")[2]: [f"{change}/{name}"] for name in self._partition_folders(change)}
+
+    def _partition_folders(self, change: str) -> list[str]:
+        names = list_names(self.spark, join_path(self.path, "data", change))
+        return [name for name in names if name.startswith(f"{PARTITION}=")]
 
 
 class KeyedTable:

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from chartreach.schemas import JOINED, TABLES
 from chartreach.sources.delimited import EXPORT_OPTIONS, write_csv
@@ -67,9 +67,12 @@ def write_parquet(rows: DataFrame, path: str) -> None:
 
 
 def write_output(rows: DataFrame, path: str) -> None:
-    """Overwrite an output for the outside: Parquet if its name ends in ``.parquet``, else quoted CSV."""
-    write = write_parquet if is_parquet(path) else write_csv
-    write(rows, path)
+    """Overwrite an output: Parquet if its name ends in ``.parquet``, else quoted CSV with arrays as JSON."""
+    if is_parquet(path):
+        write_parquet(rows, path)
+    else:
+        arrays = (field.name for field in rows.schema if isinstance(field.dataType, ArrayType))
+        write_csv(rows.withColumns({name: F.to_json(name) for name in arrays}), path)
 
 
 def write_by_verdict(rows: DataFrame, path: str) -> DataFrame:

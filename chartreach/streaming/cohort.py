@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from chartreach.analyses.cohort import describe_tracks, join_features
 from chartreach.analyses.entries import ROW_SPREAD, filter_year, has_track, with_values
 from chartreach.functions.statistics import correlation, mean
 from chartreach.operators.joins import join_lookup
-from chartreach.schemas import CHART_COLUMNS, JOINED, PROFILE_VALUES, STREAM_PREDICTORS, text_schema
+from chartreach.schemas import CHART_COLUMNS, JOINED, JOINED_COLUMNS, PROFILE_VALUES, STREAM_PREDICTORS, text_schema
 from chartreach.session import run_together
 from chartreach.sources.filesystem import join_path
 from chartreach.sources.scratch import measure, scratch_scope
@@ -26,16 +29,24 @@ class CohortJoin(StreamJob):
     stream-to-stream join would hold them in state instead, all of a hot track's in one task.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, features: DataFrame, study: Study = DEFAULT_STUDY):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        features: DataFrame,
+        study: Study = DEFAULT_STUDY,
+        columns: Sequence[str] = JOINED_COLUMNS,
+    ):
         super().__init__(spark, folder)
         self._features = features
         self._study = study
+        self._layout = StructType([JOINED[name] for name in columns])
         self.joined = StoredTable(spark, join_path(folder, "joined"))
         self.waiting = StoredTable(spark, join_path(folder, "waiting"))
         self.members = StoredTable(spark, join_path(folder, "members"))
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        self.joined.create_if_missing(JOINED)
+        self.joined.create_if_missing(self._layout)
         self.waiting.create_if_missing(text_schema([*CHART_COLUMNS, "track_id"]))
         self.members.create_if_missing(text_schema(["track_id"]))
         rows = filter_year(stream, self._study).select(*CHART_COLUMNS)
@@ -49,7 +60,8 @@ class CohortJoin(StreamJob):
             newcomers = active.where("is_new")
 
             released = join_lookup(self.waiting.read(), newcomers, ["track_id"], "left_semi", ROW_SPREAD)
-            ready = join_features(arrived.unionByName(released), describe_tracks(active, self._features))
+            described = describe_tracks(active, self._features)
+            ready = join_features(arrived.unionByName(released), described).select(*self._layout.names)
             held_back = join_lookup(arrived, active, ["track_id"], "left_anti", ROW_SPREAD)
 
             writes = [lambda: self.joined.append(ready, batch), lambda: self.waiting.append(held_back, batch)]

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import csv
+import datetime
 import io
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
+from contextlib import suppress
 
 import numpy as np
 
@@ -16,6 +18,13 @@ def csv_records(file_id: int, body: str) -> list[tuple]:
     return [(file_id, *(value or None for value in (fields + [""] * 9)[:9]), len(fields) == 9) for fields in found[1:]]
 
 
+def loose_date(text: str | None) -> datetime.date | None:
+    for layout in ("%Y-%m-%d", "%Y/%m/%d", "%Y-%m-%d %H:%M:%S", "%Y/%m/%d %H:%M:%S"):
+        with suppress(ValueError):
+            return datetime.datetime.strptime(text or "", layout).date()
+    return None
+
+
 def neighbours_of(groups: Iterable[Iterable[str]]) -> dict[str, set[str]]:
     neighbours = defaultdict(set)
     for group in map(set, groups):

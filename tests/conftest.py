@@ -10,12 +10,18 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.datasets import Dataset, messy_tables, write_tables
+from tests.helpers import session_with
 
 CONCURRENT_QUERIES = 5
 
 
+def pytest_addoption(parser) -> None:
+    parser.addoption("--sample", default="sf0.01", help="the folder under TEST_DATA_DIR to check the queries on")
+    parser.addoption("--spark-conf", action="append", default=[], metavar="KEY=VALUE", help="a session setting")
+
+
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory) -> Iterator[SparkSession]:
+def spark(pytestconfig, tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
@@ -27,6 +33,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC, so that a result that depends on the time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
+        **dict(setting.split("=", 1) for setting in pytestconfig.getoption("spark_conf", [])),
     }
     session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     if session.sparkContext.getCheckpointDir() is None:
@@ -36,8 +43,20 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def shuffling_spark(spark) -> SparkSession:
+    """A session that treats small tables like huge ones: nothing is broadcast and no partitions are merged."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    return session_with(spark, settings)
+
+
+@pytest.fixture(scope="session", params=["true", "false"], ids=["ansi", "lenient"])
+def either_mode(request, spark) -> SparkSession:
+    return session_with(spark, {"spark.sql.ansi.enabled": request.param})
+
+
+@pytest.fixture(scope="session")
+def sample_dir(pytestconfig) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], pytestconfig.getoption("sample"))
 
 
 @pytest.fixture(scope="session")
@@ -45,6 +64,12 @@ def messy_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("messy"), messy_tables())
 
 
+@pytest.fixture(scope="session")
+def messy(spark, messy_dir) -> Iterator[Dataset]:
+    with ThreadPoolExecutor(1) as pool:
+        yield Dataset(spark, messy_dir, pool)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})

@@ -7,7 +7,11 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
+from itertools import count
+from pathlib import Path
+from unittest.mock import patch
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from chartreach.schemas import AUDIO_VALUES, TABLES
@@ -60,16 +64,37 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session, so that queries running on the first keep their settings."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
+def files_in(folder: Path) -> dict[str, int]:
+    """The data files under a folder, with the times they were written."""
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in folder.rglob("part-*")}
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
+def stopping_at(owner: object, name: str, call: int = 1, after: bool = False) -> Iterator[None]:
+    """Stop a job at its nth call of a function, before or after that has done its work."""
+    original, calls = getattr(owner, name), count(1)
+
+    def stopping(*args, **kwargs):
+        if next(calls) != call:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise Stopped("stopped by the test")
+
+    with patch.object(owner, name, stopping), pytest.raises(Exception, match="stopped by the test"):
         yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
 
 
 def _values(row) -> tuple:

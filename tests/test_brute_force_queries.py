@@ -27,6 +27,18 @@ def test_delivered_files_match_a_csv_reader(dataset):
     assert_same_rows(dataset.result("read_chart_files"), expected)
 
 
+@pytest.mark.queries("delivery_intake_report")
+def test_intake_report_accounts_for_every_record_of_every_file(dataset):
+    expected = []
+    for file in dataset.table("chart_files"):
+        found = brute_force.csv_records(file["file_id"], file["body"])
+        dates = [brute_force.loose_date(record[3]) for record in found if record[-1]]
+        days = [day for day in dates if day]
+        counts = len(found), len(days), len(found) - len(dates), len(dates) - len(days)
+        expected.append((file["file_id"], file["file_name"], *counts, min(days, default=None), max(days, default=None)))
+    assert_same_rows(dataset.result("delivery_intake_report"), expected)
+
+
 @pytest.mark.queries("region_feature_anova")
 def test_anova(dataset):
     audio = {row["track_id"]: row for row in dataset.stated("joined_tracks")}
@@ -65,8 +77,10 @@ def test_regression(dataset):
 @pytest.mark.queries("artist_collaboration_hops")
 def test_collaboration_hops(dataset):
     credits, cohort = dataset.stated("credits"), tracks_of(dataset.stated("cohort_tracks")) - {None}
-    neighbours = brute_force.neighbours_of([row["artist_id"] for row in rows] for rows in grouped(credits, "number").values())
-    nearest = brute_force.nearest_sources(neighbours, (row["artist_id"] for row in credits if row["track_id"] in cohort))
+    lists = ([row["artist_id"] for row in rows] for rows in grouped(credits, "number").values())
+    sources = (row["artist_id"] for row in credits if row["track_id"] in cohort)
+    neighbours = brute_force.neighbours_of(lists)
+    nearest = brute_force.nearest_sources(neighbours, sources)
     expected = [(artist, *nearest.get(artist, (None, None)), len(others)) for artist, others in neighbours.items()]
     assert_same_rows(dataset.result("artist_collaboration_hops"), expected)
 
@@ -78,7 +92,8 @@ def test_influence_rank(dataset):
     weights = np.zeros((len(regions), len(regions)), dtype=int)
     for rows in grouped(arrivals, "track_id").values():
         for follower, leader in permutations(rows, 2):
-            weights[regions.index(follower["region"]), regions.index(leader["region"])] += leader["day"] < follower["day"]
+            if leader["day"] < follower["day"]:
+                weights[regions.index(follower["region"]), regions.index(leader["region"])] += 1
     columns = weights.sum(axis=0), weights.sum(axis=1), brute_force.pagerank(weights)
     assert_same_rows(dataset.result("region_influence_rank"), zip(regions, *(column.tolist() for column in columns)))
 
@@ -117,14 +132,15 @@ def test_region_overlap(dataset):
     expected = []
     for year, rows in grouped(({**row, "year": row["day"].year} for row in dataset.stated("entries")), "year").items():
         tracks = {region: tracks_of(entries) for region, entries in grouped(rows, "region").items()}
-        expected += [(year, a, b, len(tracks[a] & tracks[b]) / len(tracks[a] | tracks[b])) for a, b in combinations(sorted(tracks), 2)]
+        for a, b in combinations(sorted(tracks), 2):
+            expected.append((year, a, b, len(tracks[a] & tracks[b]) / len(tracks[a] | tracks[b])))
     assert_same_rows(dataset.result("approx_region_overlap"), expected, tolerance=0.05)
 
 
 @pytest.mark.queries("wide_reach_classifier")
 def test_classifier_labels_new_tracks_and_matches_logistic_regression(dataset):
     audio = {row["track_id"]: row["audio"] for row in dataset.stated("catalogue_tracks")}
-    arrivals = {track: rows for track, rows in grouped(dataset.stated("arrivals"), "track_id").items() if track in audio}
+    arrivals = grouped((row for row in dataset.stated("arrivals") if row["track_id"] in audio), "track_id")
     known = [track for track, rows in arrivals.items() if min(row["day"].year for row in rows) < 2021]
     rows = dataset.result("wide_reach_classifier")
     assert {row["track_id"]: row["wide"] for row in rows} == {
@@ -133,7 +149,8 @@ def test_classifier_labels_new_tracks_and_matches_logistic_regression(dataset):
     assert all(0 <= row["probability"] <= 1 for row in rows)
     if len(known) >= 100:
         labels = np.array([len(arrivals[track]) >= 5 for track in known])
-        inputs, new_inputs = np.array([audio[track] for track in known]), np.array([audio[row["track_id"]] for row in rows])
+        inputs = np.array([audio[track] for track in known])
+        new_inputs = np.array([audio[row["track_id"]] for row in rows])
         expected = brute_force.logistic_probabilities(inputs, labels, new_inputs)
         assert [row["probability"] for row in rows] == pytest.approx(expected, abs=1e-3)
 
@@ -145,7 +162,7 @@ def test_forecast_covers_december_and_keeps_up_with_the_baseline(dataset):
         actual[row["region"], row["day"]] += max(row["plays"] or 0, 0)
     december, week = [datetime.date(2021, 12, day) for day in range(1, 32)], datetime.timedelta(days=7)
     regions = {region for (region, day), streams in actual.items() if streams and day < december[0]}
-    expected = [(region, day, actual[region, day], actual[region, day - week]) for region in regions for day in december]
+    expected = [(name, day, actual[name, day], actual[name, day - week]) for name in regions for day in december]
 
     rows = dataset.result("region_stream_forecast")
     assert_same_rows([tuple(row.values())[:-1] for row in rows], expected)
@@ -157,7 +174,8 @@ def test_forecast_covers_december_and_keeps_up_with_the_baseline(dataset):
 @pytest.mark.queries("region_track_recommendations")
 def test_recommendations_are_uncharted_cohort_tracks_best_first(dataset):
     cohort = tracks_of(dataset.stated("cohort_tracks")) - {None, ""}
-    charted = grouped((row for row in dataset.stated("chart_rows") if row["region"] and row["track_id"] in cohort), "region")
+    their_rows = (row for row in dataset.stated("chart_rows") if row["region"] and row["track_id"] in cohort)
+    charted = grouped(their_rows, "region")
     picks = grouped(dataset.result("region_track_recommendations"), "region")
     assert picks.keys() <= charted.keys()
     for region, rows in charted.items():

@@ -1,5 +1,7 @@
 """The clustering queries have no single right answer, so they are held to what any good answer shares."""
 
+from statistics import fmean
+
 import numpy as np
 import pytest
 
@@ -30,8 +32,12 @@ def clusters_of(dataset):
     return {row["track_id"]: row["cluster"] for row in dataset.result("style_clusters")}
 
 
+def by_cluster_and_region(rows, clusters):
+    return grouped(({**row, "cluster": clusters[row["track_id"]]} for row in rows), "cluster", "region").items()
+
+
 def streams_by_cluster_and_region(rows, clusters):
-    for key, group in grouped(({**row, "cluster": clusters[row["track_id"]]} for row in rows), "cluster", "region").items():
+    for key, group in by_cluster_and_region(rows, clusters):
         streams = [row["streams"] for row in group if row["streams"] is not None]
         yield *key, sum(streams) if streams else None
 
@@ -40,7 +46,8 @@ def streams_by_cluster_and_region(rows, clusters):
 def test_styles_cluster_every_joined_track_once(dataset):
     rows = dataset.result("style_clusters")
     columns = ["track_id", *STYLE_VALUES]
-    assert_same_rows(*([[row[name] for name in columns] for row in side] for side in (rows, dataset.stated("joined_tracks"))))
+    sides = rows, dataset.stated("joined_tracks")
+    assert_same_rows(*([[row[name] for name in columns] for row in side] for side in sides))
     assert_good_clustering(rows)
 
 
@@ -54,7 +61,8 @@ def test_summary_describes_the_same_clusters(dataset):
 
 @pytest.mark.queries("style_clusters", "cluster_region_streams", "cluster_region_one_row")
 @pytest.mark.parametrize(
-    ("name", "source"), [("cluster_region_streams", "prepare_joined_table"), ("cluster_region_one_row", "one_row_per_track")]
+    ("name", "source"),
+    [("cluster_region_streams", "prepare_joined_table"), ("cluster_region_one_row", "one_row_per_track")],
 )
 def test_regional_streams_follow_each_tracks_cluster(dataset, name, source):
     rows = dataset.result(name)
@@ -63,6 +71,29 @@ def test_regional_streams_follow_each_tracks_cluster(dataset, name, source):
     assert order == sorted(order)
 
 
+@pytest.mark.queries("style_clusters", "region_style_affinity")
+def test_affinity_sets_a_countrys_shares_against_those_of_all(dataset):
+    played = [row for row in dataset.stated("prepare_joined_table") if row["region"] and (row["streams"] or 0) > 0]
+    in_countries = [row for row in played if row["region"].strip(" ").lower() != "global"]
+    totals = list(streams_by_cluster_and_region(in_countries, clusters_of(dataset)))
+    expected = []
+    for cluster, region, streams in totals:
+        share = streams / sum(row[2] for row in totals if row[1] == region)
+        overall = sum(row[2] for row in totals if row[0] == cluster) / sum(row[2] for row in totals)
+        expected.append((region, cluster, streams, share, share / overall))
+    assert_same_rows(dataset.result("region_style_affinity"), expected)
+
+
+@pytest.mark.queries("style_clusters", "longevity_by_style")
+def test_longevity_by_style_averages_each_clusters_spans(dataset):
+    expected = []
+    for key, spans in by_cluster_and_region(dataset.stated("chart_spans"), clusters_of(dataset)):
+        days = [span["chart_days"] for span in spans if span["chart_days"] is not None]
+        entries = [span["chart_entries"] for span in spans]
+        expected.append((*key, fmean(days) if days else None, fmean(entries), len(spans)))
+    assert_same_rows(dataset.result("longevity_by_style"), expected)
+
+
 @pytest.mark.queries("cluster_summary", "cluster_profile_report")
 def test_profile_report_names_clusters_and_scales_tempo(dataset):
     summary = [tuple(row.values()) for row in dataset.result("cluster_summary")]
