@@ -20,9 +20,9 @@ from chartreach.analyses.entries import (
 )
 from chartreach.functions.parsing import extract_track_id
 from chartreach.functions.statistics import sum_where
-from chartreach.operators.joins import join_lookup
+from chartreach.operators.joins import join_in_lanes, join_lookup
 from chartreach.operators.ranking import first_per_group
-from chartreach.schemas import AUDIO_VALUES, CHART_COLUMNS, FEATURE_COLUMNS, JOINED_COLUMNS, STYLE_VALUES
+from chartreach.schemas import CHART_COLUMNS, FEATURE_COLUMNS, JOINED_COLUMNS, STYLE_VALUES
 from chartreach.sources.scratch import Measured, materialize, measure
 from chartreach.study import DEFAULT_STUDY, Study
 
@@ -53,27 +53,29 @@ class Cohort:
         return own_audio(self.features).join(self.keys(), "track_id", "left_semi")
 
     def totals(
-        self, by: Sequence[str], sums: Mapping[str, Column], statistics: Mapping[str, Column] | None = None
+        self,
+        by: Sequence[str],
+        sums: Mapping[str, Column],
+        statistics: Mapping[str, Column] | None = None,
+        audio: Mapping[str, Column] | None = None,
     ) -> DataFrame:
-        """The joined table aggregated per ``track_id`` and ``by``: chart columns, ``month`` or audio values.
+        """The joined table aggregated per ``track_id`` and ``by``, which names chart columns or ``month``.
 
-        The chart rows are aggregated first, and only their totals meet the catalogue. ``sums`` are the
-        counts and sums, which a repeated catalogue id multiplies. ``statistics`` are the aggregates that it
-        leaves alone, such as extremes, means, population variances and distinct counts.
+        Each input is aggregated on its own, so neither a hot track nor a hot catalogue id reaches the join.
+        ``sums`` are the counts and sums of chart rows, which a repeated id multiplies. ``statistics`` are the
+        aggregates of chart rows that it leaves alone: extremes, means, population variances, distinct counts.
+        ``audio`` are aggregates of that second kind on audio values.
         """
-        audio_keys = [name for name in by if name in AUDIO_VALUES]
-        chart_keys = [name for name in by if name not in AUDIO_VALUES]
-        aggregates = (value.alias(name) for name, value in {**sums, **(statistics or {})}.items())
         rows = typed_rows(filter_year(self.charts, self.study)).withColumn("month", F.trunc("chart_date", "month"))
-        totals = rows.groupBy("track_id", *chart_keys).agg(*aggregates)
-        audio = complete_features(self.features).groupBy("track_id", *audio_keys).agg(F.count("*").alias("_copies"))
+        totals = rows.groupBy("track_id", *by).agg(*_named(sums), *_named(statistics))
+        tracks = complete_features(self.features).groupBy("track_id").agg(F.count("*").alias("_copies"), *_named(audio))
 
-        if set(chart_keys) - {"month"} == {"region"}:
-            totals = only_members(totals, self.study.in_origin())
+        if set(by) - {"month"} == {"region"}:
+            joined = only_members(totals, self.study.in_origin()).join(tracks, "track_id")
         else:
-            audio = audio.join(self.keys(), "track_id", "left_semi")
-        multiplied = {name: F.col(name) * F.col("_copies") for name in sums}
-        return totals.join(audio, "track_id").withColumns(multiplied).drop("_copies")
+            # Nothing limits a track's titles or lists, so its totals must not meet in one task.
+            joined = join_in_lanes(totals, tracks.join(self.keys(), "track_id", "left_semi"), ["track_id"], by)
+        return joined.withColumns({name: F.col(name) * F.col("_copies") for name in sums}).drop("_copies")
 
 
 def cohort_keys(charts: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -119,7 +121,8 @@ def cohort_rows(charts: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     rows = filter_year(charts, study).where(F.col("url").isNotNull())
     urls = rows.groupBy("url").agg((F.count_if(study.in_origin()) > 0).alias("same_url"))
     urls = materialize(with_values(urls, "track_id"), "urls")
-    members = urls.join(urls.where("same_url").select("track_id").distinct(), "track_id", "left_semi")
+    tracks = urls.where("same_url").select("track_id").distinct()
+    members = join_in_lanes(urls, tracks, ["track_id"], ["url"], "left_semi")
     return join_lookup(rows, members, ["url"], spread_by=ROW_SPREAD).select("track_id", *CHART_COLUMNS, "same_url")
 
 
@@ -154,3 +157,7 @@ def one_row_per_track(cohort: Cohort) -> DataFrame:
     order = [F.asc_nulls_last(name) for name in ("chart_date", "region", "title", "streams")]
     firsts = first_per_group(rows, ["track_id"], order)
     return firsts.join(cohort.tracks(), "track_id").select("track_id", *described, *STYLE_VALUES)
+
+
+def _named(aggregates: Mapping[str, Column] | None) -> list[Column]:
+    return [value.alias(name) for name, value in (aggregates or {}).items()]

@@ -10,7 +10,7 @@ from chartreach.functions.parsing import extract_artist_ids
 from chartreach.functions.statistics import sum_where
 from chartreach.functions.text import is_worldwide, normalize_text
 from chartreach.operators.graphs import connected_components, group_memberships, nearest_sources, neighbour_counts
-from chartreach.operators.joins import join_lookup
+from chartreach.operators.joins import join_in_lanes, join_lookup
 from chartreach.session import run_together
 from chartreach.sources.scratch import materialize
 from chartreach.study import DEFAULT_STUDY, Study
@@ -28,7 +28,8 @@ def artist_reach(presence: DataFrame, features: DataFrame, study: Study = DEFAUL
         )
     )
     credited = features.select(F.col("id").alias("track_id"), F.explode(extract_artist_ids()).alias("artist_id"))
-    reach = tracks.join(credited.distinct(), "track_id").select("*", F.posexplode("regions").alias("place", "region"))
+    reach = join_in_lanes(credited.distinct(), tracks, ["track_id"], ["artist_id"])
+    reach = reach.select("*", F.posexplode("regions").alias("place", "region"))
     once_per_track = F.col("place") == 0
     return reach.groupBy("artist_id").agg(
         F.count_if(once_per_track).alias("track_count"),
@@ -40,10 +41,11 @@ def artist_reach(presence: DataFrame, features: DataFrame, study: Study = DEFAUL
 
 def artist_collaboration_hops(features: DataFrame, cohort_keys: DataFrame) -> DataFrame:
     """How many shared credits separate each catalogue artist from the nearest artist of the cohort."""
-    credits = materialize(features.select("id", extract_artist_ids().alias("artists")).distinct(), "credits")
+    lists = features.select(F.col("id").alias("track_id"), extract_artist_ids().alias("artists"))
+    credits = materialize(lists.distinct(), "credits")
     artist = F.explode("artists").alias("node")
     memberships = group_memberships(credits, "artists")
-    sources = credits.join(cohort_keys, F.col("id") == F.col("track_id"), "left_semi").select(artist)
+    sources = join_in_lanes(credits, cohort_keys, ["track_id"], ["artists"], "left_semi").select(artist)
 
     def count_collaborators() -> DataFrame:
         artists = credits.select(artist).distinct()

@@ -15,7 +15,7 @@ from chartreach.analyses.questions import MIN_REGION_ROWS
 from chartreach.functions.statistics import clamp, f_upper_tail, mean, sum_of_squares
 from chartreach.operators.joins import join_lookup
 from chartreach.operators.linear import least_squares
-from chartreach.operators.moments import covariance_name, pool_moments
+from chartreach.operators.moments import covariance_name, moments, pool_moments
 from chartreach.operators.ranking import centred_rank, cumulative_counts
 from chartreach.schemas import PROFILE_VALUES, STREAM_PREDICTORS, STYLE_VALUES
 from chartreach.sources.scratch import materialize
@@ -154,11 +154,12 @@ def stream_regression_by_region(cohort: Cohort, min_rows: int = MIN_REGION_ROWS,
         "target": F.when(varies, F.avg(target)).otherwise(F.min(target)),
         covariance_name("target", "target"): F.when(varies, F.var_pop(target)).otherwise(0.0),
     }
-    stays = cohort.totals(["region", *STREAM_PREDICTORS], {"cnt": F.count(target)}, statistics)
+    audio = moments(list(combinations_with_replacement(STREAM_PREDICTORS, 2)))
+    stays = cohort.totals(["region"], {"cnt": F.count(target)}, statistics, audio)
     played = stays.where(F.col("region").isNotNull() & (F.col("cnt") > 0))
 
     pairs = list(combinations_with_replacement([*STREAM_PREDICTORS, "target"], 2))
-    regions = pool_moments(played, ["region"], "cnt", pairs, "track_id", {"tracks": F.count_distinct("track_id")})
+    regions = pool_moments(played, ["region"], "cnt", pairs, "track_id", {"tracks": F.count("*")})
     large_enough = regions.where((F.col("cnt") >= min_rows) & (F.col("tracks") >= min_tracks))
     coefficients = (F.col("fit")[name].alias(f"coef_{short}") for name, short in STREAM_PREDICTORS.items())
     fitted = least_squares(large_enough, list(STREAM_PREDICTORS), "target")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from chartreach.analyses.cohort import Cohort
 from chartreach.functions.dates import span_days
 from chartreach.functions.statistics import mean, variance, weighted_mean
-from chartreach.operators.moments import covariance_name, pool_moments, pooled_correlation
+from chartreach.operators.moments import moments, pool_moments, pooled_correlation
 from chartreach.schemas import PROFILE_VALUES, STREAM_PREDICTORS
 
 # The least rows that make a span, rows that earn a region a statistic, and regions that make a track wide.
@@ -48,8 +48,9 @@ def chart_longevity(cohort: Cohort) -> DataFrame:
 
 def regional_means(cohort: Cohort, values: Sequence[str]) -> DataFrame:
     """Per region: the means of audio values over its joined rows, and ``cnt``, the number of those rows."""
-    regions = cohort.totals(["region", *values], {"cnt": F.count("*")}).groupBy("region")
-    return regions.agg(*(weighted_mean(name, "cnt").alias(name) for name in values), F.sum("cnt").alias("cnt"))
+    stays = cohort.totals(["region"], {"cnt": F.count("*")}, audio={name: mean(name) for name in values})
+    means = (weighted_mean(name, "cnt").alias(name) for name in values)
+    return stays.groupBy("region").agg(*means, F.sum("cnt").alias("cnt"))
 
 
 def feature_profile(cohort: Cohort) -> DataFrame:
@@ -62,12 +63,11 @@ def stream_correlation(cohort: Cohort, min_rows: int = MIN_REGION_ROWS) -> DataF
 
     Rows without streams count towards ``cnt`` and ``min_rows``, but not towards the correlations.
     """
-    stays = cohort.totals(
-        ["region", *STREAM_PREDICTORS],
-        {"cnt": F.count("*"), "measured": F.count("streams")},
-        {"streams": mean("streams"), covariance_name("streams", "streams"): variance("streams")},
-    )
-    pairs = [("streams", "streams"), *((other, name) for name in STREAM_PREDICTORS for other in ("streams", name))]
+    of_streams, of_audio = [("streams", "streams")], [(name, name) for name in STREAM_PREDICTORS]
+    counts = {"cnt": F.count("*"), "measured": F.count("streams")}
+    stays = cohort.totals(["region"], counts, moments(of_streams), moments(of_audio))
+    # Within a stay every chart row meets every catalogue row, so streams and audio covary only between stays.
+    pairs = [*of_streams, *of_audio, *(("streams", name) for name in STREAM_PREDICTORS)]
     regions = pool_moments(stays, ["region"], "measured", pairs, "track_id", {"cnt": F.sum("cnt")})
     r = (pooled_correlation("streams", name).alias(f"corr_{short}") for name, short in STREAM_PREDICTORS.items())
     return _busiest_first(regions.where(F.col("cnt") >= min_rows).select("region", *r, "cnt"))

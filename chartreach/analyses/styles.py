@@ -15,6 +15,7 @@ from chartreach.analyses.entries import was_streamed
 from chartreach.analyses.questions import MIN_REGION_ROWS, mean_span, regional_means
 from chartreach.functions.statistics import mean, ranking_value
 from chartreach.functions.text import is_worldwide
+from chartreach.operators.joins import join_in_lanes
 from chartreach.operators.kmeans import ClusterModel, Scaler, fit_cluster_range, fit_clusters
 from chartreach.operators.linear import principal_components
 from chartreach.operators.neighbours import nearest_neighbours
@@ -70,7 +71,7 @@ def region_style_affinity(rows: DataFrame, assigned: DataFrame) -> DataFrame:
 
 def longevity_by_style(spans: DataFrame, assigned: DataFrame) -> DataFrame:
     """Question 1 for each style apart: which kinds of track last in which region."""
-    styled = spans.join(assigned.select("track_id", "cluster"), "track_id")
+    styled = join_in_lanes(spans, assigned.select("track_id", "cluster"), ["track_id"], ["title", "region"])
     means = styled.groupBy("cluster", "region").agg(*mean_span(), F.count("*").alias("track_count"))
     return means.orderBy("cluster", F.desc("avg_chart_days"), "region")
 

@@ -9,52 +9,53 @@ The view differs from the joined table on purpose:
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from chartreach.analyses.entries import ROW_SPREAD, filter_origin, filter_year, with_values
 from chartreach.functions import sql
 from chartreach.functions.parsing import parse_decimal, parse_rank, parse_streams
-from chartreach.operators.joins import join_lookup
+from chartreach.operators.joins import FIXED_LANES, join_in_lanes, join_lookup
 from chartreach.schemas import CHART_COLUMNS, STREAM_PREDICTORS
 from chartreach.sources.monthly import MONTH
 from chartreach.study import DEFAULT_STUDY, Study
 
 VIEW_COLUMNS = (*CHART_COLUMNS, "track_id", *STREAM_PREDICTORS)
 
-# A stored view cannot count keys ahead, so it joins each url in a fixed number of lanes. Adaptive
-# execution splits a lane that is still too large.
-VIEW_LANES = 8
-
 
 def analysis_view(charts: DataFrame, features: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The view's rows, for tables that are not in a catalog."""
     urls = with_values(filter_origin(charts, study).select("url").distinct(), "track_id")
     audio = (parse_decimal(name).alias(name) for name in STREAM_PREDICTORS)
-    described = features.join(urls, F.col("id") == F.col("track_id")).select("url", "track_id", *audio)
+    catalogue = features.withColumnRenamed("id", "track_id")
+    described = join_in_lanes(catalogue, urls, ["track_id"], list(STREAM_PREDICTORS)).select("url", "track_id", *audio)
     rows = join_lookup(filter_year(charts, study), described, ["url"], spread_by=ROW_SPREAD)
     return rows.withColumns({"chart_rank": parse_rank(), "streams": parse_streams()}).select(*VIEW_COLUMNS)
 
 
 def analysis_view_query(charts_table: str, features_table: str, study: Study, by_month: bool = False) -> str:
-    """The same rows as a statement over catalog tables. ``by_month`` says that the charts are partitioned."""
+    """The same rows as a statement over catalog tables. ``by_month`` says that the charts are partitioned.
+
+    The files under a view change, so nothing can be measured ahead. Both joins run in fixed lanes, like
+    ``join_in_lanes``. A row's file takes part in choosing its lane, so that identical copies part as well.
+    """
     dated = ["chart_date", MONTH] if by_month else ["chart_date"]
     in_year = " AND ".join(f"startswith({name}, '{study.year}')" for name in dated)
+    every_lane = f"explode(sequence(0, {FIXED_LANES - 1})) AS lane"
+    audio = ", ".join(f"{sql.decimal(name)} AS {name}" for name in STREAM_PREDICTORS)
     typed = {"chart_rank": sql.whole_number("chart_rank", "INT"), "streams": sql.whole_number("streams", "BIGINT")}
+
+    def own_lane(spread_by: Iterable[str]) -> str:
+        return f"pmod(hash(_metadata.file_name, {', '.join(spread_by)}), {FIXED_LANES}) AS lane"
+
     return f"""
-        WITH year_rows AS (
-            SELECT *, pmod(hash({", ".join(ROW_SPREAD)}), {VIEW_LANES}) AS lane FROM {charts_table} WHERE {in_year}
-        ),
-        origin_urls AS (
-            SELECT DISTINCT url FROM {charts_table} WHERE {in_year} AND {sql.contains_text("region", study.origin)}
-        ),
-        described_urls AS (
-            SELECT url, id AS track_id, {", ".join(f"{sql.decimal(name)} AS {name}" for name in STREAM_PREDICTORS)}
-            FROM origin_urls JOIN {features_table} ON id = {sql.track_id("url")}
-        ),
-        url_lanes AS (
-            SELECT *, explode(sequence(0, {VIEW_LANES - 1})) AS lane FROM described_urls
-        )
+        WITH year_rows AS (SELECT *, {own_lane(ROW_SPREAD)} FROM {charts_table} WHERE {in_year}),
+        catalogue AS (SELECT *, {own_lane(STREAM_PREDICTORS)} FROM {features_table}),
+        origin_urls AS (SELECT DISTINCT url FROM year_rows WHERE {sql.contains_text("region", study.origin)}),
+        origin_lanes AS (SELECT url, {sql.track_id("url")} AS id, {every_lane} FROM origin_urls),
+        described AS (SELECT url, id AS track_id, {audio} FROM catalogue JOIN origin_lanes USING (id, lane)),
+        described_lanes AS (SELECT *, {every_lane} FROM described)
         SELECT {", ".join(f"{typed.get(name, name)} AS {name}" for name in VIEW_COLUMNS)}
-        FROM year_rows JOIN url_lanes USING (url, lane)
+        FROM year_rows JOIN described_lanes USING (url, lane)
     """

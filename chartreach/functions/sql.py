@@ -88,6 +88,11 @@ def spread(aggregate: str, value: str) -> str:
     return f"if({varies(value)}, {aggregate}({value}), 0D)"
 
 
+def covariance(x: str, y: str) -> str:
+    """The population covariance of non-null values, which is 0 unless both of them vary."""
+    return spread("var_pop", x) if x == y else f"if({varies(x)} AND {varies(y)}, covar_pop({x}, {y}), 0D)"
+
+
 def correlation(x: str, y: str) -> str:
     paired_x, paired_y = f"if({y} IS NULL, NULL, {x})", f"if({x} IS NULL, NULL, {y})"
     r = f"try_divide(covar_pop({x}, {y}), stddev_pop({paired_x}) * stddev_pop({paired_y}))"

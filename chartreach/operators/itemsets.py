@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartreach.operators.cooccurrence import cross_products, with_own_totals
+from chartreach.session import block_count
 from chartreach.sources.scratch import materialize, measure
 
 BASKETS_PER_BLOCK = 200_000
@@ -41,7 +42,7 @@ def frequent_itemsets(
     stored = measure(baskets.select(basket, F.col(items).alias("contents")), "baskets")
     baskets, total = stored.rows, stored.count
     threshold = max(min_count, math.ceil(Fraction(str(min_share)) * total))
-    blocks = max(1, math.ceil(total / baskets_per_block))
+    blocks = block_count(baskets.sparkSession, total, baskets_per_block)
 
     levels = [materialize(_frequent_pairs(baskets, basket, threshold), "itemsets")]
     for size in range(3, max_size + 1):

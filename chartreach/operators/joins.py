@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartreach.sources.scratch import Measured, measure
@@ -16,8 +16,8 @@ MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 # A lane of a hot key holds at most this fraction of an average shuffle partition.
 LANE_SHARE = 0.25
 MAX_HOT_KEYS = 10_000
-# A stream's keys cannot be counted ahead, so each of them gets this many lanes.
-STREAM_LANES = 16
+# Where keys are not counted ahead, each of them gets this many lanes.
+FIXED_LANES = 8
 
 _SUPPORTED_JOINS = ("inner", "left", "left_semi", "left_anti")
 
@@ -52,19 +52,29 @@ def salted_join(
 
     Only the lookup rows of hot keys are copied. A row's lane follows from its input partition and its
     ``spread_by`` values, never from chance or row order, so a retried task sends it the same way, while
-    identical copies in different partitions still part.
+    identical copies in different partitions still part. A stream's keys cannot be counted, so they all
+    get the same number of lanes.
     """
+    spread = [F.spark_partition_id(), *spread_by]
     if rows.isStreaming:
-        rows, lookup = (side.withColumn("_lanes", F.lit(STREAM_LANES)) for side in (rows, lookup))
-    else:
-        lanes = hot_key_lanes(rows, on)
-        if not lanes:
-            return rows.join(lookup, list(on), how)
-        hot_keys = small_table(rows.sparkSession, lanes.items(), "_key_hash bigint, _lanes int")
-        rows, lookup = (_with_lane_count(side, on, hot_keys) for side in (rows, lookup))
-    rows = rows.withColumn("_lane", F.pmod(F.hash(F.spark_partition_id(), *spread_by), F.col("_lanes")))
-    lookup = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)))
-    return rows.drop("_lanes").join(lookup.drop("_lanes"), [*on, "_lane"], how).drop("_lane")
+        return join_in_lanes(rows, lookup, on, spread, how)
+    lanes = hot_key_lanes(rows, on)
+    if not lanes:
+        return rows.join(lookup, list(on), how)
+    hot_keys = small_table(rows.sparkSession, lanes.items(), "_key_hash bigint, _lanes int")
+    rows, lookup = (_with_lane_count(side, on, hot_keys) for side in (rows, lookup))
+    return _join_lanes(rows, lookup, on, how, spread, F.col("_lanes"))
+
+
+def join_in_lanes(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[Column | str], how: str = "inner"
+) -> DataFrame:
+    """A join that splits every key into a few lanes, for narrow tables that are not worth an extra pass.
+
+    Both sides then come straight from a shuffle, which adaptive execution needs in order to split a lane
+    that is still too large. It never splits a plain join to an aggregate on the same key.
+    """
+    return _join_lanes(rows, lookup, on, how, spread_by, F.lit(FIXED_LANES))
 
 
 def hot_key_lanes(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
@@ -81,6 +91,14 @@ def hot_key_lanes(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     return {key: count for key, count in lanes.items() if count > 1}
 
 
+def _join_lanes(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread_by: Sequence[Column | str], lanes: Column
+) -> DataFrame:
+    rows = rows.withColumn("_lane", F.pmod(F.hash(*spread_by), lanes))
+    lookup = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return rows.drop("_lanes").join(lookup.drop("_lanes"), [*on, "_lane"], how).drop("_lane")
+
+
 def _with_lane_count(side: DataFrame, on: Sequence[str], hot_keys: DataFrame) -> DataFrame:
     tagged = side.withColumn("_key_hash", F.xxhash64(*on)).join(F.broadcast(hot_keys), "_key_hash", "left")
     return tagged.select(*side.columns, F.coalesce("_lanes", F.lit(1)).alias("_lanes"))

@@ -18,12 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartreach.functions.sql import identifier
-from chartreach.functions.statistics import deviation
+from chartreach.functions.statistics import TIE_DECIMALS, deviation
 from chartreach.session import run_together
 from chartreach.sources.scratch import measure
 from chartreach.sources.tables import scan_parquet, small_table, write_parquet
 
-POINTS_PER_PARTITION = 250_000
+POINTS_PER_PARTITION = 50_000
 
 Vector = tuple[float, ...]
 
@@ -112,7 +112,7 @@ def fit_cluster_range(
         estimator = KMeans(k=k, seed=seed, maxIter=max_iterations, weightCol="_weight")
         fitted = estimator.fit(laid_out.select(array_to_vector(scaler.vector()).alias("features"), "_weight"))
         clusters = zip(fitted.clusterCenters(), fitted.summary.clusterSizes)
-        used = [centre.tolist() for centre, members in clusters if members]
+        used = [centre.round(TIE_DECIMALS).tolist() for centre, members in clusters if members]
         return fill_empty_clusters(_numbered(scaler, used), points, k)
 
     return dict(zip(counts, run_together(rows.sparkSession, [partial(fit, k) for k in counts])))

@@ -30,7 +30,7 @@ def covariances(rows: DataFrame, columns: Sequence[str]) -> tuple[int, list[floa
     """
     pairs = combinations_with_replacement(map(sql.identifier, columns), 2)
     structs = ", ".join(f"struct({number} AS pair, {x} AS x, {y} AS y)" for number, (x, y) in enumerate(pairs))
-    covariance = F.expr(f"if({sql.varies('x')}, covar_pop(x, y), 0D)")
+    covariance = F.expr(sql.covariance("x", "y"))
     found = sorted(rows.selectExpr(f"inline(array({structs}))").groupBy("pair").agg(F.count("*"), covariance).collect())
     return (found[0][1] if found else 0), [value for _, _, value in found]
 

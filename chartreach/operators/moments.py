@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartreach.functions import sql
 from chartreach.functions.sql import identifier
 
 
@@ -20,6 +21,13 @@ def covariance_name(x: str, y: str) -> str:
     return f"cov_{x}_{y}"
 
 
+def moments(pairs: Sequence[tuple[str, str]]) -> dict[str, Column]:
+    """Aggregates by name, in the form that ``pool_moments`` takes: the columns' means and the pairs' covariances."""
+    means = {name: sql.mean(identifier(name)) for pair in pairs for name in pair}
+    covariances = {covariance_name(x, y): sql.covariance(identifier(x), identifier(y)) for x, y in pairs}
+    return {name: F.expr(text) for name, text in {**means, **covariances}.items()}
+
+
 def pool_moments(
     parts: DataFrame,
     keys: Sequence[str],

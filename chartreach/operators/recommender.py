@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from chartreach.functions.statistics import TIE_DECIMALS
 from chartreach.operators.cooccurrence import MAX_BLOCK_ENTRIES, PRESENT, cross_products, dense_block
 from chartreach.operators.ranking import top_k_per_group
+from chartreach.session import block_count
 from chartreach.sources.scratch import materialize
 
 # Beyond this many users, they are dealt into panels that each get a model of their own.
@@ -34,7 +35,7 @@ def recommend(
     interactions = materialize(interactions, "interactions")
     users, items = interactions.agg(F.approx_count_distinct("user"), F.approx_count_distinct("item")).first()
     panels = max(1, math.ceil(users / USERS_PER_PANEL))
-    shards = max(1, math.ceil(items * users / panels / max_block_entries))
+    shards = block_count(interactions.sparkSession, items, max_block_entries * panels / max(users, 1))
 
     cells = interactions.withColumn("panel", F.pmod(F.hash("user"), F.lit(panels)))
     gram = cross_products(cells, "item", "user", {"product": ("strength", "strength")}, by=["panel"])

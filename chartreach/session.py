@@ -1,7 +1,8 @@
-"""Building a session, and keeping one busy with independent actions."""
+"""Building a session, and keeping its cores busy."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -12,7 +13,17 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+DEFAULT_SETTINGS = {
+    "spark.app.name": "chartreach",
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Both serve shared, interactive sessions, and slow down the building and compiling of every plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 MAX_CONCURRENT_ACTIONS = 8
+FEWEST_PER_BLOCK = 250
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -20,14 +31,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
     The library itself works on any session, with ANSI mode on or off and in any time zone.
     """
-    defaults = {
-        "spark.app.name": "chartreach",
-        "spark.ui.enabled": "false",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    }
-    return SparkSession.builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
@@ -38,3 +42,9 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def block_count(spark: SparkSession, items: float, most_per_block: float) -> int:
+    """How many blocks to deal items into: enough that none is too large, and to keep the cores busy."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(items / FEWEST_PER_BLOCK))
+    return max(1, worthwhile, math.ceil(items / most_per_block))

@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -77,15 +77,16 @@ def create_json(spark: SparkSession, path: str, content: dict) -> None:
         raise FileExistsError(f"{path} was written by another job")
 
 
-def listing_digest(spark: SparkSession, paths: Sequence[str]) -> str | None:
-    """A digest of the names, sizes and times of all data files under ``paths``; None if one is missing.
+def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of all data files under ``paths``. No content is read."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths)).drop("content")
+
 
-    No file content is read, and the listing is aggregated by Spark.
-    """
+def listing_digest(spark: SparkSession, paths: Sequence[str]) -> str | None:
+    """A digest of the names, sizes and times of all data files under ``paths``; None if one is missing."""
     if not all(exists(spark, path) for path in paths):
         return None
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    count, digest = list_files(spark, paths).agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()
     return f"{count}:{digest}"
 
 

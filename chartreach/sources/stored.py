@@ -8,7 +8,8 @@ see the table before the change or after it. A table takes one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from chartreach.sources.filesystem import InputError, Journal, join_path, list_n
 from chartreach.sources.tables import small_table
 
 PARTITION = "part"
+# Repeated rows compress to almost nothing, so a limit on bytes alone would not bound a reader's work.
+ROWS_PER_FILE = 5_000_000
 _WHOLE_TABLE = ""
 
 
@@ -44,14 +47,8 @@ class StoredTable:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the named ones. Later changes don't affect them."""
         state = self._state()
-        schema = StructType.fromJson(state["schema"])
-        paths = [
-            join_path(self.path, "data", folder)
-            for partition, folders in state["folders"].items()
-            if partitions is None or partition in partitions
-            for folder in folders
-        ]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
+        wanted = (folders for name, folders in state["folders"].items() if partitions is None or name in partitions)
+        return self._scan(chain.from_iterable(wanted), state)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table, or create it."""
@@ -74,12 +71,28 @@ class StoredTable:
             folders = state["folders"].get(_WHOLE_TABLE, []) + self._write(rows)[_WHOLE_TABLE]
             self._journal.add({**state, "batch": batch, "folders": {**state["folders"], _WHOLE_TABLE: folders}})
 
+    def consolidate(self, fan_in: int = 16) -> None:
+        """Call after each ``append`` to keep a long stream's folders few.
+
+        Every ``fan_in`` batches are rewritten as one folder, every ``fan_in`` of those as one, and so on.
+        """
+        state = self._state()
+        batches, folders = state["batch"] + 1, state["folders"].get(_WHOLE_TABLE, [])
+        allowed = 0
+        while batches:
+            batches, at_this_level = divmod(batches, fan_in)
+            allowed += at_this_level
+        if len(folders) > allowed:
+            older, recent = folders[: allowed - 1], folders[allowed - 1 :]
+            merged = self._write(self._scan(recent, state))[_WHOLE_TABLE]
+            self._journal.add({**state, "folders": {_WHOLE_TABLE: older + merged}})
+
     def last_batch(self) -> int:
         return self._state()["batch"]
 
     def folders(self) -> list[str]:
         """The folders in force, relative to the table's ``data`` folder."""
-        return [folder for folders in self._state()["folders"].values() for folder in folders]
+        return list(chain.from_iterable(self._state()["folders"].values()))
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer uses, for a retention job to expire while no job is writing."""
@@ -94,13 +107,19 @@ class StoredTable:
             raise InputError(f"No table is stored at {self.path}")
         return state
 
+    def _scan(self, folders: Iterable[str], state: dict) -> DataFrame:
+        schema = StructType.fromJson(state["schema"])
+        paths = [join_path(self.path, "data", folder) for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
+
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         change = uuid.uuid4().hex
         target = join_path(self.path, "data", change)
+        writer = rows.write.option("maxRecordsPerFile", ROWS_PER_FILE)
         if PARTITION not in rows.columns:
-            rows.write.parquet(target)
+            writer.parquet(target)
             return {_WHOLE_TABLE: [change]}
-        rows.write.partitionBy(PARTITION).parquet(target)
+        writer.partitionBy(PARTITION).parquet(target)
         return {name.partition("=")[2]: [f"{change}/{name}"] for name in self._partition_folders(change)}
 
     def _partition_folders(self, change: str) -> list[str]:

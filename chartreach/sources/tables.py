@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 from chartreach.schemas import JOINED, TABLES
-from chartreach.sources.delimited import EXPORT_OPTIONS, write_csv
+from chartreach.sources.delimited import scan_export, write_csv
 from chartreach.sources.filesystem import InputError, join_path, require_input
 
 PARQUET_SUFFIX = ".parquet"
@@ -37,11 +37,7 @@ def read_input(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """
     if is_parquet(path):
         return require_columns(scan_parquet(spark, path), schema.names, path)
-    require_input(spark, path)
-    header = spark.read.options(**EXPORT_OPTIONS).csv(path).columns
-    if len(header) < len(schema):
-        raise InputError(f"{path} has {len(header)} columns, but needs these: {', '.join(schema.names)}")
-    return spark.read.schema(schema).options(**EXPORT_OPTIONS).csv(path).select(*schema.names)
+    return scan_export(spark, path, schema)
 
 
 def require_columns(rows: DataFrame, columns: Sequence[str], source: str) -> DataFrame:

@@ -67,6 +67,7 @@ class CohortJoin(StreamJob):
             writes = [lambda: self.joined.append(ready, batch), lambda: self.waiting.append(held_back, batch)]
             run_together(self.spark, writes)
             self.members.append(newcomers.rows.select("track_id"), batch)
+        run_together(self.spark, [table.consolidate for table in (self.joined, self.waiting, self.members)])
 
     def result(self) -> DataFrame:
         return self.joined.read()

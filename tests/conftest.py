@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import SparkSession
 
+from chartreach.session import build_session
 from tests.datasets import Dataset, messy_tables, write_tables
 from tests.helpers import session_with
 
@@ -23,10 +24,11 @@ def pytest_addoption(parser) -> None:
 @pytest.fixture(scope="session")
 def spark(pytestconfig, tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
+        "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
@@ -35,7 +37,7 @@ def spark(pytestconfig, tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "Pacific/Auckland",
         **dict(setting.split("=", 1) for setting in pytestconfig.getoption("spark_conf", [])),
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    session = build_session(settings)
     if session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session

@@ -65,6 +65,16 @@ def test_an_outside_export_binds_by_position_whatever_its_header_and_line_ends(s
     assert tuples(rows.select("title", "chart_date", "streams")) == [('Say "Hi", you', "2021-03-01", "7.0")]
 
 
+@pytest.mark.parametrize(("title", "is_split"), [('"Say ""Hi"", you"', True), ('"two\nlines"', False)])
+def test_a_large_export_is_split_unless_a_value_holds_a_line_break(spark, tmp_path, title, is_split):
+    body = "a,b\n" + "".join(f'{number}" single,{title}\n' for number in range(500))
+    (tmp_path / "export.csv").write_text(body)
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "2000"})
+    rows = delimited.scan_export(session, str(tmp_path), text_schema("ab"), large_bytes=2000)
+    assert (rows.rdd.getNumPartitions() > 1) == is_split
+    assert_same_rows(tuples(rows), [record[1:3] for record in brute_force.csv_records(0, body)])
+
+
 @pytest.mark.parametrize("large_file_bytes", [0, deliveries.LARGE_FILE_BYTES], ids=["in blocks", "whole"])
 def test_random_deliveries_match_a_csv_reader(spark, monkeypatch, large_file_bytes):
     monkeypatch.setattr(deliveries, "RECORDS_PER_BLOCK", 2)
@@ -138,6 +148,17 @@ def test_a_batch_is_appended_once(spark, tmp_path):
     assert stored.read().count() == 4
 
 
+def test_consolidating_keeps_all_rows_in_few_folders(spark, tmp_path):
+    stored, folder_counts = StoredTable(spark, str(tmp_path)), []
+    stored.create_if_missing(spark.range(1).schema)
+    for batch in range(6):
+        stored.append(spark.range(batch, batch + 1, numPartitions=1), batch)
+        stored.consolidate(fan_in=2)
+        folder_counts.append(len(stored.folders()))
+    assert folder_counts == [1, 1, 2, 1, 2, 2]
+    assert_same_rows(tuples(stored.read()), zip(range(6)))
+
+
 def test_a_change_made_meanwhile_by_another_writer_is_not_overwritten(spark, tmp_path):
     first, second = Journal(spark, str(tmp_path)), Journal(spark, str(tmp_path))
     first.add({"writer": 1})
