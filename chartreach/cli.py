@@ -19,7 +19,7 @@ from chartreach.queries import available_queries
 from chartreach.schemas import TABLES
 from chartreach.session import build_session
 from chartreach.sources.deliveries import list_deliveries
-from chartreach.sources.filesystem import InputError
+from chartreach.sources.filesystem import InputError, require_apart
 from chartreach.sources.monthly import split_by_month
 from chartreach.sources.tables import read_input, small_table, write_output
 from chartreach.streaming.charts import ChartSpans, MonthSplit, WeeklyStreams, WideReachAlerts
@@ -58,11 +58,13 @@ def validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def split(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a chart export into a monthly archive, replacing the months it covers."""
+    require_apart(spark, [args.charts], [args.output])
     split_by_month(_read(spark, args, "charts"), args.output)
 
 
 def intake(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load a folder of delivered chart files, set their bad records aside and report on each file."""
+    require_apart(spark, [args.input], [args.output])
     return take_in_deliveries(list_deliveries(spark, args.input), args.output)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from chartreach.functions.text import row_fingerprint
 from chartreach.operators.joins import can_broadcast, join_lookup
+from chartreach.session import shuffle_partitions
 from chartreach.sources.scratch import Measured, measure
 
 COPIES_PER_RUN = 100_000
@@ -73,7 +74,8 @@ def _number_copies(rows: DataFrame, copies_per_run: int) -> DataFrame:
     run_starts = F.sequence(F.lit(0).cast("long"), F.col("_surplus") - 1, F.lit(copies_per_run))
     runs = counted.where(F.col("_surplus") > 0).withColumn("_start", F.explode(run_starts))
     run_length = F.least(F.col("_surplus") - F.col("_start"), F.lit(copies_per_run)).cast("int")
-    repeats = runs.repartition(*rows.columns, "_start").select(
+    # The runs are tiny until they are expanded, so a partition count is given lest they be merged into one task.
+    repeats = runs.repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_start").select(
         *rows.columns, F.explode(F.array_repeat(F.lit(True), run_length)).alias("is_repeat")
     )
     # Naming the count keeps this branch's aggregate equal to the other's, so that they share one shuffle.

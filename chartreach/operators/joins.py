@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartreach.session import shuffle_partitions
 from chartreach.sources.scratch import Measured, measure
 from chartreach.sources.tables import small_table
 
@@ -15,7 +16,8 @@ from chartreach.sources.tables import small_table
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 # A lane of a hot key holds at most this fraction of an average shuffle partition.
 LANE_SHARE = 0.25
-MAX_HOT_KEYS = 10_000
+MAX_HOT_KEYS = 2_000
+HOT_KEY_SAMPLE = 0.02
 # Where keys are not counted ahead, each of them gets this many lanes.
 FIXED_LANES = 8
 
@@ -58,11 +60,13 @@ def salted_join(
     spread = [F.spark_partition_id(), *spread_by]
     if rows.isStreaming:
         return join_in_lanes(rows, lookup, on, spread, how)
-    lanes = hot_key_lanes(rows, on)
+    # Equal keys of different types hash differently, so both sides are hashed as the types of one.
+    key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+    lanes = hot_key_lanes(rows, key_hash)
     if not lanes:
         return rows.join(lookup, list(on), how)
     hot_keys = small_table(rows.sparkSession, lanes.items(), "_key_hash bigint, _lanes int")
-    rows, lookup = (_with_lane_count(side, on, hot_keys) for side in (rows, lookup))
+    rows, lookup = (_with_lane_count(side, key_hash, hot_keys) for side in (rows, lookup))
     return _join_lanes(rows, lookup, on, how, spread, F.col("_lanes"))
 
 
@@ -77,18 +81,17 @@ def join_in_lanes(
     return _join_lanes(rows, lookup, on, how, spread_by, F.lit(FIXED_LANES))
 
 
-def hot_key_lanes(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+def hot_key_lanes(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     """The hashes of the keys that need more than one lane, with their lane counts.
 
-    One pass over the key columns feeds a frequent-items sketch, so nothing but the sketch is shuffled.
-    A miscount or a hash collision only changes how a key is spread, never what the join returns.
+    The keys' shares are estimated from a sample. A wrong estimate or a hash collision only changes how a key
+    is spread, never what the join returns.
     """
-    total_lanes = math.ceil(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / LANE_SHARE)
-    wanted = min(total_lanes, MAX_HOT_KEYS)
-    sketch = F.call_function("approx_top_k", F.xxhash64(*on), F.lit(wanted), F.lit(10 * wanted))
-    total, frequent = rows.agg(F.count("*"), sketch).first()
-    lanes = {key: math.ceil(total_lanes * count / total) for key, count in frequent or []}
-    return {key: count for key, count in lanes.items() if count > 1}
+    total_lanes = math.ceil(shuffle_partitions(rows.sparkSession) / LANE_SHARE)
+    sampled = rows.select(key_hash.alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
+    counts = dict(sampled.rollup("key").count().orderBy(F.desc("count")).take(min(total_lanes, MAX_HOT_KEYS) + 1))
+    total = counts.pop(None, 0)
+    return {key: math.ceil(total_lanes * count / total) for key, count in counts.items() if total_lanes * count > total}
 
 
 def _join_lanes(
@@ -99,6 +102,6 @@ def _join_lanes(
     return rows.drop("_lanes").join(lookup.drop("_lanes"), [*on, "_lane"], how).drop("_lane")
 
 
-def _with_lane_count(side: DataFrame, on: Sequence[str], hot_keys: DataFrame) -> DataFrame:
-    tagged = side.withColumn("_key_hash", F.xxhash64(*on)).join(F.broadcast(hot_keys), "_key_hash", "left")
+def _with_lane_count(side: DataFrame, key_hash: Column, hot_keys: DataFrame) -> DataFrame:
+    tagged = side.withColumn("_key_hash", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
     return tagged.select(*side.columns, F.coalesce("_lanes", F.lit(1)).alias("_lanes"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from chartreach.functions import sql
 from chartreach.functions.sql import identifier
+from chartreach.session import shuffle_partitions
 
 
 def covariance_name(x: str, y: str) -> str:
@@ -42,7 +43,7 @@ def pool_moments(
     A group is first pooled in lanes, by ``spread_by``, so no task sees all the parts of a large one.
     ``totals`` are further aggregates, which are taken in each lane and then added up.
     """
-    lanes = int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = shuffle_partitions(parts.sparkSession)
     in_lanes = parts.withColumn("_lane", F.pmod(F.xxhash64(spread_by), F.lit(lanes)))
     pooled_lanes = _pool(in_lanes, [*keys, "_lane"], weight, pairs, totals)
     return _pool(pooled_lanes, keys, weight, pairs, {name: F.sum(name) for name in totals})

@@ -24,7 +24,7 @@ from chartreach.plans.reporting import REPORTS, publish_reports, read_result
 from chartreach.schemas import CHARTS, FEATURES, text_schema
 from chartreach.session import run_together
 from chartreach.sources.delimited import export_csv, scan_csv
-from chartreach.sources.filesystem import InputError, Journal, listing_digest, require_input
+from chartreach.sources.filesystem import InputError, Journal, listing_digest, require_apart, require_input
 from chartreach.sources.monthly import read_months, split_by_month
 from chartreach.sources.scratch import scratch_scope
 from chartreach.sources.tables import read_input, scan_joined
@@ -61,6 +61,7 @@ class StudyRun:
         self.spark = spark
         self.folder = StudyFolder(output)
         self._stages = _define_stages(spark, charts, features, self.folder, study, database)
+        require_apart(spark, [charts, features], (path for stage in self._stages.values() for path in stage.outputs))
 
     def run(self, stage: str | None = None) -> list[str]:
         """Run every stage that is not finished, or run the named one. Return the names of those that ran.

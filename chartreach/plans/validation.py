@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chartreach.analyses.quality import chart_rules, check_charts, check_features, feature_rules
 from chartreach.schemas import CHARTS, FEATURES
 from chartreach.session import run_together
-from chartreach.sources.filesystem import join_path
+from chartreach.sources.filesystem import join_path, require_apart
 from chartreach.sources.tables import read_input, write_by_verdict
 
 
@@ -20,6 +20,7 @@ def validate_raw_tables(spark: SparkSession, charts_path: str, features_path: st
     The rows go unchanged, with their ``broken_rules``, to ``<output>/<table>/verdict=passed`` and
     ``<output>/<table>/verdict=quarantined``. The counts are read back from there.
     """
+    require_apart(spark, [charts_path, features_path], [join_path(output, table) for table in ("charts", "features")])
     charts, features = read_input(spark, charts_path, CHARTS), read_input(spark, features_path, FEATURES)
     of_charts, of_features = run_together(
         spark,

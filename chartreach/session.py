@@ -44,6 +44,10 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     return [future.result() for future in futures]
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def block_count(spark: SparkSession, items: float, most_per_block: float) -> int:
     """How many blocks to deal items into: enough that none is too large, and to keep the cores busy."""
     worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(items / FEWEST_PER_BLOCK))

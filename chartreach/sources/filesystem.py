@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import product
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 
 class InputError(Exception):
-    """An input is missing or doesn't have the declared layout."""
+    """A job was given a path or a parameter that it cannot work with."""
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -34,6 +35,14 @@ def require_input(spark: SparkSession, path: str) -> None:
         raise InputError(f"Input not found: {path}")
 
 
+def require_apart(spark: SparkSession, inputs: Iterable[str], outputs: Iterable[str]) -> None:
+    """Refuse an output that would overwrite an input, or that would be read as part of one."""
+    for source, target in product(inputs, outputs):
+        read, written = (join_path(qualify(spark, path), "") for path in (source, target))
+        if read.startswith(written) or written.startswith(read):
+            raise InputError(f"The output {target} overlaps the input {source}")
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.getFileStatus(location).isFile()
@@ -111,11 +120,11 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-        self._length = max((int(name.removesuffix(".json")) for name in list_names(spark, folder)), default=0)
+        self._length = 0
+        self._catch_up()
 
     def latest(self) -> dict | None:
-        while exists(self._spark, self._path(self._length + 1)):
-            self._length += 1
+        self._catch_up()
         return read_json(self._spark, self._path(self._length)) if self._length else None
 
     def add(self, record: dict) -> None:
@@ -123,5 +132,15 @@ class Journal:
         create_json(self._spark, self._path(self._length + 1), record)
         self._length += 1
 
+    def _catch_up(self) -> None:
+        """Find the last record in growing steps, since a long stream leaves too many to list."""
+        step = 1
+        while step:
+            if exists(self._spark, self._path(self._length + step)):
+                self._length += step
+                step *= 2
+            else:
+                step //= 2
+
     def _path(self, number: int) -> str:
         return join_path(self._folder, f"{number:012d}.json")

@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from chartreach.schemas import JOINED, TABLES
 from chartreach.sources.delimited import scan_export, write_csv
-from chartreach.sources.filesystem import InputError, join_path, require_input
+from chartreach.sources.filesystem import InputError, exists, join_path, require_input
 
 PARQUET_SUFFIX = ".parquet"
 
@@ -63,7 +63,9 @@ def write_parquet(rows: DataFrame, path: str) -> None:
 
 
 def write_output(rows: DataFrame, path: str) -> None:
-    """Overwrite an output: Parquet if its name ends in ``.parquet``, else quoted CSV with arrays as JSON."""
+    """Write a new output: Parquet if its name ends in ``.parquet``, else quoted CSV with arrays as JSON."""
+    if exists(rows.sparkSession, path):
+        raise InputError(f"The output {path} exists already")
     if is_parquet(path):
         write_parquet(rows, path)
     else:

@@ -46,9 +46,10 @@ def test_a_query_is_stored(spark, command, messy, tmp_path):
     assert_same_rows(records(spark.read.parquet(str(tmp_path / "profile.parquet"))), messy.stated("feature_profile"))
 
 
-def test_arrays_go_to_csv_as_json(command, messy_dir, tmp_path):
-    assert command("query", "track_vectors", data=messy_dir, output=tmp_path) == (0, "")
-    assert 'Zero,"[0.5,0.5,0.5,0.5,0.5]"' in "".join(path.read_text() for path in tmp_path.glob("part-*"))
+def test_arrays_go_to_csv_as_json_and_an_existing_folder_is_left_alone(command, messy_dir, tmp_path):
+    assert command("query", "track_vectors", data=messy_dir, output=tmp_path / "vectors") == (0, "")
+    assert "exists already" in command("query", "cohort_tracks", data=messy_dir, output=tmp_path)[1]
+    assert 'Zero,"[0.5,0.5,0.5,0.5,0.5]"' in "".join(path.read_text() for path in tmp_path.rglob("part-*"))
 
 
 def test_bad_input_gives_a_message_and_no_trace(command, tmp_path):
@@ -71,4 +72,4 @@ def test_a_stream_and_an_intake_read_a_folder_of_exports(command, export, tmp_pa
     arrivals = export("charts", chart_row(day="2021/3/5"), chart_row(day="unknown"))
     assert "|2021-03|" in command("stream", "month-split", input=arrivals, output=tmp_path / "stream")[1]
     assert "|2021-03-05|2021-03-05|" in command("intake", input=arrivals, output=tmp_path / "intake")[1]
-    assert {path.name for path in (tmp_path / "intake").glob("verdict=*")} == {"verdict=accepted", "verdict=undated"}
+    assert {path.name for path in (tmp_path / "intake").rglob("verdict=*")} == {"verdict=accepted", "verdict=undated"}

@@ -64,3 +64,8 @@ def test_a_missing_input_fails_the_run_before_anything_is_written(spark, messy_d
     with pytest.raises(InputError, match="not found.*features"):
         StudyRun(spark, f"{messy_dir}/charts.parquet", str(tmp_path / "features"), str(tmp_path)).run()
     assert not list(tmp_path.iterdir())
+
+
+def test_a_run_refuses_to_overwrite_its_own_input(spark, messy_dir, tmp_path):
+    with pytest.raises(InputError, match="overlaps the input"):
+        StudyRun(spark, f"{messy_dir}/charts.parquet", str(tmp_path / "raw" / "features" / "all.csv"), str(tmp_path))

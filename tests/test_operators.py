@@ -26,7 +26,7 @@ def skewed_rows(spark):
 
 
 def lookup_rows(spark):
-    return small_table(spark, [(0, "again"), (None, "none"), *((key, "x") for key in range(400))], "key long, v string")
+    return small_table(spark, [(0, "again"), (None, "none"), *((key, "x") for key in range(400))], "key int, v string")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

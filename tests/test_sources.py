@@ -165,6 +165,9 @@ def test_a_change_made_meanwhile_by_another_writer_is_not_overwritten(spark, tmp
     with pytest.raises(FileExistsError):
         second.add({"writer": 2})
     assert second.latest() == {"writer": 1}
+    for number in range(12):
+        second.add({"record": number})
+        assert Journal(spark, str(tmp_path)).latest() == {"record": number}
 
 
 def test_upserts_keep_each_keys_newest_row_through_folding(spark, tmp_path):
