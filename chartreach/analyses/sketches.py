@@ -12,8 +12,8 @@ from chartreach.functions.dates import month_key
 HLL_REGISTER_BITS = 13
 # 2^12 kept hashes give a Jaccard standard error of at most 0.01, in about 32 KB.
 THETA_ENTRY_BITS = 12
-# A quantile's rank is off by at most the group's size divided by this.
-QUANTILE_ACCURACY = 4_000
+# A KLL sketch of this width misses a quantile's rank by about 0.01% of the group, in about 200 KB.
+QUANTILE_SKETCH_WIDTH = 8_192
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -33,11 +33,15 @@ def distinct_track_estimates(sketches: DataFrame) -> DataFrame:
 
 
 def stream_quantiles(charts: DataFrame) -> DataFrame:
-    """Per region and year: the streams of a typical, a strong and a top chart row."""
+    """Per region and year: the streams of a typical, a strong and a top chart row.
+
+    Each is a value that occurs. ``percentile_approx`` would pass the values through doubles, and alter large ones.
+    """
     rows = dated_rows(charts, "streams").where(F.col("streams").isNotNull())
+    sketch = F.kll_sketch_agg_bigint("streams", QUANTILE_SKETCH_WIDTH)
     years = rows.groupBy("region", F.year("day").alias("chart_year")).agg(
         F.count("*").alias("row_count"),
-        F.percentile_approx("streams", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
+        F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(QUANTILES.values()))).alias("quantiles"),
     )
     quantiles = (F.col("quantiles")[index].alias(name) for index, name in enumerate(QUANTILES))
     return years.select("region", "chart_year", "row_count", *quantiles)

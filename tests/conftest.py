@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from chartreach.session import build_session
-from tests.datasets import Dataset, messy_tables, write_tables
+from tests.datasets import Dataset, extreme_tables, messy_tables, write_tables
 from tests.helpers import session_with
 
 CONCURRENT_QUERIES = 5
@@ -72,12 +72,17 @@ def messy(spark, messy_dir) -> Iterator[Dataset]:
         yield Dataset(spark, messy_dir, pool)
 
 
+@pytest.fixture(scope="session")
+def extreme_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("extreme"), extreme_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(scope="session", params=["sample", "messy", "empty"])
+@pytest.fixture(scope="session", params=["sample", "messy", "extreme", "empty"])
 def dataset(request, spark) -> Iterator[Dataset]:
     """A data folder. The queries that the selected tests name are started at once, a few at a time."""
     pool = ThreadPoolExecutor(CONCURRENT_QUERIES)

@@ -34,6 +34,7 @@ DAMAGE = {
     "artist": [" SOMEONE"],
     "trend": [],
 }
+CONSTANT = [("Zero", "0"), ("Even", "33"), ("Same", "33")]
 BAD_AUDIO = [None, "n/a", "NaN", "0,5", "1e999", "Infinity", "1d", " 0.25 ", "3.2e-05", ".5"]
 
 
@@ -95,7 +96,7 @@ def messy_tables() -> dict[str, list[dict]]:
     charts += [chart_row("T0", region="One Hit", streams=str(number)) for number in range(120)]
     charts += [chart_row(f"T{number % 12}", region="Flat", streams="7") for number in range(130)]
     charts += [chart_row(f"T{number % 12}", region="Silent", streams=None) for number in range(130)]
-    charts += [chart_row(track, region=region, streams=streams) for region in REGIONS for track, streams in _CONSTANT]
+    charts += [chart_row(track, region=region, streams=streams) for region in REGIONS for track, streams in CONSTANT]
     charts += rng.choices(charts, k=200) + [charts[0]] * 300
     rng.shuffle(charts)
 
@@ -118,7 +119,27 @@ def messy_tables() -> dict[str, list[dict]]:
     }
 
 
-_CONSTANT = [("Zero", "0"), ("Even", "33"), ("Same", "33")]
+def extreme_tables() -> dict[str, list[dict]]:
+    """Tables with one cohort track, no variety in sound, the ends of the calendar, huge numbers and all-null rows."""
+    rng = random.Random(1)
+    charts = [
+        chart_row("T0", f"2021-{month:02d}-{day:02d}", region, streams=str(10**15 + rng.randrange(10**9)))
+        for region in ["Korea", *"ABCDEFG"]
+        for month in range(1, 13)
+        for day in rng.choices(range(1, 29), k=10)
+    ]
+    charts += [chart_row("T1", day, "A") for day in ("0001-01-01", "0999-02-03", "1582-10-10", "9999-12-31")]
+    charts += [chart_row("T9", region="Huge", streams=str(2**53 + 1)), chart_row(None), {}, {}]
+    message = {"received_at": datetime.datetime(1500, 1, 1, tzinfo=datetime.timezone.utc)}
+    return {
+        "charts": charts,
+        "features": [*(feature_row(f"T{number}", artist_ids="['a']") for number in range(14)), {}],
+        "charts_reexport": [{}],
+        "chart_updates": [{**message, "update_id": -1}, {**message, "update_id": 2**62, **chart_row(day="9999-12-31")}],
+        "feature_updates": [{**message, "update_id": 1, **feature_row("New", tempo="3")}],
+        "chart_files": [{"file_id": 1, "file_name": "empty.csv", "body": ""}],
+        "listed_urls": [{}],
+    }
 
 
 def _chart_rows(rng: random.Random, tracks: Sequence[str], stays: int) -> list[dict]:

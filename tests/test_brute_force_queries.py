@@ -7,9 +7,11 @@ from itertools import combinations, permutations
 import numpy as np
 import pytest
 
+from chartreach.analyses import sketches
+from chartreach.analyses.prediction import region_stream_forecast
 from chartreach.schemas import PROFILE_VALUES, STREAM_PREDICTORS
 from tests import brute_force
-from tests.helpers import assert_same_rows, grouped
+from tests.helpers import assert_same_rows, chart_row, grouped, table
 
 
 def tracks_of(rows):
@@ -47,7 +49,7 @@ def test_anova(dataset):
     for feature in PROFILE_VALUES:
         groups = [np.array([audio[track][feature] for track in tracks_of(rows)]) for rows in regions.values()]
         k, n = len(groups), sum(map(len, groups))
-        if k < 2:
+        if k < 2 or not any(np.ptp(group) for group in groups):
             expected.append((feature, k, n, None, None, None))
             continue
         total, within = np.concatenate(groups).var() * n, sum(group.var() * len(group) for group in groups)
@@ -104,7 +106,7 @@ def test_distinct_track_estimates(dataset):
         {**row, "region": region, "ym": month}
         for row in dataset.stated("entries")
         for region in (row["region"], None)
-        for month in (f"{row['day']:%Y-%m}", None)
+        for month in (row["day"].isoformat()[:7], None)
     ]
     exact, estimates = grouped(cells, "region", "ym"), grouped(dataset.result("approx_distinct_tracks"), "region", "ym")
     assert estimates.keys() == exact.keys()
@@ -127,6 +129,21 @@ def test_stream_quantiles(dataset):
             assert min(abs(place - share * len(values)) for place in places) <= 0.001 * len(values) + 1
 
 
+def test_sketches_keep_their_bounds_on_groups_far_larger_than_they_are(spark):
+    size = 300_000
+    charts = spark.range(0, 2 * size, 1, 8).selectExpr(
+        "'2021-03-01' AS chart_date",
+        f"if(id < {size}, 'A', 'B') AS region",
+        f"concat('/track/', if(id < {size}, id, id - {size // 2})) AS url",
+        f"string(id * 7919 % {size}) AS streams",
+    )
+    for row in sketches.stream_quantiles(charts).collect():
+        assert [row[name] / size for name in sketches.QUANTILES] == pytest.approx([0.5, 0.9, 0.99], abs=0.001)
+    for row in sketches.distinct_track_estimates(sketches.track_sketches(charts)).collect():
+        assert row["approx_tracks"] == pytest.approx(size if row["region"] else 1.5 * size, rel=0.05)
+    assert sketches.region_overlap(charts).first()["approx_jaccard"] == pytest.approx(1 / 3, abs=0.05)
+
+
 @pytest.mark.queries("approx_region_overlap")
 def test_region_overlap(dataset):
     expected = []
@@ -146,9 +163,12 @@ def test_classifier_labels_new_tracks_and_matches_logistic_regression(dataset):
     assert {row["track_id"]: row["wide"] for row in rows} == {
         track: len(regions) >= 5 for track, regions in arrivals.items() if track not in known
     }
+    labels = np.array([len(arrivals[track]) >= 5 for track in known])
+    if len(set(labels)) < 2:
+        assert all(row["probability"] is None for row in rows)
+        return
     assert all(0 <= row["probability"] <= 1 for row in rows)
     if len(known) >= 100:
-        labels = np.array([len(arrivals[track]) >= 5 for track in known])
         inputs = np.array([audio[track] for track in known])
         new_inputs = np.array([audio[row["track_id"]] for row in rows])
         expected = brute_force.logistic_probabilities(inputs, labels, new_inputs)
@@ -171,6 +191,17 @@ def test_forecast_covers_december_and_keeps_up_with_the_baseline(dataset):
     assert errors["forecast"] <= 1.05 * errors["baseline"]
 
 
+def test_a_forecast_never_sees_the_six_days_before_its_own(spark):
+    days = [datetime.date(2021, 10, 1) + datetime.timedelta(days=number) for number in range(62)]
+
+    def last_forecast(recent_streams):
+        streams = [100 + number * 37 % 23 for number in range(55)] + [recent_streams] * 7
+        charts = table(spark, "charts", (chart_row(day=str(day), streams=str(n)) for day, n in zip(days, streams)))
+        return region_stream_forecast(charts, days[-1], days[-1]).first()["forecast"]
+
+    assert last_forecast(1) == pytest.approx(last_forecast(10**9))
+
+
 @pytest.mark.queries("region_track_recommendations")
 def test_recommendations_are_uncharted_cohort_tracks_best_first(dataset):
     cohort = tracks_of(dataset.stated("cohort_tracks")) - {None, ""}

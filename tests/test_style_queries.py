@@ -14,6 +14,12 @@ def style_matrix(rows):
     return np.array([[row[name] for name in STYLE_VALUES] for row in rows]).reshape(-1, len(STYLE_VALUES))
 
 
+def scaled(points, fitted_on):
+    """The points divided by the deviations of others, with 0 where those are constant."""
+    deviations = fitted_on.std(axis=0, ddof=min(1, len(fitted_on) - 1))
+    return np.divide(points, deviations, out=np.zeros_like(points), where=np.ptp(fitted_on, axis=0) > 0)
+
+
 def distances(points, centres):
     return np.linalg.norm(points[:, None] - np.array(centres)[None], axis=2)
 
@@ -22,7 +28,7 @@ def assert_good_clustering(rows):
     if not rows:
         return
     points, labels = style_matrix(rows), np.array([row["cluster"] for row in rows])
-    points = points / points.std(axis=0, ddof=1)
+    points = scaled(points, points)
     assert set(labels) == set(range(min(4, len(np.unique(points, axis=0)))))
     means = [points[labels == label].mean(axis=0) for label in sorted(set(labels))]
     assert (distances(points, means).argmin(axis=1) == labels).mean() >= 0.95
@@ -127,7 +133,8 @@ def test_catalogue_is_scored_by_the_cohorts_model(dataset):
     assert sorted(row["track_id"] for row in rows) == sorted(vectors)
     assert {row["track_id"]: row["cluster"] for row in rows if row["in_cohort"]} == clusters
     if rows:
-        means = [np.mean([vectors[track] for track in clusters if clusters[track] == n], axis=0) for n in range(4)]
+        numbers = sorted(set(clusters.values()))
+        means = [np.mean([vectors[track] for track in clusters if clusters[track] == n], axis=0) for n in numbers]
         to_means = distances(np.array([vectors[row["track_id"]] for row in rows]), means)
         assert (to_means.argmin(axis=1) == [row["cluster"] for row in rows]).mean() >= 0.95
         assert [row["distance"] for row in rows] == pytest.approx(to_means.min(axis=1), abs=0.1)
@@ -136,12 +143,16 @@ def test_catalogue_is_scored_by_the_cohorts_model(dataset):
 @pytest.mark.queries("style_clusters", "streaming_style_scoring")
 def test_stream_is_scored_by_its_latest_complete_messages(dataset):
     rows, fitted = dataset.result("streaming_style_scoring"), dataset.result("style_clusters")
+    if not fitted:
+        assert rows == []
+        return
     latest = {row["id"]: row for row in dataset.stated("merge_feature_updates") if row["update_id"] is not None}
     assert {row["track_id"]: row["update_id"] for row in rows} == {id: row["update_id"] for id, row in latest.items()}
     if rows:
-        deviations = style_matrix(fitted).std(axis=0, ddof=1)
-        means = [style_matrix(grouped(fitted, "cluster")[number]).mean(axis=0) / deviations for number in range(4)]
-        to_means = distances(style_matrix(latest[row["track_id"]] for row in rows).astype(float) / deviations, means)
+        cohort, clusters = style_matrix(fitted), sorted(grouped(fitted, "cluster").items())
+        means = [scaled(style_matrix(members), cohort).mean(axis=0) for _, members in clusters]
+        measured = style_matrix(latest[row["track_id"]] for row in rows).astype(float)
+        to_means = distances(scaled(measured, cohort), means)
         assert (to_means.argmin(axis=1) == [row["cluster"] for row in rows]).mean() >= 0.95
         assert [row["distance"] for row in rows] == pytest.approx(to_means.min(axis=1), abs=0.1)
 
@@ -160,7 +171,7 @@ def test_markets_are_clustered_by_their_mean_sound(dataset):
 def test_components_match_a_singular_value_decomposition(dataset):
     audio = np.array([row["audio"] for row in dataset.stated("catalogue_tracks")])
     expected = []
-    if len(audio):
+    if len(audio) and np.ptp(audio, axis=0).any():
         _, singular, axes = np.linalg.svd((audio - audio.mean(axis=0)) / audio.std(axis=0), full_matrices=False)
         for number, (axis, share) in enumerate(zip(axes[:3], singular**2 / (singular**2).sum()), start=1):
             signed = axis if axis.max() > -axis.min() else -axis
