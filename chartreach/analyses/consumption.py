@@ -19,6 +19,7 @@ from chartreach.analyses.questions import WIDE_REGIONS
 from chartreach.functions.dates import days_of_month, month_key
 from chartreach.functions.statistics import deviation, mean, sum_where, variance, varies, weighted_mean
 from chartreach.functions.text import is_worldwide
+from chartreach.operators.daily import daily_values
 from chartreach.operators.ranking import top_k_per_group
 from chartreach.schemas import STYLE_VALUES
 from chartreach.study import DEFAULT_STUDY, Study
@@ -145,7 +146,7 @@ def stream_surges(charts: DataFrame, factor: float = 2.0, window_days: int = 7,
     """The days on which a track's streams on a list reach ``factor`` times their mean of the days before."""
     series = ["track_id", "region", "chart"]
     entries = chart_entries(charts.where(F.col("chart").isNotNull()), "streams").where(was_streamed())
-    days = entries.groupBy(*series, F.col("day").alias("chart_date")).agg(F.max("streams").alias("streams"))
+    days = daily_values(entries, series, "streams", "max").withColumnRenamed("day", "chart_date")
 
     recent = Window.partitionBy(*series).orderBy("day_number").rangeBetween(-window_days, -1)
     days = days.withColumn("day_number", F.unix_date("chart_date")).withColumns(

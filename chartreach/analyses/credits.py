@@ -10,7 +10,7 @@ from chartreach.functions.parsing import extract_artist_ids
 from chartreach.functions.statistics import sum_where
 from chartreach.functions.text import is_worldwide, normalize_text
 from chartreach.operators.graphs import connected_components, group_memberships, nearest_sources, neighbour_counts
-from chartreach.operators.joins import join_in_lanes, join_lookup
+from chartreach.operators.joins import join_in_lanes
 from chartreach.session import run_together
 from chartreach.sources.scratch import materialize
 from chartreach.study import DEFAULT_STUDY, Study
@@ -74,7 +74,7 @@ def song_version_groups(charts: DataFrame) -> DataFrame:
     signed = releases.where((F.col("title") != "") & (F.col("artist") != ""))
     shared = signed.groupBy(*signature).agg(F.min("track_id").alias("a"), F.max("track_id").alias("last"))
     shared = shared.where(F.col("a") < F.col("last")).drop("last")
-    links = join_lookup(signed, shared, signature, spread_by=["track_id"]).select("a", F.col("track_id").alias("b"))
+    links = join_in_lanes(signed, shared, signature, ["track_id"]).select("a", F.col("track_id").alias("b"))
 
     songs = connected_components(links).withColumnRenamed("node", "track_id")
     tracks = releases.select("track_id").distinct()

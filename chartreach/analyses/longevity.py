@@ -14,6 +14,7 @@ from chartreach.analyses.questions import MIN_SPAN_ENTRIES, mean_span, regional_
 from chartreach.functions.dates import span_days
 from chartreach.functions.parsing import extract_track_id
 from chartreach.operators.cooccurrence import PRESENT, cross_products
+from chartreach.operators.daily import daily_values
 from chartreach.operators.ranking import exact_median
 from chartreach.study import DEFAULT_STUDY, Study
 
@@ -85,11 +86,10 @@ def song_longevity(charts: DataFrame, songs: DataFrame, study: Study = DEFAULT_S
 
 def chart_streaks(charts: DataFrame) -> DataFrame:
     """Each unbroken run of days that a track spent in a region, with its best rank and the break before it."""
-    days = (
-        chart_entries(charts, "rank")
-        .groupBy("track_id", "region", "day")
-        .agg(F.min(F.when(F.col("rank") >= 1, F.col("rank"))).alias("rank"))
-    )
+    # A day without a usable rank still continues a streak, so it gets a rank beyond all real ones.
+    unranked = F.lit(2**31)
+    rank = F.when(F.col("rank") >= 1, F.col("rank")).otherwise(unranked)
+    days = daily_values(chart_entries(charts, "rank").withColumn("rank", rank), ["track_id", "region"], "rank", "min")
     stay = Window.partitionBy("track_id", "region")
     # Within a run, the day and its number rise together, so their difference names the run.
     run = F.date_sub("day", F.row_number().over(stay.orderBy("day")))
@@ -106,7 +106,7 @@ def chart_streaks(charts: DataFrame) -> DataFrame:
         "first_day",
         "last_day",
         (F.datediff("last_day", "first_day") + 1).alias("streak_days"),
-        "best_rank",
+        F.nullif("best_rank", unranked).cast("int").alias("best_rank"),
         (F.datediff("first_day", F.lag("last_day").over(in_order)) - 1).alias("days_away"),
     )
 
@@ -127,7 +127,7 @@ def chart_survival(presence: DataFrame, study: Study = DEFAULT_STUDY) -> DataFra
 def stream_decay_curve(charts: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Per region and week since entry: how many cohort tracks remain, and their median streams against week 0."""
     entries = chart_entries(filter_year(charts, study), "streams").where(was_streamed())
-    days = entries.groupBy("track_id", "region", "day").agg(F.sum("streams").alias("streams"))
+    days = daily_values(entries, ["track_id", "region"], "streams", "sum")
     stay = Window.partitionBy("track_id", "region")
     week = F.floor(F.datediff("day", F.min("day").over(stay)) / 7).cast("int")
     weeks = days.withColumn("week", week).groupBy("track_id", "region", "week").agg(F.sum("streams").alias("streams"))

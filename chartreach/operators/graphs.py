@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartreach.operators.joins import join_lookup
+from chartreach.operators.joins import join_in_lanes, join_lookup
 from chartreach.sources.scratch import Measured, materialize, measure
 from chartreach.sources.tables import small_table
 
@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while merges:
         leaders = measure(_follow(merges.pop().rows, "leader", leaders), "leaders")
     components = leaders.rows.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return join_lookup(leaders.rows, components, ["leader"], spread_by=["node"]).drop("leader")
+    return join_in_lanes(leaders.rows, components, ["leader"], ["node"]).drop("leader")
 
 
 def _undirected(edges: DataFrame) -> DataFrame:

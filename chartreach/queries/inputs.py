@@ -8,7 +8,7 @@ from chartreach.analyses.audio import own_audio
 from chartreach.analyses.cohort import Cohort, cohort_presence
 from chartreach.plans.layout import StudyFolder
 from chartreach.plans.reporting import REPORTS, make_report
-from chartreach.session import run_together
+from chartreach.session import run_together, spread_out
 from chartreach.sources.delimited import export_csv, write_csv
 from chartreach.sources.scratch import materialize, scratch_folder
 from chartreach.sources.tables import load_table, write_parquet
@@ -49,7 +49,8 @@ def empty_study_folder(spark: SparkSession) -> StudyFolder:
 
 def folder_with_joined_table(spark: SparkSession, data_dir: str) -> StudyFolder:
     folder = empty_study_folder(spark)
-    write_parquet(cohort(spark, data_dir).joined_table(), folder.joined)
+    joined = Cohort(spread_out(charts(spark, data_dir)), features(spark, data_dir)).joined_table()
+    write_parquet(joined, folder.joined)
     return folder
 
 

@@ -9,7 +9,7 @@ from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -52,3 +52,13 @@ def block_count(spark: SparkSession, items: float, most_per_block: float) -> int
     """How many blocks to deal items into: enough that none is too large, and to keep the cores busy."""
     worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(items / FEWEST_PER_BLOCK))
     return max(1, worthwhile, math.ceil(items / most_per_block))
+
+
+def leaves_cores_idle(table: DataFrame) -> bool:
+    """Whether a table that is read straight from files has too few splits for even half of the cores."""
+    return 2 * table.rdd.getNumPartitions() < table.sparkSession.sparkContext.defaultParallelism
+
+
+def spread_out(table: DataFrame) -> DataFrame:
+    """Deal such a table out to all cores if it would leave them idle, ahead of work that costs much per row."""
+    return table.repartition(table.sparkSession.sparkContext.defaultParallelism) if leaves_cores_idle(table) else table

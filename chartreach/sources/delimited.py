@@ -8,6 +8,7 @@ from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from chartreach.functions.parsing import parse_decimal, parse_whole_number
 from chartreach.schemas import text_schema
+from chartreach.session import leaves_cores_idle
 from chartreach.sources.filesystem import InputError, list_files, require_input
 
 # RFC 4180 with a header. Spark's defaults escape with a backslash and trim on write, which damages titles.
@@ -65,8 +66,7 @@ def write_csv(rows: DataFrame, path: str, records_per_file: int = RECORDS_PER_FI
 
 def export_csv(table: DataFrame, path: str) -> None:
     """Lay a table that is read straight from files down as CSV, in enough files to be read in parallel."""
-    is_small = table.rdd.getNumPartitions() < table.sparkSession.sparkContext.defaultParallelism
-    write_csv(table, path, RECORDS_PER_SMALL_FILE if is_small else RECORDS_PER_FILE)
+    write_csv(table, path, RECORDS_PER_SMALL_FILE if leaves_cores_idle(table) else RECORDS_PER_FILE)
 
 
 def write_delimited(rows: DataFrame, path: str, sep: str = ",") -> None:

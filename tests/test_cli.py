@@ -1,6 +1,8 @@
 """The command line, on made-up CSV exports."""
 
 import csv
+import re
+from pathlib import Path
 
 import pytest
 
@@ -53,9 +55,10 @@ def test_arrays_go_to_csv_as_json_and_an_existing_folder_is_left_alone(command,
 
 
 def test_bad_input_gives_a_message_and_no_trace(command, tmp_path):
-    paths = {"charts": tmp_path / "missing", "features": tmp_path, "output": tmp_path / "out"}
+    paths = {"charts": tmp_path / "missing", "features": tmp_path / "features", "output": tmp_path / "out"}
     assert command("run", **paths) == (1, f"chartreach: Input not found: {tmp_path / 'missing'}\n")
     assert command("run", **paths, year=21) == (1, "chartreach: The year must have four digits, got 21\n")
+    assert "overlaps the input" in command("split", charts=tmp_path, output=tmp_path / "out")[1]
     assert "needs --model" in command("stream", "style-scoring", input=tmp_path, output=tmp_path / "out")[1]
 
 
@@ -73,3 +76,9 @@ def test_a_stream_and_an_intake_read_a_folder_of_exports(command, export, tmp_pa
     assert "|2021-03|" in command("stream", "month-split", input=arrivals, output=tmp_path / "stream")[1]
     assert "|2021-03-05|2021-03-05|" in command("intake", input=arrivals, output=tmp_path / "intake")[1]
     assert {path.name for path in (tmp_path / "intake").rglob("verdict=*")} == {"verdict=accepted", "verdict=undated"}
+
+
+def test_the_guide_describes_every_query_as_its_code_does():
+    guide = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
+    described = dict(re.findall(r"^\| `(\w+)` \| (.*?) \|", guide, re.MULTILINE))
+    assert described == {name: function.__doc__ for name, function in available_queries().items()}

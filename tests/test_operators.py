@@ -7,9 +7,11 @@ from itertools import combinations, combinations_with_replacement
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from chartreach.operators import cooccurrence, duplicates, graphs, joins, kmeans, linear, ranking
+from chartreach.operators.daily import daily_values
 from chartreach.operators.itemsets import frequent_itemsets
 from chartreach.operators.moments import covariance_name, pool_moments, pooled_correlation
 from chartreach.operators.neighbours import nearest_neighbours
@@ -64,6 +66,15 @@ def test_the_preferred_row_of_a_key_is_the_one_not_marked(spark):
     )
 
 
+def test_daily_values_cover_every_day_of_a_month_and_a_window_on_them_needs_no_further_shuffle(spark):
+    day = F.date_add(F.lit("2019-12-30"), (F.col("id") % 90).cast("int"))
+    rows = spark.range(900).select(F.nullif(F.col("id") % 7, F.lit(0)).alias("key"), day.alias("day"), "id")
+    days = daily_values(rows, ["key"], "id", "sum")
+    assert_same_rows(tuples(days), tuples(rows.groupBy("key", "day").sum("id")))
+    numbered = days.withColumn("number", F.row_number().over(Window.partitionBy("key").orderBy("day")))
+    assert plan_of(numbered).count("hashpartitioning") == 2
+
+
 def test_medians_are_exact_when_a_group_spans_many_tasks(shuffling_spark):
     rng = random.Random(1)
     sizes = {"hot": 2000, "odd": 31, "two": 2, "one": 1}
