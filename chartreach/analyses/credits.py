@@ -11,7 +11,7 @@ from chartreach.functions.statistics import sum_where
 from chartreach.functions.text import is_worldwide, normalize_text
 from chartreach.operators.graphs import connected_components, group_memberships, nearest_sources, neighbour_counts
 from chartreach.operators.joins import join_in_lanes
-from chartreach.session import run_together
+from chartreach.parallelism import run_together
 from chartreach.sources.scratch import materialize
 from chartreach.study import DEFAULT_STUDY, Study
 

@@ -13,7 +13,7 @@ from chartreach.analyses.cohort import Cohort, only_members
 from chartreach.analyses.entries import filter_year, positive_streams, with_values
 from chartreach.analyses.questions import MIN_REGION_ROWS
 from chartreach.functions.statistics import clamp, f_upper_tail, mean, sum_of_squares
-from chartreach.operators.joins import join_lookup
+from chartreach.operators.joins import salted_join
 from chartreach.operators.linear import least_squares
 from chartreach.operators.moments import covariance_name, moments, pool_moments
 from chartreach.operators.ranking import centred_rank, cumulative_counts
@@ -121,7 +121,7 @@ def stream_spearman_correlation(cohort: Cohort, min_rows: int = MIN_REGION_ROWS)
     stream_ranks = cumulative_counts(stream_counts, ["region"], "streams").where(F.col("total") >= min_rows)
     stream_ranks = stream_ranks.select("region", "streams", centred_rank().alias("rank"))
     sounds = (
-        join_lookup(cells, stream_ranks, ["region", "streams"], spread_by=list(STREAM_PREDICTORS))
+        salted_join(cells, stream_ranks, ["region", "streams"], spread_by=list(STREAM_PREDICTORS))
         .groupBy("region", *STREAM_PREDICTORS)
         .agg(F.sum(rows).alias("count"), F.sum(rows * rank).alias("ranks"), F.sum(rows * rank**2).alias("squares"))
     )

@@ -41,6 +41,16 @@ STREAM_JOBS = {
     "feed-lateness": FeedLateness,
     "style-scoring": StyleScoring,
 }
+PATH_OPTIONS = {
+    "charts": "a chart export; region-statistics takes its cohort from it",
+    "features": "the track catalogue with its audio values",
+    "chart-updates": "a feed of corrected chart rows",
+    "feature-updates": "a feed of new measurements",
+    "model": "for style-scoring: the style_model folder of a study",
+    "input": "the folder in which files arrive",
+    "data": "a folder that holds the input tables as <table>.parquet",
+    "output": "where the command keeps what it writes",
+}
 PREVIEW_ROWS = 30
 
 
@@ -103,9 +113,9 @@ def build_parser() -> argparse.ArgumentParser:
     def add(command: Command, required: Sequence[str], optional: Sequence[str] = (), study: bool = False):
         options = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
         options.set_defaults(command=command)
-        options.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE")
+        options.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting, as KEY=VALUE")
         for name in (*required, *optional):
-            options.add_argument(f"--{name}", required=name in required, metavar="PATH")
+            options.add_argument(f"--{name}", required=name in required, metavar="PATH", help=PATH_OPTIONS[name])
         if study:
             options.add_argument("--year", type=int, default=DEFAULT_STUDY.year, help="default: %(default)s")
             options.add_argument("--origin", default=DEFAULT_STUDY.origin, help="text in the origin market's name")

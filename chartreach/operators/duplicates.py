@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chartreach.functions.text import row_fingerprint
 from chartreach.operators.joins import can_broadcast, join_lookup
-from chartreach.session import shuffle_partitions
+from chartreach.parallelism import shuffle_partitions
 from chartreach.sources.scratch import Measured, measure
 
 COPIES_PER_RUN = 100_000

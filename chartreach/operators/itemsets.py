@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartreach.operators.cooccurrence import cross_products, with_own_totals
-from chartreach.session import block_count
+from chartreach.parallelism import block_count
 from chartreach.sources.scratch import materialize, measure
 
 BASKETS_PER_BLOCK = 200_000

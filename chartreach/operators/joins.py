@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartreach.session import shuffle_partitions
+from chartreach.parallelism import shuffle_partitions
 from chartreach.sources.scratch import Measured, measure
 from chartreach.sources.tables import small_table
 
@@ -90,6 +90,7 @@ def hot_key_lanes(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     total_lanes = math.ceil(shuffle_partitions(rows.sparkSession) / LANE_SHARE)
     sampled = rows.select(key_hash.alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
     counts = dict(sampled.rollup("key").count().orderBy(F.desc("count")).take(min(total_lanes, MAX_HOT_KEYS) + 1))
+    # The rollup's grand total has no key, while a hash is never null.
     total = counts.pop(None, 0)
     return {key: math.ceil(total_lanes * count / total) for key, count in counts.items() if total_lanes * count > total}
 

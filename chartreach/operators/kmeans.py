@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from chartreach.functions.sql import identifier
 from chartreach.functions.statistics import TIE_DECIMALS, deviation
-from chartreach.session import run_together
+from chartreach.parallelism import run_together
 from chartreach.sources.scratch import measure
 from chartreach.sources.tables import scan_parquet, small_table, write_parquet
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chartreach.functions import sql
 from chartreach.functions.sql import identifier
-from chartreach.session import shuffle_partitions
+from chartreach.parallelism import shuffle_partitions
 
 
 def covariance_name(x: str, y: str) -> str:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from chartreach.functions.statistics import TIE_DECIMALS
 from chartreach.operators.cooccurrence import MAX_BLOCK_ENTRIES, PRESENT, cross_products, dense_block
 from chartreach.operators.ranking import top_k_per_group
-from chartreach.session import block_count
+from chartreach.parallelism import block_count
 from chartreach.sources.scratch import materialize
 
 # Beyond this many users, they are dealt into panels that each get a model of their own.

@@ -13,9 +13,9 @@ from chartreach.analyses.quality import MEASURE_KEY
 from chartreach.analyses.sql_questions import ON_JOINED_TABLE, ON_VIEW
 from chartreach.analyses.view import analysis_view_query
 from chartreach.functions.sql import identifier
+from chartreach.parallelism import run_together
 from chartreach.plans.layout import ANSWER_LAYOUTS, SQL_ANSWER_LAYOUTS, StudyFolder
 from chartreach.schemas import CHART_COLUMNS, FEATURE_COLUMNS, STREAM_PREDICTORS
-from chartreach.session import run_together
 from chartreach.sources.catalog import create_database, create_view, external_csv_table
 from chartreach.sources.delimited import load_delimited, load_result, write_csv, write_delimited
 from chartreach.sources.filesystem import qualify

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartreach.analyses.audio import one_audio_per_track
 from chartreach.analyses.styles import assign_styles, cluster_region_streams, cluster_summary, fit_styles
+from chartreach.parallelism import run_together
 from chartreach.plans.layout import StudyFolder
 from chartreach.schemas import AUDIO_VALUES
-from chartreach.session import run_together
 from chartreach.sources.delimited import write_csv
 from chartreach.sources.scratch import materialize
 from chartreach.sources.tables import scan_joined

@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartreach.analyses.cohort import Cohort
+from chartreach.parallelism import run_together
 from chartreach.plans import answers
 from chartreach.plans.clustering import publish_styles
 from chartreach.plans.layout import ANSWER_LAYOUTS, StudyFolder
 from chartreach.plans.preparation import store_joined_table
 from chartreach.plans.reporting import REPORTS, publish_reports, read_result
 from chartreach.schemas import CHARTS, FEATURES, text_schema
-from chartreach.session import run_together
 from chartreach.sources.delimited import export_csv, scan_csv
 from chartreach.sources.filesystem import InputError, Journal, listing_digest, require_apart, require_input
 from chartreach.sources.monthly import read_months, split_by_month

@@ -19,8 +19,8 @@ from chartreach.functions.dates import month_key
 from chartreach.functions.parsing import extract_track_id
 from chartreach.operators.joins import join_lookup
 from chartreach.operators.ranking import first_per_group
+from chartreach.parallelism import run_together
 from chartreach.schemas import CHART_COLUMNS, FEATURE_COLUMNS
-from chartreach.session import run_together
 from chartreach.sources.filesystem import join_path
 from chartreach.sources.scratch import measure, scratch_scope
 from chartreach.sources.stored import PARTITION, KeyedTable, StoredTable

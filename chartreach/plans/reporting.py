@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from chartreach.analyses import reports
+from chartreach.parallelism import run_together
 from chartreach.plans.layout import RESULT_LAYOUTS, StudyFolder
-from chartreach.session import run_together
 from chartreach.sources.delimited import load_result, write_csv
 
 # Each report, with the result it is made from.

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartreach.analyses.quality import chart_rules, check_charts, check_features, feature_rules
+from chartreach.parallelism import run_together
 from chartreach.schemas import CHARTS, FEATURES
-from chartreach.session import run_together
 from chartreach.sources.filesystem import join_path, require_apart
 from chartreach.sources.tables import read_input, write_by_verdict
 

@@ -8,9 +8,9 @@ from chartreach.analyses import inference, questions
 from chartreach.analyses.quality import reconcile_results
 from chartreach.analyses.sql_questions import ON_JOINED_TABLE, ON_VIEW
 from chartreach.analyses.view import analysis_view
+from chartreach.parallelism import run_together
 from chartreach.plans import answers
 from chartreach.queries import inputs
-from chartreach.session import run_together
 from chartreach.sources.catalog import sql_over
 
 

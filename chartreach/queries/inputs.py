@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartreach.analyses.audio import own_audio
 from chartreach.analyses.cohort import Cohort, cohort_presence
+from chartreach.parallelism import run_together, spread_out
 from chartreach.plans.layout import StudyFolder
 from chartreach.plans.reporting import REPORTS, make_report
-from chartreach.session import run_together, spread_out
 from chartreach.sources.delimited import export_csv, write_csv
 from chartreach.sources.scratch import materialize, scratch_folder
 from chartreach.sources.tables import load_table, write_parquet

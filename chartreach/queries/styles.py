@@ -10,9 +10,9 @@ from chartreach.analyses.cohort import one_row_per_track
 from chartreach.analyses.entries import positive_streams
 from chartreach.analyses.questions import chart_spans
 from chartreach.operators.kmeans import ClusterModel
+from chartreach.parallelism import run_together
 from chartreach.plans.clustering import publish_styles
 from chartreach.queries import inputs
-from chartreach.session import run_together
 from chartreach.sources.scratch import materialize
 from chartreach.study import DEFAULT_STUDY
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from chartreach.functions.parsing import parse_decimal, parse_whole_number
+from chartreach.parallelism import leaves_cores_idle
 from chartreach.schemas import text_schema
-from chartreach.session import leaves_cores_idle
 from chartreach.sources.filesystem import InputError, list_files, require_input
 
 # RFC 4180 with a header. Spark's defaults escape with a backslash and trim on write, which damages titles.

@@ -78,6 +78,7 @@ class StoredTable:
         """
         state = self._state()
         batches, folders = state["batch"] + 1, state["folders"].get(_WHOLE_TABLE, [])
+        # Written in base ``fan_in``, the number of batches tells how many folders of each size there may be.
         allowed = 0
         while batches:
             batches, at_this_level = divmod(batches, fan_in)

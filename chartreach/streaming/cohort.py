@@ -13,8 +13,8 @@ from chartreach.analyses.cohort import describe_tracks, join_features
 from chartreach.analyses.entries import ROW_SPREAD, filter_year, has_track, with_values
 from chartreach.functions.statistics import correlation, mean
 from chartreach.operators.joins import join_lookup
+from chartreach.parallelism import run_together
 from chartreach.schemas import CHART_COLUMNS, JOINED, JOINED_COLUMNS, PROFILE_VALUES, STREAM_PREDICTORS, text_schema
-from chartreach.session import run_together
 from chartreach.sources.filesystem import join_path
 from chartreach.sources.scratch import measure, scratch_scope
 from chartreach.sources.stored import StoredTable
