@@ -33,10 +33,14 @@ def own_audio(features: DataFrame) -> DataFrame:
     return one_audio_per_track(complete_features(features))
 
 
+def least_audio() -> Column:
+    """Aggregate: a track's own audio values, as a struct. Of several measurements, the least counts."""
+    return F.min(F.struct(*AUDIO_VALUES))
+
+
 def one_audio_per_track(rows: DataFrame) -> DataFrame:
-    """Each track's audio values, from rows that carry them. Of several measurements, the least counts."""
-    least = F.min(F.struct(*AUDIO_VALUES)).alias("audio")
-    return rows.groupBy("track_id").agg(least).select("track_id", "audio.*")
+    """Each track's own audio values, from rows that carry them."""
+    return rows.groupBy("track_id").agg(least_audio().alias("audio")).select("track_id", "audio.*")
 
 
 def catalogue_coverage(features: DataFrame) -> DataFrame:

@@ -34,13 +34,18 @@ class Cohort:
     The joined table pairs the cohort's chart rows of the year, from every region, with each complete
     catalogue row of their track. Tracks without such a row vanish, and a repeated id multiplies its rows.
     Most analyses need only ``tracks`` or ``totals``, which are found without building the table.
+
+    ``members``, a table of ``track_id`` values, fixes the cohort in advance instead of finding it in the charts.
     """
 
     charts: DataFrame
     features: DataFrame
     study: Study = DEFAULT_STUDY
+    members: DataFrame | None = None
 
     def keys(self) -> DataFrame:
+        if self.members is not None:
+            return self.members.select("track_id").distinct()
         return cohort_keys(self.charts, self.study)
 
     def joined_table(self) -> DataFrame:
@@ -57,23 +62,24 @@ class Cohort:
         by: Sequence[str],
         sums: Mapping[str, Column],
         statistics: Mapping[str, Column] | None = None,
-        audio: Mapping[str, Column] | None = None,
+        catalogue: Mapping[str, Column] | None = None,
     ) -> DataFrame:
         """The joined table aggregated per ``track_id`` and ``by``, which names chart columns or ``month``.
 
         Each input is aggregated on its own, so neither a hot track nor a hot catalogue id reaches the join.
         ``sums`` are the counts and sums of chart rows, which a repeated id multiplies. ``statistics`` are the
         aggregates of chart rows that it leaves alone: extremes, means, population variances, distinct counts.
-        ``audio`` are aggregates of that second kind on audio values.
+        ``catalogue`` holds aggregates of that second kind on the track's catalogue rows.
         """
         rows = typed_rows(filter_year(self.charts, self.study)).withColumn("month", F.trunc("chart_date", "month"))
         totals = rows.groupBy("track_id", *by).agg(*_named(sums), *_named(statistics))
-        tracks = complete_features(self.features).groupBy("track_id").agg(F.count("*").alias("_copies"), *_named(audio))
+        tracks = complete_features(self.features).groupBy("track_id")
+        tracks = tracks.agg(F.count("*").alias("_copies"), *_named(catalogue))
 
-        if set(by) - {"month"} == {"region"}:
+        if self.members is None and set(by) - {"month"} == {"region"}:
             joined = only_members(totals, self.study.in_origin()).join(tracks, "track_id")
         else:
-            # Nothing limits a track's titles or lists, so its totals must not meet in one task.
+            # Nothing limits a track's titles or lists, so its totals by them must not meet in one task.
             joined = join_in_lanes(totals, tracks.join(self.keys(), "track_id", "left_semi"), ["track_id"], by)
         return joined.withColumns({name: F.col(name) * F.col("_copies") for name in sums}).drop("_copies")
 
@@ -138,13 +144,13 @@ def join_features(charts: DataFrame, described: Measured) -> DataFrame:
     return join_lookup(typed_rows(charts), described, ["track_id"], spread_by=ROW_SPREAD).select(*JOINED_COLUMNS)
 
 
-def prepare_counts(cohort: Cohort) -> DataFrame:
+def prepare_counts(charts: DataFrame, features: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """One row with the ``cohort_size`` and the number of ``joined_rows``, from counts per track."""
-    urls = filter_year(cohort.charts, cohort.study).groupBy("url")
-    urls = urls.agg(F.count("*").alias("rows"), F.count_if(cohort.study.in_origin()).alias("origin_rows"))
+    urls = filter_year(charts, study).groupBy("url")
+    urls = urls.agg(F.count("*").alias("rows"), F.count_if(study.in_origin()).alias("origin_rows"))
     tracks = urls.groupBy(extract_track_id().alias("track_id"))
     members = tracks.agg(F.sum("rows").alias("rows"), (F.sum("origin_rows") > 0).alias("member")).where("member")
-    return members.join(catalogue_coverage(cohort.features), "track_id", "left").agg(
+    return members.join(catalogue_coverage(features), "track_id", "left").agg(
         F.count("*").alias("cohort_size"),
         F.zeroifnull(F.sum(F.col("rows") * F.col("complete_copies"))).alias("joined_rows"),
     )

@@ -38,7 +38,7 @@ def month_totals(months: DataFrame) -> DataFrame:
 def monthly_weighted_profile(cohort: Cohort) -> DataFrame:
     """Each region's style values month by month, weighted by what was actually played."""
     audio = {name: mean(name) for name in STYLE_VALUES}
-    tracks = cohort.totals(["region", "month"], {"streams": F.sum(positive_streams())}, audio=audio)
+    tracks = cohort.totals(["region", "month"], {"streams": F.sum(positive_streams())}, catalogue=audio)
     played = tracks.dropna(subset=["region", "month", "streams"])
     return played.groupBy("region", month_key("month").alias("ym")).agg(
         F.sum("streams").alias("total_streams"),

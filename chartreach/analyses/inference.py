@@ -8,9 +8,9 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartreach.analyses.audio import own_audio
-from chartreach.analyses.cohort import Cohort, only_members
-from chartreach.analyses.entries import filter_year, positive_streams, with_values
+from chartreach.analyses.audio import least_audio
+from chartreach.analyses.cohort import Cohort
+from chartreach.analyses.entries import positive_streams
 from chartreach.analyses.questions import MIN_REGION_ROWS
 from chartreach.functions.statistics import clamp, f_upper_tail, mean, sum_of_squares
 from chartreach.operators.joins import salted_join
@@ -26,11 +26,29 @@ SMALLEST_P_VALUE = 1e-9
 SUBTRACTION_NOISE = 1e-13
 
 
+def longevity_confidence(spans: DataFrame, prior_spans: int = 10) -> DataFrame:
+    """Question 1 with its uncertainty, since a region with a single long span would otherwise lead the ranking.
+
+    ``shrunk_chart_days`` is the mean that a region would have with ``prior_spans`` more spans of the overall
+    mean length. The greatest comes first.
+    """
+    regions = spans.dropna(subset=["region", "chart_days"]).groupBy("region")
+    regions = regions.agg(
+        F.count("*").alias("track_count"),
+        F.avg("chart_days").alias("avg_chart_days"),
+        (F.stddev_samp("chart_days") / F.sqrt(F.count("*"))).alias("standard_error"),
+    )
+    count, days = F.col("track_count"), F.col("track_count") * F.col("avg_chart_days")
+    # This window sees one row per region.
+    overall = F.sum(days).over(Window.partitionBy()) / F.sum(count).over(Window.partitionBy())
+    shrunk = regions.withColumn("shrunk_chart_days", (days + prior_spans * overall) / (count + prior_spans))
+    return shrunk.orderBy(F.desc("shrunk_chart_days"), "region")
+
+
 def regional_repertoires(cohort: Cohort) -> DataFrame:
     """Each track of the joined table once for every region it reached, with its own audio values."""
-    rows = with_values(filter_year(cohort.charts, cohort.study).where(F.col("region").isNotNull()), "track_id")
-    reached = only_members(rows.select("track_id", "region").distinct(), cohort.study.in_origin())
-    return reached.join(own_audio(cohort.features), "track_id")
+    stays = cohort.totals(["region"], {"rows": F.count("*")}, catalogue={"audio": least_audio()})
+    return stays.where(F.col("region").isNotNull()).select("track_id", "region", "audio.*")
 
 
 def region_feature_anova(cohort: Cohort, features: Sequence[str] = PROFILE_VALUES) -> DataFrame:

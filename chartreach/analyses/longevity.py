@@ -8,11 +8,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartreach.analyses.cohort import cohort_keys, is_member
+from chartreach.analyses.cohort import Cohort, cohort_keys, is_member
 from chartreach.analyses.entries import chart_entries, filter_year, has_track, typed_rows, was_streamed, with_values
 from chartreach.analyses.questions import MIN_SPAN_ENTRIES, mean_span, regional_longevity
 from chartreach.functions.dates import span_days
-from chartreach.functions.parsing import extract_track_id
+from chartreach.functions.parsing import extract_track_id, parse_whole_number
 from chartreach.operators.cooccurrence import PRESENT, cross_products
 from chartreach.operators.daily import daily_values
 from chartreach.operators.ranking import exact_median
@@ -59,6 +59,24 @@ def longevity_of_listed_tracks(charts: DataFrame, listed_urls: DataFrame, study:
     return regional_longevity(spans.join(listed, "track_id", "left_semi"))
 
 
+def longevity_by_release_age(cohort: Cohort) -> DataFrame:
+    """Question 1 by the age of the release, since a track that came out during the year had less time to stay.
+
+    A track's year is the earliest four-digit ``song_year`` of its complete catalogue rows.
+    """
+    year = parse_whole_number("song_year", "int")
+    spans = cohort.totals(
+        ["title", "region"],
+        {"chart_entries": F.count("*")},
+        {"chart_days": span_days("chart_date")},
+        catalogue={"age": cohort.study.year - F.min(F.when(year >= 1000, year))},
+    )
+    age = F.col("age")
+    release_age = F.when(age <= 0, "new").when(age == 1, "last_year").when(age > 1, "older").otherwise("unknown")
+    groups = spans.where(is_span()).groupBy(release_age.alias("release_age"), "region")
+    return groups.agg(*mean_span(), F.count("*").alias("track_count"))
+
+
 def song_longevity(charts: DataFrame, songs: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Question 1 for songs instead of tracks, so that a re-release continues a stay rather than starting one.
 

@@ -48,7 +48,7 @@ def chart_longevity(cohort: Cohort) -> DataFrame:
 
 def regional_means(cohort: Cohort, values: Sequence[str]) -> DataFrame:
     """Per region: the means of audio values over its joined rows, and ``cnt``, the number of those rows."""
-    stays = cohort.totals(["region"], {"cnt": F.count("*")}, audio={name: mean(name) for name in values})
+    stays = cohort.totals(["region"], {"cnt": F.count("*")}, catalogue={name: mean(name) for name in values})
     means = (weighted_mean(name, "cnt").alias(name) for name in values)
     return stays.groupBy("region").agg(*means, F.sum("cnt").alias("cnt"))
 
@@ -58,19 +58,34 @@ def feature_profile(cohort: Cohort) -> DataFrame:
     return _busiest_first(regional_means(cohort, PROFILE_VALUES).withColumnsRenamed(STREAM_PREDICTORS))
 
 
+def stay_moments(cohort: Cohort) -> DataFrame:
+    """Per track and region: ``cnt`` rows, of which ``measured`` have streams, and the moments of streams and audio.
+
+    Within a stay every chart row meets every catalogue row, so streams and audio covary only between stays.
+    """
+    counts = {"cnt": F.count("*"), "measured": F.count("streams")}
+    of_audio = moments([(name, name) for name in STREAM_PREDICTORS])
+    return cohort.totals(["region"], counts, moments([("streams", "streams")]), of_audio)
+
+
+def regional_moments(stays: DataFrame, totals: Sequence[str] = ("cnt",)) -> DataFrame:
+    """Pool ``stay_moments`` by region, and add up the columns named in ``totals``."""
+    pairs = [("streams", "streams"), *((other, name) for name in STREAM_PREDICTORS for other in ("streams", name))]
+    return pool_moments(stays, ["region"], "measured", pairs, "track_id", {name: F.sum(name) for name in totals})
+
+
+def stream_correlations() -> list[Column]:
+    """On ``regional_moments``: the correlation of streams with each of four audio values."""
+    return [pooled_correlation("streams", name).alias(f"corr_{short}") for name, short in STREAM_PREDICTORS.items()]
+
+
 def stream_correlation(cohort: Cohort, min_rows: int = MIN_REGION_ROWS) -> DataFrame:
     """Question 3: how do streams correlate with audio values in each region?
 
     Rows without streams count towards ``cnt`` and ``min_rows``, but not towards the correlations.
     """
-    of_streams, of_audio = [("streams", "streams")], [(name, name) for name in STREAM_PREDICTORS]
-    counts = {"cnt": F.count("*"), "measured": F.count("streams")}
-    stays = cohort.totals(["region"], counts, moments(of_streams), moments(of_audio))
-    # Within a stay every chart row meets every catalogue row, so streams and audio covary only between stays.
-    pairs = [*of_streams, *of_audio, *(("streams", name) for name in STREAM_PREDICTORS)]
-    regions = pool_moments(stays, ["region"], "measured", pairs, "track_id", {"cnt": F.sum("cnt")})
-    r = (pooled_correlation("streams", name).alias(f"corr_{short}") for name, short in STREAM_PREDICTORS.items())
-    return _busiest_first(regions.where(F.col("cnt") >= min_rows).select("region", *r, "cnt"))
+    regions = regional_moments(stay_moments(cohort)).where(F.col("cnt") >= min_rows)
+    return _busiest_first(regions.select("region", *stream_correlations(), "cnt"))
 
 
 def stream_concentration(cohort: Cohort, min_regions: int = WIDE_REGIONS) -> DataFrame:

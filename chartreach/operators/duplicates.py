@@ -13,7 +13,7 @@ from chartreach.operators.joins import can_broadcast, join_lookup
 from chartreach.parallelism import shuffle_partitions
 from chartreach.sources.scratch import Measured, measure
 
-COPIES_PER_RUN = 100_000
+COPIES_PER_RUN = 10_000
 
 
 def possible_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -54,12 +54,8 @@ def salted_join(
 
     Only the lookup rows of hot keys are copied. A row's lane follows from its input partition and its
     ``spread_by`` values, never from chance or row order, so a retried task sends it the same way, while
-    identical copies in different partitions still part. A stream's keys cannot be counted, so they all
-    get the same number of lanes.
+    identical copies in different partitions still part.
     """
-    spread = [F.spark_partition_id(), *spread_by]
-    if rows.isStreaming:
-        return join_in_lanes(rows, lookup, on, spread, how)
     # Equal keys of different types hash differently, so both sides are hashed as the types of one.
     key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
     lanes = hot_key_lanes(rows, key_hash)
@@ -67,11 +63,11 @@ def salted_join(
         return rows.join(lookup, list(on), how)
     hot_keys = small_table(rows.sparkSession, lanes.items(), "_key_hash bigint, _lanes int")
     rows, lookup = (_with_lane_count(side, key_hash, hot_keys) for side in (rows, lookup))
-    return _join_lanes(rows, lookup, on, how, spread, F.col("_lanes"))
+    return _join_lanes(rows, lookup, on, how, [F.spark_partition_id(), *spread_by], F.col("_lanes"))
 
 
 def join_in_lanes(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[Column | str], how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """A join that splits every key into a few lanes, for narrow tables that are not worth an extra pass.
 

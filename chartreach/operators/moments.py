@@ -39,7 +39,7 @@ def pool_moments(
 ) -> DataFrame:
     """Per group: the summed ``weight``, each paired column's mean, each pair's covariance, and ``totals``.
 
-    A part stands for ``weight`` rows and holds their means. Covariances that ``parts`` lacks count as 0.
+    A part stands for ``weight`` rows and holds their means. Covariances that a part lacks count as 0.
     A group is first pooled in lanes, by ``spread_by``, so no task sees all the parts of a large one.
     ``totals`` are further aggregates, which are taken in each lane and then added up.
     """
@@ -69,7 +69,7 @@ def _pool(
 
     def covariance(x: str, y: str) -> str:
         name = covariance_name(x, y)
-        within = identifier(name) if name in parts.columns else "0D"
+        within = f"coalesce({identifier(name)}, 0D)" if name in parts.columns else "0D"
         products = mean(f"{within} + {excess[x]} * {excess[y]}")
         return f"{products} - {mean(excess[x])} * {mean(excess[y])} AS {identifier(name)}"
 

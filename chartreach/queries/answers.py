@@ -95,6 +95,11 @@ def concentration_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.report_on(stream_concentration(spark, data_dir), "concentration_extremes")
 
 
+def longevity_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the regions of question 1 with allowance for how few spans some of them have."""
+    return inference.longevity_confidence(questions.chart_spans(inputs.cohort(spark, data_dir)))
+
+
 def region_feature_anova(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether the differences that question 2 finds between regions are significant."""
     return inference.region_feature_anova(inputs.cohort(spark, data_dir))

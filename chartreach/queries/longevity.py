@@ -25,6 +25,11 @@ def longevity_of_listed_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return longevity.longevity_of_listed_tracks(inputs.charts(spark, data_dir), listed_urls)
 
 
+def longevity_by_release_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ask question 1 for new releases and older tracks apart."""
+    return longevity.longevity_by_release_age(inputs.cohort(spark, data_dir))
+
+
 def chart_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the unbroken stays and re-entries that a first-to-last span hides."""
     return longevity.chart_streaks(inputs.charts(spark, data_dir))

@@ -121,10 +121,10 @@ class Journal:
         self._spark = spark
         self._folder = folder
         self._length = 0
-        self._catch_up()
+        self.catch_up()
 
     def latest(self) -> dict | None:
-        self._catch_up()
+        self.catch_up()
         return read_json(self._spark, self._path(self._length)) if self._length else None
 
     def add(self, record: dict) -> None:
@@ -132,7 +132,7 @@ class Journal:
         create_json(self._spark, self._path(self._length + 1), record)
         self._length += 1
 
-    def _catch_up(self) -> None:
+    def catch_up(self) -> None:
         """Find the last record in growing steps, since a long stream leaves too many to list."""
         step = 1
         while step:

@@ -50,10 +50,11 @@ class StoredTable:
         wanted = (folders for name, folders in state["folders"].items() if partitions is None or name in partitions)
         return self._scan(chain.from_iterable(wanted), state)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table, or create it."""
-        state = self._journal.latest() or {"batch": -1}
-        self._journal.add({**state, "schema": rows.drop(PARTITION).schema.jsonValue(), "folders": self._write(rows)})
+    def overwrite(self, rows: DataFrame, batch: int = -1) -> None:
+        """Replace the whole table, or create it. ``batch`` is the last batch that the rows take in."""
+        self._journal.catch_up()
+        schema = rows.drop(PARTITION).schema.jsonValue()
+        self._journal.add({"schema": schema, "folders": self._write(rows), "batch": batch})
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
         """Make ``rows`` the whole content of the named partitions. The files of the others stay as they are."""
@@ -158,7 +159,7 @@ class KeyedTable:
         change = self._table.last_batch() + 1
         self._table.append(rows.withColumn(self._CHANGE, F.lit(change).cast("long")), change)
         if len(self._table.folders()) > self._max_changes:
-            self._table.overwrite(self._current())
+            self._table.overwrite(self._current(), change)
 
     def _current(self) -> DataFrame:
         rows = self._table.read()

@@ -79,7 +79,8 @@ class WideReachAlerts(StreamJob):
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         self.table.create_if_missing(_alerts(first_days(small_table(self.spark, [], stream.schema))).schema)
-        return {"table": stream.writeStream.foreachBatch(self.apply_batch)}
+        # Columns are not pruned through a batch function, so only those it reads are passed to it.
+        return {"table": stream.select("url", "chart_date", "region").writeStream.foreachBatch(self.apply_batch)}
 
     def apply_batch(self, charts: DataFrame, _batch: int) -> None:
         with scratch_scope():

@@ -9,16 +9,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from chartreach.analyses.cohort import describe_tracks, join_features
+from chartreach.analyses.cohort import Cohort, describe_tracks, join_features
 from chartreach.analyses.entries import ROW_SPREAD, filter_year, has_track, with_values
-from chartreach.functions.statistics import correlation, mean
+from chartreach.analyses.questions import regional_moments, stay_moments, stream_correlations
 from chartreach.operators.joins import join_lookup
 from chartreach.parallelism import run_together
-from chartreach.schemas import CHART_COLUMNS, JOINED, JOINED_COLUMNS, PROFILE_VALUES, STREAM_PREDICTORS, text_schema
+from chartreach.schemas import (
+    CHART_COLUMNS,
+    CHARTS,
+    JOINED,
+    JOINED_COLUMNS,
+    PROFILE_VALUES,
+    STREAM_PREDICTORS,
+    text_schema,
+)
 from chartreach.sources.filesystem import join_path
-from chartreach.sources.scratch import measure, scratch_scope
+from chartreach.sources.scratch import materialize, measure, scratch_scope
 from chartreach.sources.stored import StoredTable
-from chartreach.streaming.job import AggregateJob, StreamJob
+from chartreach.sources.tables import small_table
+from chartreach.streaming.job import StreamJob
 from chartreach.study import DEFAULT_STUDY, Study
 
 
@@ -79,27 +88,39 @@ class CohortJoin(StreamJob):
         return tracks.join(known, "track_id", "left").fillna({"is_new": True}).where("in_origin OR NOT is_new")
 
 
-class RegionStatistics(AggregateJob):
+class RegionStatistics(StreamJob):
     """Keeps the answers to questions 2 and 3 current for a cohort whose ``track_id`` values are known in advance.
 
-    The state is a few running moments per region.
+    The table holds a few running moments per region, into which each batch is pooled. A batch is totalled
+    per track before it meets the catalogue, which a join on the stream itself would not allow.
     """
 
-    key = ("region",)
-
     def __init__(
-        self, spark: SparkSession, folder: str, features: DataFrame, cohort: DataFrame, study: Study = DEFAULT_STUDY
+        self, spark: SparkSession, folder: str, features: DataFrame, members: DataFrame, study: Study = DEFAULT_STUDY
     ):
         super().__init__(spark, folder)
+        self._members = materialize(members.select("track_id").distinct(), "members")
         self._features = features
-        self._cohort = cohort.select("track_id").distinct()
         self._study = study
+        self.table = StoredTable(spark, join_path(folder, "table"))
+
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        rows = filter_year(stream, self._study).select("url", "chart_date", "region", "streams")
+        return {"table": rows.writeStream.foreachBatch(self.apply_batch)}
 
-    def aggregate(self, stream: DataFrame) -> DataFrame:
-        described = describe_tracks(measure(self._cohort, "cohort"), self._features)
-        regions = join_features(filter_year(stream, self._study), described).groupBy(*self.key)
-        return regions.agg(
-            F.count("*").alias("cnt"),
-            *(mean(name).alias(STREAM_PREDICTORS[name]) for name in PROFILE_VALUES),
-            *(correlation("streams", name).alias(f"corr_{short}") for name, short in STREAM_PREDICTORS.items()),
-        )
+    def apply_batch(self, charts: DataFrame, batch: int) -> None:
+        """The table records the last batch it took in, so a repeated batch is skipped."""
+        if not self.table.exists() or batch > self.table.last_batch():
+            self.table.overwrite(self._moments_with(charts), batch)
+
+    def result(self) -> DataFrame:
+        regions = self.table.read() if self.table.exists() else self._moments_with(small_table(self.spark, [], CHARTS))
+        means = ((F.col(f"{name}_sum") / F.col("cnt")).alias(STREAM_PREDICTORS[name]) for name in PROFILE_VALUES)
+        return regions.select("region", "cnt", *means, *stream_correlations())
+
+    def _moments_with(self, charts: DataFrame) -> DataFrame:
+        sums = {f"{name}_sum": F.col(name) * F.col("cnt") for name in PROFILE_VALUES}
+        parts = stay_moments(Cohort(charts, self._features, self._study, self._members)).withColumns(sums)
+        if self.table.exists():
+            parts = parts.unionByName(self.table.read(), allowMissingColumns=True)
+        return regional_moments(parts, ["cnt", *sums])

@@ -3,19 +3,21 @@
 import csv
 import datetime
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from chartreach import Cohort
-from chartreach.plans.answers import publish_answers
+from chartreach.plans.answers import declare_view, publish_answers
 from chartreach.plans.layout import StudyFolder
 from chartreach.plans.merging import CHART_RULES, FEATURE_RULES, CorrectedTable, MaintainedStudy
 from chartreach.plans.preparation import store_joined_table
 from chartreach.plans.validation import validate_raw_tables
+from chartreach.queries.inputs import folder_with_csv_exports
 from chartreach.sources.stored import StoredTable
 from chartreach.sources.tables import load_table, table_path
-from tests.helpers import assert_same_rows, chart_row, feature_row, records, stopping_at, table, tuples
+from tests.helpers import assert_same_rows, chart_row, feature_row, files_in, records, stopping_at, table, tuples
 
 
 def message(update_id, row):
@@ -91,3 +93,11 @@ def test_answers_are_stored_in_order_across_files_and_the_table_stays_open_to_sq
             stored += [float(row["cv"] or "-inf") for row in csv.DictReader(lines)]
     assert len(files) > 1
     assert stored == sorted(stored, reverse=True)
+
+
+def test_declaring_the_view_again_changes_nothing(spark, messy):
+    folder = folder_with_csv_exports(spark, messy.folder)
+    files = files_in(Path(folder.root.removeprefix("file:")))
+    for _ in range(2):
+        assert_same_rows(records(declare_view(spark, folder)), messy.stated("analysis_view"))
+    assert files and files == files_in(Path(folder.root.removeprefix("file:")))

@@ -1,5 +1,7 @@
 """The study's rules on a few made-up rows, with answers worked out by hand."""
 
+from dataclasses import replace
+
 import pytest
 
 from chartreach import Cohort, Study
@@ -52,7 +54,7 @@ both_ways = pytest.mark.parametrize("answer", [from_raw_inputs, from_joined_tabl
 def test_the_cohort_and_its_joined_table(spark):
     cohort = cohort_of(spark)
     assert_same_rows(tuples(cohort.keys()), [("A1",), ("C3",), ("D4",), ("",)])
-    assert tuples(prepare_counts(cohort)) == [(4, 8)]
+    assert tuples(prepare_counts(cohort.charts, cohort.features)) == [(4, 8)]
     assert cohort.joined_table().schema.simpleString() == JOINED.simpleString()
 
 
@@ -68,6 +70,12 @@ def test_a_retitled_track_splits_and_its_deviation_is_a_samples(either_mode, ans
     assert_same_rows(tuples(answers["q4"]), [("A1", "Song A1", 5, 30.0, 250**0.5, 250**0.5 / 30)])
 
 
+@both_ways
+def test_a_cohort_can_be_fixed_in_advance(spark, answer):
+    members = small_table(spark, [("B2",), ("B2",), (None,)], "track_id string")
+    assert tuples(answer(replace(cohort_of(spark), members=members))["q2"]) == [("Japan", 0.5, 0.5, 0.5, 1)]
+
+
 def test_the_view_goes_by_whole_url_and_keeps_incomplete_tracks(spark):
     cohort = cohort_of(spark)
     answers = ON_VIEW.answer(analysis_view(cohort.charts, cohort.features))

@@ -58,7 +58,9 @@ def test_upserts_resume_and_every_message_is_a_version_or_quarantined(session, m
 def test_region_statistics_resume(shuffling_spark, messy, tmp_path):
     charts, features = (load_table(shuffling_spark, messy.folder, name) for name in ("charts", "features"))
     make_job = partial(RegionStatistics, shuffling_spark, str(tmp_path), features, cohort_keys(charts))
-    assert_same_rows(stop_and_resume(make_job, messy.folder), messy.stated("streaming_region_statistics"))
+    assert make_job().result().isEmpty()
+    rows = stop_and_resume(make_job, messy.folder, stopping_at(StoredTable, "overwrite", call=2, after=True))
+    assert_same_rows(rows, messy.stated("streaming_region_statistics"))
 
 
 @pytest.mark.parametrize("after", [False, True], ids=["before members are stored", "after"])
@@ -103,3 +105,20 @@ def test_an_alert_appears_with_the_fifth_region_and_a_late_row_revises_it(sessio
     assert alerts_after(a=11, b=12, c=13, d=14) == []
     assert alerts_after(e=15, f=16) == [("e", datetime.date(2021, 3, 15), 4)]
     assert alerts_after(f=1) == [("d", datetime.date(2021, 3, 14), 13)]
+
+
+def test_a_running_job_keeps_its_table_current_as_files_arrive(session, tmp_path):
+    source, job = tmp_path / "arrivals.parquet", ChartSpans(session, str(tmp_path))
+    write_part(source / "0.parquet", "charts", [chart_row(day="2021-03-10"), chart_row(day="2021-03-12")])
+    write_part(tmp_path / "late.parquet", "charts", [chart_row(day="2021-03-01")])
+    (query,) = job.start(str(source), interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert tuples(job.result().select("chart_days", "chart_entries")) == [(2, 2)]
+        (source / "1.parquet").hardlink_to(tmp_path / "late.parquet")
+        # The first wait can end with a look at the folder that began before the file was there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        assert tuples(job.result().select("chart_days", "chart_entries")) == [(11, 3)]
+    finally:
+        query.stop()
