@@ -47,16 +47,16 @@ def feature_rules() -> dict[str, Column]:
 
 def check_charts(charts: DataFrame) -> DataFrame:
     """Every chart row, unchanged, with its ``broken_rules``."""
-    return _judge(mark_copies(charts), chart_rules())
+    return _apply_rules(mark_copies(charts), chart_rules())
 
 
 def check_features(features: DataFrame) -> DataFrame:
     """Every catalogue row, unchanged, with its ``broken_rules``. Of an id's rows, its own audio comes first."""
     own_audio_first = [~has_all_audio(), *(parse_decimal(name) for name in AUDIO_VALUES)]
-    return _judge(mark_repeated_keys(features, "id", own_audio_first), feature_rules())
+    return _apply_rules(mark_repeated_keys(features, "id", own_audio_first), feature_rules())
 
 
-def _judge(marked: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+def _apply_rules(marked: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     broken = F.array_remove(F.array(*(F.when(met, "").otherwise(name) for name, met in rules.items())), "")
     return marked.withColumn("broken_rules", broken).drop("is_repeat")
 

@@ -60,7 +60,7 @@ def _repeated_hashes(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Me
 
 
 def _mark_possible_repeats(rows: DataFrame, key: Sequence[str], mark: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Let ``mark`` judge only the rows that may repeat, if these can be told from the rest without a shuffle."""
+    """Let ``mark`` see only the rows that may repeat, if these can be told from the rest without a shuffle."""
     hashed, repeated = _repeated_hashes(rows, key)
     if not can_broadcast(repeated):
         return mark(rows)

@@ -98,7 +98,7 @@ def principal_components(rows: DataFrame, columns: Sequence[str], count: int, mi
 def least_absolute_deviations(
     rows: DataFrame, predictors: Sequence[str], target: str, start: Sequence[float], passes: int = 3
 ) -> list[float]:
-    """Improve the coefficients ``start`` of a model without intercept, judged by summed absolute error.
+    """Improve the coefficients ``start`` of a model without intercept, for least summed absolute error.
 
     Each pass is a least squares fit that weighs a row by the inverse of its current error, so outliers
     don't dominate. ``rows`` is read once per pass, so pass a stored table.

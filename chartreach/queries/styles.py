@@ -61,7 +61,7 @@ def cluster_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit style models with two to eight clusters, to judge how many styles there are."""
+    """Fit style models with two to eight clusters, to see how many styles there are."""
     return styles.cluster_count_sweep(inputs.cohort_tracks(spark, data_dir))
 
 
