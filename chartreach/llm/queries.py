@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartreach.llm.language import fit_language_model
+from chartreach.llm.minhash import Similarity
+from chartreach.llm.near_duplicates import near_duplicate_groups
 from chartreach.llm.packing import pack_sequences, sequence_pieces
 from chartreach.llm.quality import fit_quality_model
 from chartreach.llm.token_counts import length_histogram
@@ -48,6 +51,19 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by shingles of three words and a similarity of 85%."""
+    return near_duplicate_groups(corpus_table(spark, data_dir, "documents"), Similarity(shingle_words=3, percent=85))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model from which a quarter of the documents were held out."""
+    documents = corpus_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    predictions = fit_language_model(documents.where(~held_out)).predict(documents)
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each encoded length: its documents, the suffix sums, and the tokens left if it were the context limit."""
     return length_histogram(corpus_table(spark, data_dir, "documents"), vocabulary_path(BYTE_VOCABULARY)).rows
