@@ -14,9 +14,12 @@ from chartreach.llm.minhash import Similarity
 from chartreach.llm.near_duplicates import near_duplicate_groups
 from chartreach.llm.packing import pack_sequences, sequence_pieces
 from chartreach.llm.quality import fit_quality_model
+from chartreach.llm.sentence_pieces import SentencePieces
+from chartreach.llm.texts import whole_text
 from chartreach.llm.token_counts import length_histogram
 from chartreach.llm.token_files import read_token_files, write_token_files
 from chartreach.llm.tokens import vocabulary_path
+from chartreach.llm.vector_search import nearest_vectors
 from chartreach.sources.scratch import scratch_folder
 from chartreach.sources.tables import scan_parquet, table_path
 
@@ -43,6 +46,20 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequence_pieces(pack_sequences(documents, vocabulary_path(BYTE_VOCABULARY)))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each embedding whose id is divisible by 20, the 20 others with the largest inner products found."""
+    embeddings = corpus_table(spark, data_dir, "embeddings")
+    return nearest_vectors(embeddings, embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    pieces = SentencePieces(spark, vocabulary_path(PIECE_VOCABULARY))
+    encoded = corpus_table(spark, data_dir, "documents").select("doc_id", "text", pieces.encode().alias("ids"))
+    restored = (pieces.decode("ids") == whole_text()).alias("restored")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", restored)
+
+
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and list from the files each one's place, length and checksum."""
     folder = scratch_folder(spark, "tokens")
