@@ -14,8 +14,7 @@ from chartreach.llm.minhash import Similarity
 from chartreach.llm.near_duplicates import near_duplicate_groups
 from chartreach.llm.packing import pack_sequences, sequence_pieces
 from chartreach.llm.quality import fit_quality_model
-from chartreach.llm.sentence_pieces import SentencePieces
-from chartreach.llm.texts import whole_text
+from chartreach.llm.sentence_pieces import encode_pieces
 from chartreach.llm.token_counts import length_histogram
 from chartreach.llm.token_files import read_token_files, write_token_files
 from chartreach.llm.tokens import vocabulary_path
@@ -54,10 +53,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
-    pieces = SentencePieces(spark, vocabulary_path(PIECE_VOCABULARY))
-    encoded = corpus_table(spark, data_dir, "documents").select("doc_id", "text", pieces.encode().alias("ids"))
-    restored = (pieces.decode("ids") == whole_text()).alias("restored")
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", restored)
+    encoded = encode_pieces(corpus_table(spark, data_dir, "documents"), vocabulary_path(PIECE_VOCABULARY), verify=True)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "restored")
 
 
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,14 +15,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from chartreach.llm.arrays import Ragged, offsets_of, run_starts, slices_of_size
 from chartreach.llm.merge_rules import MergeRules
 from chartreach.llm.suffix_array import Patterns
-from chartreach.llm.texts import chunks_of, code_points, from_text
+from chartreach.llm.texts import chunks_of, code_points, ids_and_texts, in_chunks
 from chartreach.llm.tokens import ENCODING_CHUNK_BYTES, TOKEN_ID, WordMemo
 from chartreach.llm.workers import WorkerCopy
 
@@ -34,26 +34,34 @@ _IDS_DECODED_AT_ONCE = 512 * 1024
 _UNKNOWN_PENALTY = 10
 
 
-class SentencePieces:
-    """Column functions for one model file, of which executors need no copy. They work row by row, so neither
-    repeated rows nor other columns matter.
+def encode_pieces(documents: DataFrame, model_path: str, verify: bool = False) -> DataFrame:
+    """One row per input row: its ``doc_id``, and the ``ids`` of its whole text. A null or empty text has none.
+
+    With ``verify``, the ids are decoded again and ``restored`` tells whether that gave the text back. Null or
+    repeated ids and other columns don't matter, nothing is shuffled, and executors need no copy of the model.
     """
+    codec = WorkerCopy(documents.sparkSession, PieceCodec(model_path))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches, ENCODING_CHUNK_BYTES):
+            columns = {"doc_id": chunk["doc_id"], "ids": codec.get().encode(chunk["text"])}
+            if verify:
+                columns["restored"] = pc.equal(codec.get().decode(columns["ids"]), chunk["text"])
+            yield pa.record_batch(columns)
 
-    def __init__(self, spark: SparkSession, model_path: str):
-        self._codec = WorkerCopy(spark, PieceCodec(model_path))
+    return ids_and_texts(documents).mapInArrow(encode, "doc_id long, ids array<int>" + ", restored boolean" * verify)
 
-    def encode(self) -> Column:
-        """The ids of the whole ``text`` column. A null or empty text has none."""
-        return from_text(lambda texts: self._codec.get().encode(texts), "array<int>", ENCODING_CHUNK_BYTES)
 
-    def decode(self, ids: Column | str) -> Column:
-        """The text of an array of ids, and null for a null array. See ``PieceCodec.decode``."""
+def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
+    """Each row's ``doc_id``, and the ``text`` of its ``ids``, or null if those are. See ``PieceCodec.decode``."""
+    codec = WorkerCopy(encoded.sparkSession, PieceCodec(model_path))
 
-        def decoded(lists: pa.Array) -> pa.Array:
-            parts = slices_of_size(pc.list_value_length(lists).fill_null(0).to_numpy(), _IDS_DECODED_AT_ONCE)
-            return pa.concat_arrays([self._codec.get().decode(lists[part]) for part in parts])
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"doc_id": batch["doc_id"], "text": codec.get().decode(batch["ids"])})
 
-        return F.arrow_udf(decoded, "string")(ids)
+    typed = encoded.select(F.col("doc_id").cast("long"), F.col("ids").try_cast("array<int>"))
+    return typed.mapInArrow(decode, "doc_id long, text string")
 
 
 class PieceCodec:
@@ -91,6 +99,10 @@ class PieceCodec:
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """Control ids spell nothing. A null or foreign id spells as the unknown piece, and broken UTF-8 as U+FFFD."""
+        parts = slices_of_size(pc.list_value_length(lists).fill_null(0).to_numpy(), _IDS_DECODED_AT_ONCE)
+        return pa.concat_arrays([self._spell(lists[part]) for part in parts])
+
+    def _spell(self, lists: pa.Array) -> pa.Array:
         flat = lists.flatten().fill_null(-1).to_numpy()
         known = np.where((flat >= 0) & (flat < len(self._surfaces)), flat, self._unknown)
         ids = Ragged.from_lengths(known, pc.list_value_length(lists).fill_null(0).to_numpy())
