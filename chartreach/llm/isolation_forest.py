@@ -52,7 +52,7 @@ class IsolationForest:
                 value = points[rows, feature[node]]
                 gap = np.maximum(0, np.maximum(low[node] - value, value - high[node]))
                 still_going *= inner[node] * width[node] / (width[node] + gap)
-                node = 2 * node + (value > split[node])
+                node = 2 * node + (np.minimum(value, high[node]) > split[node])
         return total / len(self.trees)
 
     def anomaly_scores(self, points: np.ndarray) -> np.ndarray:

@@ -78,7 +78,7 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, sample_size: int
 
     good = examples.where("good").select(*STATISTICS)
     sample = bounded_sample(good, sample_size, good.count())
-    forest = IsolationForest.fit(rates(_as_arrays(sample)), resolution=RATE_RESOLUTION)
+    forest = IsolationForest.fit(rates(_as_arrays(sample)), points_per_tree=1024, resolution=RATE_RESOLUTION)
     return QualityModel(forest, choose_threshold(*_score_histograms(forest, examples)))
 
 
@@ -93,7 +93,7 @@ def rates(statistics: Statistics) -> np.ndarray:
     def rate(count: str, among: str) -> np.ndarray:
         return statistics[count] / np.maximum(statistics[among], 1)
 
-    per_word = ("n_symbols", "n_repeat_words", "n_upper_words", "n_letterless_words", "top_word_count")
+    per_word = ("n_symbols", "n_upper_words", "n_letterless_words", "n_echo_words", "n_repeat_pairs", "top_word_count")
     per_character = ("n_symbols", "n_letters")
     return np.column_stack(
         [

@@ -22,6 +22,8 @@ STATISTICS = {
     "n_letters": "letters",
     "n_upper_words": "words in capitals",
     "n_letterless_words": "words without a letter",
+    "n_echo_words": "words that equal the word before",
+    "n_repeat_pairs": "pairs of neighbouring words that equal an earlier pair",
     "top_word_count": "occurrences of the most frequent word",
 }
 
@@ -32,6 +34,7 @@ def rule_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     spellings = code_points(words.vocabulary)
     letters = spellings.sums(is_letter(spellings.values))
     lines, distinct_lines = _line_counts(texts)
+    pairs = _word_pairs(words.ids)
 
     def total(per_distinct_word: np.ndarray) -> np.ndarray:
         return words.ids.sums(per_distinct_word[words.ids.values])
@@ -46,6 +49,8 @@ def rule_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
         "n_letters": total(letters),
         "n_upper_words": total(pc.utf8_is_upper(words.vocabulary).to_numpy(zero_copy_only=False)),
         "n_letterless_words": total(letters == 0),
+        "n_echo_words": pairs.sums(pairs.values >> 32 == pairs.values & 0xFFFFFFFF),
+        "n_repeat_pairs": np.array([np.count_nonzero(~run_starts(np.sort(of_text))) for of_text in pairs], np.int64),
         "top_word_count": _top_word_counts(words.ids),
     }
 
@@ -55,6 +60,12 @@ def _line_counts(texts: pa.Array) -> np.ndarray:
     return np.array([(len(lines), len(set(lines))) for lines in with_words], np.int64).reshape(-1, 2).T.copy()
 
 
+def _word_pairs(words: Ragged) -> Ragged:
+    """Each word but a text's first, with the word before it in the upper 32 bits."""
+    paired = np.roll(words.values, 1).astype(np.int64) << 32 | words.values
+    return Ragged(paired, words.offsets).where(~run_starts(words.owners()))
+
+
 def _top_word_counts(words: Ragged) -> np.ndarray:
     owned = np.sort(words.owners() << 32 | words.values)
     firsts = np.flatnonzero(run_starts(owned))
