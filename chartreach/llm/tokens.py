@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,9 @@ MEMO_BYTES = 8 * 1024 * 1024
 _LIBRARY_CALL_BYTES = 16 * 1024
 # The first UTF-8 bytes that a white space character can have.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-_PROBE = "It's one of the  2024 tests, in a row:\n\n naïve ΟΔΟΣ (x) 'll . \t 中文 end "
+_IS_ASCII_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_MARK = np.isin(np.arange(256), list(b"\n" + string.punctuation.encode()))
+_PROBE = "a".join(string.punctuation) + " It's one of the  2024 tests, in a\nrow:\n\n naïve ΟΔΟΣ (x) 'll . \t 中文 end "
 
 
 def vocabulary_path(file_name: str, folder: str | None = None) -> str:
@@ -67,23 +71,22 @@ class WordMemo:
 class TextEncoder:
     """Gives whole texts the ids that the ``tokenizers`` library gives them with ``add_special_tokens=False``.
 
-    The spelling of a special token inside a text is ordinary text. Most tokenizers begin afresh at the space
-    before a word, and for them each distinct word is encoded once. Any other gets its texts uncut.
+    The spelling of a special token inside a text is ordinary text. Most tokenizers begin afresh before and
+    after each word, and for them each distinct word is encoded once. The tokenizer's own splitting of a probe
+    text shows whether it does; if not, it gets its texts uncut.
     """
 
-    def __init__(self, tokenizer_path: str):
+    def __init__(self, tokenizer_path: str, memo_bytes: int = MEMO_BYTES):
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = WordMemo()
-        probe = Ragged.from_strings(pa.array([_PROBE]))
-        by_words = WordMemo().encode(probe, _spaces_before_words(probe), self._encode_each)
-        self._cuts_at_words = by_words.values.tolist() == self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
+        self._memo = WordMemo(memo_bytes)
+        self._safe_cuts = [cuts for cuts in (_spaces_before_words, _marks_after_letters) if self._is_safe(cuts)]
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> Ragged:
         """A row of ids for each text, followed by ``end_id`` if there is one."""
         text = Ragged.from_strings(texts)
-        cuts = _spaces_before_words(text) if self._cuts_at_words else text.offsets
+        cuts = np.concatenate([text.offsets, *(find(text.values) for find in self._safe_cuts)])
         ids = self._memo.encode(text, cuts, self._encode_each)
         if end_id is None:
             return ids
@@ -94,6 +97,17 @@ class TextEncoder:
         for chunk in in_chunks(batches, ENCODING_CHUNK_BYTES):
             yield from zip(chunk["doc_id"].to_pylist(), self.encode(chunk["text"], end_id))
 
+    def _is_safe(self, find_cuts: Callable[[np.ndarray], np.ndarray]) -> bool:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def split(text: bytes) -> list[str]:
+            normalised = normalizer.normalize_str(text.decode()) if normalizer is not None else text.decode()
+            return [part for part, _ in splitter.pre_tokenize_str(normalised)]
+
+        probe = _PROBE.encode()
+        bounds = pairwise([0, *find_cuts(np.frombuffer(probe, np.uint8)), len(probe)])
+        return splitter is not None and [part for a, b in bounds for part in split(probe[a:b])] == split(probe)
+
     def _encode_each(self, words: pa.Array) -> Iterator[Ragged]:
         # Set here because pickling a tokenizer loses it.
         self._tokenizer.encode_special_tokens = True
@@ -104,6 +118,11 @@ class TextEncoder:
             yield Ragged.from_lengths(np.array(encoded.ids, TOKEN_ID), lengths)
 
 
-def _spaces_before_words(text: Ragged) -> np.ndarray:
-    spaces = np.flatnonzero(text.values[:-1] == 0x20)
-    return spaces[~_MAY_BEGIN_SPACE[text.values[spaces + 1]]]
+def _spaces_before_words(text: np.ndarray) -> np.ndarray:
+    spaces = np.flatnonzero(text[:-1] == 0x20)
+    return spaces[~_MAY_BEGIN_SPACE[text[spaces + 1]]]
+
+
+def _marks_after_letters(text: np.ndarray) -> np.ndarray:
+    before_marks = np.flatnonzero(_IS_MARK.take(text[1:]))
+    return before_marks[_IS_ASCII_LETTER[text[before_marks]]] + 1
