@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,18 +34,13 @@ class Cohort:
     The joined table pairs the cohort's chart rows of the year, from every region, with each complete
     catalogue row of their track. Tracks without such a row vanish, and a repeated id multiplies its rows.
     Most analyses need only ``tracks`` or ``totals``, which are found without building the table.
-
-    ``members``, a table of ``track_id`` values, fixes the cohort in advance instead of finding it in the charts.
     """
 
     charts: DataFrame
     features: DataFrame
     study: Study = DEFAULT_STUDY
-    members: DataFrame | None = None
 
     def keys(self) -> DataFrame:
-        if self.members is not None:
-            return self.members.select("track_id").distinct()
         return cohort_keys(self.charts, self.study)
 
     def joined_table(self) -> DataFrame:
@@ -63,25 +58,41 @@ class Cohort:
         sums: Mapping[str, Column],
         statistics: Mapping[str, Column] | None = None,
         catalogue: Mapping[str, Column] | None = None,
+        only: Column | None = None,
     ) -> DataFrame:
         """The joined table aggregated per ``track_id`` and ``by``, which names chart columns or ``month``.
 
         Each input is aggregated on its own, so neither a hot track nor a hot catalogue id reaches the join.
         ``sums`` are the counts and sums of chart rows, which a repeated id multiplies. ``statistics`` are the
         aggregates of chart rows that it leaves alone: extremes, means, population variances, distinct counts.
-        ``catalogue`` holds aggregates of that second kind on the track's catalogue rows.
+        ``catalogue`` holds aggregates of that second kind on the track's catalogue rows. ``only`` picks the raw
+        chart rows to count, which has no bearing on who is in the cohort.
         """
-        rows = typed_rows(filter_year(self.charts, self.study)).withColumn("month", F.trunc("chart_date", "month"))
-        totals = rows.groupBy("track_id", *by).agg(*_named(sums), *_named(statistics))
-        tracks = complete_features(self.features).groupBy("track_id")
-        tracks = tracks.agg(F.count("*").alias("_copies"), *_named(catalogue))
+        rows = filter_year(self.charts, self.study)
+        totals = chart_totals(rows if only is None else rows.where(only), by, {**sums, **(statistics or {})})
+        tracks = catalogue_totals(self.features, catalogue or {})
 
-        if self.members is None and set(by) - {"month"} == {"region"}:
+        if only is None and set(by) - {"month"} == {"region"}:
             joined = only_members(totals, self.study.in_origin()).join(tracks, "track_id")
         else:
             # Nothing limits a track's titles or lists, so its totals by them must not meet in one task.
             joined = join_in_lanes(totals, tracks.join(self.keys(), "track_id", "left_semi"), ["track_id"], by)
-        return joined.withColumns({name: F.col(name) * F.col("_copies") for name in sums}).drop("_copies")
+        return times_copies(joined, sums)
+
+
+def chart_totals(charts: DataFrame, by: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
+    rows = typed_rows(charts).withColumn("month", F.trunc("chart_date", "month"))
+    return rows.groupBy("track_id", *by).agg(*_named(aggregates))
+
+
+def catalogue_totals(features: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
+    """Aggregates of each track's complete rows, with their number for ``times_copies``."""
+    return complete_features(features).groupBy("track_id").agg(F.count("*").alias("_copies"), *_named(aggregates))
+
+
+def times_copies(totals: DataFrame, sums: Iterable[str]) -> DataFrame:
+    """On chart totals joined to ``catalogue_totals``: count every chart row once for each catalogue row."""
+    return totals.withColumns({name: F.col(name) * F.col("_copies") for name in sums}).drop("_copies")
 
 
 def cohort_keys(charts: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -139,20 +150,29 @@ def describe_tracks(tracks: Measured, features: DataFrame) -> Measured:
     return measure(complete_features(theirs), "described")
 
 
-def join_features(charts: DataFrame, described: Measured) -> DataFrame:
-    """Pair raw chart rows with every described catalogue row of their track, and type their date and streams."""
-    return join_lookup(typed_rows(charts), described, ["track_id"], spread_by=ROW_SPREAD).select(*JOINED_COLUMNS)
+def join_features(charts: DataFrame, described: Measured, track_rows: DataFrame | None = None) -> DataFrame:
+    """Pair raw chart rows with every described catalogue row of their track, and type their date and streams.
 
+    Pass ``count_track_rows`` if it is at hand, and a salted join need not read the charts to find the hot tracks.
+    """
+    joined = join_lookup(typed_rows(charts), described, ["track_id"], spread_by=ROW_SPREAD, key_counts=track_rows)
+    return joined.select(*JOINED_COLUMNS)
 
-def prepare_counts(charts: DataFrame, features: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """One row with the ``cohort_size`` and the number of ``joined_rows``, from counts per track."""
+
+def count_track_rows(charts: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Each ``track_id`` with its ``count`` of rows in the year, and whether it is a ``member`` of the cohort."""
     urls = filter_year(charts, study).groupBy("url")
-    urls = urls.agg(F.count("*").alias("rows"), F.count_if(study.in_origin()).alias("origin_rows"))
+    urls = urls.agg(F.count("*").alias("count"), F.count_if(study.in_origin()).alias("origin_rows"))
     tracks = urls.groupBy(extract_track_id().alias("track_id"))
-    members = tracks.agg(F.sum("rows").alias("rows"), (F.sum("origin_rows") > 0).alias("member")).where("member")
+    return tracks.agg(F.sum("count").alias("count"), (F.sum("origin_rows") > 0).alias("member"))
+
+
+def prepare_counts(charts: DataFrame, features: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """One row with the ``cohort_size`` and the number of ``joined_rows``, from counts per track."""
+    members = count_track_rows(charts, study).where("member")
     return members.join(catalogue_coverage(features), "track_id", "left").agg(
         F.count("*").alias("cohort_size"),
-        F.zeroifnull(F.sum(F.col("rows") * F.col("complete_copies"))).alias("joined_rows"),
+        F.zeroifnull(F.sum(F.col("count") * F.col("complete_copies"))).alias("joined_rows"),
     )
 
 
@@ -165,5 +185,5 @@ def one_row_per_track(cohort: Cohort) -> DataFrame:
     return firsts.join(cohort.tracks(), "track_id").select("track_id", *described, *STYLE_VALUES)
 
 
-def _named(aggregates: Mapping[str, Column] | None) -> list[Column]:
-    return [value.alias(name) for name, value in (aggregates or {}).items()]
+def _named(aggregates: Mapping[str, Column]) -> list[Column]:
+    return [value.alias(name) for name, value in aggregates.items()]

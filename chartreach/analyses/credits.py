@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartreach.analyses.audio import is_complete
 from chartreach.analyses.entries import has_track, with_values
-from chartreach.functions.parsing import extract_artist_ids
+from chartreach.functions.parsing import extract_artist_ids, extract_artist_names
 from chartreach.functions.statistics import sum_where
 from chartreach.functions.text import is_worldwide, normalize_text
 from chartreach.operators.graphs import connected_components, group_memberships, nearest_sources, neighbour_counts
-from chartreach.operators.joins import join_in_lanes
+from chartreach.operators.joins import join_in_lanes, join_lookup
+from chartreach.operators.projection import compute_once
 from chartreach.parallelism import run_together
 from chartreach.sources.scratch import materialize
 from chartreach.study import DEFAULT_STUDY, Study
@@ -41,7 +43,7 @@ def artist_reach(presence: DataFrame, features: DataFrame, study: Study = DEFAUL
 
 def artist_collaboration_hops(features: DataFrame, cohort_keys: DataFrame) -> DataFrame:
     """How many shared credits separate each catalogue artist from the nearest artist of the cohort."""
-    lists = features.select(F.col("id").alias("track_id"), extract_artist_ids().alias("artists"))
+    lists = features.select(F.col("id").alias("track_id"), F.sort_array(extract_artist_ids()).alias("artists"))
     credits = materialize(lists.distinct(), "credits")
     artist = F.explode("artists").alias("node")
     memberships = group_memberships(credits, "artists")
@@ -83,3 +85,57 @@ def song_version_groups(charts: DataFrame) -> DataFrame:
         F.coalesce("component", "track_id").alias("song_id"),
         F.coalesce("size", F.lit(1)).alias("version_count"),
     )
+
+
+def artist_mentions(features: DataFrame) -> DataFrame:
+    """One row per catalogue row and artist id, with the ``position`` from 1 and the ``artist_name`` in that place.
+
+    A row whose names and ids are not equally many names nobody.
+    """
+    identified = features.where(F.col("id").isNotNull())
+    lists = compute_once(identified, ids=extract_artist_ids(), names=extract_artist_names())
+    names = F.when(F.size("names") == F.size("ids"), F.col("names")).otherwise(F.array())
+    paired = lists.withColumn("names", names).select("id", F.posexplode(F.arrays_zip("ids", "names")))
+    mentions = paired.selectExpr("id", "col.ids", "pos + 1", "col.names")
+    return mentions.toDF("track_id", "artist_id", "position", "artist_name")
+
+
+def credit_table(mentions: DataFrame) -> DataFrame:
+    """One row per track and artist, with the artist's least ``position``."""
+    return mentions.groupBy("track_id", "artist_id").agg(F.min("position").alias("position"))
+
+
+def artist_table(mentions: DataFrame, credits: DataFrame) -> DataFrame:
+    """One row per artist: the number of ``artist_tracks``, and the most used name, or of several the least."""
+    uses = mentions.where(F.col("artist_name").isNotNull()).groupBy("artist_id", "artist_name").count()
+    names = uses.groupBy("artist_id").agg(F.expr("min_by(artist_name, struct(-count, artist_name)) AS artist_name"))
+    return credits.groupBy("artist_id").agg(F.count("*").alias("artist_tracks")).join(names, "artist_id", "left")
+
+
+def match_lost_tracks(charts: DataFrame, features: DataFrame, min_similarity: float = 0.5) -> DataFrame:
+    """For each charted track without audio values: the catalogue track of the same artists with the nearest title.
+
+    ``similarity`` is 1 minus the edit distance over the longer length, ignoring case and outer spaces, and
+    ``candidates`` counts the tracks that reach ``min_similarity``. Ties go to the least id. Only distinct
+    spellings are compared, a prolific artist's are spread over tasks, and lengths rule out what they can first.
+    """
+    complete = features.where(is_complete()).withColumn("artist", F.array_join(extract_artist_names(), ", "))
+    catalogue = complete.select("id", *(normalize_text(name).alias(name) for name in ("name", "artist")))
+    catalogue = materialize(catalogue.distinct(), "catalogue")
+
+    spellings = with_values(charts.select("url", "title", "artist").distinct(), "track_id").where(has_track())
+    charted = spellings.select("track_id", *(normalize_text(name).alias(name) for name in ("title", "artist")))
+    lost = materialize(charted.join(catalogue, F.col("track_id") == F.col("id"), "left_anti").distinct(), "lost")
+
+    named, titled = catalogue.where("name != '' AND artist != ''"), lost.where("title != '' AND artist != ''")
+    lengths = (F.length("title"), F.length("name"))
+    longer = F.greatest(*lengths)
+    pairs = join_lookup(named, titled, ["artist"], spread_by=["id"]).where(F.least(*lengths) >= min_similarity * longer)
+    scored = compute_once(pairs, similarity=1 - F.levenshtein("title", "name") / longer)
+    matches = scored.where(F.col("similarity") >= min_similarity).groupBy("track_id")
+    best = matches.agg(
+        F.count_distinct("id").alias("candidates"),
+        F.expr("min_by(id, struct(-similarity, id)) AS matched_id"),
+        F.max("similarity").alias("similarity"),
+    )
+    return lost.select("track_id").distinct().join(best, "track_id", "left").fillna({"candidates": 0})

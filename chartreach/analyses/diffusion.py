@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartreach.analyses.cohort import only_members
-from chartreach.analyses.entries import first_days, with_values
+from chartreach.analyses.cohort import is_member, only_members
+from chartreach.analyses.entries import filter_year, first_days, has_track, positive_streams, with_values
 from chartreach.functions.statistics import clamp, sum_where
+from chartreach.functions.text import is_worldwide
 from chartreach.operators.cooccurrence import cross_products, precedence_counts, with_own_totals
+from chartreach.operators.effects import additive_residuals
 from chartreach.operators.graphs import pagerank
 from chartreach.operators.itemsets import frequent_itemsets
 from chartreach.operators.ranking import holds_median
@@ -74,3 +76,19 @@ def frequent_region_sets(
     baskets = presence.where(~study.in_origin()).groupBy("track_id").agg(F.collect_list("region").alias("regions"))
     sets = frequent_itemsets(baskets, "track_id", "regions", max_size, min_share, min_count=2)
     return sets.withColumnsRenamed({"items": "regions", "count": "track_count"})
+
+
+def track_market_lift(charts: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Each track's mean streams in each country in the year, and their ``lift`` over the expected ones.
+
+    The expectation is a track's popularity times a market's size, both fitted to the logarithms of the means.
+    """
+    stays = with_values(filter_year(charts, study), "track_id", "day", "streams").where(has_track())
+    played = F.when(F.col("day").isNotNull(), positive_streams())
+    means = stays.groupBy("track_id", "region").agg(F.avg(played).alias("avg_streams"))
+    marked = means.select("track_id", "region", is_member(study.in_origin()).alias("in_cohort"), "avg_streams")
+    cells = materialize(marked.where(F.col("avg_streams").isNotNull() & ~is_worldwide()), "cells")
+
+    fitted = additive_residuals(cells.withColumn("level", F.log("avg_streams")), "track_id", "region", "level")
+    lift = F.exp("residual")
+    return fitted.select(*cells.columns, (F.col("avg_streams") / lift).alias("expected_streams"), lift.alias("lift"))

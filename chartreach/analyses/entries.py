@@ -12,6 +12,8 @@ from chartreach.study import Study
 
 # The columns whose values part the rows of one hot track in a salted join.
 ROW_SPREAD = ("chart_date", "region")
+# What a correction names a chart row by.
+CHART_KEY = ("day", "region", "chart", "track_id")
 
 _READINGS = {"track_id": extract_track_id, "day": parse_date, "rank": parse_rank, "streams": parse_streams}
 
@@ -31,6 +33,10 @@ def has_track() -> Column:
     return F.col("track_id") != ""
 
 
+def has_chart_key() -> Column:
+    return F.col("day").isNotNull() & F.col("region").isNotNull() & F.col("chart").isNotNull() & has_track()
+
+
 def was_streamed() -> Column:
     return F.col("streams") > 0
 

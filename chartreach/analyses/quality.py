@@ -97,22 +97,27 @@ def tracks_missing_features(charts: DataFrame, features: DataFrame, study: Study
     return covered.select("track_id", reason, "lost_rows", "region_count", "lost_streams").dropna(subset="reason")
 
 
+def pair_results(first: DataFrame, second: DataFrame, first_value: str, second_value: str) -> DataFrame:
+    """Two sets of answers in long form side by side. ``first_only`` and ``second_only`` mark the unmatched numbers."""
+    sides = first.withColumn("is_first", F.lit(True)).unionByName(second.withColumn("is_first", F.lit(False)))
+    is_first = F.col("is_first")
+    return sides.groupBy(*MEASURE_KEY).agg(
+        F.max(F.when(is_first, F.col("value"))).alias(first_value),
+        F.max(F.when(~is_first, F.col("value"))).alias(second_value),
+        F.bool_and(is_first).alias("first_only"),
+        F.bool_and(~is_first).alias("second_only"),
+    )
+
+
 def reconcile_results(from_table: DataFrame, from_view: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """Compare, number by number, the answers from the joined table with those from the catalog view."""
     from_table = from_table.replace("dance", "danceability", "measure")
-    sides = from_table.withColumn("is_table", F.lit(True)).unionByName(from_view.withColumn("is_table", F.lit(False)))
-    is_table = F.col("is_table")
-    paired = sides.groupBy(*MEASURE_KEY).agg(
-        F.max(F.when(is_table, F.col("value"))).alias("table_value"),
-        F.max(F.when(~is_table, F.col("value"))).alias("view_value"),
-        F.bool_and(is_table).alias("table_only"),
-        F.bool_and(~is_table).alias("view_only"),
-    )
+    paired = pair_results(from_table, from_view, "table_value", "view_value")
     table, view = F.col("table_value"), F.col("view_value")
     close = F.abs(table - view) <= tolerance * F.greatest(F.lit(1.0), F.abs(table), F.abs(view))
     status = (
-        F.when(F.col("table_only"), "table_only")
-        .when(F.col("view_only"), "view_only")
+        F.when(F.col("first_only"), "table_only")
+        .when(F.col("second_only"), "view_only")
         .when(table.eqNullSafe(view) | close, "same")
         .otherwise("differs")
     )

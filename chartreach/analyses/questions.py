@@ -58,18 +58,17 @@ def feature_profile(cohort: Cohort) -> DataFrame:
     return _busiest_first(regional_means(cohort, PROFILE_VALUES).withColumnsRenamed(STREAM_PREDICTORS))
 
 
-def stay_moments(cohort: Cohort) -> DataFrame:
-    """Per track and region: ``cnt`` rows, of which ``measured`` have streams, and the moments of streams and audio.
+def stay_aggregates() -> tuple[dict[str, Column], dict[str, Column], dict[str, Column]]:
+    """Per track and region: ``cnt`` rows, of which ``measured`` have streams; the moments of streams; those of audio.
 
     Within a stay every chart row meets every catalogue row, so streams and audio covary only between stays.
     """
     counts = {"cnt": F.count("*"), "measured": F.count("streams")}
-    of_audio = moments([(name, name) for name in STREAM_PREDICTORS])
-    return cohort.totals(["region"], counts, moments([("streams", "streams")]), of_audio)
+    return counts, moments([("streams", "streams")]), moments([(name, name) for name in STREAM_PREDICTORS])
 
 
 def regional_moments(stays: DataFrame, totals: Sequence[str] = ("cnt",)) -> DataFrame:
-    """Pool ``stay_moments`` by region, and add up the columns named in ``totals``."""
+    """Pool the ``stay_aggregates`` by region, and add up the columns named in ``totals``."""
     pairs = [("streams", "streams"), *((other, name) for name in STREAM_PREDICTORS for other in ("streams", name))]
     return pool_moments(stays, ["region"], "measured", pairs, "track_id", {name: F.sum(name) for name in totals})
 
@@ -84,7 +83,7 @@ def stream_correlation(cohort: Cohort, min_rows: int = MIN_REGION_ROWS) -> DataF
 
     Rows without streams count towards ``cnt`` and ``min_rows``, but not towards the correlations.
     """
-    regions = regional_moments(stay_moments(cohort)).where(F.col("cnt") >= min_rows)
+    regions = regional_moments(cohort.totals(["region"], *stay_aggregates())).where(F.col("cnt") >= min_rows)
     return _busiest_first(regions.select("region", *stream_correlations(), "cnt"))
 
 
@@ -98,7 +97,7 @@ def stream_concentration(cohort: Cohort, min_regions: int = WIDE_REGIONS) -> Dat
         "avg_streams": mean("streams"),
         "variance": variance("streams"),
     }
-    tracks = cohort.totals(["title"], {"measured": F.count("streams")}, statistics)
+    tracks = cohort.totals(["title"], {"measured": F.count("streams")}, statistics, only=F.col("streams").isNotNull())
     sample_deviation = F.sqrt(F.col("variance") * F.try_divide("measured", F.col("measured") - 1))
     return (
         tracks.where(F.col("country_count") >= min_regions)

@@ -5,13 +5,16 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartreach.analyses.audio import complete_features, own_audio
-from chartreach.analyses.entries import with_values
+from chartreach.analyses.entries import CHART_KEY, dated_rows, has_chart_key, with_values
+from chartreach.functions.dates import month_key, utc_date
+from chartreach.operators.joins import join_lookup
 from chartreach.schemas import AUDIO_VALUES, CHART_COLUMNS
 from chartreach.sources.monthly import MONTH, clean_dates
+from chartreach.sources.scratch import materialize
 
 
 def reexport_changes(charts: DataFrame, reexport: DataFrame) -> DataFrame:
@@ -63,3 +66,42 @@ def remeasurement_drift(features: DataFrame, updates: DataFrame) -> DataFrame:
         F.avg(F.abs("change")).alias("mean_abs_change"),
         F.max(F.abs("change")).alias("max_abs_change"),
     )
+
+
+def revision_history(charts: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each region's monthly ``row_count`` and ``total_streams`` as known on each UTC day that corrected them.
+
+    No past state is ever built. A day's last message for a chart row changes the totals by its difference from
+    what it replaces, and running sums of those differences give every state. Windows see one row per day.
+    """
+    accepted = with_values(updates, "day", "track_id", "streams").where(has_chart_key())
+    messages = accepted.select(*CHART_KEY, "received_at", "update_id", "streams").distinct()
+    versions = messages.groupBy(*CHART_KEY, utc_date("received_at").alias("received_day")).agg(
+        F.count("*").alias("updates"),
+        F.lit(1).cast("long").alias("rows"),
+        F.zeroifnull(F.max(F.struct("received_at", "update_id", "streams"))["streams"]).alias("streams"),
+    )
+    versions = materialize(versions.withColumns({MONTH: month_key("day"), "entry": F.struct(*CHART_KEY)}), "versions")
+
+    # Rows that no message names have no entry, and are totalled by region and month alone.
+    corrected = versions.select(*CHART_KEY, "entry").distinct()
+    rows = join_lookup(dated_rows(charts, "track_id", "streams"), corrected, CHART_KEY, "left", ["streams"])
+    exported = rows.groupBy("region", month_key("day").alias(MONTH), "entry")
+    exported = exported.agg(F.count("*").alias("rows"), F.zeroifnull(F.sum("streams")).alias("streams"))
+
+    of_entry = Window.partitionBy("region", MONTH, "entry").orderBy("received_day")
+    changes = {name: F.col(name) - F.lag(name, default=0).over(of_entry) for name in ("rows", "streams")}
+    steps = versions.unionByName(exported, allowMissingColumns=True).withColumns(changes)
+    days = steps.groupBy("region", MONTH, "received_day")
+    days = days.agg(*(F.sum(name).alias(name) for name in ("updates", "rows", "streams")))
+    so_far = Window.partitionBy("region", MONTH).orderBy("received_day")
+    history = days.select(
+        "region",
+        MONTH,
+        "received_day",
+        "updates",
+        F.sum("rows").over(so_far).alias("row_count"),
+        F.sum("streams").over(so_far).alias("total_streams"),
+        F.col("streams").alias("streams_change"),
+    )
+    return history.where(F.col("received_day").isNotNull())

@@ -7,21 +7,22 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chartreach.analyses.cohort import cohort_keys
 from chartreach.plans.full_run import STAGE_NAMES, StudyRun
-from chartreach.plans.intake import take_in_deliveries
-from chartreach.plans.merging import MaintainedStudy
+from chartreach.plans.intake import ingest_export, register_deliveries, take_in_folder
+from chartreach.plans.maintenance import MaintainedStudy
 from chartreach.plans.validation import validate_raw_tables
 from chartreach.queries import available_queries
 from chartreach.schemas import TABLES
 from chartreach.session import build_session
-from chartreach.sources.deliveries import list_deliveries
+from chartreach.sources.exports import read_input
 from chartreach.sources.filesystem import InputError, require_apart
 from chartreach.sources.monthly import split_by_month
-from chartreach.sources.tables import read_input, small_table, write_output
+from chartreach.sources.tables import is_parquet, small_table, write_output
 from chartreach.streaming.charts import ChartSpans, MonthSplit, WeeklyStreams, WideReachAlerts
 from chartreach.streaming.cohort import CohortJoin, RegionStatistics
 from chartreach.streaming.feeds import ChartUpsert, FeedLateness, StyleScoring
@@ -66,26 +67,33 @@ def validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return validate_raw_tables(spark, args.charts, args.features, args.output)
 
 
-def split(spark: SparkSession, args: argparse.Namespace) -> None:
+def split(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Load a chart export into a monthly archive, replacing the months it covers."""
+    if not is_parquet(args.charts):
+        return ingest_export(spark, args.charts, args.output)
     require_apart(spark, [args.charts], [args.output])
-    split_by_month(_read(spark, args, "charts"), args.output)
+    return split_by_month(_read(spark, args, "charts"), args.output)
 
 
 def intake(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load a folder of delivered chart files, set their bad records aside and report on each file."""
-    require_apart(spark, [args.input], [args.output])
-    return take_in_deliveries(list_deliveries(spark, args.input), args.output)
+    return take_in_folder(spark, args.input, args.output)
+
+
+def register(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Register a folder of chart files in the catalog where it lies, and report what it covers."""
+    return register_deliveries(spark, args.input, args.database, args.output)
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the charts, the catalogue and the joined table in a form that takes corrections."""
     tables = MaintainedStudy(spark, args.output, _study(args))
-    tables.load(_read(spark, args, "charts"), _read(spark, args, "features"))
+    tables.store.load(_read(spark, args, "charts"), _read(spark, args, "features"), args.afresh)
+    tables.catch_up()
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Apply one or both correction feeds to the tables that load has stored."""
+    """Apply any correction feeds to the tables that load has stored, and set up or update one study on them."""
     feeds = (
         _read(spark, args, feed) if getattr(args, feed) else small_table(spark, [], TABLES[feed])
         for feed in ("chart_updates", "feature_updates")
@@ -127,11 +135,14 @@ def build_parser() -> argparse.ArgumentParser:
     add(validate, ["charts", "features", "output"])
     add(split, ["charts", "output"])
     add(intake, ["input", "output"])
-    add(load, ["charts", "features", "output"], study=True)
+    add(register, ["input", "output"]).add_argument("--database", required=True, help="made in the output if missing")
+    loading = add(load, ["charts", "features", "output"], study=True)
+    loading.add_argument("--afresh", action="store_true", help="replace stored tables, and drop their corrections")
     add(refresh, ["output"], ["chart-updates", "feature-updates"], study=True)
     streaming = add(stream, ["input", "output"], ["features", "charts", "model"], study=True)
     streaming.add_argument("job", choices=STREAM_JOBS)
     streaming.add_argument("--interval", help="keep looking for files, as in '1 minute'; default: stop when done")
+    streaming.add_argument("--expire-after", type=float, metavar="SECONDS", help="remove this run's superseded files")
     add(query, ["data"], ["output"]).add_argument("name", choices=available_queries(), metavar="name")
     return parser
 
@@ -180,12 +191,13 @@ def _read(spark: SparkSession, args: argparse.Namespace, table: str) -> DataFram
 
 
 def _stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
-    job = STREAM_JOBS[args.job]
-    if job is CohortJoin:
-        return job(spark, args.output, _read(spark, args, "features"), _study(args))
-    if job is RegionStatistics:
+    kind = STREAM_JOBS[args.job]
+    job = partial(kind, spark, args.output, expire_after=args.expire_after)
+    if kind is CohortJoin:
+        return job(_read(spark, args, "features"), _study(args))
+    if kind is RegionStatistics:
         cohort = cohort_keys(_read(spark, args, "charts"), _study(args))
-        return job(spark, args.output, _read(spark, args, "features"), cohort, _study(args))
-    if job is StyleScoring:
-        return job(spark, args.output, _path(args, "model"))
-    return job(spark, args.output)
+        return job(_read(spark, args, "features"), cohort, _study(args))
+    if kind is StyleScoring:
+        return job(_path(args, "model"))
+    return job()

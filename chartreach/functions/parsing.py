@@ -15,10 +15,15 @@ def extract_track_id(column: str = "url") -> Column:
 
 
 def extract_artist_ids(column: str = "artist_ids") -> Column:
-    """The distinct ids of a list written as ``['a1', 'b2']``, sorted."""
+    """The distinct ids of a list written as ``['a1', 'b2']``, in the order of their first appearance."""
     return F.expr(sql.artist_ids(identifier(column)))
 
 
+def extract_artist_names(column: str = "artists") -> Column:
+    """The texts between matching single or double quotes, from left to right and as written."""
+    return F.expr(sql.artist_names(identifier(column)))
+
+
 def parse_date(column: str = "chart_date") -> Column:
     """A real date written exactly as ``yyyy-MM-dd``."""
     return F.expr(sql.date(identifier(column)))

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 # The text formats of the raw exports. Alnum is the ASCII letters and digits, and matches faster than ranges.
 TRACK_ID_PATTERN = r"/track/(\p{Alnum}+)"
 ARTIST_ID_PATTERN = r"'(\p{Alnum}+)'"
+ARTIST_NAME_PATTERN = r"""(?s)(['"])(.*?)\1"""
 DAY_PATTERN = r"\A(?!0000)\d\d\d\d-\d\d-\d\d\z"
 LOOSE_DAY_PATTERN = r"\A(?!0000)\d{4}([-/])\d\d?\1\d\d?(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 WHOLE_NUMBER_PATTERN = r"\A *[+-]?\d+(?:\.\d*)? *\z"
@@ -40,7 +41,11 @@ def track_id(url: str) -> str:
 
 
 def artist_ids(text: str) -> str:
-    return f"sort_array(array_distinct(regexp_extract_all({text}, {literal(ARTIST_ID_PATTERN)}, 1)))"
+    return f"array_distinct(regexp_extract_all({text}, {literal(ARTIST_ID_PATTERN)}, 1))"
+
+
+def artist_names(text: str) -> str:
+    return f"regexp_extract_all({text}, {literal(ARTIST_NAME_PATTERN)}, 2)"
 
 
 def date(text: str) -> str:

@@ -5,16 +5,18 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartreach.operators.joins import join_in_lanes, join_lookup
 from chartreach.sources.scratch import Measured, materialize, measure
-from chartreach.sources.tables import small_table
 
-# PageRank is solved as a linear system up to this many nodes, and iterated beyond.
-MAX_DENSE_NODES = 500
+# A group of up to this many nodes may be opened once for each of them.
+SMALL_GROUP = 16
+# A search keeps its finished levels in no more than about this many tables.
+MAX_LEVEL_TABLES = 8
+# PageRank takes this many steps for each time that it stores the scores.
+STEPS_PER_PASS = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -70,88 +72,116 @@ def group_memberships(groups: DataFrame, members: str) -> DataFrame:
     return materialize(numbered.select("group", "size", F.explode(members).alias("node")), "memberships")
 
 
-def neighbour_counts(memberships: DataFrame) -> DataFrame:
+def neighbour_counts(memberships: DataFrame, small_group: int = SMALL_GROUP) -> DataFrame:
     """Each ``node``'s number of distinct ``neighbours``.
 
-    A node's largest group is counted by its size. Only its other groups are opened, for the members that
-    the largest one lacks, so one huge group costs no more than its length.
+    Nodes that belong to the same large groups are of one kind, and whom they meet there is counted once for the
+    kind: its largest group by its size, and its other groups for the kinds that the largest lacks. So huge groups
+    cost their length even where they overlap. Small groups then add the few nodes that no large one shares.
     """
-    largest = memberships.groupBy("node").agg(F.max(F.struct("size", "group")).alias("largest"))
-    homes = measure(largest.selectExpr("node", "largest.group AS home", "largest.size AS home_size"), "homes")
-    others = join_lookup(memberships, homes, ["node"], spread_by=["group"]).where(F.col("group") != F.col("home"))
-
-    members = memberships.select("group", F.col("node").alias("member"))
-    met = others.join(members, "group").select("node", "home", "member").distinct()
-    beyond_home = met.join(members.withColumnRenamed("group", "home"), ["home", "member"], "left_anti")
-    return homes.rows.join(beyond_home.groupBy("node").count(), "node", "left").select(
-        "node", (F.col("home_size") - 1 + F.zeroifnull("count")).alias("neighbours")
-    )
+    large, small = memberships.where(F.col("size") > small_group), memberships.where(F.col("size") <= small_group)
+    # 128 bits stand for a node's set of large groups.
+    kind = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "group")).alias(half) for half in ("high", "low")))
+    kinds = large.groupBy("node").agg(kind.alias("kind"), F.max(F.struct("size", "group")).alias("home"))
+    kinds = measure(kinds.selectExpr("node", "kind", "home.group AS home", "home.size AS home_size"), "kinds")
+    in_groups = join_lookup(large, kinds, ["node"], spread_by=["group"]).groupBy("group", "kind", "home").count()
+    in_groups = materialize(in_groups, "kinds")
+
+    others = in_groups.selectExpr("group", "kind AS other_kind", "count")
+    at_home = others.selectExpr("group AS home", "other_kind")
+    met = join_in_lanes(in_groups.where("group != home").drop("count"), others, ["group"], ["kind"]).drop("group")
+    away = materialize(met.distinct().join(at_home, ["home", "other_kind"], "left_anti"), "kinds")
+    met_away = away.groupBy("kind").agg(F.sum("count").alias("away"))
+    reach = join_in_lanes(kinds.rows, met_away, ["kind"], ["node"], "left")
+    in_large = reach.select("node", (F.col("home_size") - 1 + F.zeroifnull("away")).alias("count"))
+
+    tagged = join_lookup(small, kinds, ["node"], "left", ["group"]).select("group", "node", "kind", "home")
+    pairs = tagged.join(tagged.selectExpr("group", "node AS other", "kind AS other_kind"), "group")
+    pairs = pairs.where("node != other").drop("group").distinct()
+    both_in_large = F.col("kind").isNotNull() & F.col("other_kind").isNotNull()
+    not_met = pairs.where(both_in_large).join(at_home, ["home", "other_kind"], "left_anti")
+    not_met = not_met.join(away, ["kind", "other_kind"], "left_anti").unionByName(pairs.where(~both_in_large))
+    return in_large.union(not_met.select("node", F.lit(1))).groupBy("node").agg(F.sum("count").alias("neighbours"))
 
 
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """For each ``node`` that a source can reach: the least ``hops``, and the least ``source`` that near.
 
     A breadth-first search from all sources at once, with no limit on depth. The neighbours of a level lie
-    in that level, the one before or the next, so older levels need not be read again.
+    in that level, the one before or the next, so older levels need not be read again. Groups that have been
+    crossed are dropped whenever the depth has doubled.
     """
-    start = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")).distinct()
-    levels = [measure(start, "level")]
-    while levels[-1].count:
-        hops = len(levels)
-        touching = join_lookup(memberships, levels[-1], ["node"], spread_by=["group"])
+    frontier = measure(sources.selectExpr("node", "0 AS hops", "node AS source").distinct(), "level")
+    recent, finished, hops = [frontier.rows], [frontier], 0
+    while frontier.count:
+        hops += 1
+        touching = join_lookup(memberships, frontier, ["node"], spread_by=["group"])
         crossed = touching.groupBy("group").agg(F.min("source").alias("source"))
-        reached = memberships.join(crossed, "group").select("node", F.lit(hops).alias("hops"), "source")
-        with_known = reduce(DataFrame.unionByName, (level.rows for level in levels[-2:]), reached)
-        nearest = with_known.groupBy("node").agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
-        levels.append(measure(nearest.where(F.col("hops") == hops), "level"))
-    return reduce(DataFrame.unionByName, (level.rows for level in levels))
-
-
-def pagerank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    max_dense_nodes: int = MAX_DENSE_NODES,
-) -> DataFrame:
-    """Each ``node``'s weighted PageRank ``score``. Scores add up to 1.
+        reached = join_in_lanes(memberships, crossed, ["group"], ["node"]).selectExpr("node", f"{hops} hops", "source")
+        nearest = reduce(DataFrame.union, recent, reached).groupBy("node")
+        nearest = nearest.agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
+        frontier = measure(nearest.where(F.col("hops") == hops), "level")
+        if frontier.count and hops > 1 and hops.bit_count() == 1:
+            memberships = _without_groups_of(memberships, _stacked(finished))
+        recent, finished = [recent[-1], frontier.rows], _folded([*finished, frontier])
+    return _stacked(finished)
+
+
+def _without_groups_of(memberships: DataFrame, nodes: DataFrame) -> DataFrame:
+    crossed = memberships.join(nodes, "node", "left_semi").select("group").distinct()
+    return materialize(join_in_lanes(memberships, crossed, ["group"], ["node"], "left_anti"), "memberships")
+
+
+def _stacked(tables: list[Measured]) -> DataFrame:
+    return reduce(DataFrame.union, (table.rows for table in tables))
+
+
+def _folded(tables: list[Measured]) -> list[Measured]:
+    """If there are too many tables, store the smaller half of them as one."""
+    if len(tables) <= MAX_LEVEL_TABLES:
+        return tables
+    by_size, half = sorted(tables, key=lambda table: table.count), len(tables) // 2 + 1
+    return [measure(_stacked(by_size[:half]), "levels"), *by_size[half:]]
+
+
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+    """Each ``node``'s weighted PageRank ``score``, by power iteration. Scores add up to 1.
 
     ``edges`` has one row per ``source`` and ``target``, with a positive ``weight``. From a node without
     edges the walker jumps to any node. Both inputs are read several times, so pass stored tables.
+
+    Jumps go through one extra node that leads to all others. That leaves the proportions between the real nodes
+    as they are, and makes a step a plain join and sum, with no total to fetch between steps.
     """
     count = nodes.count()
-    if count == 0:
-        return nodes.select("node", F.lit(0.0).alias("score"))
-    if count <= max_dense_nodes:
-        return _solve_pagerank(nodes, edges, damping)
-    return _iterate_pagerank(nodes, edges, count, damping, tolerance)
-
-
-def _solve_pagerank(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    index = {node: number for number, node in enumerate(sorted(row["node"] for row in nodes.collect()))}
-    count = len(index)
-    weights = np.zeros((count, count))
-    for source, target, weight in edges.select("source", "target", "weight").collect():
-        weights[index[source], index[target]] = weight
-    weights[weights.sum(axis=1) == 0] = 1.0
-    steps = weights / weights.sum(axis=1, keepdims=True)
-    scores = np.linalg.solve(np.eye(count) - damping * steps.T, np.full(count, (1 - damping) / count))
-    layout = f"node {nodes.schema['node'].dataType.simpleString()}, score double"
-    return small_table(nodes.sparkSession, zip(index, scores.tolist()), layout)
-
-
-def _iterate_pagerank(nodes: DataFrame, edges: DataFrame, count: int, damping: float, tolerance: float) -> DataFrame:
+    steps = materialize(_walk_steps(nodes, edges, count, damping), "steps")
+    scores = nodes.select(F.struct("node").alias("state"), F.lit(1 / max(count, 1)).alias("score"))
+    is_real, total, change = F.col("state.node").isNotNull(), 1.0, 0.0 if edges.isEmpty() else math.inf
+    while change > tolerance:
+        moved = scores
+        for _ in range(STEPS_PER_PASS):
+            inflow = join_in_lanes(steps, moved, ["state"], ["next"]).groupBy(F.col("next").alias("state"))
+            moved = inflow.agg(F.sum(F.col("score") * F.col("chance")).alias("score"))
+        stored = materialize(moved.join(scores.toDF("state", "before"), "state", "left"), "scores")
+        previous_total, total = total, stored.where(is_real).agg(F.sum("score")).first()[0]
+        difference = F.abs(F.col("score") / total - F.col("before") / previous_total)
+        scores, change = stored.drop("before"), stored.where(is_real).agg(F.sum(difference)).first()[0]
+    return scores.where(is_real).select("state.node", (F.col("score") / total).alias("score"))
+
+
+def _walk_steps(nodes: DataFrame, edges: DataFrame, count: int, damping: float) -> DataFrame:
+    """The ``chance`` of going from a ``state`` to the ``next``. A state holds a node, or null for the extra one."""
+
+    def steps(rows: DataFrame, source: Column | str, target: Column | str, chance: Column) -> DataFrame:
+        named = rows.select(source, target, chance).toDF("source", "target", "chance")
+        return named.selectExpr("struct(source AS node) AS state", "struct(target AS node) AS next", "chance")
+
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    steps = join_lookup(edges, outgoing, ["source"], spread_by=["target"]).select(
-        F.col("source").alias("node"), "target", (damping * F.col("weight") / F.col("total")).alias("share")
+    weighted = join_in_lanes(edges, outgoing, ["source"], ["target"])
+    with_totals = nodes.join(outgoing.withColumnRenamed("source", "node"), "node", "left")
+    extra = F.lit(None).cast(nodes.schema["node"].dataType)
+    return (
+        steps(weighted, "source", "target", damping * F.col("weight") / F.col("total"))
+        .union(steps(with_totals, "node", extra, F.when(F.col("total").isNull(), 1.0).otherwise(1 - damping)))
+        .union(steps(nodes, extra, "node", F.lit(1 / max(count, 1))))
     )
-    steps = materialize(steps, "steps")
-    scores, change = nodes.select("node", F.lit(1 / count).alias("score")), math.inf
-    while change > tolerance:
-        moved = join_lookup(steps, scores, ["node"], spread_by=["target"]).groupBy(F.col("target").alias("node"))
-        inflow = moved.agg(F.sum(F.col("score") * F.col("share")).alias("inflow"))
-        state = materialize(scores.join(inflow, "node", "left").fillna({"inflow": 0.0}), "scores")
-        score = F.col("inflow") + (1 - state.agg(F.sum("inflow")).first()[0]) / count
-        change = state.agg(F.sum(F.abs(score - F.col("score")))).first()[0]
-        scores = state.select("node", score.alias("score"))
-    return scores

@@ -25,7 +25,12 @@ _SUPPORTED_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame | Measured, on: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
+    rows: DataFrame,
+    lookup: DataFrame | Measured,
+    on: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """An equi-join that never sends all rows of a hot key to one task.
 
@@ -39,7 +44,7 @@ def join_lookup(
         lookup = measure(lookup, "lookup")
     if can_broadcast(lookup):
         return rows.join(F.broadcast(lookup.rows), list(on), how)
-    return salted_join(rows, lookup.rows, on, how, spread_by)
+    return salted_join(rows, lookup.rows, on, how, spread_by, key_counts)
 
 
 def can_broadcast(table: Measured) -> bool:
@@ -48,17 +53,23 @@ def can_broadcast(table: Measured) -> bool:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffle join in which each hot key is split into as many lanes as its share of ``rows`` needs.
 
     Only the lookup rows of hot keys are copied. A row's lane follows from its input partition and its
     ``spread_by`` values, never from chance or row order, so a retried task sends it the same way, while
-    identical copies in different partitions still part.
+    identical copies in different partitions still part. The keys' shares come from ``key_counts``, a table of
+    the keys with their ``count``, or else from a sample of ``rows``.
     """
     # Equal keys of different types hash differently, so both sides are hashed as the types of one.
     key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
-    lanes = hot_key_lanes(rows, key_hash)
+    lanes = hot_key_lanes(rows, key_hash) if key_counts is None else _lanes_by_share(key_counts, key_hash, "count")
     if not lanes:
         return rows.join(lookup, list(on), how)
     hot_keys = small_table(rows.sparkSession, lanes.items(), "_key_hash bigint, _lanes int")
@@ -83,9 +94,14 @@ def hot_key_lanes(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     The keys' shares are estimated from a sample. A wrong estimate or a hash collision only changes how a key
     is spread, never what the join returns.
     """
-    total_lanes = math.ceil(shuffle_partitions(rows.sparkSession) / LANE_SHARE)
     sampled = rows.select(key_hash.alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
-    counts = dict(sampled.rollup("key").count().orderBy(F.desc("count")).take(min(total_lanes, MAX_HOT_KEYS) + 1))
+    return _lanes_by_share(sampled, F.col("key"), F.lit(1))
+
+
+def _lanes_by_share(rows: DataFrame, key_hash: Column, weight: Column | str) -> dict[int, int]:
+    total_lanes = math.ceil(shuffle_partitions(rows.sparkSession) / LANE_SHARE)
+    weights = rows.select(key_hash, weight).toDF("key", "weight").rollup("key").agg(F.sum("weight").alias("weight"))
+    counts = dict(weights.orderBy(F.desc("weight")).take(min(total_lanes, MAX_HOT_KEYS) + 1))
     # The rollup's grand total has no key, while a hash is never null.
     total = counts.pop(None, 0)
     return {key: math.ceil(total_lanes * count / total) for key, count in counts.items() if total_lanes * count > total}

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from chartreach.functions import sql
 from chartreach.functions.sql import identifier
-from chartreach.parallelism import shuffle_partitions
+from chartreach.operators.joins import join_in_lanes
+from chartreach.sources.scratch import materialize
 
 
 def covariance_name(x: str, y: str) -> str:
@@ -40,28 +41,12 @@ def pool_moments(
     """Per group: the summed ``weight``, each paired column's mean, each pair's covariance, and ``totals``.
 
     A part stands for ``weight`` rows and holds their means. Covariances that a part lacks count as 0.
-    A group is first pooled in lanes, by ``spread_by``, so no task sees all the parts of a large one.
-    ``totals`` are further aggregates, which are taken in each lane and then added up.
+    The parts are stored and read twice: for each group's least values, and for one hash aggregate. They meet
+    those values in lanes, by ``spread_by``, so no task sees all the parts of a large group.
     """
-    lanes = shuffle_partitions(parts.sparkSession)
-    in_lanes = parts.withColumn("_lane", F.pmod(F.xxhash64(spread_by), F.lit(lanes)))
-    pooled_lanes = _pool(in_lanes, [*keys, "_lane"], weight, pairs, totals)
-    return _pool(pooled_lanes, keys, weight, pairs, {name: F.sum(name) for name in totals})
-
-
-def pooled_correlation(x: str, y: str) -> Column:
-    """On ``pool_moments``: Pearson's r, or null if either column is constant."""
-    both, of_x, of_y = (identifier(covariance_name(*pair)) for pair in ((x, y), (x, x), (y, y)))
-    r = f"{both} / sqrt({of_x}) / sqrt({of_y})"
-    return F.expr(f"if({of_x} > 0 AND {of_y} > 0 AND NOT isnan({r}), least(greatest({r}, -1D), 1D), NULL)")
-
-
-def _pool(
-    parts: DataFrame, keys: Sequence[str], weight: str, pairs: Sequence[tuple[str, str]], totals: Mapping[str, Column]
-) -> DataFrame:
-    rows, group = identifier(weight), ", ".join(map(identifier, keys))
+    parts, rows = materialize(parts, "parts"), identifier(weight)
     columns = {name: identifier(name) for pair in pairs for name in pair}
-    least = {name: f"min(if({rows} > 0, {column}, NULL))" for name, column in columns.items()}
+    least = {name: identifier(f"_least_{name}") for name in columns}
     excess = {name: identifier(f"_excess_{name}") for name in columns}
 
     def mean(value: str) -> str:
@@ -73,11 +58,21 @@ def _pool(
         products = mean(f"{within} + {excess[x]} * {excess[y]}")
         return f"{products} - {mean(excess[x])} * {mean(excess[y])} AS {identifier(name)}"
 
-    shifts = (f"{columns[name]} - {least[name]} OVER (PARTITION BY {group}) AS {excess[name]}" for name in columns)
+    # As a struct, a null key matches itself.
+    keyed = parts.withColumn("_group", F.struct(*keys))
+    minimums = (F.expr(f"min(if({rows} > 0, {columns[name]}, NULL)) AS {least[name]}") for name in columns)
+    with_least = join_in_lanes(keyed, keyed.groupBy("_group").agg(*minimums), ["_group"], [spread_by])
+    shifted = with_least.selectExpr("*", *(f"{columns[name]} - {least[name]} AS {excess[name]}" for name in columns))
     aggregates = [
         f"sum({rows}) AS {rows}",
-        *(f"{least[name]} + {mean(excess[name])} AS {columns[name]}" for name in columns),
+        *(f"min({least[name]}) + {mean(excess[name])} AS {columns[name]}" for name in columns),
         *(covariance(x, y) for x, y in pairs),
     ]
-    groups = parts.selectExpr("*", *shifts).groupBy(*keys)
-    return groups.agg(*map(F.expr, aggregates), *(total.alias(name) for name, total in totals.items()))
+    return shifted.groupBy(*keys).agg(*map(F.expr, aggregates), *(total.alias(name) for name, total in totals.items()))
+
+
+def pooled_correlation(x: str, y: str) -> Column:
+    """On ``pool_moments``: Pearson's r, or null if either column is constant."""
+    both, of_x, of_y = (identifier(covariance_name(*pair)) for pair in ((x, y), (x, x), (y, y)))
+    r = f"{both} / sqrt({of_x}) / sqrt({of_y})"
+    return F.expr(f"if({of_x} > 0 AND {of_y} > 0 AND NOT isnan({r}), least(greatest({r}, -1D), 1D), NULL)")

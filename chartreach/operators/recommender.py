@@ -7,8 +7,6 @@ Matrix factorisation would instead gather all of a user's items in one task.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -20,9 +18,6 @@ from chartreach.operators.ranking import top_k_per_group
 from chartreach.parallelism import block_count
 from chartreach.sources.scratch import materialize
 
-# Beyond this many users, they are dealt into panels that each get a model of their own.
-USERS_PER_PANEL = 500
-
 
 def recommend(
     interactions: DataFrame, k: int, ridge: float = 1.0, max_block_entries: int = MAX_BLOCK_ENTRIES
@@ -34,18 +29,16 @@ def recommend(
     """
     interactions = materialize(interactions, "interactions")
     users, items = interactions.agg(F.approx_count_distinct("user"), F.approx_count_distinct("item")).first()
-    panels = max(1, math.ceil(users / USERS_PER_PANEL))
-    shards = block_count(interactions.sparkSession, items, max_block_entries * panels / max(users, 1))
+    shards = block_count(interactions.sparkSession, items, max_block_entries / max(users, 1))
 
-    cells = interactions.withColumn("panel", F.pmod(F.hash("user"), F.lit(panels)))
-    gram = cross_products(cells, "item", "user", {"product": ("strength", "strength")}, by=["panel"])
+    gram = cross_products(interactions, "item", "user", {"product": ("strength", "strength")})
     gram = gram.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    sharded = cells.withColumn("shard", F.pmod(F.hash("item"), F.lit(shards)))
+    sharded = interactions.withColumn("shard", F.pmod(F.hash("item"), F.lit(shards)))
 
     def score_shard(shard: pd.DataFrame, products: pd.DataFrame) -> pd.DataFrame:
         return _best_unseen(shard, *_fit_weights(products, ridge), k)
 
-    groups = sharded.groupBy("panel", "shard").cogroup(gram.groupBy("panel", "shard"))
+    groups = sharded.groupBy("shard").cogroup(gram.groupBy("shard"))
     scored = groups.applyInPandas(score_shard, "user string, item string, score double")
     return top_k_per_group(scored, ["user"], [F.desc("score"), "item"], k).select("user", "position", "item", "score")
 

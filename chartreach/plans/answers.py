@@ -16,7 +16,7 @@ from chartreach.functions.sql import identifier
 from chartreach.parallelism import run_together
 from chartreach.plans.layout import ANSWER_LAYOUTS, SQL_ANSWER_LAYOUTS, StudyFolder
 from chartreach.schemas import CHART_COLUMNS, FEATURE_COLUMNS, STREAM_PREDICTORS
-from chartreach.sources.catalog import create_database, create_view, external_csv_table
+from chartreach.sources.catalog import create_database, create_view, own_csv_table
 from chartreach.sources.delimited import load_delimited, load_result, write_csv, write_delimited
 from chartreach.sources.filesystem import qualify
 from chartreach.sources.monthly import MONTH
@@ -53,10 +53,10 @@ def declare_view(
     charts, features = identifier(database, "charts"), identifier(database, "features")
     create_database(spark, database, folder.warehouse)
     if monthly:
-        external_csv_table(spark, charts, folder.monthly_charts, CHART_COLUMNS, partition=MONTH)
+        own_csv_table(spark, charts, folder.monthly_charts, CHART_COLUMNS, partition=MONTH)
     else:
-        external_csv_table(spark, charts, folder.charts_csv, CHART_COLUMNS)
-    external_csv_table(spark, features, folder.features_csv, FEATURE_COLUMNS)
+        own_csv_table(spark, charts, folder.charts_csv, CHART_COLUMNS)
+    own_csv_table(spark, features, folder.features_csv, FEATURE_COLUMNS)
     query = analysis_view_query(charts, features, study, monthly)
     return create_view(spark, identifier(database, ANALYSIS_VIEW), query)
 
@@ -66,14 +66,15 @@ def default_name(spark: SparkSession, folder: StudyFolder) -> str:
     return "chartreach_" + hashlib.sha256(qualify(spark, folder.root).encode()).hexdigest()[:12]
 
 
-def publish_sql_answers(view_rows: DataFrame, folder: StudyFolder) -> None:
-    """Answer the questions from the catalog view, each into a folder of delimited text.
+def store_asked_columns(rows: DataFrame) -> DataFrame:
+    """Compute the columns that the questions read once, rather than once for each question."""
+    return materialize(rows.select("track_id", "title", "chart_date", "region", "streams", *STREAM_PREDICTORS), "asked")
 
-    The columns they need are read from the view once, rather than parsing the CSV files four times.
-    """
+
+def publish_sql_answers(view_rows: DataFrame, folder: StudyFolder) -> None:
+    """Answer the questions from the catalog view, each into a folder of delimited text."""
     spark = view_rows.sparkSession
-    needed = view_rows.select("track_id", "title", "chart_date", "region", "streams", *STREAM_PREDICTORS)
-    results = ON_VIEW.answer(materialize(needed, "view"))
+    results = ON_VIEW.answer(store_asked_columns(view_rows))
     run_together(spark, [partial(write_delimited, rows, folder.sql_result(name)) for name, rows in results.items()])
 
 

@@ -24,10 +24,11 @@ from chartreach.plans.preparation import store_joined_table
 from chartreach.plans.reporting import REPORTS, publish_reports, read_result
 from chartreach.schemas import CHARTS, FEATURES, text_schema
 from chartreach.sources.delimited import export_csv, scan_csv
+from chartreach.sources.exports import read_input
 from chartreach.sources.filesystem import InputError, Journal, listing_digest, require_apart, require_input
 from chartreach.sources.monthly import read_months, split_by_month
 from chartreach.sources.scratch import scratch_scope
-from chartreach.sources.tables import read_input, scan_joined
+from chartreach.sources.tables import scan_joined
 from chartreach.study import DEFAULT_STUDY, Study
 
 logger = logging.getLogger(__name__)

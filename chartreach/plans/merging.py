@@ -1,7 +1,8 @@
-"""Applying correction feeds to the stored chart, catalogue and joined tables.
+"""Applying correction feeds to the stored chart and catalogue tables.
 
-A stored row remembers the message it came from, so feeds may be applied in any order, in any pieces and
-any number of times. Only the partitions that a feed touches are read and rewritten.
+A merge only appends the feed's winning messages, so it costs what the feed does. Reading lets them replace
+the rows of their keys, and once they have grown to a share of the table, they are folded into it. A stored row
+remembers the message it came from, so feeds may be applied in any order, in any pieces and any number of times.
 """
 
 from __future__ import annotations
@@ -13,21 +14,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartreach.analyses.audio import is_complete
-from chartreach.analyses.cohort import Cohort, describe_tracks, join_features
-from chartreach.analyses.entries import ROW_SPREAD, filter_year, has_track, with_values
+from chartreach.analyses.entries import CHART_KEY, has_chart_key, with_values
 from chartreach.functions.dates import month_key
-from chartreach.functions.parsing import extract_track_id
 from chartreach.operators.joins import join_lookup
 from chartreach.operators.ranking import first_per_group
 from chartreach.parallelism import run_together
-from chartreach.schemas import CHART_COLUMNS, FEATURE_COLUMNS
+from chartreach.schemas import CHART_COLUMNS, FEATURE_COLUMNS, feed_schema, text_schema
 from chartreach.sources.filesystem import join_path
-from chartreach.sources.scratch import measure, scratch_scope
-from chartreach.sources.stored import PARTITION, KeyedTable, StoredTable
-from chartreach.study import DEFAULT_STUDY, Study
+from chartreach.sources.scratch import scratch_scope
+from chartreach.sources.stored import PARTITION, REWRITE_SHARE, KeyedTable, StoredTable
 
 UNDATED = "undated"
+# The catalogue is spread over this many folders when it is written whole. A merge rewrites none of them.
 CATALOGUE_BUCKETS = 16
+_BATCH = "merge_batch"
 
 
 @dataclass(frozen=True)
@@ -51,20 +51,16 @@ class MergeRules:
         return first_per_group(messages, self.key, [F.desc("received_at"), F.desc("update_id")])
 
 
-def _month_partition(day: str) -> Column:
+def month_partition(day: str) -> Column:
     return F.coalesce(month_key(day), F.lit(UNDATED))
 
 
-def _has_chart_key() -> Column:
-    return F.col("day").isNotNull() & F.col("region").isNotNull() & F.col("chart").isNotNull() & has_track()
-
-
 CHART_RULES = MergeRules(
     columns=CHART_COLUMNS,
-    key=("day", "region", "chart", "track_id"),
+    key=CHART_KEY,
     add_key=lambda rows: with_values(rows, "day", "track_id"),
-    accepts=_has_chart_key,
-    partition=lambda: _month_partition("day"),
+    accepts=has_chart_key,
+    partition=lambda: month_partition("day"),
 )
 # An incomplete measurement is rejected, so it can never replace a usable row.
 FEATURE_RULES = MergeRules(
@@ -79,102 +75,57 @@ FEATURE_RULES = MergeRules(
 class CorrectedTable:
     """A stored raw table that takes a feed of whole rows, with a quarantine for the messages it rejects."""
 
-    def __init__(self, spark: SparkSession, path: str, rules: MergeRules):
+    def __init__(self, spark: SparkSession, path: str, rules: MergeRules, expire_after: float | None = None):
         self._spark = spark
         self._rules = rules
-        self.stored = StoredTable(spark, join_path(path, "rows"))
-        self._quarantine = KeyedTable(spark, join_path(path, "quarantine"), ["update_id"])
+        self.stored = StoredTable(spark, join_path(path, "rows"), expire_after)
+        self._quarantine = KeyedTable(spark, join_path(path, "quarantine"), ["update_id"], expire_after=expire_after)
 
     def load(self, rows: DataFrame) -> None:
-        """Start the table afresh from an export."""
-        no_message = {"update_id": F.lit(None).cast("long"), "received_at": F.lit(None).cast("timestamp")}
-        keyed = self._rules.add_key(rows.select(*self._rules.columns).withColumns(no_message))
-        self.stored.overwrite(self._placed(keyed).hint("rebalance", PARTITION))
+        """Start the table afresh from an export, with no corrections and an empty quarantine."""
+        no_message = ("bigint(NULL) AS update_id", "timestamp(NULL) AS received_at", f"bigint(NULL) AS {_BATCH}")
+        exported = rows.select(*self._rules.columns, *map(F.expr, no_message))
+        self._quarantine.clear(feed_schema(text_schema(self._rules.columns)))
+        self._overwrite(self._rules.add_key(exported))
 
     def merge(self, updates: DataFrame) -> None:
         """Let each key's latest message replace all of the key's rows, and set the rejected messages aside."""
-        rejected = self._rules.rejected(updates).distinct()
-        with scratch_scope():
+        if not updates.isEmpty():
+            rejected = self._rules.rejected(updates).distinct()
             run_together(self._spark, [lambda: self._quarantine.upsert(rejected), lambda: self._upsert(updates)])
 
     def read(self) -> DataFrame:
         """The raw columns, and the ``update_id`` of the rows that came from the feed."""
-        return self.stored.read().select(*self._rules.columns, "update_id")
+        return self.keyed_rows().select(*self._rules.columns, "update_id")
+
+    def keyed_rows(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows, of all partitions or of the named ones, with their keys and messages."""
+        rules, from_feed = self._rules, F.col("update_id").isNotNull()
+        settled, appended = self.stored.read_apart(partitions)
+        if not appended.inputFiles():
+            return settled
+        if partitions is not None:
+            appended = appended.where(rules.partition().isin(*partitions))
+        keys = appended.select(*rules.key).distinct()
+        exported = join_lookup(settled.where(~from_feed), keys, rules.key, "left_anti", rules.columns)
+        return exported.unionByName(rules.latest(settled.where(from_feed).unionByName(appended)))
+
+    def changes_after(self, batch: int) -> DataFrame:
+        """The messages that later merges of the present edition have appended."""
+        _, appended = self.stored.read_apart(())
+        return appended.where(F.col(_BATCH) > batch)
 
     def rejected(self) -> DataFrame:
         """The quarantined messages, each once."""
         return self._quarantine.read()
 
     def _upsert(self, updates: DataFrame) -> None:
-        rules = self._rules
-        accepted = rules.accepted(updates)
-        keys = measure(accepted.select(*rules.key).distinct(), "keys")
-        touched = _distinct_partitions(keys.rows, rules.partition())
-
-        stored, from_feed = self.stored.read(touched), F.col("update_id").isNotNull()
-        winners = self._placed(rules.latest(stored.where(from_feed).unionByName(accepted)))
-        # The other rows are read partition by partition, so they need no shuffle to be written that way.
-        others = self._placed(join_lookup(stored.where(~from_feed), keys, rules.key, "left_anti", rules.columns))
-        self.stored.replace_partitions(others.unionByName(winners.hint("rebalance", PARTITION)), touched)
-
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(PARTITION, self._rules.partition())
-
-
-class MaintainedStudy:
-    """A stored joined table, kept equal to a fresh preparation of the corrected charts and catalogue."""
-
-    def __init__(self, spark: SparkSession, path: str, study: Study = DEFAULT_STUDY):
-        self._spark = spark
-        self._study = study
-        self.charts = CorrectedTable(spark, join_path(path, "charts"), CHART_RULES)
-        self.features = CorrectedTable(spark, join_path(path, "features"), FEATURE_RULES)
-        self.joined = StoredTable(spark, join_path(path, "joined", study.slug))
-
-    def load(self, charts: DataFrame, features: DataFrame) -> None:
-        """Start all three tables afresh from the exports."""
-        writes = [
-            lambda: self.charts.load(charts),
-            lambda: self.features.load(features),
-            lambda: self.joined.overwrite(_by_month(Cohort(charts, features, self._study).joined_table())),
-        ]
-        with scratch_scope():
-            run_together(self._spark, writes)
-
-    def refresh(self, chart_updates: DataFrame, feature_updates: DataFrame) -> None:
-        """Merge both feeds, then prepare again only the cohort tracks that they name.
-
-        A track's joined rows depend on nothing but its own chart and catalogue rows. The tracks are taken
-        from the feeds rather than from what the merges changed, so a stopped refresh can simply run again.
-        """
-        merges = [lambda: self.charts.merge(chart_updates), lambda: self.features.merge(feature_updates)]
-        run_together(self._spark, merges)
-        charted = filter_year(chart_updates, self._study).select(extract_track_id().alias("track_id"))
-        with scratch_scope():
-            self._prepare_again(charted.union(feature_updates.select("id")).distinct())
-
-    def _prepare_again(self, tracks: DataFrame) -> None:
-        """A merge never takes a track out of the cohort or out of a month, so its present months cover its old."""
-        all_months = [UNDATED, *(f"{self._study.year}-{month:02d}" for month in range(1, 13))]
-        charted = self._year_rows(all_months).groupBy("track_id")
-        charted = charted.agg(
-            F.bool_or(self._study.in_origin()).alias("member"), F.collect_set(_month_partition("day")).alias("months")
-        )
-        changed = measure(charted.where("member").join(tracks, "track_id"), "tracks")
-        months = _distinct_partitions(changed.rows, F.explode("months"))
-
-        fresh = join_features(self._year_rows(months), describe_tracks(changed, self.features.read()))
-        others = join_lookup(self.joined.read(months), changed, ["track_id"], "left_anti", ROW_SPREAD)
-        self.joined.replace_partitions(_by_month(others.unionByName(fresh)), months)
-
-    def _year_rows(self, months: Collection[str]) -> DataFrame:
-        return filter_year(self.charts.stored.read(months), self._study)
-
-
-def _by_month(joined: DataFrame) -> DataFrame:
-    return joined.withColumn(PARTITION, _month_partition("chart_date"))
-
-
-def _distinct_partitions(rows: DataFrame, partition: Column) -> list[str]:
-    """The names of the partitions that rows fall into: months or buckets, so there are few."""
-    return [row[0] for row in rows.select(partition).distinct().collect()]
+        rules, batch = self._rules, self.stored.last_batch() + 1
+        self.stored.append(rules.latest(rules.accepted(updates)).withColumn(_BATCH, F.lit(batch).cast("long")), batch)
+        self.stored.consolidate(reduce=rules.latest)
+        if self.stored.appended_share() >= REWRITE_SHARE:
+            with scratch_scope():
+                self._overwrite(self.keyed_rows())
+
+    def _overwrite(self, keyed: DataFrame) -> None:
+        self.stored.overwrite(keyed.withColumn(PARTITION, self._rules.partition()).hint("rebalance", PARTITION))

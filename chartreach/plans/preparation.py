@@ -7,9 +7,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from chartreach.analyses.cohort import Cohort, describe_tracks, join_features
+from chartreach.analyses.cohort import Cohort, count_track_rows, describe_tracks, join_features
 from chartreach.analyses.entries import filter_year
-from chartreach.sources.scratch import measure
+from chartreach.sources.scratch import materialize, measure_stored
 from chartreach.sources.tables import scan_joined, write_parquet
 
 logger = logging.getLogger(__name__)
@@ -24,10 +24,13 @@ class Prepared(NamedTuple):
 def store_joined_table(cohort: Cohort, path: str) -> Prepared:
     """Overwrite the joined table as Parquet, and return it as read back, with its counts.
 
-    Both counts come from what was stored, so reporting them doesn't read the inputs again.
+    The charts are read twice: to count each track's rows, which gives the cohort and the hot tracks, and to join.
+    Both reported counts come from what was stored.
     """
-    keys = measure(cohort.keys(), "cohort")
-    write_parquet(join_features(filter_year(cohort.charts, cohort.study), describe_tracks(keys, cohort.features)), path)
+    tracks = materialize(count_track_rows(cohort.charts, cohort.study), "tracks")
+    keys = measure_stored(tracks.where("member").select("track_id"))
+    described = describe_tracks(keys, cohort.features)
+    write_parquet(join_features(filter_year(cohort.charts, cohort.study), described, tracks), path)
 
     joined = scan_joined(cohort.charts.sparkSession, path)
     prepared = Prepared(joined, keys.count, joined.count())

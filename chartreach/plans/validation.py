@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from chartreach.analyses.quality import chart_rules, check_charts, check_features, feature_rules
 from chartreach.parallelism import run_together
 from chartreach.schemas import CHARTS, FEATURES
+from chartreach.sources.exports import read_input
 from chartreach.sources.filesystem import join_path, require_apart
-from chartreach.sources.tables import read_input, write_by_verdict
+from chartreach.sources.tables import write_by_verdict
 
 
 def validate_raw_tables(spark: SparkSession, charts_path: str, features_path: str, output: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartreach.analyses import inference, questions
 from chartreach.analyses.quality import reconcile_results
@@ -58,7 +59,8 @@ def stream_correlation_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_concentration_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 4 on the view: the 30 most uneven tracks by population deviation."""
-    return sql_over(_view_rows(spark, data_dir), ON_VIEW.concentration)
+    measured = analysis_view(*inputs.charts_and_features(spark, data_dir), only=F.col("streams").isNotNull())
+    return sql_over(measured, ON_VIEW.concentration)
 
 
 def catalog_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +72,10 @@ def catalog_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def path_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the answers from the joined table with those from the view, number by number."""
-    sides = [inputs.cohort(spark, data_dir).joined_table, lambda: _view_rows(spark, data_dir)]
+    sides = [
+        lambda: answers.store_asked_columns(inputs.cohort(spark, data_dir).joined_table()),
+        lambda: answers.store_asked_columns(_view_rows(spark, data_dir)),
+    ]
     joined, view = run_together(spark, sides)
     return reconcile_results(answers.long_form(ON_JOINED_TABLE.answer(joined)), answers.long_form(ON_VIEW.answer(view)))
 

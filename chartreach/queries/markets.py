@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartreach.analyses import consumption, credits, diffusion, positions, prediction, sketches
 from chartreach.analyses.cohort import cohort_keys
+from chartreach.plans.artists import store_artist_tables
 from chartreach.queries import inputs
-from chartreach.sources.scratch import materialize
+from chartreach.sources.scratch import materialize, scratch_folder
 from chartreach.study import DEFAULT_STUDY
 
 
@@ -68,6 +69,16 @@ def frequent_region_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return diffusion.frequent_region_sets(inputs.presence(spark, data_dir))
 
 
+def track_market_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the countries that stream a track more, or less, than its popularity and their size explain."""
+    return diffusion.track_market_lift(inputs.charts(spark, data_dir))
+
+
+def artist_credit_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the catalogue's artist lists as an artist table and a credit table, and read them back joined."""
+    return store_artist_tables(inputs.features(spark, data_dir), scratch_folder(spark, "artists"))
+
+
 def artist_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each cohort artist's tracks travel, and how much of them is streamed abroad."""
     return credits.artist_reach(inputs.presence(spark, data_dir), inputs.features(spark, data_dir))

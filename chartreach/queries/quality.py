@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartreach.analyses import quality
+from chartreach.analyses import credits, quality
 from chartreach.plans import validation
 from chartreach.queries import inputs
 from chartreach.sources.scratch import scratch_folder
@@ -27,6 +27,11 @@ def tracks_missing_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.tracks_missing_features(*inputs.charts_and_features(spark, data_dir))
 
 
+def match_lost_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find for each charted track without audio values the same artists' catalogue track with the nearest title."""
+    return credits.match_lost_tracks(*inputs.charts_and_features(spark, data_dir))
+
+
 def chart_slot_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the chart positions that were delivered more than once, and say in what way."""
     return quality.chart_slot_conflicts(inputs.charts(spark, data_dir))

@@ -5,5 +5,5 @@ SELECT *,
        {{integer(chart_rank)}} AS place,
        {{bigint(streams)}} AS plays,
        starts_with(chart_date, '2021') AS in_year,
-       contains(lower(region), 'korea') AS in_origin
+       contains(lower(region), {{origin}}) AS in_origin
 FROM charts

@@ -1,8 +1,9 @@
 """What the queries return, stated plainly in DuckDB SQL over the input tables.
 
 The statements in ``sql/`` favour being obviously right over being fast, and the tests compare each query
-with its statement. In a statement, ``{{name}}`` stands for the statement of that name, and
-``{{name(column)}}`` for one of the expressions below.
+with its statement. In a statement, ``{{name}}`` stands for the statement of that name,
+``{{name(market)}}`` for that statement with another ``{{origin}}``, and ``{{name(column)}}`` for one of the
+expressions below.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ from __future__ import annotations
 import re
 from importlib.resources import files
 
+from chartreach.study import DEFAULT_STUDY
+
 _FOLDER = files(__package__) / "sql"
 _PLACEHOLDER = re.compile(r"\{\{(\w+)(?:\((\w+)\))?\}\}")
 
@@ -33,12 +36,17 @@ def has_statement(name: str) -> bool:
     return (_FOLDER / f"{name}.sql").is_file()
 
 
-def statement(name: str) -> str:
+def statement(name: str, origin: str = DEFAULT_STUDY.origin) -> str:
     """The self-contained statement of a query, or of one of the shared tables in ``sql/shared``."""
     folder = _FOLDER if has_statement(name) else _FOLDER / "shared"
-    return _PLACEHOLDER.sub(_expand, (folder / f"{name}.sql").read_text(encoding="utf-8"))
+    return expand((folder / f"{name}.sql").read_text(encoding="utf-8"), origin)
+
 
+def expand(template: str, origin: str = DEFAULT_STUDY.origin) -> str:
+    def replacement(placeholder: re.Match[str]) -> str:
+        name, argument = placeholder.groups()
+        if argument and name in _EXPRESSIONS:
+            return _EXPRESSIONS[name].replace("@", argument)
+        return f"'{origin}'" if name == "origin" else f"(\n{statement(name, argument or origin)})"
 
-def _expand(placeholder: re.Match[str]) -> str:
-    name, column = placeholder.groups()
-    return _EXPRESSIONS[name].replace("@", column) if column else f"(\n{statement(name)})"
+    return _PLACEHOLDER.sub(replacement, template)

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chartreach.analyses import revisions
-from chartreach.plans.merging import CHART_RULES, FEATURE_RULES, CorrectedTable, MaintainedStudy
+from chartreach.plans.maintenance import ChartStore, MaintainedStudy, republish
+from chartreach.plans.merging import CHART_RULES, FEATURE_RULES, CorrectedTable
 from chartreach.queries import inputs
 from chartreach.schemas import PLAY_COLUMNS
 from chartreach.sources.scratch import scratch_folder
 from chartreach.sources.tables import load_table
+from chartreach.study import DEFAULT_STUDY, Study
 
 
 def reexport_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +44,24 @@ def merge_feature_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_joined_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the joined table, and bring it up to date with both feeds."""
     study = MaintainedStudy(spark, scratch_folder(spark, "study"))
-    study.load(*inputs.charts_and_features(spark, data_dir))
-    study.refresh(*(load_table(spark, data_dir, feed) for feed in ("chart_updates", "feature_updates")))
-    return study.joined.read().select(*PLAY_COLUMNS)
+    study.store.load(*inputs.charts_and_features(spark, data_dir))
+    study.catch_up()
+    study.refresh(*_feeds(spark, data_dir))
+    return study.read().select(*PLAY_COLUMNS)
+
+
+def republish_corrected_studies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry both feeds through to the answers of two studies on one store, and show each number before and after."""
+    store = ChartStore(spark, scratch_folder(spark, "store"))
+    store.load(*inputs.charts_and_features(spark, data_dir))
+    studies = [DEFAULT_STUDY, Study(origin="global")]
+    return republish(store, studies, *_feeds(spark, data_dir), scratch_folder(spark, "answers")).drop("year")
+
+
+def chart_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconstruct each region's monthly totals as they were known on each day that corrected them."""
+    return revisions.revision_history(inputs.charts(spark, data_dir), load_table(spark, data_dir, "chart_updates"))
+
+
+def _feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return load_table(spark, data_dir, "chart_updates"), load_table(spark, data_dir, "feature_updates")

@@ -6,14 +6,17 @@ Names are always qualified, and the current database is left alone, since the se
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartreach.functions import records
 from chartreach.functions.sql import identifier, literal
 from chartreach.sources.delimited import CSV_OPTIONS
+from chartreach.sources.deliveries import require_whole_files
 from chartreach.sources.filesystem import InputError, qualify, require_input
 
 
@@ -21,28 +24,48 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} LOCATION {literal(qualify(spark, location))}")
 
 
-def external_csv_table(
-    spark: SparkSession, table: str, path: str, columns: Sequence[str], partition: str | None = None
-) -> None:
-    """Register CSV files in place as a table of text columns, unless the table exists already.
+def external_csv_table(spark: SparkSession, table: str, path: str, columns: Sequence[str]) -> None:
+    """Register anyone's CSV files in place under the name ``table``, with text columns. Running it again is safe.
 
-    Fields bind by position and headers are skipped. An existing table is brought up to date with the
-    files now in its folder; one that points at another folder is refused rather than silently read.
+    Fields bind by position, headers are skipped, and line ends may be LF, CRLF or both. The name is a view
+    that cuts up the files of a second table, ``<table>_files``, and needs only Spark SQL to be read. It takes
+    each file whole, so a file beyond ``MAX_WHOLE_FILE_BYTES`` is refused.
     """
-    require_input(spark, path)
-    location = qualify(spark, path)
+    require_whole_files(spark, path)
+    files = re.sub(r"(`?)\Z", r"_files\1", table, count=1)
+    _register(spark, files, "(value STRING) USING text OPTIONS (wholetext = true)", path)
+    found = records.records(records.without_byte_order_mark("make_valid_utf8(value)"))
+    values = (f"{records.field_at('fields', position)} AS {identifier(name)}" for position, name in enumerate(columns))
+    # The second generator has each record cut once, however many of its fields are read.
+    query = f"""
+        SELECT {", ".join(values)}
+        FROM (SELECT posexplode({found}) AS (number, record) FROM {files})
+        LATERAL VIEW explode(array({records.fields("record")})) AS fields
+        WHERE number > 0
+    """
+    create_view(spark, table, query)
+
+
+def own_csv_table(
+    spark: SparkSession, table: str, path: str, columns: Sequence[str], partition: str | None = None
+) -> None:
+    """Like ``external_csv_table`` for files that this library wrote, which Spark's faster CSV reader can take."""
     fields = ", ".join(f"{identifier(name)} STRING" for name in columns)
     options = ", ".join(f"{literal(name)} = {literal(value)}" for name, value in CSV_OPTIONS.items())
     partitioning = f"PARTITIONED BY ({identifier(partition)} STRING)" if partition else ""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({fields}) USING csv OPTIONS ({options}) "
-        f"{partitioning} LOCATION {literal(location)}"
-    )
+    _register(spark, table, f"({fields}) USING csv OPTIONS ({options}) {partitioning}", path)
+    if partition:
+        spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
+
+
+def _register(spark: SparkSession, table: str, definition: str, path: str) -> None:
+    """An existing table is brought up to date with its folder; one that points at another is refused."""
+    require_input(spark, path)
+    location = qualify(spark, path)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {definition} LOCATION {literal(location)}")
     registered = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0])["location"]
     if qualify(spark, registered) != location:
         raise InputError(f"Table {table} already reads {registered}, not {location}; use another database")
-    if partition:
-        spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
     spark.catalog.refreshTable(table)
 
 

@@ -9,10 +9,11 @@ from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 from chartreach.functions.parsing import parse_decimal, parse_whole_number
 from chartreach.parallelism import leaves_cores_idle
 from chartreach.schemas import text_schema
-from chartreach.sources.filesystem import InputError, list_files, require_input
+from chartreach.sources.filesystem import require_input
 
 # RFC 4180 with a header. Spark's defaults escape with a backslash and trim on write, which damages titles.
-EXPORT_OPTIONS = {
+# The fixed line end keeps the reader from rewriting those inside values.
+CSV_OPTIONS = {
     "header": "true",
     "multiLine": "true",
     "quote": '"',
@@ -20,18 +21,13 @@ EXPORT_OPTIONS = {
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "lineSep": "\n",
 }
-# The library's own files have a fixed line end, which keeps the reader from rewriting those inside values.
-CSV_OPTIONS = {**EXPORT_OPTIONS, "lineSep": "\n"}
 
 # A file with line breaks inside values is read by one task, so written files are kept to about 100 MB,
 # and to less where a small table would otherwise leave most cores without a file.
 RECORDS_PER_FILE = 500_000
 RECORDS_PER_SMALL_FILE = 64_000
-# An export with a file beyond this size is checked for line breaks, in the hope that it can be split.
-LARGE_EXPORT_BYTES = 256 * 1024 * 1024
-# A line whose last field opens a quote and doesn't close it.
-_UNFINISHED_RECORD = r'\A(?:(?:"(?:[^"]+|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]+|"")*+\z'
 
 NULL_MARKER = r"\N"
 # Text that a reader would take for the null marker or, at the start of a file, for a byte order mark.
@@ -44,21 +40,6 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
 
 
-def scan_export(spark: SparkSession, path: str, schema: StructType, large_bytes: int = LARGE_EXPORT_BYTES) -> DataFrame:
-    """Read quoted CSV from outside, with any header names and line ends. Fields bind by position.
-
-    Large files are split between tasks if a pass over their lines shows that each is a whole record.
-    """
-    require_input(spark, path)
-    header = spark.read.options(**EXPORT_OPTIONS).csv(path).columns
-    if len(header) < len(schema):
-        raise InputError(f"{path} has {len(header)} columns, but needs these: {', '.join(schema.names)}")
-    large_files = list_files(spark, [path]).where(F.col("length") > large_bytes)
-    unfinished = spark.read.text(path).where(F.col("value").contains('"') & F.col("value").rlike(_UNFINISHED_RECORD))
-    splittable = not large_files.isEmpty() and unfinished.isEmpty()
-    return spark.read.schema(schema).options(**EXPORT_OPTIONS).csv(path, multiLine=not splittable).select(*schema.names)
-
-
 def write_csv(rows: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE) -> None:
     """Overwrite a folder of CSV files with headers. Sorted rows keep their order across the file names."""
     rows.write.mode("overwrite").options(**CSV_OPTIONS, maxRecordsPerFile=records_per_file).csv(path)

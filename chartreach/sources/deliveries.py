@@ -1,78 +1,46 @@
-"""Loading delivered chart files, one whole file per row, and marking their malformed records.
-
-Spark's CSV reader takes paths rather than a column of file bodies, and doesn't tell how many fields a
-record had. Bodies are therefore cut up with built-in pattern functions. Every repeated group in the
-patterns is possessive, so matching takes linear time and constant stack however long a field is.
-"""
+"""Loading delivered CSV files that come as rows, one whole file in each, and marking their malformed records."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from chartreach.operators.projection import compute_once
-from chartreach.schemas import CHART_COLUMNS
-from chartreach.sources.filesystem import require_input
-
-# A quote opens a field only at its start, and an unclosed one runs to the end of the file.
-_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]+|\r(?!\n))*+'
-_EMPTY_LINES = r"(?:\r?\n)*+"
-_RECORD = rf"(?!\z){_FIELD}(?:,{_FIELD})*+"
+from chartreach.functions import records
+from chartreach.schemas import CHARTS
+from chartreach.sources.exports import with_fields
+from chartreach.sources.filesystem import InputError, list_files, require_input
 
 LARGE_FILE_BYTES = 8 * 1024 * 1024
 RECORDS_PER_BLOCK = 2_000
+# The largest file that a task is asked to hold as one string.
+MAX_WHOLE_FILE_BYTES = 256 * 1024 * 1024
 
 
-def list_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    """The files of a delivery folder as rows of ``file_id``, ``file_name`` and ``body``."""
+def require_whole_files(spark: SparkSession, path: str) -> None:
+    """Refuse a path with a file that is too large to be read whole. ``scan_export`` takes files of any size."""
     require_input(spark, path)
-    return spark.read.text(path, wholetext=True).select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").alias("body"),
-    )
+    if large := list_files(spark, [path]).where(F.col("length") > MAX_WHOLE_FILE_BYTES).first():
+        raise InputError(f"{large['path']} is too large to be read where it lies; load it with split or intake")
 
 
-def parse_deliveries(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-    """One row per record after each file's header: ``file_id``, the nine raw columns and ``well_formed``.
+def parse_deliveries(
+    files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES, schema: StructType = CHARTS
+) -> DataFrame:
+    """One row per record after the header of each ``body``: ``file_id``, the raw columns and ``well_formed``.
 
     Fields bind by position. Missing and empty fields are null and surplus ones are dropped;
-    ``well_formed`` tells whether there were exactly nine. No record fails the load.
+    ``well_formed`` tells whether there were exactly as many as columns. No record fails the load.
     """
-    records = _blocks(files, large_file_bytes).select(
-        "file_id",
-        "block_number",
-        F.posexplode(_matches(F.col("block"), rf"{_EMPTY_LINES}({_RECORD})")).alias("record_number", "record"),
-    )
-    data = records.where((F.col("block_number") > 0) | (F.col("record_number") > 0))
-    return compute_once(data, fields=_fields(F.col("record"))).select(
-        "file_id",
-        *(F.nullif(F.get("fields", index), F.lit("")).alias(name) for index, name in enumerate(CHART_COLUMNS)),
-        (F.size("fields") == len(CHART_COLUMNS)).alias("well_formed"),
-    )
+    numbered = f"posexplode({records.records('block')}) AS (record_number, record)"
+    found = _blocks(files, large_file_bytes).selectExpr("file_id", "block_number", numbered)
+    return with_fields(found.where("block_number > 0 OR record_number > 0").select("file_id", "record"), schema)
 
 
 def _blocks(files: DataFrame, large_file_bytes: int) -> DataFrame:
     """Runs of whole records. A small file is one block; the blocks of a large one are spread over tasks."""
-    is_large = F.octet_length("body") > large_file_bytes
-    runs = _matches(F.col("body"), rf"((?:{_EMPTY_LINES}{_RECORD}){{1,{RECORDS_PER_BLOCK}}}+)")
-    large = files.where(is_large).select("file_id", F.posexplode(runs).alias("block_number", "block"))
-    small = files.where(~is_large).select("file_id", F.lit(0).alias("block_number"), F.col("body").alias("block"))
+    is_large, body = F.octet_length("body") > large_file_bytes, records.without_byte_order_mark("body")
+    runs = f"posexplode({records.record_runs(body, RECORDS_PER_BLOCK)}) AS (block_number, block)"
+    large = files.where(is_large).selectExpr("file_id", runs)
+    small = files.where(~is_large).selectExpr("file_id", "0 AS block_number", f"{body} AS block")
     return small.unionByName(large.repartition("file_id", "block_number"))
-
-
-def _matches(text: Column, pattern: str) -> Column:
-    """The first group of back-to-back matches from the start of the text."""
-    return F.regexp_extract_all(text, F.lit(rf"\G{pattern}"), 1)
-
-
-def _fields(record: Column) -> Column:
-    with_quotes = F.transform(_matches(F.concat(F.lit(","), record), f",({_FIELD})"), _unquote)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
-
-
-def _unquote(field: Column) -> Column:
-    parts = rf'(?s)\A"({_INSIDE_QUOTES})"?+(.*)'
-    inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, parts, 2))).otherwise(field)

@@ -63,6 +63,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     system, location = _locate(spark, path)
     stream = system.open(location)
@@ -99,18 +104,29 @@ def listing_digest(spark: SparkSession, paths: Sequence[str]) -> str | None:
     return f"{count}:{digest}"
 
 
-class TemporaryFolder:
-    """A folder with a new name under ``parent``. It is removed when the application ends, if not before."""
+class OwnFolder:
+    """A folder that is made with a new name under ``parent``, and that its maker may therefore remove."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self.path = join_path(parent, f"{prefix}-{uuid.uuid4().hex}")
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = join_path(parent, self.name)
         self._system, self._location = _locate(spark, self.path)
         if not self._system.mkdirs(self._location):
             raise OSError(f"Cannot create {self.path}")
-        self._system.deleteOnExit(self._location)
 
     def remove(self) -> None:
         self._system.delete(self._location, True)
+
+
+class TemporaryFolder(OwnFolder):
+    """A new folder that is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, parent, prefix)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        super().remove()
         self._system.cancelDeleteOnExit(self._location)
 
 

@@ -75,8 +75,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 def measure(rows: DataFrame, label: str) -> Measured:
     """Like ``materialize``, and count the stored rows and their bytes."""
     # An Observation would save this job, but in Spark 4.1 it leaves the session unable to apply MLlib models.
-    stored = materialize(rows, label)
-    row_bytes = " + ".join(["8L", *map(_value_bytes, rows.schema)])
+    return measure_stored(materialize(rows, label))
+
+
+def measure_stored(stored: DataFrame) -> Measured:
+    """Count rows, and their bytes, that are read straight from a stored table."""
+    row_bytes = " + ".join(["8L", *map(_value_bytes, stored.schema)])
     ((count, size),) = stored.selectExpr("count(*)", f"sum({row_bytes})").collect()
     return Measured(stored, count, size or 0)
 

@@ -7,8 +7,9 @@ see the table before the change or after it. A table takes one writer at a time.
 
 from __future__ import annotations
 
+import time
 import uuid
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartreach.operators.ranking import first_per_group
-from chartreach.sources.filesystem import InputError, Journal, join_path, list_names
+from chartreach.sources.filesystem import InputError, Journal, OwnFolder, folder_bytes, join_path, list_names
 from chartreach.sources.tables import small_table
 
 PARTITION = "part"
+# The partition that holds appended batches, and all rows of a table without partitions.
+APPENDED = ""
 # Repeated rows compress to almost nothing, so a limit on bytes alone would not bound a reader's work.
 ROWS_PER_FILE = 5_000_000
-_WHOLE_TABLE = ""
+# Stored rows are written again only when the changes after them have reached this share of their bytes.
+REWRITE_SHARE = 0.25
 
 
 class StoredTable:
@@ -30,19 +34,29 @@ class StoredTable:
 
     Rows that are written with a ``PARTITION`` column are partitioned by it. Its values become folder names
     and are not read back, so they must be non-null text of letters, digits and dashes.
+
+    With ``expire_after``, a folder that this object wrote is removed by the first change that comes so many
+    seconds after it went out of use. Leave time for the longest read. Folders of other runs are never removed.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, expire_after: float | None = None):
         self.spark = spark
         self.path = path
         self._journal = Journal(spark, join_path(path, "journal"))
+        self._expire_after = expire_after
+        self._own_folders: dict[str, OwnFolder] = {}
+        self._unused_since: dict[str, float] = {}
 
     def exists(self) -> bool:
         return self._journal.latest() is not None
 
     def create_if_missing(self, schema: StructType) -> None:
         if not self.exists():
-            self._journal.add({"schema": schema.jsonValue(), "folders": {}, "batch": -1})
+            self.clear(schema)
+
+    def clear(self, schema: StructType) -> None:
+        self._journal.catch_up()
+        self._start_over(schema, {}, -1)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the named ones. Later changes don't affect them."""
@@ -50,11 +64,17 @@ class StoredTable:
         wanted = (folders for name, folders in state["folders"].items() if partitions is None or name in partitions)
         return self._scan(chain.from_iterable(wanted), state)
 
+    def read_apart(self, partitions: Collection[str] | None = None) -> tuple[DataFrame, DataFrame]:
+        """Of one and the same state: the rows of the partitions, or of the named ones, and the appended rows."""
+        state = self._state()
+        appended = state["folders"].pop(APPENDED, [])
+        wanted = (folders for name, folders in state["folders"].items() if partitions is None or name in partitions)
+        return self._scan(chain.from_iterable(wanted), state), self._scan(appended, state)
+
     def overwrite(self, rows: DataFrame, batch: int = -1) -> None:
         """Replace the whole table, or create it. ``batch`` is the last batch that the rows take in."""
         self._journal.catch_up()
-        schema = rows.drop(PARTITION).schema.jsonValue()
-        self._journal.add({"schema": schema, "folders": self._write(rows), "batch": batch})
+        self._start_over(rows.drop(PARTITION).schema, self._write(rows), batch)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
         """Make ``rows`` the whole content of the named partitions. The files of the others stay as they are."""
@@ -63,35 +83,44 @@ class StoredTable:
         written = self._write(rows)
         if strays := sorted(set(written) - set(partitions)):
             raise ValueError(f"Rows fall outside the partitions being replaced: {', '.join(strays)}")
-        self._journal.add({**state, "folders": {**kept, **written}})
+        self._commit({**state, "folders": {**kept, **written}})
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        """Add a numbered batch to an unpartitioned table. A batch that was added before is skipped."""
+        """Add a numbered batch of rows without a ``PARTITION``. A batch that was added before is skipped."""
         state = self._state()
         if batch > state["batch"]:
-            folders = state["folders"].get(_WHOLE_TABLE, []) + self._write(rows)[_WHOLE_TABLE]
-            self._journal.add({**state, "batch": batch, "folders": {**state["folders"], _WHOLE_TABLE: folders}})
+            folders = state["folders"].get(APPENDED, []) + self._write(rows)[APPENDED]
+            self._commit({**state, "batch": batch, "folders": {**state["folders"], APPENDED: folders}})
 
-    def consolidate(self, fan_in: int = 16) -> None:
-        """Call after each ``append`` to keep a long stream's folders few.
+    def consolidate(self, max_folders: int = 16, reduce: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Call after each ``append`` to keep the appended folders few. ``reduce`` can drop rows that are obsolete.
 
-        Every ``fan_in`` batches are rewritten as one folder, every ``fan_in`` of those as one, and so on.
+        The newest folders are rewritten as one, back to the first that is much larger than they are together.
+        So the work follows the size of the changes, and a large folder is left alone for long.
         """
         state = self._state()
-        batches, folders = state["batch"] + 1, state["folders"].get(_WHOLE_TABLE, [])
-        # Written in base ``fan_in``, the number of batches tells how many folders of each size there may be.
-        allowed = 0
-        while batches:
-            batches, at_this_level = divmod(batches, fan_in)
-            allowed += at_this_level
-        if len(folders) > allowed:
-            older, recent = folders[: allowed - 1], folders[allowed - 1 :]
-            merged = self._write(self._scan(recent, state))[_WHOLE_TABLE]
-            self._journal.add({**state, "folders": {_WHOLE_TABLE: older + merged}})
+        folders = state["folders"].get(APPENDED, [])
+        if len(folders) > max_folders:
+            sizes, first = [self._bytes([folder]) for folder in folders], len(folders) - 2
+            while first > 0 and sum(sizes[first:]) >= REWRITE_SHARE * sizes[first - 1]:
+                first -= 1
+            recent = self._scan(folders[first:], state)
+            merged = self._write(reduce(recent) if reduce else recent)[APPENDED]
+            self._commit({**state, "folders": {**state["folders"], APPENDED: folders[:first] + merged}})
+
+    def appended_share(self) -> float:
+        """The bytes of the appended batches over those of the partitions."""
+        folders = self._state()["folders"]
+        return self._bytes(folders.pop(APPENDED, [])) / max(self._bytes(chain.from_iterable(folders.values())), 1)
 
     def last_batch(self) -> int:
         return self._state()["batch"]
 
+    def version(self) -> dict:
+        """The ``edition``, which is new whenever the whole table is replaced, and the last appended ``batch``."""
+        state = self._state()
+        return {"edition": state.get("edition"), "batch": state["batch"]}
+
     def folders(self) -> list[str]:
         """The folders in force, relative to the table's ``data`` folder."""
         return list(chain.from_iterable(self._state()["folders"].values()))
@@ -109,20 +138,36 @@ class StoredTable:
             raise InputError(f"No table is stored at {self.path}")
         return state
 
+    def _start_over(self, schema: StructType, folders: dict[str, list[str]], batch: int) -> None:
+        self._commit({"schema": schema.jsonValue(), "folders": folders, "batch": batch, "edition": uuid.uuid4().hex})
+
+    def _commit(self, state: dict) -> None:
+        self._journal.add(state)
+        in_force = {folder.partition("/")[0] for folder in chain.from_iterable(state["folders"].values())}
+        now = time.monotonic()
+        for change in self._own_folders.keys() - in_force:
+            if now - self._unused_since.setdefault(change, now) >= self._expire_after:
+                self._own_folders.pop(change).remove()
+                del self._unused_since[change]
+
     def _scan(self, folders: Iterable[str], state: dict) -> DataFrame:
         schema = StructType.fromJson(state["schema"])
         paths = [join_path(self.path, "data", folder) for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
 
+    def _bytes(self, folders: Iterable[str]) -> int:
+        return sum(folder_bytes(self.spark, join_path(self.path, "data", folder)) for folder in folders)
+
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
-        change = uuid.uuid4().hex
-        target = join_path(self.path, "data", change)
-        writer = rows.write.option("maxRecordsPerFile", ROWS_PER_FILE)
+        change = OwnFolder(self.spark, join_path(self.path, "data"), "change")
+        if self._expire_after is not None:
+            self._own_folders[change.name] = change
+        writer = rows.write.mode("append").option("maxRecordsPerFile", ROWS_PER_FILE)
         if PARTITION not in rows.columns:
-            writer.parquet(target)
-            return {_WHOLE_TABLE: [change]}
-        writer.partitionBy(PARTITION).parquet(target)
-        return {name.partition("=")[2]: [f"{change}/{name}"] for name in self._partition_folders(change)}
+            writer.parquet(change.path)
+            return {APPENDED: [change.name]}
+        writer.partitionBy(PARTITION).parquet(change.path)
+        return {name.partition("=")[2]: [f"{change.name}/{name}"] for name in self._partition_folders(change.name)}
 
     def _partition_folders(self, change: str) -> list[str]:
         names = list_names(self.spark, join_path(self.path, "data", change))
@@ -132,22 +177,34 @@ class StoredTable:
 class KeyedTable:
     """A stored table with one current row per key, for frequent small upserts.
 
-    An upsert writes only the changed rows, and reading keeps each key's newest. After ``max_changes``
-    upserts they are folded into one folder, so a key never has more rows than that to choose from.
+    An upsert writes only the changed rows, and reading keeps each key's newest. Beyond ``max_changes``
+    folders the newest are folded together, so a key never has more rows than that to choose from.
     """
 
     _CHANGE = "change_number"
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_changes: int = 16):
-        self._table = StoredTable(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        max_changes: int = 16,
+        expire_after: float | None = None,
+    ):
+        self._table = StoredTable(spark, path, expire_after)
         self._key = list(key)
         self._max_changes = max_changes
 
     def create_if_missing(self, schema: StructType) -> None:
-        self._table.create_if_missing(StructType(list(schema)).add(self._CHANGE, "long"))
+        if not self._table.exists():
+            self.clear(schema)
+
+    def clear(self, schema: StructType) -> None:
+        self._table.clear(StructType(list(schema)).add(self._CHANGE, "long"))
 
     def read(self) -> DataFrame:
-        return self._current().drop(self._CHANGE)
+        rows = self._table.read()
+        return (rows if self._table.last_batch() <= 0 else self._newest(rows)).drop(self._CHANGE)
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The current rows of the given keys. The others are left out before versions are compared."""
@@ -158,12 +215,7 @@ class KeyedTable:
         self.create_if_missing(rows.schema)
         change = self._table.last_batch() + 1
         self._table.append(rows.withColumn(self._CHANGE, F.lit(change).cast("long")), change)
-        if len(self._table.folders()) > self._max_changes:
-            self._table.overwrite(self._current(), change)
-
-    def _current(self) -> DataFrame:
-        rows = self._table.read()
-        return rows if self._table.last_batch() <= 0 else self._newest(rows)
+        self._table.consolidate(self._max_changes, self._newest)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return first_per_group(rows, self._key, [F.desc(self._CHANGE)])

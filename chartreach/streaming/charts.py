@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -73,9 +75,9 @@ class WideReachAlerts(StreamJob):
     day than it had, so nothing else needs remembering, and applying a batch twice changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.table = KeyedTable(spark, join_path(folder, "table"), ["track_id"])
+    @cached_property
+    def table(self) -> KeyedTable:
+        return KeyedTable(self.spark, join_path(self.folder, "table"), ["track_id"], expire_after=self.expire_after)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         self.table.create_if_missing(_alerts(first_days(small_table(self.spark, [], stream.schema))).schema)

@@ -3,39 +3,47 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from chartreach.analyses.cohort import Cohort, describe_tracks, join_features
+from chartreach.analyses.audio import complete_features
+from chartreach.analyses.cohort import catalogue_totals, chart_totals, join_features, times_copies
 from chartreach.analyses.entries import ROW_SPREAD, filter_year, has_track, with_values
-from chartreach.analyses.questions import regional_moments, stay_moments, stream_correlations
+from chartreach.analyses.questions import regional_moments, stay_aggregates, stream_correlations
 from chartreach.operators.joins import join_lookup
 from chartreach.parallelism import run_together
 from chartreach.schemas import (
     CHART_COLUMNS,
     CHARTS,
+    FEATURE_COLUMNS,
     JOINED,
     JOINED_COLUMNS,
     PROFILE_VALUES,
     STREAM_PREDICTORS,
+    STYLE_VALUES,
     text_schema,
 )
 from chartreach.sources.filesystem import join_path
-from chartreach.sources.scratch import materialize, measure, scratch_scope
+from chartreach.sources.scratch import Measured, materialize, measure, scratch_scope
 from chartreach.sources.stored import StoredTable
 from chartreach.sources.tables import small_table
 from chartreach.streaming.job import StreamJob
 from chartreach.study import DEFAULT_STUDY, Study
 
+# Waiting rows and the catalogue are sorted by a bucket of their track, so a scan skips the other buckets' pages.
+TRACK_BUCKETS = 1024
+
 
 class CohortJoin(StreamJob):
     """Keeps the joined table current while the cohort is still growing.
 
     The rows of a track outside the cohort wait in a table, and are released if the track ever joins. A
-    stream-to-stream join would hold them in state instead, all of a hot track's in one task.
+    stream-to-stream join would hold them in state instead, all of a hot track's in one task. The catalogue is
+    parsed once per start. It and the waiting rows are read only when a track joins, and only in its bucket.
     """
 
     def __init__(
@@ -45,19 +53,24 @@ class CohortJoin(StreamJob):
         features: DataFrame,
         study: Study = DEFAULT_STUDY,
         columns: Sequence[str] = JOINED_COLUMNS,
+        expire_after: float | None = None,
     ):
-        super().__init__(spark, folder)
-        self._features = features
+        super().__init__(spark, folder, expire_after)
         self._study = study
         self._layout = StructType([JOINED[name] for name in columns])
-        self.joined = StoredTable(spark, join_path(folder, "joined"))
-        self.waiting = StoredTable(spark, join_path(folder, "waiting"))
-        self.members = StoredTable(spark, join_path(folder, "members"))
+        self._catalogue = materialize(_in_bucket_order(complete_features(features.select(*FEATURE_COLUMNS))), "tracks")
+        self.joined = StoredTable(spark, join_path(folder, "joined"), expire_after)
+        self.waiting = StoredTable(spark, join_path(folder, "waiting"), expire_after)
+        # Each member's complete catalogue rows, or one row with nothing but its id.
+        self.members = StoredTable(spark, join_path(folder, "members"), expire_after)
+
+    def parameters(self) -> dict:
+        return {**super().parameters(), "study": self._study.slug, "choice of columns": self._layout.names}
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         self.joined.create_if_missing(self._layout)
-        self.waiting.create_if_missing(text_schema([*CHART_COLUMNS, "track_id"]))
-        self.members.create_if_missing(text_schema(["track_id"]))
+        self.waiting.create_if_missing(text_schema([*CHART_COLUMNS, "track_id"]).add("bucket", "integer"))
+        self.members.create_if_missing(self._catalogue.drop("bucket").schema)
         rows = filter_year(stream, self._study).select(*CHART_COLUMNS)
         return {"joined": rows.writeStream.foreachBatch(self.apply_batch)}
 
@@ -67,42 +80,69 @@ class CohortJoin(StreamJob):
             arrived = with_values(charts, "track_id").where(has_track())
             active = measure(self._members_among(arrived), "members")
             newcomers = active.where("is_new")
+            buckets = [bucket for (bucket,) in newcomers.rows.select(_bucket()).distinct().collect()]
 
-            released = join_lookup(self.waiting.read(), newcomers, ["track_id"], "left_semi", ROW_SPREAD)
-            described = describe_tracks(active, self._features)
+            def of_newcomers(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+                nearby = rows.where(F.col("bucket").isin(buckets)).drop("bucket")
+                return join_lookup(nearby, newcomers, ["track_id"], "left_semi", spread_by)
+
+            admitted = of_newcomers(self._catalogue, STYLE_VALUES)
+            known = join_lookup(self.members.read(), active, ["track_id"], "left_semi", STYLE_VALUES)
+            described = measure(known.dropna(subset=STYLE_VALUES).unionByName(admitted), "described")
+            released = of_newcomers(self.waiting.read(), ROW_SPREAD)
             ready = join_features(arrived.unionByName(released), described).select(*self._layout.names)
             held_back = join_lookup(arrived, active, ["track_id"], "left_anti", ROW_SPREAD)
+            held_back = held_back.withColumn("bucket", _bucket()).sortWithinPartitions("bucket")
 
             writes = [lambda: self.joined.append(ready, batch), lambda: self.waiting.append(held_back, batch)]
             run_together(self.spark, writes)
-            self.members.append(newcomers.rows.select("track_id"), batch)
-        run_together(self.spark, [table.consolidate for table in (self.joined, self.waiting, self.members)])
+            self.members.append(newcomers.rows.select("track_id").join(described.rows, "track_id", "left"), batch)
+        with scratch_scope():
+            tidy_waiting = partial(self.waiting.consolidate, reduce=self._still_waiting)
+            run_together(self.spark, [self.joined.consolidate, tidy_waiting])
+        self.members.consolidate()
 
     def result(self) -> DataFrame:
         return self.joined.read()
 
+    def _member_ids(self) -> DataFrame:
+        return self.members.read().select("track_id").distinct()
+
     def _members_among(self, arrived: DataFrame) -> DataFrame:
         """The batch's tracks that are in the cohort, and whether each ``is_new`` to it."""
         tracks = arrived.groupBy("track_id").agg(F.bool_or(self._study.in_origin()).alias("in_origin"))
-        known = self.members.read().withColumn("is_new", F.lit(False))
+        known = self._member_ids().withColumn("is_new", F.lit(False))
         return tracks.join(known, "track_id", "left").fillna({"is_new": True}).where("in_origin OR NOT is_new")
 
+    def _still_waiting(self, rows: DataFrame) -> DataFrame:
+        return _in_bucket_order(join_lookup(rows, self._member_ids(), ["track_id"], "left_anti", ROW_SPREAD))
+
 
 class RegionStatistics(StreamJob):
     """Keeps the answers to questions 2 and 3 current for a cohort whose ``track_id`` values are known in advance.
 
     The table holds a few running moments per region, into which each batch is pooled. A batch is totalled
-    per track before it meets the catalogue, which a join on the stream itself would not allow.
+    per track before it meets the members' audio moments, which are taken from the catalogue once per start.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, features: DataFrame, members: DataFrame, study: Study = DEFAULT_STUDY
+        self,
+        spark: SparkSession,
+        folder: str,
+        features: DataFrame,
+        members: DataFrame,
+        study: Study = DEFAULT_STUDY,
+        expire_after: float | None = None,
     ):
-        super().__init__(spark, folder)
-        self._members = materialize(members.select("track_id").distinct(), "members")
-        self._features = features
+        super().__init__(spark, folder, expire_after)
         self._study = study
-        self.table = StoredTable(spark, join_path(folder, "table"))
+        self._counts, self._of_streams, of_audio = stay_aggregates()
+        self._audio = materialize(catalogue_totals(features, of_audio).join(members, "track_id", "left_semi"), "audio")
+        self.table = StoredTable(spark, join_path(folder, "table"), expire_after)
+
+    def parameters(self) -> dict:
+        cohort = self._audio.agg(F.bit_xor(F.xxhash64("track_id"))).first()[0]
+        return {**super().parameters(), "study": self._study.slug, "cohort": cohort}
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         rows = filter_year(stream, self._study).select("url", "chart_date", "region", "streams")
@@ -111,7 +151,8 @@ class RegionStatistics(StreamJob):
     def apply_batch(self, charts: DataFrame, batch: int) -> None:
         """The table records the last batch it took in, so a repeated batch is skipped."""
         if not self.table.exists() or batch > self.table.last_batch():
-            self.table.overwrite(self._moments_with(charts), batch)
+            with scratch_scope():
+                self.table.overwrite(self._moments_with(charts), batch)
 
     def result(self) -> DataFrame:
         regions = self.table.read() if self.table.exists() else self._moments_with(small_table(self.spark, [], CHARTS))
@@ -120,7 +161,17 @@ class RegionStatistics(StreamJob):
 
     def _moments_with(self, charts: DataFrame) -> DataFrame:
         sums = {f"{name}_sum": F.col(name) * F.col("cnt") for name in PROFILE_VALUES}
-        parts = stay_moments(Cohort(charts, self._features, self._study, self._members)).withColumns(sums)
+        stays = chart_totals(charts, ["region"], {**self._counts, **self._of_streams})
+        parts = times_copies(stays.join(self._audio, "track_id"), self._counts).withColumns(sums)
         if self.table.exists():
             parts = parts.unionByName(self.table.read(), allowMissingColumns=True)
         return regional_moments(parts, ["cnt", *sums])
+
+
+def _bucket() -> Column:
+    return F.pmod(F.hash("track_id"), F.lit(TRACK_BUCKETS))
+
+
+def _in_bucket_order(rows: DataFrame) -> DataFrame:
+    """The hash of the whole row lets a hot track's bucket span several tasks."""
+    return rows.withColumn("bucket", _bucket()).orderBy("bucket", F.hash(*rows.columns))

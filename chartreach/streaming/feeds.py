@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -72,10 +74,13 @@ class StyleScoring(AggregateJob):
     source = "feature_updates"
     key = ("track_id",)
 
-    def __init__(self, spark: SparkSession, folder: str, model_path: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, model_path: str, expire_after: float | None = None):
+        super().__init__(spark, folder, expire_after)
         self._model = ClusterModel.load(spark, model_path)
 
+    def parameters(self) -> dict:
+        return {**super().parameters(), "model": asdict(self._model)}
+
     def aggregate(self, stream: DataFrame) -> DataFrame:
         tracks = self._model.assign(complete_features(stream)).groupBy(*self.key).agg(_latest("cluster", "distance"))
         return tracks.select(*self.key, "latest.update_id", "latest.cluster", "latest.distance")

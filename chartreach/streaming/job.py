@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import json
 import re
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from chartreach.schemas import TABLES
-from chartreach.sources.delimited import EXPORT_OPTIONS
-from chartreach.sources.filesystem import is_file, join_path, qualify, require_input
+from chartreach.sources.deliveries import parse_deliveries, require_whole_files
+from chartreach.sources.exports import file_id
+from chartreach.sources.filesystem import InputError, Journal, is_file, join_path, qualify, require_input
 from chartreach.sources.stored import KeyedTable
 from chartreach.sources.tables import is_parquet
 
@@ -32,26 +36,40 @@ _starting = threading.Lock()
 
 
 def stream_input(spark: SparkSession, path: str, schema: StructType, files_per_batch: int) -> DataFrame:
-    """The files that are or arrive at ``path``: Parquet if its name ends in ``.parquet``, else quoted CSV."""
+    """The files that are or arrive at ``path``: Parquet if its name ends in ``.parquet``, else quoted CSV.
+
+    CSV is read by the same grammar as in batch jobs, but a file at a time, so deliver it in moderate files.
+    """
     require_input(spark, path)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    reader = reader.format("parquet") if is_parquet(path) else reader.format("csv").options(**EXPORT_OPTIONS)
-    if not is_file(spark, path):
-        return reader.load(path)
-    # The file source takes a folder or a pattern, so a single file is named by a pattern that only it matches.
-    folder, _, name = re.sub(r"([\\*?\[\]{},])", r"\\\1", qualify(spark, path)).rpartition("/")
-    return reader.load(f"{folder}/{{{name}}}")
+    reader, source = spark.readStream.option("maxFilesPerTrigger", files_per_batch), path
+    if is_file(spark, path):
+        # The file source takes a folder or a pattern, so a single file is named by a pattern that only it matches.
+        folder, _, name = re.sub(r"([\\*?\[\]{},])", r"\\\1", qualify(spark, path)).rpartition("/")
+        source = f"{folder}/{{{name}}}"
+    if is_parquet(path):
+        return reader.schema(schema).parquet(source)
+    require_whole_files(spark, path)
+    files = reader.text(source, wholetext=True).select(file_id(), F.make_valid_utf8("value").alias("body"))
+    return parse_deliveries(files, schema=schema).select(*schema.names)
 
 
 class StreamJob(ABC):
-    """A job that keeps its output and its checkpoints in one folder, and resumes from them when run again."""
+    """A job that keeps its output and its checkpoints in one folder, and resumes from them when run again.
+
+    With ``expire_after``, files that this run wrote are removed once they have been out of use for so many seconds.
+    """
 
     # The declared table whose rows arrive.
     source = "charts"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, expire_after: float | None = None):
         self.spark = spark
         self.folder = folder
+        self.expire_after = expire_after
+
+    def parameters(self) -> dict:
+        """What the results depend on besides the stream, as JSON values. A job resumes only with the same."""
+        return {"job": type(self).__name__}
 
     @abstractmethod
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -66,7 +84,9 @@ class StreamJob(ABC):
     ) -> list[StreamingQuery]:
         """Process the files that have arrived at ``path`` and stop, or with an ``interval``, keep looking for more."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writers = self.writers(stream_input(self.spark, path, TABLES[self.source], files_per_batch))
+        stream = stream_input(self.spark, path, TABLES[self.source], files_per_batch)
+        self._require_same_parameters()
+        writers = self.writers(stream)
         with _starting, _state_on_disk(self.spark), ExitStack() as on_failure:
             queries = []
             for name, writer in writers.items():
@@ -88,6 +108,14 @@ class StreamJob(ABC):
                 query.stop()
         return self.result()
 
+    def _require_same_parameters(self) -> None:
+        journal = Journal(self.spark, join_path(self.folder, "parameters"))
+        earlier, present = journal.latest(), json.loads(json.dumps(self.parameters()))
+        if earlier is None:
+            journal.add(present)
+        elif differing := [name for name in {**earlier, **present} if earlier.get(name) != present.get(name)]:
+            raise InputError(f"{self.folder} was started with another {' and '.join(differing)}; use a new folder")
+
 
 class AggregateJob(StreamJob):
     """A streaming aggregate whose changed rows are upserted into a table after each batch.
@@ -98,9 +126,9 @@ class AggregateJob(StreamJob):
 
     key: tuple[str, ...]
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.table = KeyedTable(spark, join_path(folder, "table"), self.key)
+    @cached_property
+    def table(self) -> KeyedTable:
+        return KeyedTable(self.spark, join_path(self.folder, "table"), self.key, expire_after=self.expire_after)
 
     @abstractmethod
     def aggregate(self, stream: DataFrame) -> DataFrame:

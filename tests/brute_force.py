@@ -71,3 +71,12 @@ def logistic_probabilities(inputs: np.ndarray, labels: np.ndarray, new_inputs: n
         fitted = 1 / (1 + np.exp(-design @ weights))
         weights += np.linalg.solve((design.T * fitted * (1 - fitted)) @ design, design.T @ (labels - fitted))
     return 1 / (1 + np.exp(-new_design @ weights))
+
+
+def edit_distance(first: str, second: str) -> int:
+    row = list(range(len(second) + 1))
+    for character in first:
+        above, row = row, [row[0] + 1]
+        for place, other in enumerate(second):
+            row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (character != other)))
+    return row[-1]

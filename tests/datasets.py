@@ -167,6 +167,7 @@ def _feature_row(rng: random.Random, track: str | None) -> dict:
     first = rng.randrange(120)
     artists = [f"a{first + rng.randrange(4)}" for _ in range(rng.randrange(4))]
     row |= {"tempo": f"{rng.uniform(60, 200):.3f}", "name": rng.choice(TITLES), "artist_ids": str(artists)}
+    row["artists"] = str(["Someone", f"O'Neil, {first % 3}", 'The "Band"'][: len(artists)])
     if rng.random() < 0.2:
         row[rng.choice([*AUDIO_VALUES, "artist_ids"])] = rng.choice(BAD_AUDIO)
     return row

@@ -1,6 +1,7 @@
 """Queries that SQL doesn't state well, against plain Python, and estimates against their error bounds."""
 
 import datetime
+import re
 from collections import Counter
 from itertools import combinations, permutations
 
@@ -214,3 +215,43 @@ def test_recommendations_are_uncharted_cohort_tracks_best_first(dataset):
         assert tracks_of(ranked) <= unseen
         assert [row["position"] for row in ranked] == list(range(1, min(10, len(unseen)) + 1))
         assert [row["score"] for row in ranked] == sorted((row["score"] for row in ranked), reverse=True)
+
+
+@pytest.mark.queries("match_lost_tracks")
+def test_lost_tracks_match_comparing_every_pair(dataset):
+    def plain(text):
+        return (text or "").strip(" ").lower()
+
+    def credit(row):
+        return plain(", ".join(name[1:-1] for name in re.findall("'[^']*'|\"[^\"]*\"", row["artists"] or "")))
+
+    complete = [row for row in dataset.stated("feature_rows") if row["id"] is not None and row["has_audio"]]
+    by_credit, known = grouped(({**row, "credit": credit(row)} for row in complete), "credit"), grouped(complete, "id")
+    expected = []
+    for track, rows in grouped(dataset.stated("chart_rows"), "track_id").items():
+        if track and track not in known:
+            pairs = [
+                (brute_force.edit_distance(title, name) / max(len(title), len(name)), other["id"])
+                for title, artist in {(plain(row["title"]), plain(row["artist"])) for row in rows}
+                for other in by_credit.get(artist, [])
+                if title and artist and (name := plain(other["name"]))
+            ]
+            near = sorted(pair for pair in pairs if pair[0] <= 0.5)
+            best = (near[0][1], 1 - near[0][0]) if near else (None, None)
+            expected.append((track, len({other for _, other in near}), *best))
+    assert_same_rows(dataset.result("match_lost_tracks"), expected)
+
+
+@pytest.mark.queries("track_market_lift")
+def test_lifts_match_a_regression_on_indicators(dataset):
+    played = [row for row in dated_rows(dataset) if row["in_year"] and row["track_id"] and (row["plays"] or 0) > 0]
+    cells = grouped((row for row in played if row["region"].strip(" ").lower() != "global"), "track_id", "region")
+    means = np.array([np.mean([float(row["plays"]) for row in rows]) for rows in cells.values()])
+    tracks, regions = ({key[side] for key in cells} for side in (0, 1))
+    indicators = [[track == name for name in tracks] + [region == name for name in regions] for track, region in cells]
+    design = np.array(indicators, float).reshape(len(cells), len(tracks) + len(regions))
+    fitted = np.exp(design @ np.linalg.lstsq(design, np.log(means))[0])
+
+    cohort = tracks_of(dataset.stated("cohort_tracks"))
+    expected = [(*key, key[0] in cohort, mean, fit, mean / fit) for key, mean, fit in zip(cells, means, fitted)]
+    assert_same_rows(dataset.result("track_market_lift"), expected)

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from chartreach import cli
-from chartreach.plans.merging import MaintainedStudy
+from chartreach.plans.maintenance import MaintainedStudy
 from chartreach.queries import available_queries
 from chartreach.schemas import TABLES
 from tests.helpers import assert_same_rows, chart_row, feature_row, records, tuples
@@ -78,6 +78,16 @@ def test_a_stream_and_an_intake_read_a_folder_of_exports(command, export, tmp_pa
     assert {path.name for path in (tmp_path / "intake").rglob("verdict=*")} == {"verdict=accepted", "verdict=undated"}
 
 
+def test_an_export_is_split_with_an_account_and_registered_where_it_lies(spark, command, export, tmp_path):
+    folder = export("charts", chart_row(day="2021/3/5", title="Two\nlines"), chart_row(day="unknown", streams="7"))
+    account = command("split", charts=folder / "export.csv", output=tmp_path / "archive")[1].replace(" ", "")
+    assert "|2021-03|1|1|71|100|" in account and "|NULL|1|0|67|7|" in account
+    for _ in range(2):
+        report = command("register", input=folder, output=tmp_path / "warehouse", database="sent")[1].replace(" ", "")
+        assert "|SouthKorea|top200|2|1|NULL|NULL|2|107|" in report
+    assert spark.table("sent.delivered_charts").inputFiles() == [(folder / "export.csv").as_uri()]
+
+
 def test_the_guide_describes_every_query_as_its_code_does():
     guide = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
     described = dict(re.findall(r"^\| `(\w+)` \| (.*?) \|", guide, re.MULTILINE))

@@ -2,20 +2,24 @@
 
 import csv
 import datetime
+import math
 from collections import Counter
+from itertools import starmap
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from chartreach import Cohort
+from chartreach import Cohort, Study
+from chartreach.plans import maintenance, merging
 from chartreach.plans.answers import declare_view, publish_answers
 from chartreach.plans.layout import StudyFolder
-from chartreach.plans.merging import CHART_RULES, FEATURE_RULES, CorrectedTable, MaintainedStudy
+from chartreach.plans.maintenance import ChartStore, MaintainedStudy, Publication, republish
+from chartreach.plans.merging import CHART_RULES, FEATURE_RULES, CorrectedTable
 from chartreach.plans.preparation import store_joined_table
 from chartreach.plans.validation import validate_raw_tables
 from chartreach.queries.inputs import folder_with_csv_exports
-from chartreach.sources.stored import StoredTable
+from chartreach.sources.filesystem import InputError
 from chartreach.sources.tables import load_table, table_path
 from tests.helpers import assert_same_rows, chart_row, feature_row, files_in, records, stopping_at, table, tuples
 
@@ -25,12 +29,14 @@ def message(update_id, row):
 
 
 @pytest.mark.parametrize(("kind", "rules"), [("chart", CHART_RULES), ("feature", FEATURE_RULES)])
-def test_a_feed_can_be_merged_in_pieces_stopped_and_repeated(spark, messy, tmp_path, kind, rules):
+@pytest.mark.parametrize("share", [0, math.inf], ids=["folded in", "left as changes"])
+def test_a_feed_can_be_merged_in_pieces_stopped_and_repeated(spark, messy, tmp_path, monkeypatch, kind, rules, share):
+    monkeypatch.setattr(merging, "REWRITE_SHARE", share)
     updates = load_table(spark, messy.folder, f"{kind}_updates")
     corrected = CorrectedTable(spark, str(tmp_path), rules)
     corrected.load(load_table(spark, messy.folder, f"{kind}s"))
     corrected.merge(updates.where("update_id % 3 > 0"))
-    with stopping_at(StoredTable, "replace_partitions"):
+    with stopping_at(corrected.stored, "append", after=bool(share)):
         corrected.merge(updates.where("update_id % 3 < 2"))
     CorrectedTable(spark, str(tmp_path), rules).merge(updates.where("update_id % 3 < 2"))
 
@@ -40,7 +46,78 @@ def test_a_feed_can_be_merged_in_pieces_stopped_and_repeated(spark, messy, tmp_p
     assert_same_rows(records(handled), records(updates.distinct()))
 
 
-def test_a_refresh_brings_in_new_tracks_and_rewrites_only_their_months(spark, tmp_path):
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """Treats every feed as small beside its table, which the tests' few rows could not show."""
+    monkeypatch.setattr(merging, "REWRITE_SHARE", math.inf)
+
+
+def feeds_of(spark, charts=(), features=(), first_id=0):
+    rows = {"chart_updates": charts, "feature_updates": features}
+    return [table(spark, name, starmap(message, enumerate(feed, first_id))) for name, feed in rows.items()]
+
+
+def test_a_hundred_new_measurements_leave_a_large_catalogue_alone_and_loading_starts_afresh(spark, tmp_path):
+    one = table(spark, "features", [feature_row()])
+    catalogue = one.withColumn("id", F.explode(F.expr("transform(sequence(1, 20000), number -> string(number))")))
+    corrected = CorrectedTable(spark, str(tmp_path), FEATURE_RULES)
+    corrected.load(catalogue)
+    base = set(corrected.read().inputFiles())
+    measurements = [feature_row(None), *(feature_row(str(number), tempo="99") for number in range(1, 101))]
+    corrected.merge(feeds_of(spark, features=measurements)[1])
+    assert base < set(corrected.stored.read().inputFiles())
+    assert_same_rows(tuples(corrected.read().groupBy("tempo").count()), [("99", 100), ("0.5", 19_900)])
+
+    assert corrected.rejected().count() == 1
+    corrected.load(one)
+    assert (corrected.read().count(), corrected.rejected().count()) == (1, 0)
+
+
+def test_one_corrected_row_of_a_year_long_track_rewrites_one_month(spark, tmp_path):
+    charts = [chart_row(day=f"2021-{month:02d}-05") for month in range(1, 13)]
+    study = MaintainedStudy(spark, str(tmp_path))
+    study.store.load(table(spark, "charts", charts), table(spark, "features", [feature_row()]))
+    study.catch_up()
+    before = set(study.joined.folders())
+    study.refresh(*feeds_of(spark, [chart_row(day="2021-07-05", streams="7")]))
+    assert [folder.rpartition("=")[2] for folder in set(study.joined.folders()) - before] == ["2021-07"]
+    assert_same_rows(tuples(study.read().groupBy("streams").count()), [(7, 1), (100, 11)])
+
+
+def test_two_studies_on_one_store_cannot_diverge(spark, tmp_path, as_if_large):
+    exports = table(spark, "charts", [chart_row(), chart_row(region="Peru")]), table(spark, "features", [feature_row()])
+    korea, peru = (MaintainedStudy(spark, str(tmp_path), Study(origin=name)) for name in ("korea", "peru"))
+    korea.store.load(*exports)
+    korea.refresh(*feeds_of(spark, [chart_row(streams="1")]))
+    with pytest.raises(InputError, match="holds tables already"):
+        peru.store.load(*exports)
+
+    published = Publication(peru, str(tmp_path / "answers"))
+    published.publish()
+    assert published.is_current()
+    korea.refresh(*feeds_of(spark, [chart_row(region="Peru", streams="2")], first_id=1))
+    assert published.is_finished() and not published.is_current()
+    with pytest.raises(InputError, match="2021-peru is behind"):
+        peru.read()
+    peru.catch_up()
+    for study in (korea, peru):
+        assert_same_rows(tuples(study.read().select("region", "streams")), [("South Korea", 1), ("Peru", 2)])
+    peru.store.load(*exports, afresh=True)
+    assert not korea.is_current()
+
+
+def test_republishing_that_is_stopped_after_the_merge_still_compares_with_the_old_answers(spark, tmp_path, as_if_large):
+    store, output = ChartStore(spark, str(tmp_path / "store")), str(tmp_path / "answers")
+    store.load(table(spark, "charts", [chart_row()]), table(spark, "features", [feature_row()]))
+    feeds = feeds_of(spark, [chart_row(region="Peru")], [feature_row(tempo="99")])
+    with stopping_at(maintenance, "write_csv", call=6):
+        republish(store, [Study()], *feeds, output)
+    tempos = republish(store, [Study()], *feeds, output).where("measure = 'tempo'")
+    expected = [("South Korea", 0.5, 99.0, "kept"), ("Peru", None, 99.0, "added")]
+    assert_same_rows(tuples(tempos.select("region", "old_value", "new_value", "status")), expected)
+
+
+def test_a_refresh_brings_in_new_tracks_and_rewrites_only_their_months(spark, tmp_path, as_if_large):
     charts = [
         chart_row("Steady", "2021-01-05"),
         chart_row("Late", "2021-02-05", "Japan"),
@@ -49,8 +126,10 @@ def test_a_refresh_brings_in_new_tracks_and_rewrites_only_their_months(spark, tm
     ]
     features = [feature_row("Steady"), feature_row("Late"), feature_row("Lost", tempo=None), feature_row("Remeasured")]
     study = MaintainedStudy(spark, str(tmp_path))
-    study.load(table(spark, "charts", charts), table(spark, "features", features))
-    january = study.joined.read(["2021-01"]).inputFiles(), study.charts.stored.read(["2021-01"]).inputFiles()
+    study.store.load(table(spark, "charts", charts), table(spark, "features", features))
+    study.catch_up()
+    stored_tables = (study.joined, study.store.charts.stored)
+    january = [stored.read(["2021-01"]).inputFiles() for stored in stored_tables]
 
     measurements = [feature_row("Lost"), feature_row("Remeasured", tempo="99"), feature_row("Late", tempo="n/a")]
     feeds = (
@@ -65,7 +144,7 @@ def test_a_refresh_brings_in_new_tracks_and_rewrites_only_their_months(spark, tm
             tuples(study.joined.read().select("track_id", F.month("chart_date"), "tempo")),
             [("Steady", 1, 0.5), ("Late", 2, 0.5), ("Late", 5, 0.5), ("Lost", 3, 0.5), ("Remeasured", None, 99.0)],
         )
-    assert (study.joined.read(["2021-01"]).inputFiles(), study.charts.stored.read(["2021-01"]).inputFiles()) == january
+    assert [stored.read(["2021-01"]).inputFiles() for stored in stored_tables] == january
 
 
 def test_validation_sorts_every_row_unchanged_and_what_passes_is_unique(spark, messy, tmp_path):

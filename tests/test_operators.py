@@ -167,12 +167,39 @@ def test_search_and_neighbour_counts_match_plain_ones(shuffling_spark):
     assert_same_rows(tuples(graphs.neighbour_counts(memberships)), counts)
 
 
-def test_iterated_pagerank_approaches_the_solved_one(spark):
-    nodes = small_table(spark, zip("abcd"), "node string")
-    edges = [("a", "b", 3), ("a", "c", 1), ("b", "c", 1), ("b", "a", 1), ("c", "d", 2), ("c", "b", 1)]
-    edges = small_table(spark, edges, "source string, target string, weight int")
-    iterated = graphs.pagerank(nodes, edges, tolerance=1e-2, max_dense_nodes=0)
-    assert_same_rows(tuples(iterated), tuples(graphs.pagerank(nodes, edges)), tolerance=5e-3)
+@pytest.mark.parametrize("small_group", [1, 4])
+def test_neighbour_counts_are_the_same_wherever_small_groups_end(spark, small_group):
+    rng = random.Random(14)
+    groups = [sorted(rng.sample(range(60), rng.choice([2, 3, 4, 9, 25]))) for _ in range(25)]
+    memberships = graphs.group_memberships(small_table(spark, zip(groups), "nodes array<int>"), "nodes")
+    counts = [(node, len(others)) for node, others in brute_force.neighbours_of(groups).items()]
+    assert_same_rows(tuples(graphs.neighbour_counts(memberships, small_group)), counts)
+
+
+def test_two_overlapping_lists_of_fifty_thousand_are_counted_without_their_billion_pairs(spark):
+    lists = spark.range(2).selectExpr("sequence(25000 * id, 25000 * id + 49999) AS nodes")
+    duets = spark.range(25_000, 50_000).selectExpr("array(-id, id)")
+    counts = graphs.neighbour_counts(graphs.group_memberships(lists.union(duets), "nodes"))
+    assert_same_rows(tuples(counts.groupBy("neighbours").count()), [(1, 25_000), (49_999, 50_000), (75_000, 25_000)])
+
+
+def test_a_long_chain_is_searched_with_a_plan_that_does_not_grow(spark):
+    memberships = graphs.group_memberships(spark.range(20).selectExpr("array(id, id + 1) AS nodes"), "nodes")
+    found = graphs.nearest_sources(memberships, spark.range(1).toDF("node"))
+    assert plan_of(found).count("Location:") <= graphs.MAX_LEVEL_TABLES
+    assert_same_rows(tuples(found), [(node, node, 0) for node in range(21)])
+
+
+def test_pagerank_matches_a_plain_power_iteration(spark):
+    edges = [(0, 1, 3), (0, 2, 1), (1, 2, 1), (1, 0, 1), (2, 3, 2), (2, 1, 1)]
+    weights, scores = np.zeros((5, 5)), np.full(5, 0.2)
+    for source, target, weight in edges:
+        weights[source, target] = weight
+    weights[3:] = 1
+    for _ in range(300):
+        scores = 0.15 / 5 + 0.85 * scores @ (weights / weights.sum(axis=1, keepdims=True))
+    ranked = graphs.pagerank(spark.range(5).toDF("node"), small_table(spark, edges, "source long, target long, weight int"))
+    assert_same_rows(tuples(ranked), enumerate(scores.tolist()), tolerance=1e-9)
 
 
 @pytest.mark.parametrize("candidate_count", [0, 3, 400])
@@ -233,3 +260,16 @@ def test_recommendations_recover_held_out_items_however_they_are_sharded(spark):
     picks = records(recommend(rows, 3))
     assert {user: {row["item"] for row in rows} for user, rows in grouped(picks, "user").items()} == held_out
     assert_same_rows(records(recommend(rows, 3, max_block_entries=200)), picks)
+
+
+def test_six_hundred_users_get_the_picks_of_one_model_of_them_all(spark):
+    rng = np.random.default_rng(15)
+    strengths = rng.uniform(1, 2, (40, 600)) * (rng.random((40, 600)) < 0.4)
+    cells = [(f"{user:03d}", f"{item:02d}", strengths[item, user]) for item, user in np.argwhere(strengths).tolist()]
+    gram = strengths.T @ strengths
+    precision = np.linalg.inv(gram + np.diag(gram).mean() * np.eye(600))
+    scores = np.where(strengths > 0, -np.inf, strengths @ (np.eye(600) - precision / np.diag(precision)))
+
+    picks = recommend(small_table(spark, cells, "user string, item string, strength double"), 1)
+    best = [(f"{user:03d}", 1, f"{of_user.argmax():02d}", of_user.max()) for user, of_user in enumerate(scores.T)]
+    assert_same_rows(tuples(picks), best)

@@ -2,12 +2,16 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from chartreach import Study
 from chartreach.analyses.entries import filter_year
-from chartreach.queries import available_queries
+from chartreach.plans.preparation import store_joined_table
+from chartreach.queries import available_queries, inputs
 from chartreach.sources.monthly import read_months, split_by_month
 from tests.datasets import Dataset
 from tests.helpers import assert_same_rows, chart_row, plan_of, session_with, table
@@ -32,18 +36,33 @@ JOINING_SINGLE_ROWS = [
     "validate_raw_tables",
     "chart_slot_conflicts",
     "refresh_joined_table",
+    "chart_revision_history",
+    "artist_credit_tables",
     "song_version_groups",
     "streaming_cohort_join",
 ]
 
 
+def all_plans(query, *arguments):
+    """The plans of everything that a query writes on its way, and of its result."""
+    plans = []
+
+    def writer(rows):
+        plans.append(plan_of(rows))
+        return DataFrameWriter(rows)
+
+    with patch.object(ClassicDataFrame, "write", property(writer)):
+        result = query(*arguments)
+    return "\n\n".join([*plans, plan_of(result)])
+
+
 def chart_scans(plan):
     return [node for node in plan.split("\n\n") if re.search(r"Location: .*charts\.parquet", node)]
 
 
 @pytest.mark.parametrize("name", QUESTIONS)
 def test_questions_push_the_year_down_prune_columns_and_stay_in_the_jvm(spark, messy_dir, name):
-    plan = plan_of(available_queries()[name](spark, messy_dir))
+    plan = all_plans(available_queries()[name], spark, messy_dir)
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop|SortAggregate", plan)
     assert chart_scans(plan)
     for scan in chart_scans(plan):
@@ -53,10 +72,29 @@ def test_questions_push_the_year_down_prune_columns_and_stay_in_the_jvm(spark, m
 
 @pytest.mark.parametrize("name", SINGLE_SCAN)
 def test_the_cohort_is_found_in_the_same_scan_and_each_link_is_matched_once(spark, messy_dir, name):
-    plan = plan_of(available_queries()[name](spark, messy_dir))
+    plan = all_plans(available_queries()[name], spark, messy_dir)
     assert (len(chart_scans(plan)), plan.count("regexp_extract(url")) == (1, 1)
 
 
+@pytest.mark.parametrize("name", ["stream_concentration", "stream_concentration_sql"])
+def test_question_four_skips_rows_without_streams_at_the_scan_but_not_in_the_cohort(spark, messy_dir, name):
+    scans = chart_scans(all_plans(available_queries()[name], spark, messy_dir))
+    assert sorted("IsNotNull(streams)" in scan for scan in scans) == [False, True]
+
+
+def test_reconciliation_scans_the_charts_twice_for_each_side(spark, messy_dir, monkeypatch):
+    monkeypatch.setattr("chartreach.parallelism.MAX_CONCURRENT_ACTIONS", 1)
+    assert len(chart_scans(all_plans(available_queries()["path_reconciliation"], spark, messy_dir))) == 4
+
+
+def test_the_salted_preparation_finds_its_hot_tracks_without_a_third_scan(shuffling_spark, messy_dir, tmp_path):
+    cohort = inputs.cohort(shuffling_spark, messy_dir)
+    with patch.object(ClassicDataFrame, "sample", autospec=True, side_effect=ClassicDataFrame.sample) as sample:
+        plan = all_plans(lambda: store_joined_table(cohort, str(tmp_path)).joined)
+    assert len(chart_scans(plan)) == 2 and "_lane" in plan
+    assert not any(chart_scans(plan_of(call.args[0])) for call in sample.call_args_list)
+
+
 def test_a_top_list_is_cut_before_its_shuffle(spark, messy_dir):
     plan = plan_of(available_queries()["top_tracks_by_region_month"](spark, messy_dir))
     assert "row_number(), 10, Partial" in plan

@@ -1,5 +1,6 @@
 """Reading and writing. The awkward text and the broken files are made up for the tests."""
 
+import gzip
 import random
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,14 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartreach.schemas import CHART_COLUMNS, CHARTS, text_schema
-from chartreach.sources import catalog, delimited, deliveries, monthly, scratch, tables
+from chartreach.sources import catalog, delimited, deliveries, exports, monthly, scratch, tables
 from chartreach.sources.filesystem import InputError, Journal
 from chartreach.sources.stored import PARTITION, KeyedTable, StoredTable
 from chartreach.sources.tables import small_table
+from chartreach.streaming.job import stream_input
 from tests import brute_force
 from tests.helpers import assert_same_rows, chart_row, files_in, session_with, stopping_at, table, tuples
 
 PIECES = ["a", "N", " ", "\t", ",", '"', "\\", "\n", "\r", "\r\n", "#", "é🌙", "\ufeff", "\0"]
+TINY_SPLITS = {"spark.sql.files.minPartitionNum": "70", "spark.sql.files.openCostInBytes": "0"}
 
 
 def awkward_rows(count=600):
@@ -51,30 +54,86 @@ def test_a_result_is_all_its_csv_files_named_by_position(spark, tmp_path):
 
 def test_missing_inputs_and_columns_are_named(spark, tmp_path):
     with pytest.raises(InputError, match="not found.*nowhere"):
-        tables.read_input(spark, str(tmp_path / "nowhere"), CHARTS)
+        exports.read_input(spark, str(tmp_path / "nowhere"), CHARTS)
     narrow = table(spark, "charts", [chart_row()]).drop("trend")
     for name, message in (("charts.parquet", "lacks the declared columns: trend"), ("charts", "has 8 columns")):
         tables.write_output(narrow, str(tmp_path / name))
         with pytest.raises(InputError, match=message):
-            tables.read_input(spark, str(tmp_path / name), CHARTS)
+            exports.read_input(spark, str(tmp_path / name), CHARTS)
 
 
 def test_an_outside_export_binds_by_position_whatever_its_header_and_line_ends(spark, tmp_path):
     (tmp_path / "export.csv").write_bytes(b'a,rank,date,d,e,f,g,h,i\r\n"Say ""Hi"", you",1,2021-03-01,,,,,,7.0\r\n')
-    rows = tables.read_input(spark, str(tmp_path / "export.csv"), CHARTS)
+    rows = exports.read_input(spark, str(tmp_path / "export.csv"), CHARTS)
     assert tuples(rows.select("title", "chart_date", "streams")) == [('Say "Hi", you', "2021-03-01", "7.0")]
 
 
-@pytest.mark.parametrize(("title", "is_split"), [('"Say ""Hi"", you"', True), ('"two\nlines"', False)])
-def test_a_large_export_is_split_unless_a_value_holds_a_line_break(spark, tmp_path, title, is_split):
-    body = "a,b\n" + "".join(f'{number}" single,{title}\n' for number in range(500))
+# Each file's bytes, and the records that they hold.
+LINE_ENDS = {
+    "lf": (b"a,b\n1,x\n2,y\n", [("1", "x"), ("2", "y")]),
+    "crlf": (b"a,b\r\n3,x\r\n\r\n4,\r\n", [("3", "x"), ("4", None)]),
+    "mixed": (b"a,b\r\n" + b"5,x\r\n" * 50 + b"6,y\n" * 50, [("5", "x"), ("6", "y")] * 50),
+    "lf header": (b"a,b\n7,100\r\n", [("7", "100")]),
+    "lone cr": (b"a,b\n8,x\ry\n9,z\r", [("8", "x\ry"), ("9", "z\r")]),
+    "quoted": (b'a,b\r\n"x\r\n\r\ny","z\r"\r\n', [("x\r\n\r\ny", "z\r")]),
+    "marked": (b'\xef\xbb\xbf"a\n",b\n10,"cut off\n', [("10", "cut off\n")]),
+    "header only": (b"\n\na,b", []),
+    "empty": (b"", []),
+}
+
+
+@pytest.mark.parametrize("reader", ["batch", "batch in small splits", "stream", "catalog"])
+def test_every_reader_gives_the_same_records_whatever_the_line_ends(spark, tmp_path, reader):
+    folder, schema = tmp_path / "files", text_schema("ab")
+    folder.mkdir()
+    for name, (content, _) in LINE_ENDS.items():
+        (folder / f"{name}.csv").write_bytes(content)
+    (folder / "packed.csv.gz").write_bytes(gzip.compress(b'a,b\r\n11,"x\ny"\r\n'))
+
+    if reader == "stream":
+        sink = stream_input(spark, str(folder), schema, 5).writeStream.trigger(availableNow=True)
+        sink.start(str(tmp_path / "out"), checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+        rows = spark.read.parquet(str(tmp_path / "out"))
+    elif reader == "catalog":
+        catalog.create_database(spark, "line_ends", str(tmp_path / "warehouse"))
+        catalog.external_csv_table(spark, "line_ends.delivered", str(folder), schema.names)
+        rows = spark.newSession().sql("SELECT * FROM line_ends.delivered")
+    else:
+        session = spark if reader == "batch" else session_with(spark, TINY_SPLITS)
+        rows = exports.scan_export(session, str(folder), schema)
+    assert_same_rows(tuples(rows), [("11", "x\ny"), *(row for _, held in LINE_ENDS.values() for row in held)])
+
+
+def test_one_file_with_quoted_line_breaks_is_read_by_several_tasks(spark, tmp_path):
+    titles = ['"Say ""Hi"", you"', '"two\nlines"', '"' + "looks,like\na,record\n" * 300 + '"']
+    body = "a,b\n" + "".join(f'{number}" single,{titles[number % 2 + (number == 251)]}\n' for number in range(500))
     (tmp_path / "export.csv").write_text(body)
     session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "2000"})
-    rows = delimited.scan_export(session, str(tmp_path), text_schema("ab"), large_bytes=2000)
-    assert (rows.rdd.getNumPartitions() > 1) == is_split
+    rows = exports.scan_export(session, str(tmp_path / "export.csv"), text_schema("ab"))
+    assert sum("chartreach-lines" in path for path in rows.inputFiles()) >= len(body) // 2000
     assert_same_rows(tuples(rows), [record[1:3] for record in brute_force.csv_records(0, body)])
 
 
+def test_random_exports_cut_at_any_byte_match_a_csv_reader(spark, tmp_path):
+    rng = random.Random(12)
+    pieces = ["a", " ", ",", ",", ',"', '"', '""', "\\", "\n", "\n", "\r\n", "🌙"]
+    bodies = ["".join(rng.choices(pieces, k=rng.randrange(600))) for _ in range(12)]
+    for number, body in enumerate(bodies):
+        (tmp_path / f"{number}.csv").write_bytes(body.encode())
+    _, found = exports.export_records(session_with(spark, TINY_SPLITS), str(tmp_path))
+    expected = [record[1:] for body in bodies for record in brute_force.csv_records(0, body)]
+    assert_same_rows(tuples(exports.with_fields(found, CHARTS).drop("file_id")), expected)
+
+
+def test_a_file_too_large_to_take_whole_is_refused_by_the_catalog_and_by_streams(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(deliveries, "MAX_WHOLE_FILE_BYTES", 5)
+    (tmp_path / "large.csv").write_text("a\n1\n2\n3\n")
+    with pytest.raises(InputError, match="large.csv is too large"):
+        catalog.external_csv_table(spark, "never_made", str(tmp_path), ["a"])
+    with pytest.raises(InputError, match="large.csv is too large"):
+        stream_input(spark, str(tmp_path), text_schema("a"), 1)
+
+
 @pytest.mark.parametrize("large_file_bytes", [0, deliveries.LARGE_FILE_BYTES], ids=["in blocks", "whole"])
 def test_random_deliveries_match_a_csv_reader(spark, monkeypatch, large_file_bytes):
     monkeypatch.setattr(deliveries, "RECORDS_PER_BLOCK", 2)
@@ -101,6 +160,27 @@ def test_a_second_export_replaces_its_months_and_leaves_the_others(spark, tmp_pa
     assert next(tmp_path.rglob("part-*")).read_text().startswith(",".join(CHART_COLUMNS) + "\n")
 
 
+def test_a_load_that_is_stopped_midway_changes_no_month_and_can_be_run_again(spark, tmp_path, monkeypatch):
+    def export(*days):
+        return table(spark, "charts", [chart_row(day=day) for day in days])
+
+    def stored_days():
+        return sorted(day for (day,) in tuples(monthly.read_months(spark, str(tmp_path)).select("chart_date")))
+
+    def failing_in_march(rows, *_):
+        title = F.when(F.col("ym") == "2021-03", F.raise_error(F.lit("stopped by the test"))).otherwise(F.col("title"))
+        return rows.repartitionByRange(2, "ym").withColumn("title", title)
+
+    monthly.split_by_month(export("2021-01-09", "2021-02-01"), str(tmp_path))
+    second = export("2021-02-07", "2021-03-01")
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped by the test"):
+        patched.setattr(type(second), "hint", failing_in_march)
+        monthly.split_by_month(second, str(tmp_path))
+    assert stored_days() == ["2021-01-09", "2021-02-01"]
+    monthly.split_by_month(second, str(tmp_path))
+    assert stored_days() == ["2021-01-09", "2021-02-07", "2021-03-01"]
+
+
 def test_an_external_table_follows_its_files_and_refuses_another_folder(spark, tmp_path):
     catalog.create_database(spark, "external_test", str(tmp_path / "warehouse"))
     for size in (2, 3):
@@ -153,9 +233,9 @@ def test_consolidating_keeps_all_rows_in_few_folders(spark, tmp_path):
     stored.create_if_missing(spark.range(1).schema)
     for batch in range(6):
         stored.append(spark.range(batch, batch + 1, numPartitions=1), batch)
-        stored.consolidate(fan_in=2)
+        stored.consolidate(max_folders=2)
         folder_counts.append(len(stored.folders()))
-    assert folder_counts == [1, 1, 2, 1, 2, 2]
+    assert folder_counts == [1, 2, 1, 2, 1, 2]
     assert_same_rows(tuples(stored.read()), zip(range(6)))
 
 
@@ -178,6 +258,35 @@ def test_upserts_keep_each_keys_newest_row_through_folding(spark, tmp_path):
         assert_same_rows(tuples(keyed.read()), expected.items())
 
 
+def test_many_tiny_upserts_leave_a_large_base_alone_until_they_have_grown(spark, tmp_path):
+    def rows(start, stop, version):
+        return spark.range(start, stop, numPartitions=1).select("id", F.xxhash64("id", F.lit(version)).alias("value"))
+
+    keyed = KeyedTable(spark, str(tmp_path), ["id"])
+    keyed.upsert(rows(0, 50_000, 0))
+    base = set(keyed.read().inputFiles())
+    for number in range(40):
+        keyed.upsert(rows(number, number + 1, 1))
+    assert base < set(keyed.read().inputFiles()) and len(keyed.read().inputFiles()) <= 16
+    assert keyed.read().exceptAll(rows(0, 40, 1).union(rows(40, 50_000, 0))).isEmpty()
+
+    KeyedTable(spark, str(tmp_path), ["id"], max_changes=2).upsert(rows(0, 20_000, 2))
+    assert base.isdisjoint(keyed.read().inputFiles()) and keyed.read().count() == 50_000
+
+
+@pytest.mark.parametrize(("expire_after", "left"), [(None, 3), (3600, 3), (0, 1)])
+def test_only_a_tables_own_superseded_folders_expire_and_only_if_asked(spark, tmp_path, expire_after, left):
+    StoredTable(spark, str(tmp_path)).overwrite(numbers(spark, 0))
+    of_another_run = files_in(tmp_path)
+    stored = StoredTable(spark, str(tmp_path), expire_after)
+    for values in ([1], [2], [3, 4]):
+        stored.overwrite(numbers(spark, *values))
+    assert len(stored.superseded_folders()) == left
+    stored.replace_partitions(numbers(spark, 6), ["0"])
+    assert_same_rows(tuples(stored.read()), [(6,), (4,)])
+    assert of_another_run.items() <= files_in(tmp_path).items()
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark, tmp_path):
     session = session_with(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
     session.conf.set(scratch.CHECKPOINT_SETTING, str(tmp_path))

@@ -1,13 +1,15 @@
 """A streaming job that is fed in batches, stopped in the middle of one and resumed must lose and repeat nothing."""
 
 import datetime
-from functools import partial
+from functools import partial, partialmethod
 
 import pytest
 
+from chartreach import Study
 from chartreach.analyses.cohort import cohort_keys
 from chartreach.operators.kmeans import ClusterModel, Scaler
 from chartreach.schemas import PLAY_COLUMNS
+from chartreach.sources.filesystem import InputError
 from chartreach.sources.stored import KeyedTable, StoredTable
 from chartreach.sources.tables import load_table, table_path
 from chartreach.streaming.charts import ChartSpans, MonthSplit, WeeklyStreams, WideReachAlerts
@@ -15,7 +17,7 @@ from chartreach.streaming.cohort import CohortJoin, RegionStatistics
 from chartreach.streaming.feeds import ChartUpsert, FeedLateness, StyleScoring
 from chartreach.streaming.job import STATE_STORE_SETTING
 from tests.datasets import write_part
-from tests.helpers import assert_same_rows, chart_row, records, session_with, stopping_at, tuples
+from tests.helpers import assert_same_rows, chart_row, feature_row, records, session_with, stopping_at, table, tuples
 
 
 @pytest.fixture(scope="module")
@@ -122,3 +124,39 @@ def test_a_running_job_keeps_its_table_current_as_files_arrive(session, tmp_path
         assert tuples(job.result().select("chart_days", "chart_entries")) == [(11, 3)]
     finally:
         query.stop()
+
+
+def test_a_job_refuses_to_resume_with_another_study_model_or_purpose(session, tmp_path):
+    features, source = table(session, "features", [feature_row()]), tmp_path / "arrivals.parquet"
+    source.mkdir()
+    for name, centre in (("first", 1.0), ("second", 2.0)):
+        ClusterModel(Scaler(("tempo",), (10.0,)), ((centre,),)).save(session, str(tmp_path / name))
+    members = features.select(features.id.alias("track_id"))
+    changes = [
+        (CohortJoin, [features], [features, Study(year=2020)], "study"),
+        (RegionStatistics, [features, members], [features, members.limit(0)], "cohort"),
+        (StyleScoring, [str(tmp_path / "first")], [str(tmp_path / "second")], "model"),
+    ]
+    for job, first, second, difference in changes:
+        job(session, str(tmp_path / difference), *first).run(str(source))
+        with pytest.raises(InputError, match=f"started with another {difference};"):
+            job(session, str(tmp_path / difference), *second).run(str(source))
+    with pytest.raises(InputError, match="another job"):
+        ChartSpans(session, str(tmp_path / "study")).run(str(source))
+
+
+def test_batches_never_read_the_raw_catalogue_and_released_rows_stop_waiting(session, tmp_path, monkeypatch):
+    monkeypatch.setattr(StoredTable, "consolidate", partialmethod(StoredTable.consolidate, max_folders=1))
+    write_part(tmp_path / "features.parquet", "features", [feature_row("A1"), feature_row("B2")])
+    features, source = load_table(session, str(tmp_path), "features"), tmp_path / "arrivals.parquet"
+    joining = CohortJoin(session, str(tmp_path / "join"), features)
+    pooling = RegionStatistics(session, str(tmp_path / "pool"), features, features.selectExpr("id AS track_id"))
+    # Any later read of the catalogue would fail on this made-up damage.
+    (tmp_path / "features.parquet").write_bytes(b"no longer a table")
+
+    write_part(source / "0.parquet", "charts", [chart_row("A1", region="Peru"), chart_row("B2", region="Peru")])
+    assert joining.run(str(source)).isEmpty()
+    write_part(source / "1.parquet", "charts", [chart_row("A1"), chart_row("Unknown")])
+    assert_same_rows(tuples(joining.run(str(source)).select("region")), [("Peru",), ("South Korea",)])
+    assert tuples(joining.waiting.read().select("track_id")) == [("B2",)]
+    assert_same_rows(tuples(pooling.run(str(source)).select("region", "cnt")), [("Peru", 2), ("South Korea", 1)])

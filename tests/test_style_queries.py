@@ -1,13 +1,18 @@
 """The clustering queries have no single right answer, so they are held to what any good answer shares."""
 
+import csv
+from pathlib import Path
 from statistics import fmean
 
 import numpy as np
 import pytest
 
-from chartreach.analyses.reports import STYLE_NAMES
+from chartreach.plans.clustering import publish_styles
+from chartreach.queries.inputs import folder_with_joined_table
 from chartreach.schemas import AUDIO_VALUES, STYLE_VALUES
-from tests.helpers import assert_same_rows, grouped
+from tests.helpers import assert_same_rows, grouped, tuples
+
+STYLE_NAMES = ["Dance/Upbeat", "Ballad/Calm", "Pop/Mid", "R&B/Groove"]
 
 
 def style_matrix(rows):
@@ -177,3 +182,19 @@ def test_components_match_a_singular_value_decomposition(dataset):
             signed = axis if axis.max() > -axis.min() else -axis
             expected += [(number, name, loading, float(share)) for name, loading in zip(AUDIO_VALUES, signed.tolist())]
     assert_same_rows(dataset.result("audio_principal_components"), expected)
+
+
+def test_the_published_streams_by_style_and_region_total_all_joined_rows(spark, messy):
+    folder = folder_with_joined_table(spark, messy.folder)
+    styles = dict(tuples(publish_styles(spark, folder).select("track_id", "cluster")))
+    plays = [{**row, "cluster": styles[row["track_id"]]} for row in messy.stated("joined_plays")]
+    expected = []
+    for (cluster, region), rows in grouped(plays, "cluster", "region").items():
+        streams = [row["streams"] for row in rows if row["streams"] is not None]
+        expected.append((str(cluster), region or "", str(sum(streams)) if streams else ""))
+
+    published = []
+    for path in Path(folder.result("cluster_region_streams").removeprefix("file:")).glob("*.csv"):
+        with path.open(newline="", encoding="utf-8") as lines:
+            published += [(row["cluster"], row["region"], row["total_streams"]) for row in csv.DictReader(lines)]
+    assert_same_rows(published, expected)
