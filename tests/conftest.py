@@ -58,7 +58,7 @@ def either_mode(request, spark) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir(pytestconfig) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], pytestconfig.getoption("sample"))
+    return os.path.join(os.environ["TEST_DATA_DIR"], pytestconfig.getoption("sample", "sf0.01"))
 
 
 @pytest.fixture(scope="session")
