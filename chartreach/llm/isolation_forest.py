@@ -26,14 +26,14 @@ class IsolationForest:
     ) -> IsolationForest:
         """Grow each tree on its own random subset of ``points``.
 
-        A range narrower than ``resolution`` counts as that wide when a point outside it is scored, so that a
-        slight departure in a feature that happened to be constant is no anomaly.
+        A range narrower than ``resolution`` counts as that wide, both for splitting and for scoring, so that a
+        slight departure in a feature that is almost constant is no anomaly.
         """
         random = np.random.default_rng(seed)
         size = min(points_per_tree, len(points))
         forest = np.zeros((trees, 2 << math.ceil(math.log2(max(size, 1)))), _NODE)
         for tree in forest:
-            _grow(tree, 1, points[random.choice(len(points), size, replace=False)], random)
+            _grow(tree, 1, points[random.choice(len(points), size, replace=False)], resolution, random)
         return cls(forest, size, resolution)
 
     def path_lengths(self, points: np.ndarray) -> np.ndarray:
@@ -52,7 +52,7 @@ class IsolationForest:
                 value = points[rows, feature[node]]
                 gap = np.maximum(0, np.maximum(low[node] - value, value - high[node]))
                 still_going *= inner[node] * width[node] / (width[node] + gap)
-                node = 2 * node + (np.minimum(value, high[node]) > split[node])
+                node = 2 * node + (value.clip(low[node], high[node]) > split[node])
         return total / len(self.trees)
 
     def anomaly_scores(self, points: np.ndarray) -> np.ndarray:
@@ -67,13 +67,13 @@ def expected_path_length(points: int) -> float:
     return 2 * sum(1 / term for term in range(2, points + 1))
 
 
-def _grow(tree: np.ndarray, node: int, points: np.ndarray, random: np.random.Generator) -> None:
+def _grow(tree: np.ndarray, node: int, points: np.ndarray, resolution: float, random: np.random.Generator) -> None:
     if len(points) < 2 or 2 * node >= len(tree):
         tree["remaining"][node] = expected_path_length(len(points))
         return
     feature = random.integers(points.shape[1])
     values = points[:, feature]
-    split = random.uniform(values.min(), values.max())
+    split = values.min() + random.uniform(0, max(np.ptp(values), resolution))
     tree[node] = (True, feature, split, values.min(), values.max(), 0.0)
-    _grow(tree, 2 * node, points[values <= split], random)
-    _grow(tree, 2 * node + 1, points[values > split], random)
+    _grow(tree, 2 * node, points[values <= split], resolution, random)
+    _grow(tree, 2 * node + 1, points[values > split], resolution, random)

@@ -24,11 +24,11 @@ from chartreach.sources.scratch import materialize
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 # The threshold where labels leave it open, for want of good or of bad documents.
-DEFAULT_THRESHOLD = 0.75
+DEFAULT_THRESHOLD = 0.65
 # Thresholds are multiples of one over this, which bounds the histogram that they are chosen from.
 SCORE_STEPS = 1000
-# A rate that differs from those of good documents by less than this is not yet suspicious.
-RATE_RESOLUTION = 0.1
+# Rates are split as if they ranged over this much at least, so differences far below it seldom isolate.
+RATE_RESOLUTION = 0.25
 
 _STATISTICS_TYPE = ", ".join(f"{name} long" for name in STATISTICS)
 
