@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from chartreach.llm.texts import ids_and_texts
 from chartreach.llm.tokens import END_OF_DOCUMENT, TOKEN_ID, TextEncoder
 from chartreach.llm.workers import WorkerCopy
+from chartreach.parallelism import shuffle_partitions
 
 _PIECE = pa.struct([(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "offset")])
 _SEQUENCES = pa.schema(
@@ -108,7 +109,8 @@ def pack_sequences(documents: DataFrame, tokenizer_path: str, packing: Packing =
     documents give no sequences.
 
     Documents are dealt to tasks by a hash, so each pool has the corpus's mix of lengths however the input is
-    ordered. Sequence ids are unique but not consecutive, and a repeated task gives the same sequences.
+    ordered. Sequence ids are unique but not consecutive, and a repeated task gives the same sequences. The
+    documents are counted first, so pass a stored table.
     """
     encoder = WorkerCopy(documents.sparkSession, TextEncoder(tokenizer_path))
 
@@ -120,7 +122,8 @@ def pack_sequences(documents: DataFrame, tokenizer_path: str, packing: Packing =
             yield pa.RecordBatch.from_pylist(some, _SEQUENCES)
 
     # A tenth is left spare, so that chance doesn't leave a task with a small second pool.
-    tasks = max(1, math.ceil(documents.count() / (0.9 * packing.pool_size)))
+    pools = math.ceil(documents.count() / (0.9 * packing.pool_size))
+    tasks = min(max(pools, 1), shuffle_partitions(documents.sparkSession))
     row_hash = F.xxhash64("doc_id", "text")
     dealt = ids_and_texts(documents).repartition(tasks, row_hash).sortWithinPartitions(row_hash, "doc_id", "text")
     return dealt.mapInArrow(pack, from_arrow_schema(_SEQUENCES))

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartreach.llm.min_cost_flow import min_cost_flow
+from chartreach.llm.texts import unused_name
 from chartreach.llm.workers import new_folder
 from chartreach.operators.joins import join_lookup
 from chartreach.sources.filesystem import create_json, join_path, read_json
@@ -55,12 +56,12 @@ class Shards:
 
     @classmethod
     def write(cls, documents: DataFrame, folder: str, shard: Column) -> Shards:
-        """Store each document in the shard whose number, from 0, ``shard`` gives. A null counts as 0.
+        """Store each document in the shard whose number, from 0, ``shard`` gives. Null or less counts as 0.
 
         Adaptive execution cuts a large shard into files of its advisory partition size.
         """
         spark = documents.sparkSession
-        number = F.coalesce(shard.cast("int"), F.lit(0)).alias("shard")
+        number = F.greatest(shard.cast("int"), F.lit(0)).alias("shard")
         placed = documents.select(F.struct("*").alias("row"), number).hint("rebalance", "shard")
         return cls(spark, documents.schema, ())._adding(placed, new_folder(spark, folder))
 
@@ -121,10 +122,7 @@ class Shards:
 
     def _adding(self, placed: DataFrame, folder: str) -> Shards:
         """Write rows into their shards, list the files as they turned out, and only then write the manifest."""
-        column = "shard"
-        while column in map(str.lower, self.schema.names):
-            column += "_"
-        data = join_path(folder, "data")
+        column, data = unused_name(self.schema.names, "shard"), join_path(folder, "data")
         flat = placed.select("row.*", F.col("shard").alias(column))
         flat.write.partitionBy(column).parquet(data, compression="zstd")
 

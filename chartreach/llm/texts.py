@@ -28,6 +28,14 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
 
 
+def unused_name(columns: Iterable[str], name: str) -> str:
+    """``name``, with as many underscores added as it takes to differ from all of ``columns``."""
+    taken = {column.lower() for column in columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def chunks_of(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     return slices_of_size(pc.binary_length(texts).to_numpy(), chunk_bytes)
 

@@ -24,11 +24,12 @@ from chartreach.sources.tables import small_table
 
 @dataclass(frozen=True)
 class LengthHistogram:
-    """``rows`` has one row for each ``length`` that occurs, with these counts:
+    """``rows`` has one row for each ``length`` that occurs, with these figures:
 
     - ``documents`` of exactly that length;
     - ``documents_from`` and ``tokens_from``, the suffix sums over the documents of that length or more;
     - ``truncated_tokens``, what is left of the corpus if every document is cut at that length;
+    - ``quantile``, the share of the documents that are no longer;
     - ``total_documents`` and ``total_tokens`` of the corpus.
     """
 
@@ -48,7 +49,8 @@ class LengthHistogram:
             F.expr("max(total) FILTER (WHERE unit = 'tokens') AS total_tokens"),
         )
         truncated = F.expr("total_tokens - tokens_from + length * documents_from")
-        return cls(per_length.withColumn("truncated_tokens", truncated))
+        quantile = F.expr("(total_documents - documents_from + documents) / total_documents")
+        return cls(per_length.withColumns({"truncated_tokens": truncated, "quantile": quantile}))
 
     def totals(self) -> DataFrame:
         """One row with the corpus's ``documents`` and ``tokens``, and its ``longest`` length if there is one."""

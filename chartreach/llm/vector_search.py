@@ -26,6 +26,8 @@ from chartreach.llm.sampling import bounded_sample
 from chartreach.operators.ranking import top_k_per_group
 from chartreach.sources.scratch import materialize
 
+PARTITIONS = 64
+SAMPLE_SIZE = 8192
 # One task compares a block of queries with a block of one partition, so a crowded partition is no larger a task.
 BLOCK_ROWS = 16_384
 # The router needs about this many sampled vectors to learn a partition.
@@ -44,7 +46,7 @@ class VectorIndex:
     dimensions: int
 
     @classmethod
-    def build(cls, vectors: DataFrame, partitions: int = 64, sample_size: int = 8192) -> VectorIndex:
+    def build(cls, vectors: DataFrame, partitions: int = PARTITIONS, sample_size: int = SAMPLE_SIZE) -> VectorIndex:
         """Learn up to ``partitions`` partitions from at most ``sample_size`` vectors, and index all of them."""
         usable = _usable(vectors)
         lengths = usable.groupBy(F.size("embedding").alias("length")).count()
@@ -102,9 +104,16 @@ class VectorIndex:
         return F.lit(blocks)[F.col("partition").cast("int")]
 
 
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int, recall: float = 0.95) -> DataFrame:
+def nearest_vectors(
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int,
+    recall: float = 0.95,
+    partitions: int = PARTITIONS,
+    sample_size: int = SAMPLE_SIZE,
+) -> DataFrame:
     """Index ``vectors`` and search them with as many probes as ``recall`` needs. Empty tables give no rows."""
-    index = VectorIndex.build(vectors)
+    index = VectorIndex.build(vectors, partitions, sample_size)
     return index.search(queries, k, 1 + int(index.recall_by_probes(queries, k).searchsorted(recall)))
 
 
@@ -136,7 +145,7 @@ def _in_tiles(side: DataFrame, own: str, own_blocks: Column, other: str, other_b
 
 def _best(found: DataFrame, k: int) -> DataFrame:
     kept = (F.max_by(name, "score").alias(name) for name in found.columns if name not in ("query_id", "vec_id"))
-    once_each = found.repartition("query_id").groupBy("query_id", "vec_id").agg(*kept)
+    once_each = found.groupBy("query_id", "vec_id").agg(*kept)
     return top_k_per_group(once_each, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
 
 

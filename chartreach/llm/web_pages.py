@@ -74,7 +74,7 @@ class Response:
             text = body.decode(declared[1].decode() if declared else "utf-8", "replace")
         except (LookupError, UnicodeError):
             text = body.decode(errors="replace")
-        return text.removeprefix("﻿")
+        return text.removeprefix("\ufeff")
 
 
 @dataclass

@@ -31,9 +31,9 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "123 456 !!!",
-    "\0 nul\x1cand\x85other\xa0spaces  　 here ",
+    "\0 nul\x1cand\x85other\xa0spaces\u2003 \u3000 here ",
     "It's  they'RE 'll a.b,c!\n\n\n  indented\r\nline_end ",
-    "ΟΔΟΣ Σ İstanbul ǅ é ́ 🌙🌙 中文没有空格",
+    "ΟΔΟΣ Σ İstanbul ǅ e\u0301 \u0301 🌙🌙 中文没有空格",
     "<|endoftext|> <s> </s> <unk> <0x41>",
     "x" * 3000,
 ]

@@ -16,7 +16,7 @@ from chartreach.llm import queries
 from chartreach.llm.tokens import vocabulary_path
 from chartreach.sources.scratch import materialize
 from tests.helpers import assert_same_rows, grouped, records, tuples
-from tests.llm.corpus import ODD_TEXTS, checksum, components_of, documents, library_ids, prose, rule_counts
+from tests.llm.corpus import ODD_TEXTS, SYLLABLES, checksum, components_of, documents, library_ids, prose, rule_counts
 
 QUERIES = [
     queries.quality_verdicts,
@@ -42,7 +42,8 @@ def texts(sample_dir):
 
 
 def test_quality_counts_are_exact_and_verdicts_agree_with_the_labels(spark, sample_dir, texts):
-    verdicts, labels = records(queries.quality_verdicts(spark, sample_dir)), column_by_id(sample_dir, "labels", "quality")
+    verdicts = records(queries.quality_verdicts(spark, sample_dir))
+    labels = column_by_id(sample_dir, "labels", "quality")
     counts = (tuple(row.values())[:6] for row in verdicts)
     assert_same_rows(counts, ((doc_id, *rule_counts(text)) for doc_id, text in texts.items()))
     outcomes = Counter((labels.get(row["doc_id"]), row["kept"]) for row in verdicts if not row["base_failed"])
@@ -93,7 +94,8 @@ def test_components_are_those_of_all_pairs(spark, sample_dir, texts):
 
 def test_held_out_documents_get_their_language(spark, sample_dir, texts):
     languages = column_by_id(sample_dir, "documents", "lang")
-    held_out = {row["doc_id"]: row for row in records(queries.language_predictions(spark, sample_dir)) if row["held_out"]}
+    predictions = records(queries.language_predictions(spark, sample_dir))
+    held_out = {row["doc_id"]: row for row in predictions if row["held_out"]}
     assert set(held_out) == {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 4 == 2}
     judged = [doc_id for doc_id in held_out if languages[doc_id] and texts[doc_id]]
     assert np.mean([held_out[doc_id]["lang_pred"] == languages[doc_id] for doc_id in judged]) >= 0.98
@@ -114,11 +116,11 @@ def test_empty_tables_give_no_rows(spark, sample_dir, tmp_path, query):
 def test_each_stage_of_the_pipeline_drops_what_it_should_and_nothing_else(spark, tmp_path):
     # The junk and the copies are made up for the test.
     rng = random.Random(14)
-    clean = [(number, prose(rng, rng.randint(150, 400), lang), lang) for number, lang in enumerate(["aa", "bb", "cc", "dd"] * 30)]
+    clean = [(number, prose(rng, rng.randint(150, 400), lang), lang) for number, lang in enumerate([*SYLLABLES] * 30)]
     clean += [(200, prose(rng, 20_000), None), (None, prose(rng, 200), "aa")]
     junk = [(300 + number, text, None) for number, text in enumerate([*ODD_TEXTS, "again and again " * 40])]
     junk += [(400 + number, " | ".join(prose(rng, 99).split()), "aa") for number in range(10)]
-    jumbled = [(500, " ".join(prose(rng, 80, lang) for lang in ("aa", "bb", "cc", "dd")), None)]
+    jumbled = [(500, " ".join(prose(rng, 80, lang) for lang in SYLLABLES), None)]
     copies = [clean[0], (600, clean[1][1], "bb"), (601, clean[2][1] + " the end", "cc")]
     labels = {"doc_id": [*range(100), *range(400, 405)], "quality": [1] * 100 + [0] * 5}
     pq.write_table(pa.table(labels), tmp_path / "labels.parquet")

@@ -71,7 +71,8 @@ def test_groups_are_those_of_all_pairs(spark, broadcasts, block_shingles):
     # The most edited copies get the least ids, so that the centres of stars are poor ones.
     texts = [edited(rng, crowd, edits) for edits in sorted(rng.choices(range(1, 9), k=200), reverse=True)]
     texts += [numbered_words(4 * step, 4 * step + 60) for step in range(25)]
-    texts += [numbered_words(1000, 1000 + size) for size in (19, 22)] + [numbered_words(2000, size) for size in (2018, 2021)]
+    # One pair lies right at the threshold, and one just below it.
+    texts += [numbered_words(*ends) for ends in ((1000, 1019), (1000, 1022), (2000, 2018), (2000, 2021))]
     texts += [" ".join(other), "\n".join(other) + " ", "A b", "a  B", "a b c", "É", "é", *["same text here"] * 100]
     rows = {**dict(odd_rows()), **dict(enumerate(texts))}
 

@@ -49,7 +49,8 @@ def test_further_counts_of_a_worked_example():
 def test_paths_get_shorter_away_from_the_crowd_also_in_a_feature_that_was_constant():
     crowd = np.column_stack([np.random.default_rng(0).normal(size=(2000, 2)), np.zeros(2000)])
     forest = IsolationForest.fit(crowd, resolution=0.1)
-    centre, edge, beyond, nudged, off = forest.path_lengths(np.array([[0, 0, 0], [3, 0, 0], [30, 0, 0], [0, 0, 1e-3], [0, 0, 5]]))
+    points = np.array([[0, 0, 0], [3, 0, 0], [30, 0, 0], [0, 0, 1e-3], [0, 0, 5]])
+    centre, edge, beyond, nudged, off = forest.path_lengths(points)
     assert centre > edge > beyond
     assert nudged > 0.95 * centre > 2 * off
     assert [expected_path_length(size) for size in (0, 1, 2, 3)] == pytest.approx([0, 0, 1, 5 / 3])

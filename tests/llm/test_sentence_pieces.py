@@ -57,7 +57,7 @@ def test_every_occurrence_of_every_pattern_is_found(alphabet):
         assert suffix_array(codes, len(text)).tolist() == sorted(range(len(text)), key=lambda start: text[start:])
         found = zip(*Patterns(code_points(pa.array(patterns))).occurrences(codes))
         places = ((start, number) for start in range(len(text)) for number in range(len(patterns)))
-        assert sorted(found) == [(start, number) for start, number in places if text.startswith(patterns[number], start)]
+        assert sorted(found) == [(at, number) for at, number in places if text.startswith(patterns[number], at)]
 
 
 def test_ids_are_those_of_the_library(codec, library):
@@ -71,7 +71,8 @@ def test_ids_are_those_of_the_library(codec, library):
 @pytest.mark.parametrize("seed", range(4))
 def test_made_up_models_with_tied_scores_and_unknown_characters_match_too(tmp_path, kind, seed):
     rng = random.Random(seed)
-    spellings = sorted({*"▁abc", *random_texts(seed, "abc", 60, 4), *("▁" + end for end in random_texts(9, "abc", 9, 2))})
+    beginnings = ["▁" + letters for letters in random_texts(9, "abc", 9, 2)]
+    spellings = sorted({*"▁abc", *random_texts(seed, "abc", 60, 4), *beginnings})
     path = write_model(tmp_path / "made.model", kind, [(piece, -rng.randint(1, 6), NORMAL) for piece in spellings])
     texts, made = random_texts(5, "aaabbbccc ?", 1500, 25), SentencePieceProcessor(model_file=path)
     ids = PieceCodec(path).encode(pa.array(texts))

@@ -2,6 +2,7 @@
 
 import math
 import random
+from bisect import bisect
 from itertools import accumulate
 
 import numpy as np
@@ -25,7 +26,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, library_ids, odd_rows
 @pytest.mark.parametrize("name", [BYTE_VOCABULARY, WORD_VOCABULARY])
 def test_encoding_by_words_gives_the_ids_of_whole_texts(name, memo_bytes):
     rng, encoder = random.Random(3), TextEncoder(vocabulary_path(name), memo_bytes)
-    pieces = [*"aAs  \n\t.,'_<1é🌙Σ中", "ll", "\r\n", "́", "̸", "\xa0", "\x85", " ", "　", "\x1c", "\0"]
+    pieces = [*"aAs  \n\t.,'_<1é🌙Σ中\u0301\u0338\xa0\x85\u2028\u3000\x1c\0", "ll", "\r\n"]
     for _ in range(5):
         texts = [*ODD_TEXTS[1:], *("".join(rng.choices(pieces, k=rng.randrange(25))) for _ in range(600))]
         assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == [library_ids(name, text) for text in texts]
@@ -47,8 +48,9 @@ def test_the_histogram_answers_totals_quantiles_and_every_limit(spark):
         return sum(min(length, limit) for length in lengths)
 
     assert tuples(histogram.totals()) == [(len(rows), sum(lengths), max(lengths))]
-    table = histogram.rows.select("length", "documents", "truncated_tokens")
-    assert_same_rows(tuples(table), [(length, lengths.count(length), kept(length)) for length in set(lengths)])
+    table = histogram.rows.select("length", "documents", "truncated_tokens", "quantile")
+    expected = [(size, lengths.count(size), kept(size), bisect(lengths, size) / len(rows)) for size in set(lengths)]
+    assert_same_rows(tuples(table), expected)
     shares = [0.0, 0.125, 0.5, 0.75, 0.99, 1.0]
     quantiles = [(share, lengths[max(math.ceil(share * len(lengths)), 1) - 1]) for share in shares]
     assert_same_rows(tuples(histogram.quantiles(shares)), quantiles)

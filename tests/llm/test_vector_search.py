@@ -15,7 +15,8 @@ VECTORS = "vec_id long, embedding array<double>"
 
 def clustered(count, clusters=8, dimensions=16):
     rng = np.random.default_rng(12)
-    return rng.normal(size=(clusters, dimensions))[np.arange(count) % clusters] + 0.3 * rng.normal(size=(count, dimensions))
+    centres = rng.normal(size=(clusters, dimensions))
+    return centres[np.arange(count) % clusters] + 0.3 * rng.normal(size=(count, dimensions))
 
 
 def brute_force(queries, rows, k):

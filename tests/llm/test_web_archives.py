@@ -37,7 +37,7 @@ def test_both_records_refer_to_the_response_and_keep_its_headers_and_digests():
     source = response(HTML.encode(), ["Content-Type: text/html", "Link: a,", " b"], more=more)
     metadata, conversion = derivatives(source)
     of_metadata, of_conversion = (dict(parse_fields(record.header)) for record in (metadata, conversion))
-    for kind, fields, block in (("metadata", of_metadata, metadata.block), ("conversion", of_conversion, TEXT.encode())):
+    for kind, fields, (_, block) in (("metadata", of_metadata, metadata), ("conversion", of_conversion, conversion)):
         assert fields.items() >= {
             "WARC-Type": kind,
             "WARC-Refers-To": "<urn:test:1>",
