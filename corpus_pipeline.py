@@ -6,6 +6,7 @@ return their input's columns unchanged, whatever those are called. No documents
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from chartreach.llm.packing import pack_sequences, sequence_pieces
 from chartreach.llm.quality import fit_quality_model
 from chartreach.llm.queries import BYTE_VOCABULARY, corpus_table
 from chartreach.llm.tokens import vocabulary_path
+from chartreach.session import build_session
 from chartreach.sources.scratch import materialize
 
 
@@ -54,3 +56,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
+    parser.add_argument("data", help="a folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the places of the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
