@@ -34,13 +34,18 @@ class Cohort:
     The joined table pairs the cohort's chart rows of the year, from every region, with each complete
     catalogue row of their track. Tracks without such a row vanish, and a repeated id multiplies its rows.
     Most analyses need only ``tracks`` or ``totals``, which are found without building the table.
+
+    ``members``, a table of ``track_id`` values, fixes the cohort in advance instead of finding it in the charts.
     """
 
     charts: DataFrame
     features: DataFrame
     study: Study = DEFAULT_STUDY
+    members: DataFrame | None = None
 
     def keys(self) -> DataFrame:
+        if self.members is not None:
+            return self.members.select("track_id").distinct()
         return cohort_keys(self.charts, self.study)
 
     def joined_table(self) -> DataFrame:
@@ -72,7 +77,7 @@ class Cohort:
         totals = chart_totals(rows if only is None else rows.where(only), by, {**sums, **(statistics or {})})
         tracks = catalogue_totals(self.features, catalogue or {})
 
-        if only is None and set(by) - {"month"} == {"region"}:
+        if self.members is None and only is None and set(by) - {"month"} == {"region"}:
             joined = only_members(totals, self.study.in_origin()).join(tracks, "track_id")
         else:
             # Nothing limits a track's titles or lists, so its totals by them must not meet in one task.

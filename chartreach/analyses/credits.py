@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chartreach.analyses.audio import is_complete
 from chartreach.analyses.entries import has_track, with_values
-from chartreach.functions.parsing import extract_artist_ids, extract_artist_names
+from chartreach.functions.parsing import credited_artist_ids, extract_artist_ids, extract_artist_names
 from chartreach.functions.statistics import sum_where
 from chartreach.functions.text import is_worldwide, normalize_text
 from chartreach.operators.graphs import connected_components, group_memberships, nearest_sources, neighbour_counts
@@ -43,7 +43,7 @@ def artist_reach(presence: DataFrame, features: DataFrame, study: Study = DEFAUL
 
 def artist_collaboration_hops(features: DataFrame, cohort_keys: DataFrame) -> DataFrame:
     """How many shared credits separate each catalogue artist from the nearest artist of the cohort."""
-    lists = features.select(F.col("id").alias("track_id"), F.sort_array(extract_artist_ids()).alias("artists"))
+    lists = features.select(F.col("id").alias("track_id"), extract_artist_ids().alias("artists"))
     credits = materialize(lists.distinct(), "credits")
     artist = F.explode("artists").alias("node")
     memberships = group_memberships(credits, "artists")
@@ -93,7 +93,7 @@ def artist_mentions(features: DataFrame) -> DataFrame:
     A row whose names and ids are not equally many names nobody.
     """
     identified = features.where(F.col("id").isNotNull())
-    lists = compute_once(identified, ids=extract_artist_ids(), names=extract_artist_names())
+    lists = compute_once(identified, ids=credited_artist_ids(), names=extract_artist_names())
     names = F.when(F.size("names") == F.size("ids"), F.col("names")).otherwise(F.array())
     paired = lists.withColumn("names", names).select("id", F.posexplode(F.arrays_zip("ids", "names")))
     mentions = paired.selectExpr("id", "col.ids", "pos + 1", "col.names")

@@ -15,7 +15,12 @@ def extract_track_id(column: str = "url") -> Column:
 
 
 def extract_artist_ids(column: str = "artist_ids") -> Column:
-    """The distinct ids of a list written as ``['a1', 'b2']``, in the order of their first appearance."""
+    """The distinct ids of a list written as ``['a1', 'b2']``, sorted."""
+    return F.sort_array(credited_artist_ids(column))
+
+
+def credited_artist_ids(column: str = "artist_ids") -> Column:
+    """The same ids in the order of their first appearance."""
     return F.expr(sql.artist_ids(identifier(column)))
 
 

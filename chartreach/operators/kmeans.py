@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from chartreach.functions.sql import identifier
 from chartreach.functions.statistics import TIE_DECIMALS, deviation
 from chartreach.parallelism import run_together
-from chartreach.sources.scratch import measure
 from chartreach.sources.tables import scan_parquet, small_table, write_parquet
 
 POINTS_PER_PARTITION = 50_000
@@ -91,7 +90,7 @@ def fit_clusters(
 def fit_cluster_range(
     rows: DataFrame, columns: Sequence[str], counts: Iterable[int], seed: int = 42, max_iterations: int = 20
 ) -> dict[int, ClusterModel]:
-    """Fit a model for each number of clusters. ``rows`` is read twice, so pass a stored table.
+    """Fit a model for each number of clusters. ``rows`` is read again for each, so pass a stored table.
 
     Every centre is nearest to at least one row. There are fewer than k only if there are fewer distinct
     rows. MLlib's seeding depends on how rows are laid out, so the layout is derived from the rows alone,
@@ -100,10 +99,9 @@ def fit_cluster_range(
     counts = list(counts)
     if any(k < 2 for k in counts):
         raise ValueError(f"K-means needs at least two clusters, got {counts}")
-    weighted = rows.groupBy(*columns).agg(F.count("*").alias("_weight"))
-    passes = [lambda: Scaler.fit(rows, columns), lambda: measure(weighted, "points")]
-    scaler, distinct = run_together(rows.sparkSession, passes)
-    points, size = distinct.rows, distinct.count
+    size, *deviations = rows.agg(F.count_distinct(*columns), *map(deviation, columns)).first()
+    scaler = Scaler(tuple(columns), tuple(deviations))
+    points = rows.groupBy(*columns).agg(F.count("*").alias("_weight"))
 
     def fit(k: int) -> ClusterModel:
         if size <= k:

@@ -8,7 +8,6 @@ from chartreach.analyses.audio import one_audio_per_track
 from chartreach.analyses.styles import assign_styles, cluster_region_streams, cluster_summary, fit_styles
 from chartreach.parallelism import run_together
 from chartreach.plans.layout import StudyFolder
-from chartreach.schemas import AUDIO_VALUES
 from chartreach.sources.delimited import write_csv
 from chartreach.sources.scratch import materialize
 from chartreach.sources.tables import scan_joined
@@ -17,7 +16,7 @@ from chartreach.sources.tables import scan_joined
 def publish_styles(spark: SparkSession, folder: StudyFolder) -> DataFrame:
     """Store the model, the cluster summary and the streams by cluster and region. Return each track's style."""
     joined = scan_joined(spark, folder.joined)
-    tracks = materialize(one_audio_per_track(joined.select("track_id", *AUDIO_VALUES).distinct()), "tracks")
+    tracks = materialize(one_audio_per_track(joined), "tracks")
     model = fit_styles(tracks)
     assigned = assign_styles(model, tracks)
     writes = [

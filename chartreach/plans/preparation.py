@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from chartreach.analyses.cohort import Cohort, count_track_rows, describe_tracks, join_features
 from chartreach.analyses.entries import filter_year
-from chartreach.sources.scratch import materialize, measure_stored
+from chartreach.sources.scratch import materialize, measure, measure_stored
 from chartreach.sources.tables import scan_joined, write_parquet
 
 logger = logging.getLogger(__name__)
@@ -28,7 +28,8 @@ def store_joined_table(cohort: Cohort, path: str) -> Prepared:
     Both reported counts come from what was stored.
     """
     tracks = materialize(count_track_rows(cohort.charts, cohort.study), "tracks")
-    keys = measure_stored(tracks.where("member").select("track_id"))
+    found = tracks.where("member").select("track_id")
+    keys = measure_stored(found) if cohort.members is None else measure(cohort.keys(), "cohort")
     described = describe_tracks(keys, cohort.features)
     write_parquet(join_features(filter_year(cohort.charts, cohort.study), described, tracks), path)
 

@@ -31,7 +31,7 @@ RECORDS_PER_SMALL_FILE = 64_000
 
 NULL_MARKER = r"\N"
 # Text that a reader would take for the null marker or, at the start of a file, for a byte order mark.
-_MISTAKABLE = r"(\\+N\z|\\*﻿)"
+_MISTAKABLE = r"(\\+N\z|\\*\uFEFF)"
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

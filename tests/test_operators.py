@@ -198,7 +198,8 @@ def test_pagerank_matches_a_plain_power_iteration(spark):
     weights[3:] = 1
     for _ in range(300):
         scores = 0.15 / 5 + 0.85 * scores @ (weights / weights.sum(axis=1, keepdims=True))
-    ranked = graphs.pagerank(spark.range(5).toDF("node"), small_table(spark, edges, "source long, target long, weight int"))
+    links = small_table(spark, edges, "source long, target long, weight int")
+    ranked = graphs.pagerank(spark.range(5).toDF("node"), links)
     assert_same_rows(tuples(ranked), enumerate(scores.tolist()), tolerance=1e-9)
 
 

@@ -60,7 +60,8 @@ def test_spans_are_grouped_by_the_age_of_the_release(spark):
     years = {"A": "2021", "B": "2022", "C": "2020", "D": "1999", "E": "0"}
     charts = [entry(track, day) for span, track in enumerate(years, 1) for day in (1, 1 + span)]
     catalogue = [feature_row(track, song_year=year) for track, year in years.items()]
-    by_age = longevity.longevity_by_release_age(Cohort(table(spark, "charts", charts), table(spark, "features", catalogue)))
+    cohort = Cohort(table(spark, "charts", charts), table(spark, "features", catalogue))
+    by_age = longevity.longevity_by_release_age(cohort)
     expected = [("new", 1.5, 2.0, 2), ("last_year", 3.0, 2.0, 1), ("older", 4.0, 2.0, 1), ("unknown", 5.0, 2.0, 1)]
     assert_same_rows(tuples(by_age.drop("region")), expected)
 
@@ -112,7 +113,8 @@ def test_artists_get_their_most_used_name_from_lists_that_pair_up(spark, tmp_pat
     rows = [feature_row(track, artist_ids=ids, artists=names) for track, ids, names in lists]
     stored = store_artist_tables(table(spark, "features", rows), str(tmp_path))
     of_b = [("T1", "b", 1, "O'Neil, Jr", 2), ("T3", "b", 2, "O'Neil, Jr", 2)]
-    assert_same_rows(tuples(stored), [*of_b, ("T1", "a", 1, "Zoe", 2), ("T2", "a", 1, "Zoe", 2), ("T3", "c", 1, None, 1)])
+    of_a = [("T1", "a", 1, "Zoe", 2), ("T2", "a", 1, "Zoe", 2)]
+    assert_same_rows(tuples(stored), [*of_a, *of_b, ("T3", "c", 1, None, 1)])
     assert spark.read.parquet(str(tmp_path / "artists")).count() == 3
 
 
