@@ -17,6 +17,8 @@ SMALL_GROUP = 16
 MAX_LEVEL_TABLES = 8
 # PageRank takes this many steps for each time that it stores the scores.
 STEPS_PER_PASS = 5
+# The chance that a jump takes a step longer, without which a graph of few edges would swing back and forth.
+_LINGERING = 0.25
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -156,7 +158,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     count = nodes.count()
     steps = materialize(_walk_steps(nodes, edges, count, damping), "steps")
     scores = nodes.select(F.struct("node").alias("state"), F.lit(1 / max(count, 1)).alias("score"))
-    is_real, total, change = F.col("state.node").isNotNull(), 1.0, 0.0 if edges.isEmpty() else math.inf
+    is_real, total, change = F.col("state.node").isNotNull(), 1.0, math.inf if count else 0.0
     while change > tolerance:
         moved = scores
         for _ in range(STEPS_PER_PASS):
@@ -183,5 +185,6 @@ def _walk_steps(nodes: DataFrame, edges: DataFrame, count: int, damping: float)
     return (
         steps(weighted, "source", "target", damping * F.col("weight") / F.col("total"))
         .union(steps(with_totals, "node", extra, F.when(F.col("total").isNull(), 1.0).otherwise(1 - damping)))
-        .union(steps(nodes, extra, "node", F.lit(1 / max(count, 1))))
+        .union(steps(nodes, extra, "node", F.lit((1 - _LINGERING) / max(count, 1))))
+        .union(steps(nodes.limit(1), extra, extra, F.lit(_LINGERING)))
     )

@@ -190,16 +190,17 @@ def test_a_long_chain_is_searched_with_a_plan_that_does_not_grow(spark):
     assert_same_rows(tuples(found), [(node, node, 0) for node in range(21)])
 
 
-def test_pagerank_matches_a_plain_power_iteration(spark):
+@pytest.mark.parametrize("size", [4, 300], ids=["connected", "almost no edges"])
+def test_pagerank_matches_a_plain_power_iteration(spark, size):
     edges = [(0, 1, 3), (0, 2, 1), (1, 2, 1), (1, 0, 1), (2, 3, 2), (2, 1, 1)]
-    weights, scores = np.zeros((5, 5)), np.full(5, 0.2)
+    weights, scores = np.zeros((size, size)), np.full(size, 1 / size)
     for source, target, weight in edges:
         weights[source, target] = weight
     weights[3:] = 1
     for _ in range(300):
-        scores = 0.15 / 5 + 0.85 * scores @ (weights / weights.sum(axis=1, keepdims=True))
+        scores = 0.15 / size + 0.85 * scores @ (weights / weights.sum(axis=1, keepdims=True))
     links = small_table(spark, edges, "source long, target long, weight int")
-    ranked = graphs.pagerank(spark.range(5).toDF("node"), links)
+    ranked = graphs.pagerank(spark.range(size).toDF("node"), links)
     assert_same_rows(tuples(ranked), enumerate(scores.tolist()), tolerance=1e-9)
 
 
