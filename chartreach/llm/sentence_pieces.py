@@ -10,7 +10,7 @@ which here only reads the model file and normalises the text.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -78,8 +78,8 @@ class PieceCodec:
         self._merges = None if _is_unigram(model) else MergeRules(pieces, self._scores)
 
         usable = {piece: at for piece, at in pieces.items() if self._merges is None or self._merges.can_form[at]}
-        self._patterns, self._pattern_ids = Patterns(code_points(pa.array(usable))), np.array([*usable.values()])
-        self._lengths = np.array([len(piece) if piece in pieces else 1 for piece in spellings])
+        self._patterns, self._pattern_ids = Patterns(code_points(pa.array(usable))), np.int32([*usable.values()])
+        self._lengths = np.array([len(piece) if piece in pieces else 1 for piece in spellings], np.int32)
         self._cuts_at_words = not any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in usable)
         self._byte_ids = np.array([model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], TOKEN_ID)
         self._has_byte_fallback = bool((self._byte_ids != self._unknown).all())
@@ -117,7 +117,7 @@ class PieceCodec:
     def _encode_words(self, words: pa.Array) -> Iterator[Ragged]:
         for chunk in chunks_of(words, _INDEX_BYTES):
             text = code_points(words[chunk])
-            starts, pieces = self._edges(text)
+            starts, pieces = (values.astype(np.int32) for values in self._edges(text))
             bounds = _uncrossed_positions(starts, starts + self._lengths[pieces], len(text.values))
             yield self._read_paths(text, bounds, self._relax(starts, pieces, bounds))
 
@@ -139,7 +139,7 @@ class PieceCodec:
         order = np.argsort(depths.astype(np.min_scalar_type(depths.max())), kind="stable")
         starts, ends, pieces, is_first = starts[order], ends[order], pieces[order], (starts == origins)[order]
         last, best = np.zeros(bounds[-1] + 1, np.int64), np.full(bounds[-1] + 1, -np.inf)
-        for step in map(slice, *zip(*pairwise(offsets_of(np.bincount(depths)).tolist()))):
+        for step in starmap(slice, pairwise(offsets_of(np.bincount(depths)))):
             start, end, piece, first = starts[step], ends[step], pieces[step], is_first[step]
             if self._merges is None:
                 totals = np.where(first, 0, best[start]) + self._scores[piece]
@@ -202,4 +202,4 @@ def _word_starts(text: Ragged) -> np.ndarray:
 
 def _uncrossed_positions(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
     crossing = np.cumsum(np.bincount(starts + 1, minlength=length + 1) - np.bincount(ends, minlength=length + 1))
-    return np.flatnonzero(crossing == 0)
+    return np.flatnonzero(crossing == 0).astype(np.int32)

@@ -3,6 +3,7 @@
 import random
 import zlib
 from collections import Counter
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -14,6 +15,7 @@ from sentencepiece import SentencePieceProcessor
 import corpus_pipeline
 from chartreach.llm import queries
 from chartreach.llm.tokens import vocabulary_path
+from chartreach.parallelism import run_together
 from chartreach.sources.scratch import materialize
 from tests.helpers import assert_same_rows, grouped, records, tuples
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, checksum, components_of, documents, library_ids, prose, rule_counts
@@ -36,13 +38,25 @@ def column_by_id(folder, table, column):
     return dict(sorted(zip(rows[0].to_pylist(), rows[column].to_pylist())))
 
 
+def run_all(spark, folder):
+    def rows_of(query):
+        return records(query(spark, folder))
+
+    return dict(zip(QUERIES, run_together(spark, [partial(rows_of, query) for query in QUERIES])))
+
+
+@pytest.fixture(scope="module")
+def results(spark, sample_dir):
+    return run_all(spark, sample_dir)
+
+
 @pytest.fixture(scope="module")
 def texts(sample_dir):
     return column_by_id(sample_dir, "documents", "text")
 
 
-def test_quality_counts_are_exact_and_verdicts_agree_with_the_labels(spark, sample_dir, texts):
-    verdicts = records(queries.quality_verdicts(spark, sample_dir))
+def test_quality_counts_are_exact_and_verdicts_agree_with_the_labels(results, sample_dir, texts):
+    verdicts = results[queries.quality_verdicts]
     labels = column_by_id(sample_dir, "labels", "quality")
     counts = (tuple(row.values())[:6] for row in verdicts)
     assert_same_rows(counts, ((doc_id, *rule_counts(text)) for doc_id, text in texts.items()))
@@ -51,8 +65,8 @@ def test_quality_counts_are_exact_and_verdicts_agree_with_the_labels(spark, samp
     assert outcomes[0, True] <= 0.1 * outcomes[0, False]
 
 
-def test_pieces_cover_every_document_with_little_padding(spark, sample_dir, texts):
-    pieces, expected = records(queries.packed_pieces(spark, sample_dir)), []
+def test_pieces_cover_every_document_with_little_padding(results, texts):
+    pieces, expected = results[queries.packed_pieces], []
     for doc_id, text in texts.items():
         ids = [*library_ids(queries.BYTE_VOCABULARY, text), 1]
         windows = {start: ids[start : start + 2048] for start in range(0, len(ids), 2048)}
@@ -62,10 +76,10 @@ def test_pieces_cover_every_document_with_little_padding(spark, sample_dir, text
     assert 0.98 * 2048 < np.mean(loads) <= max(loads) <= 2048
 
 
-def test_neighbours_have_exact_scores_and_high_recall(spark, sample_dir):
+def test_neighbours_have_exact_scores_and_high_recall(results, sample_dir):
     vectors = column_by_id(sample_dir, "embeddings", "embedding")
     usable = {vec_id: np.array(vector) for vec_id, vector in vectors.items() if vector and None not in vector}
-    found, hits = grouped(records(queries.nearest_embeddings(spark, sample_dir)), "query_id"), []
+    found, hits = grouped(results[queries.nearest_embeddings], "query_id"), []
     assert set(found) == {vec_id for vec_id in usable if vec_id % 20 == 0}
     for query_id, rows in found.items():
         scores = {vec_id: vector @ usable[query_id] for vec_id, vector in usable.items() if vec_id != query_id}
@@ -75,42 +89,48 @@ def test_neighbours_have_exact_scores_and_high_recall(spark, sample_dir):
     assert np.mean(hits) >= 0.9 * 20
 
 
-def test_sentence_piece_ids_are_the_librarys(spark, sample_dir, texts):
+def test_sentence_piece_ids_are_the_librarys(results, texts):
     library = SentencePieceProcessor(model_file=vocabulary_path(queries.PIECE_VOCABULARY))
     encoded = zip(texts, library.encode([text or "" for text in texts.values()]))
     expected = [(doc_id, len(ids), ids, True) for doc_id, ids in encoded]
-    assert sorted(tuples(queries.sentence_piece_ids(spark, sample_dir))) == expected
+    assert sorted(tuple(row.values()) for row in results[queries.sentence_piece_ids]) == expected
 
 
-def test_stored_ids_follow_one_another(spark, sample_dir, texts):
+def test_stored_ids_follow_one_another(results, texts):
     ids = [[*library_ids(queries.WORD_VOCABULARY, text), 1] for text in texts.values()]
     expected = zip(texts, accumulate(map(len, ids), initial=0), map(len, ids), map(checksum, ids))
-    assert_same_rows(tuples(queries.stored_token_ids(spark, sample_dir)), expected)
+    assert_same_rows(results[queries.stored_token_ids], expected)
 
 
-def test_components_are_those_of_all_pairs(spark, sample_dir, texts):
-    assert_same_rows(tuples(queries.near_duplicate_components(spark, sample_dir)), components_of(texts, 3, 85))
+def test_components_are_those_of_all_pairs(results, texts):
+    assert_same_rows(results[queries.near_duplicate_components], components_of(texts, 3, 85))
 
 
-def test_held_out_documents_get_their_language(spark, sample_dir, texts):
+def test_held_out_documents_get_their_language(results, sample_dir, texts):
     languages = column_by_id(sample_dir, "documents", "lang")
-    predictions = records(queries.language_predictions(spark, sample_dir))
+    predictions = results[queries.language_predictions]
     held_out = {row["doc_id"]: row for row in predictions if row["held_out"]}
     assert set(held_out) == {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 4 == 2}
     judged = [doc_id for doc_id in held_out if languages[doc_id] and texts[doc_id]]
     assert np.mean([held_out[doc_id]["lang_pred"] == languages[doc_id] for doc_id in judged]) >= 0.98
 
 
-def test_the_histogram_counts_every_document(spark, sample_dir, texts):
+def test_the_histogram_counts_every_document(results, texts):
     lengths = Counter(len(library_ids(queries.BYTE_VOCABULARY, text)) for text in texts.values())
-    assert dict(tuples(queries.token_length_histogram(spark, sample_dir).select("length", "documents"))) == lengths
+    assert {row["length"]: row["documents"] for row in results[queries.token_length_histogram]} == lengths
 
 
-@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_empty_tables_give_no_rows(spark, sample_dir, tmp_path, query):
+def test_empty_tables_give_no_rows(spark, sample_dir, tmp_path):
     for name in ("documents.parquet", "labels.parquet", "embeddings.parquet"):
         pq.write_table(pq.read_schema(f"{sample_dir}/{name}").empty_table(), tmp_path / name)
-    assert records(query(spark, str(tmp_path))) == []
+    assert run_all(spark, str(tmp_path)) == {query: [] for query in QUERIES}
+
+
+def test_the_pipeline_packs_the_first_of_each_group_of_good_documents(results, texts):
+    good = {row["doc_id"]: texts[row["doc_id"]] for row in results[queries.quality_verdicts] if row["kept"]}
+    firsts = {doc_id for doc_id, _, _, kept in components_of(good, 5, 80) if kept}
+    packed = {piece["doc_id"] for piece in results[corpus_pipeline.run]}
+    assert packed <= firsts and len(packed) >= 0.995 * len(firsts)
 
 
 def test_each_stage_of_the_pipeline_drops_what_it_should_and_nothing_else(spark, tmp_path):
