@@ -22,6 +22,7 @@ from chartreach.llm.crf import ChainModel, Chains
 from chartreach.llm.sampling import bounded_sample
 from chartreach.llm.texts import CHUNK_BYTES, as_struct, from_text, whole_text
 from chartreach.llm.word_features import FEATURE_BITS, LetteredWords, Lexicon, word_features
+from chartreach.operators.projection import compute_once
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -118,15 +119,16 @@ def fit_language_model(
     If no text with a letter has a label, the model knows the one language ``und`` and takes every word for it.
     """
     texts = documents.select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text"))
-    labelled = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    labelled = texts.where(F.col("lang").isNotNull())
     counts = dict(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1))
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"The lang column has more than {MAX_LANGUAGES} values")
 
     start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - passage_chars + 1, F.lit(1)))
-    passages = labelled.select("lang", F.substring("text", start + 1, passage_chars).alias("text"))
+    passages = compute_once(labelled, text=F.substring("text", start + 1, passage_chars))
     of_language = F.create_map(*(F.lit(item) for pair in counts.items() for item in pair)).cast("map<string, long>")
-    sample = bounded_sample(passages, sample_size, of_language[F.col("lang")])
+    population = len(counts) * of_language[F.col("lang")]
+    sample = bounded_sample(passages.where(F.col("text").rlike(r"\p{L}")), sample_size, population)
 
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     lexicon = Lexicon.of_passages(sample["text"].combine_chunks(), labels)

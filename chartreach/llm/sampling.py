@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 def bounded_sample(rows: DataFrame, size: int, population: Column | int) -> pa.Table:
     """At most ``size`` distinct rows, chosen by a hash of their values and so alike for any partitioning.
 
-    ``population`` is the number of rows. Given as a column with the size of each row's class, it makes the
-    classes about equally frequent in the sample. Tasks pass on only the rows that stand a chance.
+    ``population`` is the number of rows. Given as a column with the size of each row's class times the number of
+    classes, it makes them about equally frequent in the sample. Tasks pass on only the rows that stand a chance.
     """
     fraction = F.shiftrightunsigned(F.xxhash64(*rows.columns), 11) / 2.0**53
     expected_rank = fraction * population
