@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 
 from chartreach.llm.arrays import Ragged
 from chartreach.llm.minhash import Similarity, fold_bitmap, parity_bitmaps
-from chartreach.llm.texts import as_struct, from_text, ids_and_texts, in_chunks
+from chartreach.llm.texts import as_struct, from_text, ids_and_texts, in_chunks, unused_name
 from chartreach.operators.graphs import connected_components
 from chartreach.operators.joins import join_lookup
-from chartreach.operators.ranking import first_per_group
+from chartreach.operators.ranking import top_k_per_group
 from chartreach.sources.scratch import Measured, materialize, measure
 
 # The shingles in one block of a bucket. A tile holds two blocks.
@@ -73,7 +73,7 @@ def near_duplicate_groups(
     sketches = materialize(_sketches(texts, similarity), "sketches")
     nodes, copy_links = _collapse_copies(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL"))
 
-    members = materialize(_bucket_members(nodes, block_shingles), "members")
+    members = materialize(_bucket_members(nodes), "members")
     candidates = materialize(_candidates(texts, members, similarity), "candidates")
     star_links = _confirm(_star_tiles(members), candidates, similarity, _links_to_centre)
     by_stars = _components(copy_links.union(star_links))
@@ -92,10 +92,11 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
     Of the rows that share a ``doc_id``, the one with the least text stays. Rows without one all stay.
     """
-    kept = near_duplicate_groups(documents, similarity).where("kept").select("doc_id").distinct()
-    named = documents.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
-    survivors = first_per_group(named, ["doc_id"], ["row.text"]).join(kept, "doc_id", "left_semi")
-    return survivors.select("row.*").union(documents.where(F.col("doc_id").isNull()))
+    kept_id, position = (unused_name(documents.columns, name) for name in ("kept_id", "position"))
+    kept = near_duplicate_groups(documents, similarity).where("kept").select(F.col("doc_id").alias(kept_id)).distinct()
+    once_each = top_k_per_group(documents.where("doc_id IS NOT NULL"), ["doc_id"], ["text"], 1, position).drop(position)
+    survivors = once_each.join(kept, F.col("doc_id") == F.col(kept_id), "left_semi")
+    return survivors.union(documents.where("doc_id IS NULL"))
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -119,13 +120,16 @@ def _collapse_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, links.select("a", "b")
 
 
-def _bucket_members(nodes: DataFrame, block_shingles: int) -> DataFrame:
-    """The nodes of each bucket that has several, with its centre and the number of blocks that it fills."""
+def _bucket_members(nodes: DataFrame) -> DataFrame:
+    """The nodes of each bucket that has several, with its centre and the number of blocks to cut its star into.
+
+    Every block needs a copy of the centre, so the square root keeps both the copies and the blocks small.
+    """
     entries = nodes.select(*_NODE, "n_shingles", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(
         F.count("*").alias("nodes"),
         F.min_by("version", "doc_id").alias("centre"),
-        F.ceil(_weight() / block_shingles).alias("blocks"),
+        F.ceil(F.sqrt(F.count("*")) / 2).alias("blocks"),
     )
     shared = buckets.where("nodes > 1").drop("nodes")
     return join_lookup(entries, shared, ["bucket"], spread_by=_NODE).withColumn("component", F.col("doc_id"))
