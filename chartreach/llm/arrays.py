@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -29,6 +29,13 @@ class Ragged:
         bounds = np.frombuffer(offsets, np.int64, len(strings) + 1, 8 * strings.offset)
         return cls(np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
 
+    @classmethod
+    def stacked(cls, parts: Sequence[Ragged]) -> Ragged:
+        """The rows of one part after those of another."""
+        bases = offsets_of([len(part.values) for part in parts])
+        offsets = [*(part.offsets[:-1] + base for part, base in zip(parts, bases)), bases[-1:]]
+        return cls(np.concatenate([part.values for part in parts]), np.concatenate(offsets))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -51,13 +58,6 @@ class Ragged:
         """The same rows with only the ``wanted`` values."""
         return Ragged(self.values[wanted], offsets_of(wanted)[self.offsets])
 
-    def head(self, rows: int) -> Ragged:
-        return Ragged(self.values[: self.offsets[rows]], self.offsets[: rows + 1])
-
-    def extended(self, more: Ragged) -> Ragged:
-        offsets = np.concatenate([self.offsets, self.offsets[-1] + more.offsets[1:]])
-        return Ragged(np.concatenate([self.values, more.values]), offsets)
-
     def spelled_with(self, table: Ragged) -> Ragged:
         """The same rows, with each value replaced by all values of that row of ``table``."""
         starts = table.offsets[self.values]

@@ -23,7 +23,7 @@ from chartreach.llm.arrays import Ragged, offsets_of, run_starts, slices_of_size
 from chartreach.llm.merge_rules import MergeRules
 from chartreach.llm.suffix_array import Patterns
 from chartreach.llm.texts import chunks_of, code_points, ids_and_texts, in_chunks
-from chartreach.llm.tokens import ENCODING_CHUNK_BYTES, TOKEN_ID, WordMemo
+from chartreach.llm.tokens import TOKEN_ID, WordMemo
 from chartreach.llm.workers import WorkerCopy
 
 SPACE_MARK = "▁"
@@ -43,7 +43,7 @@ def encode_pieces(documents: DataFrame, model_path: str, verify: bool = False) -
     codec = WorkerCopy(documents.sparkSession, PieceCodec(model_path))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches, ENCODING_CHUNK_BYTES):
+        for chunk in in_chunks(batches):
             columns = {"doc_id": chunk["doc_id"], "ids": codec.get().encode(chunk["text"])}
             if verify:
                 columns["restored"] = pc.equal(codec.get().decode(columns["ids"]), chunk["text"])
@@ -173,7 +173,7 @@ class PieceCodec:
         table = Ragged(np.arange(size, dtype=TOKEN_ID), np.arange(size + 1))
         piece_at[unknown] = size + np.arange(len(as_bytes))
         path = Ragged(piece_at, words.offsets).where(piece_at >= 0)
-        return path.spelled_with(table.extended(Ragged(self._byte_ids[as_bytes.values], as_bytes.offsets)))
+        return path.spelled_with(Ragged.stacked([table, Ragged(self._byte_ids[as_bytes.values], as_bytes.offsets)]))
 
 
 def _is_unigram(model: SentencePieceProcessor) -> bool:

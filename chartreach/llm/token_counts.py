@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartreach.llm.texts import from_text
-from chartreach.llm.tokens import ENCODING_CHUNK_BYTES, TextEncoder
+from chartreach.llm.tokens import TextEncoder
 from chartreach.llm.workers import WorkerCopy
 from chartreach.operators.ranking import cumulative_counts
 from chartreach.sources.scratch import materialize
@@ -97,5 +97,5 @@ def length_histogram(documents: DataFrame, tokenizer_path: str) -> LengthHistogr
     give a histogram without rows.
     """
     encoder = WorkerCopy(documents.sparkSession, TextEncoder(tokenizer_path))
-    length = from_text(lambda texts: pa.array(encoder.get().encode(texts).lengths), "long", ENCODING_CHUNK_BYTES)
+    length = from_text(lambda texts: pa.array(encoder.get().encode(texts).lengths), "long")
     return LengthHistogram.of_lengths(documents.select(length.alias("length")))

@@ -13,14 +13,13 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from chartreach.llm.arrays import Ragged
-from chartreach.llm.texts import chunks_of, in_chunks
+from chartreach.llm.texts import chunks_of, in_chunks, string_hashes
 
 # Ids in binary columns are little-endian unsigned 32-bit integers.
 TOKEN_ID = np.dtype("<u4")
 END_OF_DOCUMENT = 1
-ENCODING_CHUNK_BYTES = 4 * 1024 * 1024
 # The most text that a worker remembers the ids of.
-MEMO_BYTES = 8 * 1024 * 1024
+MEMO_BYTES = 12 * 1024 * 1024
 
 _LIBRARY_CALL_BYTES = 16 * 1024
 # The first UTF-8 bytes that a white space character can have.
@@ -29,6 +28,9 @@ _IS_ASCII_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _IS_MARK = np.isin(np.arange(256), list(b"\n" + string.punctuation.encode()))
 _PROBE = "a".join(string.punctuation) + " It's one of the  2024 tests, in a\nrow:\n\n naïve ΟΔΟΣ (x) 'll . \t 中文 end "
 
+# Gives the ids of some words, in order, in as many parts as it likes.
+WordEncoder = Callable[[pa.Array], Iterable[Ragged]]
+
 
 def vocabulary_path(file_name: str, folder: str | None = None) -> str:
     """A vocabulary file in ``folder``, by default in the one that ``TOKENIZER_DIR`` names."""
@@ -40,32 +42,48 @@ class WordMemo:
 
     def __init__(self, max_bytes: int = MEMO_BYTES):
         self._max_bytes = max_bytes
-        self._words = pa.array([], pa.string())
-        self._ids = Ragged(np.empty(0, TOKEN_ID), np.zeros(1, np.int64))
-
-    def encode(self, text: Ragged, cuts: np.ndarray, encode_new: Callable[[pa.Array], Iterable[Ragged]]) -> Ragged:
-        """The ids of each row of UTF-8 ``text``, in which no token crosses the byte positions ``cuts``.
+        # The memo starts with the empty word, so that every search has an entry to end at.
+        self._hold(pa.array([""]), Ragged.from_lengths(np.empty(0, TOKEN_ID), [0]))
 
-        ``encode_new`` gives the ids of words not seen before, in order, in as many parts as it likes.
-        """
+    def encode(self, text: Ragged, cuts: np.ndarray, encode_new: WordEncoder) -> Ragged:
+        """The ids of each row of UTF-8 ``text``, in which no token crosses the byte positions ``cuts``."""
         is_bound = np.zeros(len(text.values) + 1, bool)
         is_bound[cuts] = is_bound[text.offsets] = True
         bounds = np.flatnonzero(is_bound)
-        known = len(self._words)
-        # A dictionary lists values as they first occur, so the known words keep their numbers.
-        numbered = pa.concat_arrays([self._words, Ragged(text.values, bounds).to_strings()]).dictionary_encode()
-        if parts := list(encode_new(numbered.dictionary[known:])):
-            values, lengths = zip(*((part.values, part.lengths) for part in parts))
-            self._ids = self._ids.extended(Ragged.from_lengths(np.concatenate(values), np.concatenate(lengths)))
-            self._words = numbered.dictionary
-        ids = Ragged(numbered.indices[known:].to_numpy(), bounds.searchsorted(text.offsets)).spelled_with(self._ids)
-        self._forget_latest()
+        words = Ragged(text.values, bounds).to_strings().dictionary_encode()
+        rows = self._rows_of(words.dictionary, encode_new).take(words.indices.to_numpy())
+        ids = Ragged(rows, bounds.searchsorted(text.offsets)).spelled_with(self._ids)
+        while self._words.nbytes > self._max_bytes and len(self._words) > 1:
+            self._forget_less_used_half()
         return ids
 
-    def _forget_latest(self) -> None:
-        """Frequent words turn up early, so the latest are the ones to let go."""
-        fitting = int(np.cumsum(pc.binary_length(self._words).to_numpy()).searchsorted(self._max_bytes, "right"))
-        self._words, self._ids = self._words[:fitting], self._ids.head(fitting)
+    def _rows_of(self, words: pa.Array, encode_new: WordEncoder) -> np.ndarray:
+        """The entry of each distinct word, which is made if need be. A hash finds it, and its word confirms it."""
+        hashes = string_hashes(words)
+        by_hash = hashes.argsort()
+        places = np.empty(len(words), np.int64)
+        places[by_hash] = self._sorted_hashes.searchsorted(hashes[by_hash])
+        rows = self._rows_by_hash.take(places, mode="clip")
+        new = by_hash[pc.not_equal(self._words.take(rows), words).to_numpy(zero_copy_only=False)[by_hash]]
+
+        rows[new] = len(self._words) + np.arange(len(new))
+        new_words = words.take(new)
+        self._ids = Ragged.stacked([self._ids, *encode_new(new_words)])
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._sorted_hashes = np.insert(self._sorted_hashes, places[new], hashes[new])
+        self._rows_by_hash = np.insert(self._rows_by_hash, places[new], rows[new])
+        self._uses = np.pad(self._uses, (0, len(new)))
+        self._uses[rows] += 1
+        return rows
+
+    def _forget_less_used_half(self) -> None:
+        rows = np.argsort(-self._uses, kind="stable")[: len(self._words) // 2]
+        self._hold(self._words.take(rows), Ragged(rows, np.arange(len(rows) + 1)).spelled_with(self._ids))
+
+    def _hold(self, words: pa.Array, ids: Ragged) -> None:
+        hashes = string_hashes(words)
+        self._words, self._ids, self._uses = words, ids, np.zeros(len(words), np.int32)
+        self._sorted_hashes, self._rows_by_hash = np.sort(hashes), hashes.argsort().astype(np.int32)
 
 
 class TextEncoder:
@@ -94,7 +112,7 @@ class TextEncoder:
 
     def documents(self, batches: Iterable[pa.RecordBatch], end_id: int) -> Iterator[tuple[int | None, np.ndarray]]:
         """The ``doc_id`` and the ids of each row."""
-        for chunk in in_chunks(batches, ENCODING_CHUNK_BYTES):
+        for chunk in in_chunks(batches):
             yield from zip(chunk["doc_id"].to_pylist(), self.encode(chunk["text"], end_id))
 
     def _is_safe(self, find_cuts: Callable[[np.ndarray], np.ndarray]) -> bool:

@@ -22,7 +22,7 @@ from tests.helpers import assert_same_rows, records, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, library_ids, odd_rows
 
 
-@pytest.mark.parametrize("memo_bytes", [300, 10**6])
+@pytest.mark.parametrize("memo_bytes", [300, 40_000, 10**6])
 @pytest.mark.parametrize("name", [BYTE_VOCABULARY, WORD_VOCABULARY])
 def test_encoding_by_words_gives_the_ids_of_whole_texts(name, memo_bytes):
     rng, encoder = random.Random(3), TextEncoder(vocabulary_path(name), memo_bytes)
@@ -32,6 +32,13 @@ def test_encoding_by_words_gives_the_ids_of_whole_texts(name, memo_bytes):
         assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == [library_ids(name, text) for text in texts]
 
 
+def test_words_with_one_hash_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr("chartreach.llm.tokens.string_hashes", lambda words: np.ones(len(words), np.uint64))
+    encoder = TextEncoder(vocabulary_path(BYTE_VOCABULARY))
+    for text in ("one two three", "three two one two"):
+        assert encoder.encode(pa.array([text])).values.tolist() == library_ids(BYTE_VOCABULARY, text)
+
+
 def test_a_tokenizer_that_merges_across_spaces_gets_whole_texts(tmp_path):
     vocabulary = {"q": 0, "z": 1, " ": 2, "q ": 3, "q z": 4}
     Tokenizer(models.BPE(vocabulary, [("q", " "), ("q ", "z")])).save(str(tmp_path / "phrases.json"))
