@@ -50,9 +50,11 @@ class Ragged:
         """The row of each value."""
         return np.repeat(np.arange(len(self)), self.lengths)
 
-    def sums(self, amounts: np.ndarray) -> np.ndarray:
-        """Each row's total of whole ``amounts``, which hold one for each value."""
-        return np.diff(offsets_of(amounts)[self.offsets])
+    def sums(self, amounts: np.ndarray, dtype: type = np.int64) -> np.ndarray:
+        """Each row's total of ``amounts``, which hold one for each value."""
+        totals, filled = np.zeros(len(self), dtype), self.lengths > 0
+        totals[filled] = np.add.reduceat(amounts, self.offsets[:-1][filled], dtype=dtype)
+        return totals
 
     def where(self, wanted: np.ndarray) -> Ragged:
         """The same rows with only the ``wanted`` values."""

@@ -70,8 +70,7 @@ class ChainModel:
 
         Positions are laid out step by step with the longest chains first, so a step of all chains is one slice.
         """
-        owners = chains.features.owners()
-        scores = [np.bincount(owners, row[chains.features.values], len(chains.features)) for row in self.weights]
+        scores = [chains.features.sums(of_label[chains.features.values], float) for of_label in self.weights]
         lengths = chains.items.lengths
         rank = np.argsort(np.argsort(-lengths, kind="stable"))
         step = np.arange(len(chains.items.values)) - chains.items.offsets[:-1].repeat(lengths)

@@ -111,4 +111,4 @@ def parity_bitmaps(sets: Ragged) -> Ragged:
 
 
 def fold_bitmap(bitmap: np.ndarray, words: int) -> np.ndarray:
-    return np.bitwise_xor.reduce(bitmap.reshape(-1, words))
+    return bitmap if len(bitmap) == words else np.bitwise_xor.reduce(bitmap.reshape(-1, words))

@@ -240,11 +240,11 @@ def _possible_stars(
     order = sorted(range(len(nodes)), key=lambda at: (sizes[nodes[at].component], nodes[at].component))
     ends = {nodes[at].component: rank + 1 for rank, at in enumerate(order)}
     words = min(map(len, bitmaps))
-    folded = np.array([fold_bitmap(bitmaps[at], words) for at in order])
+    folded = np.array([fold_bitmap(bitmaps[at], words) for at in order]).T.copy()
     shingles, positions = np.array([nodes[at].n_shingles for at in order]), np.array(order)
     for rank, centre in enumerate(order[: len(nodes) - max(sizes.values())]):
         later = slice(ends[nodes[centre].component], None)
-        differing = np.bitwise_count(folded[later] ^ folded[rank]).sum(axis=1, dtype=np.int64)
+        differing = np.bitwise_count(folded[:, later] ^ folded[:, rank, None]).sum(axis=0, dtype=np.int64)
         if (possible := similarity.tolerates(differing, shingles[later] + shingles[rank])).any():
             yield centre, positions[later][possible]
 

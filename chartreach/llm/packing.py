@@ -29,7 +29,7 @@ _PIECE = pa.struct([(name, pa.int64()) for name in ("doc_id", "start", "length",
 _SEQUENCES = pa.schema(
     {"sequence_id": pa.int64(), "n_tokens": pa.int64(), "token_ids": pa.binary(), "pieces": pa.list_(_PIECE)}
 )
-_TOKENS_PER_BATCH = 2 * 1024 * 1024
+_TOKENS_PER_BATCH = 512 * 1024
 
 
 @dataclass(frozen=True)

@@ -42,14 +42,19 @@ def chunks_of(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice
 
 def in_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches by the size of their ``text`` column, which has no nulls."""
-    return (batch[chunk] for batch in batches for chunk in chunks_of(batch["text"], chunk_bytes))
+    for batch in batches:
+        for chunk in chunks_of(batch["text"], chunk_bytes):
+            yield batch[chunk]
+            # Arrow's allocator would keep what it has freed, where NumPy cannot reuse it.
+            pa.default_memory_pool().release_unused()
 
 
 def from_text(compute: Callable[[pa.Array], pa.Array], result_type: str, chunk_bytes: int = CHUNK_BYTES) -> Column:
     """A column computed from the whole ``text`` of each row. ``compute`` gets a chunk of texts, none of them null."""
 
     def of_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[chunk]) for chunk in chunks_of(texts, chunk_bytes)])
+        chunks = in_chunks([pa.record_batch({"text": texts})], chunk_bytes)
+        return pa.concat_arrays([compute(chunk["text"]) for chunk in chunks])
 
     # The mark keeps the optimiser from computing the column a second time for a filter on it.
     return F.arrow_udf(of_texts, result_type).asNondeterministic()(whole_text())

@@ -49,7 +49,7 @@ class LetteredWords:
         """One for each spelling."""
         spellings = self.spellings
         places = ranges(np.zeros(len(spellings), np.int64), spellings.lengths).view(np.uint64)
-        return spellings.sums(scramble(places << np.uint64(32) | spellings.values).view(np.int64)).view(np.uint64)
+        return spellings.sums(scramble(places << np.uint64(32) | spellings.values), np.uint64)
 
 
 @dataclass(frozen=True)
@@ -100,7 +100,7 @@ def word_features(words: LetteredWords, lexicon: Lexicon) -> Ragged:
             kinds.append((long_enough.astype(np.int64), longer))
 
     offsets = offsets_of(sum(counts for counts, _ in kinds))
-    features, filled = np.empty(offsets[-1], np.int64), offsets[:-1].copy()
+    features, filled = np.empty(offsets[-1], np.int32), offsets[:-1].copy()
     for counts, hashes in kinds:
         features[ranges(filled, counts)] = hashes >> np.uint64(64 - FEATURE_BITS)
         filled += counts
