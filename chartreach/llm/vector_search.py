@@ -55,16 +55,17 @@ class VectorIndex:
 
         sample = _matrix(bounded_sample(usable.select("embedding"), sample_size, count)["embedding"], dimensions)
         router = Router.fit(sample, max(1, min(partitions, len(sample) // SAMPLE_PER_PARTITION)))
-        rows = materialize(usable.withColumn("partition", _routes(router, dimensions, 1)[0]), "vectors")
+        rows = materialize(usable.withColumn("partition", _home(router, dimensions)), "vectors")
         return cls(rows, dict(rows.groupBy("partition").count().collect()), router, dimensions)
 
     def search(self, queries: DataFrame, k: int, probes: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
         """Each query's ``k`` best in its ``probes`` partitions: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
         The score is the inner product in double precision, and ties go to the smaller id. A query never finds
-        its own id. An id that several rows share is listed once, with its best score.
+        its own id. An id that several rows share is listed once, with its best score. A query whose partitions
+        hold too few rows probes further ones.
         """
-        routed = self._queries(queries).withColumn("routes", _routes(self.router, self.dimensions, probes))
+        routed = self._queries(queries).withColumn("routes", self._routes(probes, k))
         asked = materialize(routed, "queries").select("vec_id", "embedding", F.explode("routes").alias("partition"))
         query_blocks = self._blocks(dict(asked.groupBy("partition").count().collect()), block_rows)
         row_blocks = self._blocks(self.sizes, block_rows)
@@ -99,6 +100,18 @@ class VectorIndex:
     def _queries(self, queries: DataFrame) -> DataFrame:
         return _usable(queries).where(F.size("embedding") == self.dimensions)
 
+    def _routes(self, probes: int, k: int) -> Column:
+        router, dimensions = self.router, self.dimensions
+        sizes = np.array([self.sizes.get(partition, 0) for partition in range(router.partitions)])
+
+        def routes(embeddings: pa.Array) -> pa.Array:
+            ranked = router.rank(_matrix(embeddings, dimensions), router.partitions)
+            rows_before = np.cumsum(sizes[ranked], axis=1) - sizes[ranked]
+            probed = (np.arange(router.partitions) < probes) | (rows_before <= k)
+            return Ragged.from_lengths(ranked[probed], probed.sum(axis=1)).to_lists()
+
+        return F.arrow_udf(routes, "array<long>")("embedding")
+
     def _blocks(self, counts: Mapping[int, int], block_rows: int) -> Column:
         blocks = [math.ceil(counts.get(partition, 1) / block_rows) for partition in range(self.router.partitions)]
         return F.lit(blocks)[F.col("partition").cast("int")]
@@ -129,12 +142,11 @@ def _matrix(embeddings: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarr
     return np.asarray(pc.list_flatten(embeddings), np.float64).reshape(-1, dimensions)
 
 
-def _routes(router: Router, dimensions: int, count: int) -> Column:
-    def routes(embeddings: pa.Array) -> pa.Array:
-        ranked = router.rank(_matrix(embeddings, dimensions), count)
-        return Ragged.from_lengths(ranked.ravel(), np.full(len(ranked), ranked.shape[1])).to_lists()
+def _home(router: Router, dimensions: int) -> Column:
+    def home(embeddings: pa.Array) -> pa.Array:
+        return pa.array(router.rank(_matrix(embeddings, dimensions), 1).ravel())
 
-    return F.arrow_udf(routes, "array<long>")("embedding")
+    return F.arrow_udf(home, "long")("embedding")
 
 
 def _in_tiles(side: DataFrame, own: str, own_blocks: Column, other: str, other_blocks: Column) -> DataFrame:

@@ -73,3 +73,9 @@ def test_with_few_candidates_all_are_returned(spark, count):
     rows = list(enumerate([[1.0, 0.0], [-1.0, 0.0], [0.0, 2.0]][:count]))
     table = documents(spark, rows, VECTORS)
     assert_same_rows(tuples(nearest_vectors(table, table, k=20)), brute_force(rows, rows, 20))
+
+
+def test_a_query_probes_on_until_it_has_enough_candidates(spark):
+    table = documents(spark, enumerate(clustered(256).tolist()), VECTORS)
+    found = VectorIndex.build(table).search(table.where("vec_id < 5"), k=100, probes=1)
+    assert_same_rows(tuples(found.groupBy("query_id").count()), [(query_id, 100) for query_id in range(5)])
