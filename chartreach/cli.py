@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chartreach.analyses.cohort import cohort_keys
 from chartreach.plans.full_run import STAGE_NAMES, StudyRun
 from chartreach.plans.intake import ingest_export, register_deliveries, take_in_folder
-from chartreach.plans.maintenance import MaintainedStudy
+from chartreach.plans.maintenance import MaintainedStudy, Publication
 from chartreach.plans.validation import validate_raw_tables
 from chartreach.queries import available_queries
 from chartreach.schemas import TABLES
@@ -47,6 +47,7 @@ PATH_OPTIONS = {
     "features": "the track catalogue with its audio values",
     "chart-updates": "a feed of corrected chart rows",
     "feature-updates": "a feed of new measurements",
+    "answers": "where to publish the study's four answers once it is up to date",
     "model": "for style-scoring: the style_model folder of a study",
     "input": "the folder in which files arrive",
     "data": "a folder that holds the input tables as <table>.parquet",
@@ -98,7 +99,10 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
         _read(spark, args, feed) if getattr(args, feed) else small_table(spark, [], TABLES[feed])
         for feed in ("chart_updates", "feature_updates")
     )
-    MaintainedStudy(spark, args.output, _study(args)).refresh(*feeds)
+    maintained = MaintainedStudy(spark, args.output, _study(args))
+    maintained.refresh(*feeds)
+    if args.answers:
+        Publication(maintained, args.answers).publish()
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -138,7 +142,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(register, ["input", "output"]).add_argument("--database", required=True, help="made in the output if missing")
     loading = add(load, ["charts", "features", "output"], study=True)
     loading.add_argument("--afresh", action="store_true", help="replace stored tables, and drop their corrections")
-    add(refresh, ["output"], ["chart-updates", "feature-updates"], study=True)
+    add(refresh, ["output"], ["chart-updates", "feature-updates", "answers"], study=True)
     streaming = add(stream, ["input", "output"], ["features", "charts", "model"], study=True)
     streaming.add_argument("job", choices=STREAM_JOBS)
     streaming.add_argument("--interval", help="keep looking for files, as in '1 minute'; default: stop when done")

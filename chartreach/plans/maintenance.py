@@ -152,13 +152,13 @@ class Publication:
         return bool(self._record.latest())
 
     def is_current(self) -> bool:
-        return self._record.latest() == self._maintained.store.version()
+        return self._record.latest() == self._version()
 
     def publish(self) -> None:
         """Bring the study up to date and write its answers, unless they are current."""
         if self.is_current():
             return
-        version = self._maintained.store.version()
+        version = self._version()
         self._maintained.catch_up()
         answers = ON_JOINED_TABLE.answer(self._maintained.read()).items()
         self._record.add({})
@@ -168,6 +168,9 @@ class Publication:
     def numbers(self) -> DataFrame:
         return long_form(read_answers(self._spark, self._folder))
 
+    def _version(self) -> dict:
+        return {"study": self._maintained.study.slug, **self._maintained.store.version()}
+
 
 def republish(
     store: ChartStore, studies: Sequence[Study], chart_updates: DataFrame, feature_updates: DataFrame, output: str

@@ -25,8 +25,6 @@ from chartreach.sources.scratch import scratch_scope
 from chartreach.sources.stored import PARTITION, REWRITE_SHARE, KeyedTable, StoredTable
 
 UNDATED = "undated"
-# The catalogue is spread over this many folders when it is written whole. A merge rewrites none of them.
-CATALOGUE_BUCKETS = 16
 _BATCH = "merge_batch"
 
 
@@ -38,7 +36,10 @@ class MergeRules:
     key: tuple[str, ...]
     add_key: Callable[[DataFrame], DataFrame]
     accepts: Callable[[], Column]
-    partition: Callable[[], Column]
+    by_month: bool = False
+
+    def partition(self) -> Column:
+        return month_partition("day") if self.by_month else F.lit("all")
 
     def accepted(self, updates: DataFrame) -> DataFrame:
         return self.add_key(updates).where(self.accepts())
@@ -60,7 +61,7 @@ CHART_RULES = MergeRules(
     key=CHART_KEY,
     add_key=lambda rows: with_values(rows, "day", "track_id"),
     accepts=has_chart_key,
-    partition=lambda: month_partition("day"),
+    by_month=True,
 )
 # An incomplete measurement is rejected, so it can never replace a usable row.
 FEATURE_RULES = MergeRules(
@@ -68,7 +69,6 @@ FEATURE_RULES = MergeRules(
     key=("id",),
     add_key=lambda rows: rows,
     accepts=is_complete,
-    partition=lambda: F.pmod(F.xxhash64("id"), F.lit(CATALOGUE_BUCKETS)).cast("string"),
 )
 
 
@@ -128,4 +128,5 @@ class CorrectedTable:
                 self._overwrite(self.keyed_rows())
 
     def _overwrite(self, keyed: DataFrame) -> None:
-        self.stored.overwrite(keyed.withColumn(PARTITION, self._rules.partition()).hint("rebalance", PARTITION))
+        placed = keyed.withColumn(PARTITION, self._rules.partition())
+        self.stored.overwrite(placed.hint("rebalance", PARTITION) if self._rules.by_month else placed)

@@ -69,6 +69,8 @@ def test_tables_are_loaded_and_refreshed_from_one_feed(spark, command, export, t
     assert command("refresh", chart_updates=feed, output=tmp_path / "out")[0] == 0
     joined = MaintainedStudy(spark, str(tmp_path / "out")).joined.read()
     assert_same_rows(tuples(joined.select("title", "region")), [("Two\nlines", "South Korea"), ("Song A1", "Peru")])
+    assert command("refresh", origin="peru", output=tmp_path / "out", answers=tmp_path / "peru")[0] == 0
+    assert "Peru,0.5,0.5,0.5,1" in "".join(path.read_text() for path in tmp_path.glob("peru/results/q2/*.csv"))
 
 
 def test_a_stream_and_an_intake_read_a_folder_of_exports(command, export, tmp_path):
