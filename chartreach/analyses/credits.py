@@ -9,7 +9,7 @@ from chartreach.analyses.audio import is_complete
 from chartreach.analyses.entries import has_track, with_values
 from chartreach.functions.parsing import credited_artist_ids, extract_artist_ids, extract_artist_names
 from chartreach.functions.statistics import sum_where
-from chartreach.functions.text import is_worldwide, normalize_text
+from chartreach.functions.text import is_worldwide, normalize_text, row_fingerprint
 from chartreach.operators.graphs import connected_components, group_memberships, nearest_sources, neighbour_counts
 from chartreach.operators.joins import join_in_lanes, join_lookup
 from chartreach.operators.projection import compute_once
@@ -116,8 +116,9 @@ def match_lost_tracks(charts: DataFrame, features: DataFrame, min_similarity: fl
     """For each charted track without audio values: the catalogue track of the same artists with the nearest title.
 
     ``similarity`` is 1 minus the edit distance over the longer length, ignoring case and outer spaces, and
-    ``candidates`` counts the tracks that reach ``min_similarity``. Ties go to the least id. Only distinct
-    spellings are compared, a prolific artist's are spread over tasks, and lengths rule out what they can first.
+    ``candidates`` counts the tracks that reach ``min_similarity``. Ties go to the least id. Of the tracks that
+    are spelled alike only one is compared, on either side. A prolific artist's titles are spread over tasks,
+    and lengths rule out what they can first.
     """
     complete = features.where(is_complete()).withColumn("artist", F.array_join(extract_artist_names(), ", "))
     catalogue = complete.select("id", *(normalize_text(name).alias(name) for name in ("name", "artist")))
@@ -128,14 +129,33 @@ def match_lost_tracks(charts: DataFrame, features: DataFrame, min_similarity: fl
     lost = materialize(charted.join(catalogue, F.col("track_id") == F.col("id"), "left_anti").distinct(), "lost")
 
     named, titled = catalogue.where("name != '' AND artist != ''"), lost.where("title != '' AND artist != ''")
+    names = materialize(_one_per_spelling_set(named, "id", "name").drop("spelling_set"), "names")
+    titles = _one_per_spelling_set(titled, "track_id", "title").select("spelling_set", "title", "artist")
     lengths = (F.length("title"), F.length("name"))
     longer = F.greatest(*lengths)
-    pairs = join_lookup(named, titled, ["artist"], spread_by=["id"]).where(F.least(*lengths) >= min_similarity * longer)
+    pairs = join_lookup(names, titles, ["artist"], spread_by=["id"]).where(F.least(*lengths) >= min_similarity * longer)
     scored = compute_once(pairs, similarity=1 - F.levenshtein("title", "name") / longer)
-    matches = scored.where(F.col("similarity") >= min_similarity).groupBy("track_id")
-    best = matches.agg(
-        F.count_distinct("id").alias("candidates"),
+    matches = scored.where(F.col("similarity") >= min_similarity).groupBy("spelling_set", "id", "alike")
+    of_set = matches.agg(F.max("similarity").alias("similarity")).groupBy("spelling_set")
+    best = of_set.agg(
+        F.sum("alike").alias("candidates"),
         F.expr("min_by(id, struct(-similarity, id)) AS matched_id"),
         F.max("similarity").alias("similarity"),
     )
-    return lost.select("track_id").distinct().join(best, "track_id", "left").fillna({"candidates": 0})
+    matched = join_in_lanes(_spelling_sets(titled, "track_id", "title"), best, ["spelling_set"], ["track_id"])
+    tracks = lost.select("track_id").distinct()
+    return tracks.join(matched.drop("spelling_set"), "track_id", "left").fillna({"candidates": 0})
+
+
+def _spelling_sets(spellings: DataFrame, track: str, title: str) -> DataFrame:
+    """Each track with its ``spelling_set``, a 128-bit hash of all its distinct pairs of title and artist."""
+    hashed = spellings.select(track, row_fingerprint([title, "artist"]).alias("hash"))
+    halves = (F.bit_xor(f"hash.{half}").alias(half) for half in ("high", "low"))
+    return hashed.groupBy(track).agg(F.struct(*halves).alias("spelling_set"))
+
+
+def _one_per_spelling_set(spellings: DataFrame, track: str, title: str) -> DataFrame:
+    """The spellings of the least track of each ``spelling_set``, with the number of tracks that are ``alike``."""
+    sets = _spelling_sets(spellings, track, title).groupBy("spelling_set")
+    least = sets.agg(F.min(track).alias(track), F.count("*").alias("alike"))
+    return join_in_lanes(spellings, least, [track], [title, "artist"])

@@ -3,6 +3,8 @@
 import datetime
 import math
 
+from pyspark.sql import functions as F
+
 from chartreach import Cohort
 from chartreach.analyses import consumption, credits, inference, longevity, positions, revisions
 from chartreach.plans.artists import store_artist_tables
@@ -127,3 +129,15 @@ def test_a_lost_track_matches_the_nearest_title_of_its_artists(spark):
     charts += [chart_row("Untitled", title=None, artist="Ann, Bo")]
     matches = credits.match_lost_tracks(table(spark, "charts", charts), table(spark, "features", catalogue))
     assert_same_rows(tuples(matches), [("Lost", 3, "Near", 5 / 6), ("Untitled", 0, None, None)])
+
+
+def test_many_releases_of_one_title_are_counted_without_being_paired(spark):
+    def numbered(rows, column):
+        copies = rows.withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(100_000))))
+        return copies.withColumn(column, F.concat(column, F.col("number").cast("string"))).drop("number")
+
+    catalogue = table(spark, "features", [feature_row("Known", name="Intro", artists="['Someone']")])
+    charts = table(spark, "charts", [chart_row("Lost", title="Outro")])
+    matches = credits.match_lost_tracks(numbered(charts, "url"), numbered(catalogue, "id"))
+    outcomes = matches.groupBy("candidates", "matched_id", "similarity").count()
+    assert_same_rows(tuples(outcomes), [(100_000, "Known1", 0.6, 100_000)])
