@@ -26,11 +26,11 @@ from chartreach.llm.workers import create_file, new_folder, open_file
 from chartreach.sources.filesystem import list_files, require_input
 
 RECORDS = "header string, block binary"
+GZIP_MAGIC = b"\x1f\x8b"
 BATCH_BYTES = 4 * 1024 * 1024
 # Anything longer is taken for damage rather than for a header.
 MAX_HEADER_BYTES = 1024 * 1024
 
-_GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _FOLDING = re.compile(r"\r?\n[ \t]+")
 _FIELD = re.compile(r"^([^\s:]+):(.*)$", re.MULTILINE)
@@ -120,7 +120,7 @@ def read_archive(spark: SparkSession, path: str, skip_damage: bool = False) -> D
         with open_file(unquote(uri)) as file:
             stream = io.BufferedReader(file, BATCH_BYTES)
             try:
-                yield from parse_records(gzip.open(stream) if stream.peek(2).startswith(_GZIP_MAGIC) else stream)
+                yield from parse_records(gzip.open(stream) if stream.peek(2).startswith(GZIP_MAGIC) else stream)
             except (DamagedArchive, EOFError, gzip.BadGzipFile, zlib.error) as damage:
                 if not skip_damage:
                     raise DamagedArchive(f"{uri}: {damage}") from damage

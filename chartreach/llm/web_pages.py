@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import codecs
 import re
 import zlib
 from dataclasses import dataclass, field
 from html import unescape
 
-from chartreach.llm.warc import parse_fields
+from chartreach.llm.warc import GZIP_MAGIC, parse_fields
 
 # A body that inflates beyond this counts as undecodable, so a compression bomb cannot exhaust a task's memory.
 MAX_BODY_BYTES = 256 * 1024 * 1024
@@ -16,6 +17,23 @@ _END_OF_HEADER = re.compile(rb"\r?\n\r?\n|\Z")
 _STATUS = re.compile(r"HTTP/\S+ +([0-9]{3})")
 _CHUNK = re.compile(rb"(?:\r?\n)?([0-9A-Fa-f]+)(?:[; \t][^\n]*)?\r?\n")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
+_BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8", codecs.BOM_UTF16_LE: "utf-16-le", codecs.BOM_UTF16_BE: "utf-16-be"}
+# The encodings that browsers read as a wider one (WHATWG Encoding Standard), by Python's names.
+_WIDER_ENCODINGS = {
+    "ascii": "cp1252",
+    "iso8859-1": "cp1252",
+    "iso8859-9": "cp1254",
+    "tis-620": "cp874",
+    "gb2312": "gb18030",
+    "gbk": "gb18030",
+    "euc_kr": "cp949",
+    "shift_jis": "cp932",
+}
+# Python's codecs that decode to text, though they are no character sets.
+_NO_CHARSETS = ("punycode", "raw-unicode-escape", "unicode-escape")
+_PACKED_BYTES_AT_ONCE = 16 * 1024
+# Eight significant digits already lie beyond the last code point.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 # Markup that isn't closed runs to the end of the page, so no match is ever given up and tried again.
 _MARKUP = re.compile(
     r"""<(?:
@@ -56,25 +74,23 @@ class Response:
         return next((value.lower() for key, value in self.fields if key.lower() == name), "")
 
     def text(self) -> str | None:
-        """The body with chunking and compression undone, in its declared encoding or else UTF-8.
+        """The body with chunking and compression undone, as far as it was stored.
 
         Bytes that the encoding lacks become U+FFFD. None if the compression is unknown or broken.
         """
         body = _join_chunks(self.payload) if "chunked" in self.value("transfer-encoding") else self.payload
-        if self.value("content-encoding") not in ("", "identity"):
-            inflater = zlib.decompressobj(32 + zlib.MAX_WBITS)
-            try:
-                body = inflater.decompress(body, MAX_BODY_BYTES)
-            except zlib.error:
-                return None
-            if inflater.unconsumed_tail:
-                return None
-        declared = _CHARSET.search(self.value("content-type").encode()) or _CHARSET.search(body, 0, 1024)
-        try:
-            text = body.decode(declared[1].decode() if declared else "utf-8", "replace")
-        except (LookupError, UnicodeError):
-            text = body.decode(errors="replace")
-        return text.removeprefix("\ufeff")
+        if (compression := self.value("content-encoding")) not in ("", "identity"):
+            body = _inflate(body, compression)
+        return None if body is None else body.decode(self._encoding(body), "replace").removeprefix("\ufeff")
+
+    def _encoding(self, body: bytes) -> str:
+        """As in a browser: a byte order mark decides, or else the header, the page's own declaration, or UTF-8."""
+        marked = next((name for mark, name in _BYTE_ORDER_MARKS.items() if body.startswith(mark)), None)
+        if stated := marked or _declared_encoding(self.value("content-type").encode()):
+            return stated
+        own = _declared_encoding(body[:1024])
+        # A page whose declaration can be read as ASCII is in neither UTF-16 nor UTF-32, whatever it says.
+        return own if own and not own.startswith("utf-") else "utf-8"
 
 
 @dataclass
@@ -111,11 +127,46 @@ class Page:
 
 
 def _attributes(written: str) -> dict[str, str]:
-    return {name.lower(): unescape("".join(values)) for name, *values in _ATTRIBUTE.findall(written)}
+    return {name.lower(): _unescape("".join(values)) for name, *values in _ATTRIBUTE.findall(written)}
 
 
 def _plain(text: str) -> str:
-    return " ".join(unescape(text).split())
+    return " ".join(_unescape(text).split())
+
+
+def _unescape(text: str) -> str:
+    """Python refuses to read a number of thousands of digits, so long character references are shortened first."""
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
+def _declared_encoding(text: bytes) -> str | None:
+    if (declared := _CHARSET.search(text)) is None:
+        return None
+    try:
+        name = codecs.lookup(declared[1].decode()).name
+        b"a".decode(name, "replace")
+    except (LookupError, UnicodeError):
+        return None
+    return None if name in _NO_CHARSETS else _WIDER_ENCODINGS.get(name, name)
+
+
+def _inflate(packed: bytes, compression: str) -> bytes | None:
+    """A gzip body can have several members, and some servers send "deflate" without the zlib header."""
+    start = int.from_bytes(packed[:2], "big")
+    has_header = packed.startswith(GZIP_MAGIC) or (start % 31 == 0 and start >> 8 & 0xF == zlib.DEFLATED)
+    window_bits = -zlib.MAX_WBITS if compression == "deflate" and not has_header else 32 + zlib.MAX_WBITS
+    inflater, body, position = zlib.decompressobj(window_bits), bytearray(), 0
+    while not inflater.eof and (part := packed[position : position + _PACKED_BYTES_AT_ONCE]):
+        try:
+            body += inflater.decompress(part)
+        except zlib.error:
+            return None
+        if len(body) > MAX_BODY_BYTES:
+            return None
+        position += len(part) - len(inflater.unused_data)
+        if inflater.eof and packed.startswith(GZIP_MAGIC, position):
+            inflater = zlib.decompressobj(window_bits)
+    return bytes(body)
 
 
 def _join_chunks(payload: bytes) -> bytes:

@@ -72,6 +72,12 @@ def test_both_records_refer_to_the_response_and_keep_its_headers_and_digests():
         (["Content-Type: text/html; charset=ISO-8859-1"], b"<p>caf\xe9", "café"),
         (["Content-Type: text/html"], '<meta charset="koi8-r">да'.encode("koi8-r"), "да"),
         (["Content-Type: text/html; charset=nonsense"], b"\xef\xbb\xbfa\xffb", "a�b"),
+        (["Content-Type: text/html; charset=latin1"], b"\x93quoted\x94", "“quoted”"),
+        (["Content-Type: text/html; charset=latin1"], "<p>marké".encode("utf-16"), "marké"),
+        (["Content-Type: text/html"], "<meta charset=utf-16>déjà".encode(), "déjà"),
+        (["Content-Type: text/html; charset=hex"], '<meta charset="koi8-r">да'.encode("koi8-r"), "да"),
+        (["Content-Type: text/plain; charset=unicode_escape"], rb"a\tb", r"a\tb"),
+        (["Content-Type: text/plain; charset=punycode"], b"a-z9z9", "a-z9z9"),
         (["content-type: TEXT/plain"], b"<kept>  as is\n", "<kept>  as is\n"),
         (["Content-Type: text/html", "Content-Encoding: gzip"], gzip.compress(b"<p>packed"), "packed"),
         (["Content-Type: text/html", "Transfer-Encoding: chunked"], b"4\r\n<p>c\r\n2;x\r\nut\r\n0\r\n\r\n", "cut"),
@@ -89,6 +95,29 @@ def test_bodies_are_decoded_as_declared_or_get_metadata_only(monkeypatch, http,
     assert [record.block.decode() for record in converted] == ([] if text is None else [text])
 
 
+@pytest.mark.parametrize("at_once", [1, 7, 16 * 1024])
+@pytest.mark.parametrize(
+    ("compression", "packed"),
+    [
+        ("gzip", gzip.compress(b"one ") + gzip.compress(b"") + gzip.compress(b"two")),
+        ("gzip", gzip.compress(b"one two") + b"\r\n"),
+        ("gzip", gzip.compress(b"one two")[:-8]),
+        ("deflate", zlib.compress(b"one two")),
+        ("deflate", zlib.compress(b"one two")[2:-4]),
+    ],
+    ids=["members", "trailing bytes", "cut off", "zlib", "bare"],
+)
+def test_a_compressed_body_is_read_to_its_end(monkeypatch, at_once, compression, packed):
+    monkeypatch.setattr(web_pages, "_PACKED_BYTES_AT_ONCE", at_once)
+    _, conversion = derivatives(response(packed, ["Content-Type: text/plain", f"Content-Encoding: {compression}"]))
+    assert conversion.block == b"one two"
+
+
+def test_character_references_of_any_length_are_read():
+    page = Page.parse(f"<a href='&#{'0' * 5000}66;'>&#{'0' * 5000}65; &#{'1' * 5000}; &#x{'f' * 5000};")
+    assert (page.text, page.links[0]["url"]) == ("A \ufffd \ufffd", "B")
+
+
 @pytest.mark.parametrize("opening", ["<!--", "<script>", "<a ", '<a b="', "<a b= ", "</", "<", "&"])
 def test_endless_broken_markup_takes_linear_time(opening):
     started = time.process_time()
