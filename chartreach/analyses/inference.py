@@ -177,7 +177,7 @@ def stream_regression_by_region(cohort: Cohort, min_rows: int = MIN_REGION_ROWS,
     played = stays.where(F.col("region").isNotNull() & (F.col("cnt") > 0))
 
     pairs = list(combinations_with_replacement([*STREAM_PREDICTORS, "target"], 2))
-    regions = pool_moments(played, ["region"], "cnt", pairs, "track_id", {"tracks": F.count("*")})
+    regions = pool_moments(played, ["region"], "cnt", pairs, {"tracks": F.count("*")})
     large_enough = regions.where((F.col("cnt") >= min_rows) & (F.col("tracks") >= min_tracks))
     coefficients = (F.col("fit")[name].alias(f"coef_{short}") for name, short in STREAM_PREDICTORS.items())
     fitted = least_squares(large_enough, list(STREAM_PREDICTORS), "target")

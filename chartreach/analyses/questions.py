@@ -70,7 +70,7 @@ def stay_aggregates() -> tuple[dict[str, Column], dict[str, Column], dict[str, C
 def regional_moments(stays: DataFrame, totals: Sequence[str] = ("cnt",)) -> DataFrame:
     """Pool the ``stay_aggregates`` by region, and add up the columns named in ``totals``."""
     pairs = [("streams", "streams"), *((other, name) for name in STREAM_PREDICTORS for other in ("streams", name))]
-    return pool_moments(stays, ["region"], "measured", pairs, "track_id", {name: F.sum(name) for name in totals})
+    return pool_moments(stays, ["region"], "measured", pairs, {name: F.sum(name) for name in totals})
 
 
 def stream_correlations() -> list[Column]:

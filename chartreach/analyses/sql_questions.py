@@ -39,17 +39,23 @@ class SqlQuestions:
 
     def longevity(self, table: str) -> str:
         """Question 1. Where dates are text, a span has no days unless its least and greatest are real dates."""
-        first, last = (sql.date(end) if self.dates_are_text else end for end in ("first_date", "last_date"))
         return f"""
             WITH stays AS (
                 SELECT region, min(chart_date) AS first_date, max(chart_date) AS last_date, count(*) AS entries
                 FROM {table} GROUP BY {", ".join(self.span_keys)}
             )
+            {self.longevity_of_stays("stays")}
+        """
+
+    def longevity_of_stays(self, stays: str) -> str:
+        """Question 1 from a table of each stay's ``region``, ``first_date``, ``last_date`` and ``entries``."""
+        first, last = (sql.date(end) if self.dates_are_text else end for end in ("first_date", "last_date"))
+        return f"""
             SELECT region,
                    avg(datediff({last}, {first})) AS avg_chart_days,
                    avg(entries) AS avg_chart_entries,
                    count(*) AS track_count
-            FROM stays WHERE entries >= {MIN_SPAN_ENTRIES}
+            FROM {stays} WHERE entries >= {MIN_SPAN_ENTRIES}
             GROUP BY region ORDER BY avg_chart_days DESC, region
         """
 

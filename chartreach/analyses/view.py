@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from chartreach.analyses.entries import ROW_SPREAD, filter_origin, filter_year, with_values
 from chartreach.functions import sql
@@ -24,19 +24,18 @@ from chartreach.study import DEFAULT_STUDY, Study
 VIEW_COLUMNS = (*CHART_COLUMNS, "track_id", *STREAM_PREDICTORS)
 
 
-def analysis_view(
-    charts: DataFrame, features: DataFrame, study: Study = DEFAULT_STUDY, only: Column | None = None
-) -> DataFrame:
-    """The view's rows, for tables that are not in a catalog.
+def origin_urls(charts: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Each ``url`` that charted in the origin market in the year, with its ``track_id``."""
+    return with_values(filter_origin(charts, study).select("url").where("url IS NOT NULL").distinct(), "track_id")
 
-    ``only`` picks raw chart rows at their scan, and has no bearing on who is in the cohort.
-    """
-    urls = with_values(filter_origin(charts, study).select("url").distinct(), "track_id")
+
+def analysis_view(charts: DataFrame, features: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """The view's rows, for tables that are not in a catalog."""
+    urls = origin_urls(charts, study)
     audio = (parse_decimal(name).alias(name) for name in STREAM_PREDICTORS)
     catalogue = features.withColumnRenamed("id", "track_id")
     described = join_in_lanes(catalogue, urls, ["track_id"], list(STREAM_PREDICTORS)).select("url", "track_id", *audio)
-    wanted = filter_year(charts if only is None else charts.where(only), study)
-    rows = join_lookup(wanted, described, ["url"], spread_by=ROW_SPREAD)
+    rows = join_lookup(filter_year(charts, study), described, ["url"], spread_by=ROW_SPREAD)
     return rows.withColumns({"chart_rank": parse_rank(), "streams": parse_streams()}).select(*VIEW_COLUMNS)
 
 

@@ -1,8 +1,9 @@
 """Means and covariances of groups, from the means and covariances of their parts.
 
 Spark's covariance aggregates take no weights, and plain sums of products lose all precision on large
-values that differ little. Values are therefore measured from their group's least, which also makes the
-variance of a constant column exactly 0.
+values that differ little. But with weights w and the weighted mean m of x, the terms w (x - m) add up to 0.
+So the weighted covariance of x and y is (cov(w x, y) - m cov(w, y)) / mean(w), in which the built-in aggregate
+centres y as it goes. The variance of a constant column is exactly 0.
 """
 
 from __future__ import annotations
@@ -14,8 +15,6 @@ from pyspark.sql import functions as F
 
 from chartreach.functions import sql
 from chartreach.functions.sql import identifier
-from chartreach.operators.joins import join_in_lanes
-from chartreach.sources.scratch import materialize
 
 
 def covariance_name(x: str, y: str) -> str:
@@ -31,44 +30,31 @@ def moments(pairs: Sequence[tuple[str, str]]) -> dict[str, Column]:
 
 
 def pool_moments(
-    parts: DataFrame,
-    keys: Sequence[str],
-    weight: str,
-    pairs: Sequence[tuple[str, str]],
-    spread_by: str,
-    totals: Mapping[str, Column],
+    parts: DataFrame, keys: Sequence[str], weight: str, pairs: Sequence[tuple[str, str]], totals: Mapping[str, Column]
 ) -> DataFrame:
     """Per group: the summed ``weight``, each paired column's mean, each pair's covariance, and ``totals``.
 
     A part stands for ``weight`` rows and holds their means. Covariances that a part lacks count as 0.
-    The parts are stored and read twice: for each group's least values, and for one hash aggregate. They meet
-    those values in lanes, by ``spread_by``, so no task sees all the parts of a large group.
+    It is one hash aggregate, so the parts are read once and no task sees all those of a large group.
     """
-    parts, rows = materialize(parts, "parts"), identifier(weight)
-    columns = {name: identifier(name) for pair in pairs for name in pair}
-    least = {name: identifier(f"_least_{name}") for name in columns}
-    excess = {name: identifier(f"_excess_{name}") for name in columns}
-
-    def mean(value: str) -> str:
-        return f"try_divide(sum({rows} * ({value})), sum({rows}))"
+    rows = identifier(weight)
+    share = f"if({rows} > 0, double({rows}), NULL)"
+    values = {name: f"if({rows} > 0, double({identifier(name)}), NULL)" for pair in pairs for name in pair}
 
     def covariance(x: str, y: str) -> str:
-        name = covariance_name(x, y)
+        name, mean = covariance_name(x, y), sql.weighted_mean(values[x], share)
         within = f"coalesce({identifier(name)}, 0D)" if name in parts.columns else "0D"
-        products = mean(f"{within} + {excess[x]} * {excess[y]}")
-        return f"{products} - {mean(excess[x])} * {mean(excess[y])} AS {identifier(name)}"
-
-    # As a struct, a null key matches itself.
-    keyed = parts.withColumn("_group", F.struct(*keys))
-    minimums = (F.expr(f"min(if({rows} > 0, {columns[name]}, NULL)) AS {least[name]}") for name in columns)
-    with_least = join_in_lanes(keyed, keyed.groupBy("_group").agg(*minimums), ["_group"], [spread_by])
-    shifted = with_least.selectExpr("*", *(f"{columns[name]} - {least[name]} AS {excess[name]}" for name in columns))
+        centred = f"covar_pop({share} * {values[x]}, {values[y]}) - {mean} * covar_pop({share}, {values[y]})"
+        between = f"if({sql.varies(values[x])} AND {sql.varies(values[y])}, ({centred}) / avg({share}), 0D)"
+        between = f"greatest({between}, 0D)" if x == y else between
+        return f"sum({share} * {within}) / sum({share}) + {between} AS {identifier(name)}"
+
     aggregates = [
         f"sum({rows}) AS {rows}",
-        *(f"min({least[name]}) + {mean(excess[name])} AS {columns[name]}" for name in columns),
+        *(f"{sql.weighted_mean(value, share)} AS {identifier(name)}" for name, value in values.items()),
         *(covariance(x, y) for x, y in pairs),
     ]
-    return shifted.groupBy(*keys).agg(*map(F.expr, aggregates), *(total.alias(name) for name, total in totals.items()))
+    return parts.groupBy(*keys).agg(*map(F.expr, aggregates), *(total.alias(name) for name, total in totals.items()))
 
 
 def pooled_correlation(x: str, y: str) -> Column:

@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from chartreach.analyses import inference, questions
+from chartreach.analyses import inference, questions, view_questions
 from chartreach.analyses.quality import reconcile_results
 from chartreach.analyses.sql_questions import ON_JOINED_TABLE, ON_VIEW
 from chartreach.analyses.view import analysis_view
 from chartreach.parallelism import run_together
 from chartreach.plans import answers
 from chartreach.queries import inputs
-from chartreach.sources.catalog import sql_over
 
 
 def chart_longevity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,23 +42,22 @@ def analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_longevity_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 1 on the view, where a retitled track stays one span."""
-    return sql_over(_view_rows(spark, data_dir), ON_VIEW.longevity)
+    return view_questions.chart_longevity(*inputs.charts_and_features(spark, data_dir))
 
 
 def feature_profile_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 2 on the view, where tracks with incomplete audio values still count."""
-    return sql_over(_view_rows(spark, data_dir), ON_VIEW.profile)
+    return view_questions.feature_profile(*inputs.charts_and_features(spark, data_dir))
 
 
 def stream_correlation_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 3 on the view, counting only the rows that have streams."""
-    return sql_over(_view_rows(spark, data_dir), ON_VIEW.correlation)
+    return view_questions.stream_correlation(*inputs.charts_and_features(spark, data_dir))
 
 
 def stream_concentration_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 4 on the view: the 30 most uneven tracks by population deviation."""
-    measured = analysis_view(*inputs.charts_and_features(spark, data_dir), only=F.col("streams").isNotNull())
-    return sql_over(measured, ON_VIEW.concentration)
+    return view_questions.stream_concentration(*inputs.charts_and_features(spark, data_dir))
 
 
 def catalog_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +71,7 @@ def path_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the answers from the joined table with those from the view, number by number."""
     sides = [
         lambda: answers.store_asked_columns(inputs.cohort(spark, data_dir).joined_table()),
-        lambda: answers.store_asked_columns(_view_rows(spark, data_dir)),
+        lambda: answers.store_asked_columns(analysis_view(*inputs.charts_and_features(spark, data_dir))),
     ]
     joined, view = run_together(spark, sides)
     return reconcile_results(answers.long_form(ON_JOINED_TABLE.answer(joined)), answers.long_form(ON_VIEW.answer(view)))
@@ -123,7 +120,3 @@ def stream_spearman_correlation(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_regression_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each audio value's effect on a region's streams, with the others held equal."""
     return inference.stream_regression_by_region(inputs.cohort(spark, data_dir))
-
-
-def _view_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis_view(*inputs.charts_and_features(spark, data_dir))

@@ -90,7 +90,7 @@ def test_pooled_moments_keep_their_precision_on_large_values_that_differ_little(
     rows = small_table(shuffling_spark, parts, "key string, part int, weight long, x double, y double")
     rows = rows.withColumns({"y": F.col("y") + 1e9, "flat": F.lit(0.1)})
     pairs = list(combinations_with_replacement(["x", "y", "flat"], 2))
-    pooled = pool_moments(rows, ["key"], "weight", pairs, "part", {"parts": F.count("*")})
+    pooled = pool_moments(rows, ["key"], "weight", pairs, {"parts": F.count("*")})
 
     x, y = (np.repeat([part[place] for part in parts], [part[2] for part in parts]) for place in (3, 4))
     measures = covariance_name("y", "y"), pooled_correlation("x", "y"), pooled_correlation("x", "flat")
@@ -105,7 +105,7 @@ def test_least_squares_recovers_a_plane_and_declines_a_fit_that_is_not_unique(ei
     rows += [("dependent", a, 7 - 3 * a, b) for a, b in points]
     rows += [("flat predictor", 0.3, b, a) for a, b in points] + [("flat target", a, b, 0.3) for a, b in points]
     parts = small_table(either_mode, rows, "key string, a double, b double, y double").withColumn("n", F.lit(1))
-    moments = pool_moments(parts, ["key"], "n", list(combinations_with_replacement("aby", 2)), "b", {})
+    moments = pool_moments(parts, ["key"], "n", list(combinations_with_replacement("aby", 2)), {})
     fits = dict(tuples(linear.least_squares(moments, ["a", "b"], "y").select("key", "fit")))
     assert list(fits.pop("plane")) == pytest.approx([3, 2, -0.5, 1])
     assert fits == dict.fromkeys(["dependent", "flat predictor", "flat target"])

@@ -1,11 +1,13 @@
 """The study's rules on a few made-up rows, with answers worked out by hand."""
 
 from dataclasses import replace
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from chartreach import Cohort, Study
-from chartreach.analyses import questions, reports
+from chartreach.analyses import questions, reports, view_questions
 from chartreach.analyses.cohort import prepare_counts
 from chartreach.analyses.sql_questions import ON_JOINED_TABLE, ON_VIEW
 from chartreach.analyses.view import analysis_view
@@ -48,6 +50,16 @@ def from_joined_table(cohort):
     return ON_JOINED_TABLE.answer(cohort.joined_table())
 
 
+def from_url_totals(cohort):
+    asked = view_questions.chart_longevity, view_questions.feature_profile, view_questions.stream_correlation
+    answers = (question(cohort.charts, cohort.features) for question in (*asked, view_questions.stream_concentration))
+    return dict(zip(ANSWER_LAYOUTS, answers))
+
+
+def from_view_rows(cohort):
+    return ON_VIEW.answer(analysis_view(cohort.charts, cohort.features))
+
+
 both_ways = pytest.mark.parametrize("answer", [from_raw_inputs, from_joined_table])
 
 
@@ -76,14 +88,41 @@ def test_a_cohort_can_be_fixed_in_advance(spark, answer):
     assert tuples(answer(replace(cohort_of(spark), members=members))["q2"]) == [("Japan", 0.5, 0.5, 0.5, 1)]
 
 
-def test_the_view_goes_by_whole_url_and_keeps_incomplete_tracks(spark):
-    cohort = cohort_of(spark)
-    answers = ON_VIEW.answer(analysis_view(cohort.charts, cohort.features))
+@pytest.mark.parametrize("answer", [from_url_totals, from_view_rows])
+def test_the_view_goes_by_whole_url_and_keeps_incomplete_tracks(spark, answer):
+    answers = answer(cohort_of(spark))
     assert tuples(answers["q1"]) == [("South Korea", 10.0, 2.0, 1), ("Japan", 4.0, 2.0, 1)]
     assert ("KOREA", 0.5, 0.5, 0.5, 1) in tuples(answers["q2"])
     assert_same_rows(tuples(answers["q4"]), [("A1", "Song A1", 5, 30.0, 200**0.5, 200**0.5 / 30)])
 
 
+def test_url_totals_weigh_link_forms_odd_dates_and_partly_filled_copies_as_the_view_does(either_mode):
+    links, regions = ["A1", "A1?x=1", "B2", "C3"], ["Korea", "B", "C", "D", "E", None]
+    days = ["2021-03-01", "2021-03-09", "2021-03-05 00:00:00", "2021-04-02", "2021-02-01"]
+    charts = [
+        chart_row(link, day, region, title="Song", streams=str(number**2 % 977))
+        for number, (link, region, day) in enumerate([*product(links, regions, days)] * 4)
+    ]
+    charts += [chart_row("B2", "2021/03/05", "B"), chart_row("C3", "2021-00-00", "C"), chart_row("B2?y", region="D")]
+    features = [feature_row("A1", energy=None), feature_row("A1", tempo="90", valence="n/a"), feature_row("A1")]
+    features += [feature_row("B2", energy="0.9", tempo="120"), feature_row("C3", danceability=None, valence="0.1")]
+    cohort = cohort_of(either_mode, charts, features)
+    for got, wanted in zip(from_url_totals(cohort).values(), map(tuples, from_view_rows(cohort).values())):
+        assert wanted
+        assert_same_rows(tuples(got), wanted)
+
+
+def test_url_totals_never_pair_the_rows_of_a_hot_track_with_its_copies(shuffling_spark):
+    def repeated(rows):
+        return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(100_000)))).drop("copy")
+
+    cohort = cohort_of(shuffling_spark, [chart_row(region=region) for region in ("Korea", "B", "C", "D", "E")])
+    answers = from_url_totals(Cohort(repeated(cohort.charts), repeated(cohort.features)))
+    assert tuple(answers["q1"].first()) == ("B", 0.0, 1e10, 1)
+    assert answers["q2"].first()["cnt"] == answers["q3"].first()["cnt"] == 10**10
+    assert tuples(answers["q4"]) == [("A1", "Song A1", 5, 100.0, 0.0, 0.0)]
+
+
 @both_ways
 def test_a_repeated_catalogue_id_multiplies_rows(spark, answer):
     answers = answer(cohort_of(spark, features=[feature_row("A1"), feature_row("A1", tempo="1.5")]))

@@ -18,6 +18,8 @@ from tests.helpers import assert_same_rows, chart_row, plan_of, session_with, ta
 
 QUESTIONS = ["chart_longevity", "feature_profile", "stream_correlation", "stream_concentration"]
 SINGLE_SCAN = [
+    "chart_longevity_sql",
+    "feature_profile_sql",
     "feature_profile",
     "stream_correlation",
     "chart_survival",
@@ -76,8 +78,8 @@ def test_the_cohort_is_found_in_the_same_scan_and_each_link_is_matched_once(spar
     assert (len(chart_scans(plan)), plan.count("regexp_extract(url")) == (1, 1)
 
 
-@pytest.mark.parametrize("name", ["stream_concentration", "stream_concentration_sql"])
-def test_question_four_skips_rows_without_streams_at_the_scan_but_not_in_the_cohort(spark, messy_dir, name):
+@pytest.mark.parametrize("name", ["stream_concentration", "stream_concentration_sql", "stream_correlation_sql"])
+def test_questions_on_streams_skip_rows_without_them_at_the_scan_but_not_in_the_cohort(spark, messy_dir, name):
     scans = chart_scans(all_plans(available_queries()[name], spark, messy_dir))
     assert sorted("IsNotNull(streams)" in scan for scan in scans) == [False, True]
 
