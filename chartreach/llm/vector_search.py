@@ -11,7 +11,7 @@ component, has no ``vec_id``, or differs in length from the most usual one. Othe
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,14 +26,16 @@ from chartreach.llm.sampling import bounded_sample
 from chartreach.operators.ranking import top_k_per_group
 from chartreach.sources.scratch import materialize
 
-PARTITIONS = 64
-SAMPLE_SIZE = 8192
+FEWEST_PARTITIONS = 64
+SAMPLE_SIZE = 32_768
 # One task compares a block of queries with a block of one partition, so a crowded partition is no larger a task.
 BLOCK_ROWS = 16_384
-# The router needs about this many sampled vectors to learn a partition.
-SAMPLE_PER_PARTITION = 32
+# The router needs the first of these numbers of sampled vectors to learn a partition, and is given up to the second.
+LEAST_SAMPLE_PER_PARTITION = 32
+MOST_SAMPLE_PER_PARTITION = 128
 
 _PRODUCTS_AT_ONCE = 1 << 20
+_ROUTED_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -44,19 +46,26 @@ class VectorIndex:
     sizes: Mapping[int, int]
     router: Router
     dimensions: int
+    repeats_ids: bool
 
     @classmethod
-    def build(cls, vectors: DataFrame, partitions: int = PARTITIONS, sample_size: int = SAMPLE_SIZE) -> VectorIndex:
-        """Learn up to ``partitions`` partitions from at most ``sample_size`` vectors, and index all of them."""
+    def build(cls, vectors: DataFrame, partitions: int | None = None, sample_size: int = SAMPLE_SIZE) -> VectorIndex:
+        """Learn up to ``partitions`` partitions from at most ``sample_size`` vectors, and index all of them.
+
+        By default there is a partition for each block of rows, as far as the sample can teach so many.
+        """
         usable = _usable(vectors)
         lengths = usable.groupBy(F.size("embedding").alias("length")).count()
         dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         usable = usable.where(F.size("embedding") == dimensions)
 
-        sample = _matrix(bounded_sample(usable.select("embedding"), sample_size, count)["embedding"], dimensions)
-        router = Router.fit(sample, max(1, min(partitions, len(sample) // SAMPLE_PER_PARTITION)))
-        rows = materialize(usable.withColumn("partition", _home(router, dimensions)), "vectors")
-        return cls(rows, dict(rows.groupBy("partition").count().collect()), router, dimensions)
+        wanted = partitions or max(FEWEST_PARTITIONS, math.ceil(count / BLOCK_ROWS))
+        drawn = bounded_sample(usable.select("embedding"), min(sample_size, MOST_SAMPLE_PER_PARTITION * wanted), count)
+        sample = _matrix(drawn["embedding"], dimensions)
+        router = Router.fit(sample, max(1, min(wanted, len(sample) // LEAST_SAMPLE_PER_PARTITION)))
+        home = _from_vectors(lambda some: pa.array(router.rank(some, 1).ravel()), "long", dimensions)
+        rows = materialize(usable.withColumn("partition", home), "vectors")
+        return cls(rows, dict(rows.groupBy("partition").count().collect()), router, dimensions, _repeats_ids(rows))
 
     def search(self, queries: DataFrame, k: int, probes: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
         """Each query's ``k`` best in its ``probes`` partitions: ``query_id``, ``rank``, ``vec_id`` and ``score``.
@@ -65,8 +74,8 @@ class VectorIndex:
         its own id. An id that several rows share is listed once, with its best score. A query whose partitions
         hold too few rows probes further ones.
         """
-        routed = self._queries(queries).withColumn("routes", self._routes(probes, k))
-        asked = materialize(routed, "queries").select("vec_id", "embedding", F.explode("routes").alias("partition"))
+        routed = materialize(self._queries(queries).withColumn("routes", self._routes(probes, k)), "queries")
+        asked = routed.select("vec_id", "embedding", F.explode("routes").alias("partition"))
         query_blocks = self._blocks(dict(asked.groupBy("partition").count().collect()), block_rows)
         row_blocks = self._blocks(self.sizes, block_rows)
         dimensions = self.dimensions
@@ -78,7 +87,7 @@ class VectorIndex:
         asking = _in_tiles(asked, "query_block", query_blocks, "row_block", row_blocks).groupBy(*tile)
         stored = _in_tiles(self.rows, "row_block", row_blocks, "query_block", query_blocks).groupBy(*tile)
         found = asking.cogroup(stored).applyInArrow(rerank, "query_id long, vec_id long, score double")
-        return _best(found, k).select("query_id", "rank", "vec_id", "score")
+        return _best(found, k, self.repeats_ids or _repeats_ids(routed)).select("query_id", "rank", "vec_id", "score")
 
     def recall_by_probes(self, queries: DataFrame, k: int, sample_size: int = 256) -> np.ndarray:
         """The recall with 1, 2, ... probes, from a brute-force search of all rows for ``sample_size`` queries."""
@@ -89,7 +98,8 @@ class VectorIndex:
             for batch in batches:
                 yield from _nearest(sample, pa.table(batch), k, dimensions).to_batches()
 
-        truth = _best(self.rows.mapInArrow(scan, "query_id long, vec_id long, score double, partition long"), k)
+        found = self.rows.mapInArrow(scan, "query_id long, vec_id long, score double, partition long")
+        truth = _best(found, k, self.repeats_ids or len(sample["vec_id"].unique()) < len(sample))
         routes = self.router.rank(_matrix(sample["embedding"], dimensions), self.router.partitions)
         places = dict(zip(sample["vec_id"].to_pylist(), np.argsort(routes, axis=1)))
         needed = [places[query][partition] for query, partition in truth.select("query_id", "partition").collect()]
@@ -101,16 +111,16 @@ class VectorIndex:
         return _usable(queries).where(F.size("embedding") == self.dimensions)
 
     def _routes(self, probes: int, k: int) -> Column:
-        router, dimensions = self.router, self.dimensions
+        router = self.router
         sizes = np.array([self.sizes.get(partition, 0) for partition in range(router.partitions)])
 
-        def routes(embeddings: pa.Array) -> pa.Array:
-            ranked = router.rank(_matrix(embeddings, dimensions), router.partitions)
+        def routes(vectors: np.ndarray) -> pa.Array:
+            ranked = router.rank(vectors, router.partitions)
             rows_before = np.cumsum(sizes[ranked], axis=1) - sizes[ranked]
             probed = (np.arange(router.partitions) < probes) | (rows_before <= k)
             return Ragged.from_lengths(ranked[probed], probed.sum(axis=1)).to_lists()
 
-        return F.arrow_udf(routes, "array<long>")("embedding")
+        return _from_vectors(routes, "array<long>", self.dimensions)
 
     def _blocks(self, counts: Mapping[int, int], block_rows: int) -> Column:
         blocks = [math.ceil(counts.get(partition, 1) / block_rows) for partition in range(self.router.partitions)]
@@ -122,7 +132,7 @@ def nearest_vectors(
     queries: DataFrame,
     k: int,
     recall: float = 0.95,
-    partitions: int = PARTITIONS,
+    partitions: int | None = None,
     sample_size: int = SAMPLE_SIZE,
 ) -> DataFrame:
     """Index ``vectors`` and search them with as many probes as ``recall`` needs. Empty tables give no rows."""
@@ -142,11 +152,14 @@ def _matrix(embeddings: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarr
     return np.asarray(pc.list_flatten(embeddings), np.float64).reshape(-1, dimensions)
 
 
-def _home(router: Router, dimensions: int) -> Column:
-    def home(embeddings: pa.Array) -> pa.Array:
-        return pa.array(router.rank(_matrix(embeddings, dimensions), 1).ravel())
+def _from_vectors(compute: Callable[[np.ndarray], pa.Array], result_type: str, dimensions: int) -> Column:
+    """A column computed from each ``embedding``, a few at a time, since each gets a score for every partition."""
+
+    def of_embeddings(embeddings: pa.Array) -> pa.Array:
+        parts = np.array_split(_matrix(embeddings, dimensions), 1 + len(embeddings) // _ROUTED_AT_ONCE)
+        return pa.concat_arrays([compute(part) for part in parts])
 
-    return F.arrow_udf(home, "long")("embedding")
+    return F.arrow_udf(of_embeddings, result_type)("embedding")
 
 
 def _in_tiles(side: DataFrame, own: str, own_blocks: Column, other: str, other_blocks: Column) -> DataFrame:
@@ -155,10 +168,16 @@ def _in_tiles(side: DataFrame, own: str, own_blocks: Column, other: str, other_b
     return placed.withColumn(other, F.explode(F.sequence(F.lit(0), other_blocks - 1)))
 
 
-def _best(found: DataFrame, k: int) -> DataFrame:
-    kept = (F.max_by(name, "score").alias(name) for name in found.columns if name not in ("query_id", "vec_id"))
-    once_each = found.groupBy("query_id", "vec_id").agg(*kept)
-    return top_k_per_group(once_each, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+def _repeats_ids(vectors: DataFrame) -> bool:
+    return vectors.selectExpr("count(DISTINCT vec_id) < count(*)").first()[0]
+
+
+def _best(found: DataFrame, k: int, repeats_ids: bool) -> DataFrame:
+    """Unless the finds of repeated ids have to meet first, each task passes on only its own ``k`` best for a query."""
+    if repeats_ids:
+        kept = (F.max_by(name, "score").alias(name) for name in found.columns if name not in ("query_id", "vec_id"))
+        found = found.groupBy("query_id", "vec_id").agg(*kept)
+    return top_k_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
 
 
 def _nearest(queries: pa.Table, rows: pa.Table, k: int, dimensions: int) -> pa.Table:

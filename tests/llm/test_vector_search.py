@@ -7,7 +7,7 @@ import pytest
 
 from chartreach.llm.routing import Router, balanced_partition, directions, neighbour_graph
 from chartreach.llm.vector_search import VectorIndex, nearest_vectors
-from tests.helpers import assert_same_rows, tuples
+from tests.helpers import assert_same_rows, plan_of, tuples
 from tests.llm.corpus import documents
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -79,3 +79,20 @@ def test_a_query_probes_on_until_it_has_enough_candidates(spark):
     table = documents(spark, enumerate(clustered(256).tolist()), VECTORS)
     found = VectorIndex.build(table).search(table.where("vec_id < 5"), k=100, probes=1)
     assert_same_rows(tuples(found.groupBy("query_id").count()), [(query_id, 100) for query_id in range(5)])
+
+
+def test_partitions_grow_with_the_table_as_far_as_the_sample_allows(spark, monkeypatch):
+    monkeypatch.setattr("chartreach.llm.vector_search.BLOCK_ROWS", 40)
+    table = documents(spark, enumerate(clustered(3000).tolist()), VECTORS)
+    for sample_size, partitions in ((3000, 75), (320, 10)):
+        index = VectorIndex.build(table, sample_size=sample_size)
+        assert (index.router.partitions, sum(index.sizes.values())) == (partitions, 3000)
+
+
+def test_finds_are_cut_before_their_shuffle_unless_a_query_is_repeated(spark):
+    rows = list(enumerate(clustered(130).tolist()))
+    table = documents(spark, rows, VECTORS)
+    index, queries = VectorIndex.build(table), table.where("vec_id < 3")
+    once, twice = (index.search(asked, k=5, probes=4) for asked in (queries, queries.union(queries)))
+    assert "Aggregate" not in plan_of(once) and "row_number(), 5, Partial" in plan_of(once)
+    assert sorted(tuples(once)) == sorted(tuples(twice)) == brute_force(rows[:3], rows, 5)
