@@ -21,6 +21,8 @@ from chartreach.llm.tokens import vocabulary_path
 from chartreach.session import build_session
 from chartreach.sources.scratch import materialize
 
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop null, short and repetitive texts, and those that are anomalous by the folder's ``labels``."""
@@ -42,7 +44,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return sequence_pieces(pack_sequences(docs, vocabulary_path(BYTE_VOCABULARY)))
 
 
-STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+STAGES: list[Stage] = [
     ("quality_rules", filter_by_quality),
     ("language_id", filter_by_language),
     ("near_duplicates", filter_near_duplicates),
@@ -52,8 +54,17 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is stored as Parquet and read back."""
+    return _apply(spark, sf_dir, STAGES)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sequences whose pieces ``run`` lists, with their token ids."""
+    return pack_sequences(_apply(spark, sf_dir, STAGES[:-1]), vocabulary_path(BYTE_VOCABULARY))
+
+
+def _apply(spark: SparkSession, sf_dir: str, stages: list[Stage]) -> DataFrame:
     docs = corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
 
@@ -61,9 +72,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def main() -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
     parser.add_argument("data", help="a folder that holds documents.parquet and labels.parquet")
-    parser.add_argument("output", help="a new Parquet folder for the places of the packed pieces")
+    parser.add_argument("output", help="a new Parquet folder for the packed sequences, with their token ids")
     args = parser.parse_args()
-    run(build_session(), args.data).write.parquet(args.output)
+    training_sequences(build_session(), args.data).write.parquet(args.output)
 
 
 if __name__ == "__main__":
