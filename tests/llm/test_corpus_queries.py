@@ -133,6 +133,16 @@ def test_the_pipeline_packs_the_first_of_each_group_of_good_documents(results, t
     assert packed <= firsts and len(packed) >= 0.995 * len(firsts)
 
 
+def test_the_training_sequences_hold_the_ids_of_the_pieces_that_the_pipeline_lists(spark, sample_dir, results, texts):
+    listed = results[corpus_pipeline.run]
+    sequences = records(corpus_pipeline.training_sequences(spark, sample_dir))
+    stored = {row["sequence_id"]: np.frombuffer(row["token_ids"], "<u4") for row in sequences}
+    assert sum(row["n_tokens"] for row in sequences) == sum(piece["length"] for piece in listed)
+    for doc_id, pieces in grouped(sorted(listed, key=lambda piece: piece["start"]), "doc_id").items():
+        ids = np.concatenate([stored[piece["sequence_id"]][piece["offset"] :][: piece["length"]] for piece in pieces])
+        assert ids.tolist() == [*library_ids(queries.BYTE_VOCABULARY, texts[doc_id]), 1]
+
+
 def test_each_stage_of_the_pipeline_drops_what_it_should_and_nothing_else(spark, tmp_path):
     # The junk and the copies are made up for the test.
     rng = random.Random(14)
