@@ -20,7 +20,7 @@ from chartreach.analyses.entries import (
 )
 from chartreach.functions.parsing import extract_track_id
 from chartreach.functions.statistics import sum_where
-from chartreach.operators.joins import join_in_lanes, join_lookup
+from chartreach.operators.joins import join_in_lanes, join_lookup, join_screened
 from chartreach.operators.ranking import first_per_group
 from chartreach.schemas import CHART_COLUMNS, FEATURE_COLUMNS, JOINED_COLUMNS, STYLE_VALUES
 from chartreach.sources.scratch import Measured, materialize, measure
@@ -151,7 +151,7 @@ def cohort_rows(charts: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
 def describe_tracks(tracks: Measured, features: DataFrame) -> Measured:
     """The complete, typed catalogue rows of the given ``track_id`` values."""
     identified = features.select(*FEATURE_COLUMNS).where(F.col("id").isNotNull())
-    theirs = join_lookup(identified, tracks.renamed(track_id="id"), ["id"], "left_semi", spread_by=STYLE_VALUES)
+    theirs = join_screened(identified, tracks.renamed(track_id="id"), ["id"], "left_semi", spread_by=STYLE_VALUES)
     return measure(complete_features(theirs), "described")
 
 
@@ -160,7 +160,7 @@ def join_features(charts: DataFrame, described: Measured, track_rows: DataFrame
 
     Pass ``count_track_rows`` if it is at hand, and a salted join need not read the charts to find the hot tracks.
     """
-    joined = join_lookup(typed_rows(charts), described, ["track_id"], spread_by=ROW_SPREAD, key_counts=track_rows)
+    joined = join_screened(typed_rows(charts), described, ["track_id"], spread_by=ROW_SPREAD, key_counts=track_rows)
     return joined.select(*JOINED_COLUMNS)
 
 

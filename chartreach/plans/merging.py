@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from chartreach.analyses.audio import is_complete
 from chartreach.analyses.entries import CHART_KEY, has_chart_key, with_values
 from chartreach.functions.dates import month_key
-from chartreach.operators.joins import join_lookup
+from chartreach.operators.joins import join_screened
 from chartreach.operators.ranking import first_per_group
 from chartreach.parallelism import run_together
 from chartreach.schemas import CHART_COLUMNS, FEATURE_COLUMNS, feed_schema, text_schema
 from chartreach.sources.filesystem import join_path
-from chartreach.sources.scratch import scratch_scope
+from chartreach.sources.scratch import measure, scratch_scope
 from chartreach.sources.stored import PARTITION, REWRITE_SHARE, KeyedTable, StoredTable
 
 UNDATED = "undated"
@@ -106,8 +106,8 @@ class CorrectedTable:
             return settled
         if partitions is not None:
             appended = appended.where(rules.partition().isin(*partitions))
-        keys = appended.select(*rules.key).distinct()
-        exported = join_lookup(settled.where(~from_feed), keys, rules.key, "left_anti", rules.columns)
+        keys = measure(appended.select(*rules.key).distinct(), "corrected")
+        exported = join_screened(settled.where(~from_feed), keys, rules.key, "left_anti", rules.columns)
         return exported.unionByName(rules.latest(settled.where(from_feed).unionByName(appended)))
 
     def changes_after(self, batch: int) -> DataFrame:

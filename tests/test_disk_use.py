@@ -1,10 +1,20 @@
 """Wide rows are neither shuffled nor sorted where a job can do without, and tasks don't grow with the input."""
 
+from datetime import UTC, datetime
+
 import pytest
 
+from chartreach.analyses.cohort import Cohort
 from chartreach.operators import joins
+from chartreach.plans.merging import CHART_RULES, CorrectedTable
 from chartreach.sources.scratch import measure
-from tests.helpers import assert_same_rows, tuples
+from tests.helpers import assert_same_rows, chart_row, feature_row, table, tuples
+
+
+def as_feed(spark, rows):
+    received_at = datetime(2022, 1, 1, tzinfo=UTC)
+    messages = ({**row, "update_id": number, "received_at": received_at} for number, row in enumerate(rows))
+    return table(spark, "chart_updates", messages)
 
 
 @pytest.fixture
@@ -23,3 +33,19 @@ def test_a_screened_join_is_exact_and_shuffles_little_more_than_its_matches(spar
     joined = joins.join_screened(rows, measure(lookup, "lookup"), ["key"], how)
     assert_same_rows(tuples(joined), tuples(rows.join(lookup, ["key"], how)))
     assert shuffled_rows[0].count() < 1_400
+
+
+def test_a_large_feed_leaves_uncorrected_rows_unshuffled(spark, shuffled_rows, tmp_path, monkeypatch):
+    monkeypatch.setattr("chartreach.plans.merging.REWRITE_SHARE", float("inf"))
+    charts = CorrectedTable(spark, str(tmp_path), CHART_RULES)
+    charts.load(table(spark, "charts", (chart_row(f"T{number}") for number in range(3_000))))
+    charts.merge(as_feed(spark, (chart_row(f"T{number}", streams="7") for number in range(200))))
+    assert dict(tuples(charts.read().groupBy("streams").count())) == {"7": 200, "100": 2_800}
+    assert shuffled_rows[0].count() < 400
+
+
+def test_a_large_cohort_leaves_the_rows_of_other_tracks_unshuffled(spark, shuffled_rows):
+    rows = (chart_row(f"T{number}", region="South Korea" if number < 300 else "Peru") for number in range(3_000))
+    features = table(spark, "features", (feature_row(f"T{number}") for number in range(3_000)))
+    assert Cohort(table(spark, "charts", rows), features).joined_table().count() == 300
+    assert [side.count() < 500 for side in shuffled_rows] == [True, True]
