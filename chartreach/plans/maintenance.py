@@ -17,7 +17,7 @@ from chartreach.analyses.cohort import cohort_keys, describe_tracks, join_featur
 from chartreach.analyses.entries import ROW_SPREAD, filter_year
 from chartreach.analyses.quality import pair_results
 from chartreach.analyses.sql_questions import ON_JOINED_TABLE
-from chartreach.operators.joins import join_lookup
+from chartreach.operators.joins import can_broadcast, join_lookup
 from chartreach.parallelism import run_together
 from chartreach.plans.answers import long_form, read_answers
 from chartreach.plans.layout import StudyFolder
@@ -117,15 +117,20 @@ class MaintainedStudy:
         if throughout.count:
             their_months = _track_months(self._year_rows()).join(throughout.rows, "track_id", "left_semi")
             touched = touched.union(their_months).distinct()
-        self._prepare_again(measure(touched, "touched"))
+        self._prepare_again(measure(touched, "touched"), members.union(newcomers.rows))
         if newcomers.count:
             self._members.append(newcomers.rows, self._members.last_batch() + 1)
             self._members.consolidate()
 
-    def _prepare_again(self, touched: Measured) -> None:
+    def _prepare_again(self, touched: Measured, members: DataFrame) -> None:
+        """Where too much is touched to broadcast, joining whole months again costs less than shuffling their rows."""
         months = [row["month"] for row in touched.rows.select("month").distinct().collect()]
         if not months:
             return
+        if not can_broadcast(touched):
+            described = describe_tracks(measure(members, "cohort"), self.store.features.read())
+            self.joined.replace_partitions(_by_month(join_features(self._year_rows(months), described)), months)
+            return
         tracks = measure(touched.rows.select("track_id").distinct(), "tracks")
         charts = self._year_rows(months).withColumn("month", month_partition("day"))
         theirs = join_lookup(charts, touched, _TRACK_MONTH, "left_semi", ROW_SPREAD)

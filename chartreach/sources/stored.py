@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from chartreach.operators.ranking import first_per_group
 from chartreach.sources.filesystem import InputError, Journal, OwnFolder, folder_bytes, join_path, list_names
+from chartreach.sources.partitioned import parquet_writer
 from chartreach.sources.tables import small_table
 
 PARTITION = "part"
@@ -162,11 +163,10 @@ class StoredTable:
         change = OwnFolder(self.spark, join_path(self.path, "data"), "change")
         if self._expire_after is not None:
             self._own_folders[change.name] = change
-        writer = rows.write.mode("append").option("maxRecordsPerFile", ROWS_PER_FILE)
+        writer = parquet_writer(rows, PARTITION) if PARTITION in rows.columns else rows.write
+        writer.mode("append").option("maxRecordsPerFile", ROWS_PER_FILE).parquet(change.path)
         if PARTITION not in rows.columns:
-            writer.parquet(change.path)
             return {APPENDED: [change.name]}
-        writer.partitionBy(PARTITION).parquet(change.path)
         return {name.partition("=")[2]: [f"{change.name}/{name}"] for name in self._partition_folders(change.name)}
 
     def _partition_folders(self, change: str) -> list[str]:

@@ -3,12 +3,16 @@
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from chartreach.analyses.cohort import Cohort
 from chartreach.operators import joins
+from chartreach.plans.maintenance import MaintainedStudy
 from chartreach.plans.merging import CHART_RULES, CorrectedTable
 from chartreach.sources.scratch import measure
-from tests.helpers import assert_same_rows, chart_row, feature_row, table, tuples
+from tests.helpers import assert_same_rows, chart_row, feature_row, plan_of, table, tuples
+
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def as_feed(spark, rows):
@@ -17,6 +21,19 @@ def as_feed(spark, rows):
     return table(spark, "chart_updates", messages)
 
 
+@pytest.fixture
+def partitioned_writes(monkeypatch):
+    """Of each write into folders by value: the plan of its rows, and how many values a task takes before it sorts."""
+    writes, partition_by = [], DataFrameWriter.partitionBy
+
+    def record(writer, *columns):
+        writes.append((plan_of(writer._df), int(writer._df.sparkSession.conf.get(OPEN_FILES))))
+        return partition_by(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", record)
+    return writes
+
+
 @pytest.fixture
 def shuffled_rows(monkeypatch):
     """The rows that go into each salted join, with a broadcast limit of 4,000 bytes."""
@@ -49,3 +66,24 @@ def test_a_large_cohort_leaves_the_rows_of_other_tracks_unshuffled(spark, shuffl
     features = table(spark, "features", (feature_row(f"T{number}") for number in range(3_000)))
     assert Cohort(table(spark, "charts", rows), features).joined_table().count() == 300
     assert [side.count() < 500 for side in shuffled_rows] == [True, True]
+
+
+def test_a_large_refresh_neither_shuffles_nor_sorts_joined_rows(
+    spark, shuffled_rows, partitioned_writes, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("chartreach.plans.merging.REWRITE_SHARE", float("inf"))
+    tracks = [f"T{number}" for number in range(200)]
+    features = table(spark, "features", map(feature_row, [*tracks, "Quiet", "Late", "Outside"]))
+    kept = [chart_row("Quiet"), chart_row("Quiet", "2021-05-01"), chart_row("Late", "2021-04-31", "Peru")]
+    kept.append(chart_row("Outside", region="Peru"))
+    corrected = [chart_row(track, streams="7") for track in [*tracks, "Late"]]
+    study = MaintainedStudy(spark, str(tmp_path))
+    study.store.load(table(spark, "charts", [*kept, *map(chart_row, tracks)]), features)
+    study.catch_up()
+    study.refresh(as_feed(spark, corrected), table(spark, "feature_updates", []))
+
+    assert not any({"region", "tempo"} <= set(side.columns) for side in shuffled_rows)
+    assert [open_files > 13 for _, open_files in partitioned_writes] == [True] * 4
+    assert spark.conf.get(OPEN_FILES, None) is None
+    expected = Cohort(table(spark, "charts", kept + corrected), features).joined_table()
+    assert_same_rows(tuples(study.read()), tuples(expected))
