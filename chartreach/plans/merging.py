@@ -21,6 +21,7 @@ from chartreach.operators.ranking import first_per_group
 from chartreach.parallelism import run_together
 from chartreach.schemas import CHART_COLUMNS, FEATURE_COLUMNS, feed_schema, text_schema
 from chartreach.sources.filesystem import join_path
+from chartreach.sources.partitioned import few_values_per_task
 from chartreach.sources.scratch import measure, scratch_scope
 from chartreach.sources.stored import PARTITION, REWRITE_SHARE, KeyedTable, StoredTable
 
@@ -86,7 +87,7 @@ class CorrectedTable:
         no_message = ("bigint(NULL) AS update_id", "timestamp(NULL) AS received_at", f"bigint(NULL) AS {_BATCH}")
         exported = rows.select(*self._rules.columns, *map(F.expr, no_message))
         self._quarantine.clear(feed_schema(text_schema(self._rules.columns)))
-        self._overwrite(self._rules.add_key(exported))
+        self._overwrite(self._rules.add_key(self._arranged(exported)))
 
     def merge(self, updates: DataFrame) -> None:
         """Let each key's latest message replace all of the key's rows, and set the rejected messages aside."""
@@ -125,8 +126,11 @@ class CorrectedTable:
         self.stored.consolidate(reduce=rules.latest)
         if self.stored.appended_share() >= REWRITE_SHARE:
             with scratch_scope():
-                self._overwrite(self.keyed_rows())
+                self._overwrite(self._arranged(self.keyed_rows()))
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """A row is stored under the month that its date text starts with, or as undated, so no date is parsed here."""
+        return few_values_per_task(rows, month_key("chart_date")) if self._rules.by_month else rows
 
     def _overwrite(self, keyed: DataFrame) -> None:
-        placed = keyed.withColumn(PARTITION, self._rules.partition())
-        self.stored.overwrite(placed.hint("rebalance", PARTITION) if self._rules.by_month else placed)
+        self.stored.overwrite(keyed.withColumn(PARTITION, self._rules.partition()))

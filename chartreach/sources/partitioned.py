@@ -7,8 +7,10 @@ Here it keeps a file open for each value instead. A task that meets more values
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from chartreach.functions.sql import identifier
 
@@ -16,6 +18,11 @@ OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 # An open Parquet file holds a row group in memory, so these two bound what a task buffers.
 OPEN_PARQUET_FILES = 26
 ROW_GROUP_BYTES = 16 * 1024 * 1024
+# Sorting starts with the last file that may be opened, and one more is left for rows that belong nowhere else.
+VALUES_PER_SCAN = OPEN_PARQUET_FILES - 2
+MAX_SCANS = 10
+# A value with fewer rows is shuffled into one file, rather than leave a tiny one in every task.
+FEWEST_UNSHUFFLED = 10_000
 
 
 def partitioned_writer(rows: DataFrame, column: str, open_files: int) -> DataFrameWriter:
@@ -34,3 +41,17 @@ def partitioned_writer(rows: DataFrame, column: str, open_files: int) -> DataFra
 
 def parquet_writer(rows: DataFrame, column: str) -> DataFrameWriter:
     return partitioned_writer(rows, column, OPEN_PARQUET_FILES).option("parquet.block.size", ROW_GROUP_BYTES)
+
+
+def few_values_per_task(rows: DataFrame, text: Column) -> DataFrame:
+    """The same rows, arranged for ``parquet_writer`` where ``text`` has more values than it keeps files open.
+
+    The rows must be repeatable, since they are scanned once for each group of frequent values. The rows of
+    all other values are shuffled.
+    """
+    keyed, value = rows.withColumn("_value", F.coalesce(text, F.lit(""))), F.col("_value")
+    counts = keyed.groupBy(value).count().where(F.col("count") >= FEWEST_UNSHUFFLED)
+    frequent = sorted(name for name, _ in counts.orderBy(F.desc("count"), value).take(MAX_SCANS * VALUES_PER_SCAN))
+    groups = (frequent[first : first + VALUES_PER_SCAN] for first in range(0, len(frequent), VALUES_PER_SCAN))
+    others = keyed.where(~value.isin(frequent)).hint("rebalance", "_value")
+    return reduce(DataFrame.union, (keyed.where(value.isin(group)) for group in groups), others).drop("_value")

@@ -87,3 +87,18 @@ def test_a_large_refresh_neither_shuffles_nor_sorts_joined_rows(
     assert spark.conf.get(OPEN_FILES, None) is None
     expected = Cohort(table(spark, "charts", kept + corrected), features).joined_table()
     assert_same_rows(tuples(study.read()), tuples(expected))
+
+
+def test_loading_the_store_shuffles_only_the_rows_of_rare_months(spark, partitioned_writes, tmp_path, monkeypatch):
+    monkeypatch.setattr("chartreach.sources.partitioned.FEWEST_UNSHUFFLED", 2)
+    days = [f"{year}-{month:02d}-01" for year in (2019, 2020, 2021) for month in range(1, 13)]
+    rows = table(spark, "charts", (chart_row(day=day) for day in [*days, *days, "1999-01-01", "2021-02-30", None]))
+    rows.coalesce(1).write.parquet(str(tmp_path / "export"))
+    charts = CorrectedTable(spark, str(tmp_path / "store"), CHART_RULES)
+    charts.load(spark.read.parquet(str(tmp_path / "export")))
+
+    ((plan, _),) = partitioned_writes
+    tree = plan.partition("\n\n")[0]
+    assert (tree.count("Scan parquet"), tree.count("Exchange")) == (3, 1)
+    assert_same_rows(tuples(charts.read().drop("update_id")), tuples(rows))
+    assert [charts.keyed_rows([month]).count() for month in ("1999-01", "2021-02", "undated")] == [1, 2, 2]
