@@ -9,6 +9,7 @@ from chartreach.analyses.cohort import Cohort
 from chartreach.operators import joins
 from chartreach.plans.maintenance import MaintainedStudy
 from chartreach.plans.merging import CHART_RULES, CorrectedTable
+from chartreach.plans.validation import validate_raw_tables
 from chartreach.sources.scratch import measure
 from tests.helpers import assert_same_rows, chart_row, feature_row, plan_of, table, tuples
 
@@ -21,6 +22,14 @@ def as_feed(spark, rows):
     return table(spark, "chart_updates", messages)
 
 
+@pytest.fixture
+def raw_paths(spark, tmp_path):
+    tables = {"charts": [chart_row(), chart_row(), chart_row(day="2021-04-01")], "features": [feature_row()]}
+    for name, rows in tables.items():
+        table(spark, name, rows).write.parquet(str(tmp_path / f"{name}.parquet"))
+    return [str(tmp_path / f"{name}.parquet") for name in tables]
+
+
 @pytest.fixture
 def partitioned_writes(monkeypatch):
     """Of each write into folders by value: the plan of its rows, and how many values a task takes before it sorts."""
@@ -102,3 +111,9 @@ def test_loading_the_store_shuffles_only_the_rows_of_rare_months(spark, partitio
     assert (tree.count("Scan parquet"), tree.count("Exchange")) == (3, 1)
     assert_same_rows(tuples(charts.read().drop("update_id")), tuples(rows))
     assert [charts.keyed_rows([month]).count() for month in ("1999-01", "2021-02", "undated")] == [1, 2, 2]
+
+
+def test_validation_parts_rows_by_verdict_without_sorting_them(spark, raw_paths, partitioned_writes, tmp_path):
+    counts = validate_raw_tables(spark, *raw_paths, str(tmp_path / "checked"))
+    assert tuples(counts.where("failed_rows > 0")) == [("charts", "repeated_row", 1, 3)]
+    assert [open_files > 2 for _, open_files in partitioned_writes] == [True, True]
