@@ -147,7 +147,8 @@ def _define_stages(
 ) -> dict[str, _Stage]:
     def split() -> None:
         # The archive mirrors the export, so a month that the export no longer has must not linger.
-        split_by_month(read_input(spark, charts, CHARTS), folder.monthly_charts, keep_other_months=False)
+        # It is most of what a study stores, and its files are read whole anyway, so gzip costs no parallelism.
+        split_by_month(read_input(spark, charts, CHARTS), folder.monthly_charts, keep_other_months=False, gzip=True)
 
     def store_features() -> None:
         export_csv(read_input(spark, features, FEATURES), folder.features_csv)

@@ -10,8 +10,13 @@ from chartreach.functions.parsing import parse_loose_date
 from chartreach.operators.projection import compute_once
 from chartreach.schemas import CHART_COLUMNS, text_schema
 from chartreach.sources.delimited import CSV_OPTIONS, RECORDS_PER_FILE, scan_csv
+from chartreach.sources.partitioned import partitioned_writer
 
 MONTH = "ym"
+# An open CSV file costs only a small buffer, so a task may keep one for each month of thirty years.
+OPEN_MONTHS = 360
+
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 def clean_dates(charts: DataFrame) -> DataFrame:
@@ -21,20 +26,19 @@ def clean_dates(charts: DataFrame) -> DataFrame:
     return readable.select(*CHART_COLUMNS, month_key("chart_date").alias(MONTH))
 
 
-def split_by_month(charts: DataFrame, path: str, keep_other_months: bool = True) -> None:
+def split_by_month(charts: DataFrame, path: str, keep_other_months: bool = True, gzip: bool = False) -> None:
     """Store an export under its months, replacing each month it covers as a whole.
 
     Spark stages the new months and swaps them in when all are written, so after a stop it is enough to
-    load the same export again. Rebalancing gives a small month one file and spreads a large one over as
-    many tasks as it needs.
+    load the same export again. Each task writes its rows straight into its own files of their months, since a
+    shuffle or a sort would put nearly as much on disk again as the archive does.
     """
     (
-        clean_dates(charts)
-        .hint("rebalance", MONTH)
-        .write.mode("overwrite")
+        partitioned_writer(clean_dates(charts), MONTH, OPEN_MONTHS)
+        .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if keep_other_months else "static")
         .options(**CSV_OPTIONS, maxRecordsPerFile=RECORDS_PER_FILE)
-        .partitionBy(MONTH)
+        .options(**(_FAST_GZIP if gzip else {}))
         .csv(path)
     )
 

@@ -1,5 +1,6 @@
 """Wide rows are neither shuffled nor sorted where a job can do without, and tasks don't grow with the input."""
 
+import gzip
 from datetime import UTC, datetime
 
 import pytest
@@ -7,9 +8,12 @@ from pyspark.sql import DataFrameWriter
 
 from chartreach.analyses.cohort import Cohort
 from chartreach.operators import joins
+from chartreach.plans.full_run import StudyRun
 from chartreach.plans.maintenance import MaintainedStudy
 from chartreach.plans.merging import CHART_RULES, CorrectedTable
 from chartreach.plans.validation import validate_raw_tables
+from chartreach.schemas import CHART_COLUMNS
+from chartreach.sources.monthly import read_months
 from chartreach.sources.scratch import measure
 from tests.helpers import assert_same_rows, chart_row, feature_row, plan_of, table, tuples
 
@@ -117,3 +121,14 @@ def test_validation_parts_rows_by_verdict_without_sorting_them(spark, raw_paths,
     counts = validate_raw_tables(spark, *raw_paths, str(tmp_path / "checked"))
     assert tuples(counts.where("failed_rows > 0")) == [("charts", "repeated_row", 1, 3)]
     assert [open_files > 2 for _, open_files in partitioned_writes] == [True, True]
+
+
+def test_a_study_archives_its_export_compressed_and_unshuffled(spark, raw_paths, partitioned_writes, tmp_path):
+    run = StudyRun(spark, *raw_paths, str(tmp_path / "study"))
+    run.run("split")
+    ((plan, _),) = partitioned_writes
+    assert "Exchange" not in plan
+    texts = (gzip.decompress(path.read_bytes()).decode() for path in (tmp_path / "study").rglob("part-*"))
+    assert {text.partition("\n")[0] for text in texts} == {",".join(CHART_COLUMNS)}
+    stored = read_months(spark, run.folder.monthly_charts).drop("ym")
+    assert_same_rows(tuples(stored), tuples(spark.read.parquet(raw_paths[0])))
