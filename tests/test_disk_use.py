@@ -13,9 +13,9 @@ from chartreach.plans.maintenance import MaintainedStudy
 from chartreach.plans.merging import CHART_RULES, CorrectedTable
 from chartreach.plans.validation import validate_raw_tables
 from chartreach.schemas import CHART_COLUMNS
-from chartreach.sources.monthly import read_months
+from chartreach.sources.monthly import read_months, split_by_month
 from chartreach.sources.scratch import measure
-from tests.helpers import assert_same_rows, chart_row, feature_row, plan_of, table, tuples
+from tests.helpers import assert_same_rows, chart_row, feature_row, files_in, plan_of, table, tuples
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -132,3 +132,13 @@ def test_a_study_archives_its_export_compressed_and_unshuffled(spark, raw_paths,
     assert {text.partition("\n")[0] for text in texts} == {",".join(CHART_COLUMNS)}
     stored = read_months(spark, run.folder.monthly_charts).drop("ym")
     assert_same_rows(tuples(stored), tuples(spark.read.parquet(raw_paths[0])))
+
+
+def test_a_second_export_replaces_all_files_of_its_months_without_a_shuffle(spark, partitioned_writes, tmp_path):
+    split_by_month(table(spark, "charts", [chart_row(), chart_row(day="2021-04-01")] * 20), str(tmp_path))
+    april = files_in(tmp_path / "ym=2021-04")
+    split_by_month(table(spark, "charts", [chart_row(), chart_row(day="2021-05-01")]), str(tmp_path))
+    assert ["Exchange" in plan for plan, _ in partitioned_writes] == [False, False]
+    counts = read_months(spark, str(tmp_path)).groupBy("ym").count()
+    assert dict(tuples(counts)) == {"2021-03": 1, "2021-04": 20, "2021-05": 1}
+    assert files_in(tmp_path / "ym=2021-04") == april
