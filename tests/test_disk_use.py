@@ -142,3 +142,16 @@ def test_a_second_export_replaces_all_files_of_its_months_without_a_shuffle(spar
     counts = read_months(spark, str(tmp_path)).groupBy("ym").count()
     assert dict(tuples(counts)) == {"2021-03": 1, "2021-04": 20, "2021-05": 1}
     assert files_in(tmp_path / "ym=2021-04") == april
+
+
+@pytest.mark.parametrize("open_months", [3, 13])
+def test_mixed_months_are_split_unshuffled_however_few_files_may_be_open(
+    spark, partitioned_writes, tmp_path, monkeypatch, open_months
+):
+    monkeypatch.setattr("chartreach.sources.monthly.OPEN_MONTHS", open_months)
+    monkeypatch.setattr("chartreach.sources.monthly.RECORDS_PER_FILE", 4)
+    rows = table(spark, "charts", (chart_row(f"T{number}", f"2021-{number % 12 + 1:02d}-01") for number in range(120)))
+    split_by_month(rows.coalesce(1), str(tmp_path))
+    assert [("Exchange" in plan, open_files) for plan, open_files in partitioned_writes] == [(False, open_months)]
+    assert len(files_in(tmp_path)) == 12 * 3
+    assert_same_rows(tuples(read_months(spark, str(tmp_path))), tuples(rows.selectExpr("left(chart_date, 7)", "*")))
