@@ -21,11 +21,14 @@ from chartreach.functions.dates import day_bits, days_of_bits
 from chartreach.functions.parsing import extract_track_id, parse_date, parse_decimal, parse_rank, parse_streams
 from chartreach.functions.statistics import sum_where
 from chartreach.operators.duplicates import mark_copies, mark_repeated_keys, possible_repeats
+from chartreach.parallelism import block_count
 from chartreach.schemas import AUDIO_VALUES, CHART_COLUMNS
 from chartreach.study import DEFAULT_STUDY, Study
 
 # The key of one number in a published result.
 MEASURE_KEY = ("result", "region", "track_id", "title", "measure")
+# The chart rows that one task of the trend audit holds, on average.
+AUDITED_PER_TASK = 500_000
 
 
 def chart_rules() -> dict[str, Column]:
@@ -153,11 +156,17 @@ def chart_calendar_gaps(charts: DataFrame) -> DataFrame:
 
 
 def trend_label_audit(charts: DataFrame) -> DataFrame:
-    """Per region, how often each of the publisher's trend labels meets each move that the ranks show."""
-    series = ["track_id", "region", "chart"]
+    """Per region, how often each of the publisher's trend labels meets each move that the ranks show.
+
+    Nearly every row is a group of its own, so rows are dealt to tasks of a fixed size before they are grouped.
+    Copies of a row are counted per input split, which keeps any number of them from meeting in one task.
+    """
+    series, tasks = ["track_id", "region", "chart"], block_count(charts.sparkSession, charts.count(), AUDITED_PER_TASK)
     entries = chart_entries(charts.where(F.col("chart").isNotNull()), "rank").where(F.col("rank") >= 1)
-    labels = entries.groupBy(*series, F.unix_date("day").alias("day_number"), "trend")
-    labels = labels.agg(F.min("rank").alias("rank"), F.count("*").alias("rows"))
+    entries = entries.withColumns({"day_number": F.unix_date("day"), "split": F.spark_partition_id()})
+    label = [*series, "day_number", "trend", "split"]
+    labels = entries.select(*label, "rank").repartition(tasks, *label).groupBy(*label)
+    labels = labels.agg(F.min("rank").alias("rank"), F.count("*").alias("rows")).repartition(tasks, *series)
 
     by_day = Window.partitionBy(*series).orderBy("day_number")
     places = labels.withColumns(

@@ -1,12 +1,14 @@
 """Wide rows are neither shuffled nor sorted where a job can do without, and tasks don't grow with the input."""
 
 import gzip
+import re
 from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from chartreach.analyses.cohort import Cohort
+from chartreach.analyses.quality import trend_label_audit
 from chartreach.operators import joins
 from chartreach.plans.full_run import StudyRun
 from chartreach.plans.maintenance import MaintainedStudy
@@ -155,3 +157,12 @@ def test_mixed_months_are_split_unshuffled_however_few_files_may_be_open(
     assert [("Exchange" in plan, open_files) for plan, open_files in partitioned_writes] == [(False, open_months)]
     assert len(files_in(tmp_path)) == 12 * 3
     assert_same_rows(tuples(read_months(spark, str(tmp_path))), tuples(rows.selectExpr("left(chart_date, 7)", "*")))
+
+
+def test_the_trend_audit_takes_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr("chartreach.analyses.quality.AUDITED_PER_TASK", 3)
+    rows = [chart_row(chart_rank="5"), chart_row(day="2021-03-02"), chart_row(day="2021-03-02", chart_rank="9")]
+    for copies in (2, 20):
+        audit = trend_label_audit(table(spark, "charts", rows * copies))
+        assert re.findall(r"hashpartitioning\(track_id.*, (\d+)\)", plan_of(audit)) == [str(copies)] * 2
+        assert dict(tuples(audit.select("move", "row_count"))) == {"NEW": copies, "UP": 2 * copies}
