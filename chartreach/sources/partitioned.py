@@ -25,8 +25,8 @@ MAX_SCANS = 10
 FEWEST_UNSHUFFLED = 10_000
 
 
-def partitioned_writer(rows: DataFrame, column: str, open_files: int) -> DataFrameWriter:
-    """Only a session can allow open files, so the write gets its own and the caller's stays as it is."""
+def with_open_files(rows: DataFrame, open_files: int) -> DataFrame:
+    """Only a session can allow open files, so the rows get their own and the caller's stays as it is."""
     spark, name = rows.sparkSession, f"chartreach_{uuid.uuid4().hex}"
     session = spark.newSession()
     for setting, value in spark.conf.getAll.items() - session.conf.getAll.items():
@@ -34,11 +34,15 @@ def partitioned_writer(rows: DataFrame, column: str, open_files: int) -> DataFra
     session.conf.set(OPEN_FILES_SETTING, open_files)
     rows.createGlobalTempView(name)
     try:
-        return session.table(identifier(spark.conf.get("spark.sql.globalTempDatabase"), name)).write.partitionBy(column)
+        return session.table(identifier(spark.conf.get("spark.sql.globalTempDatabase"), name))
     finally:
         spark.catalog.dropGlobalTempView(name)
 
 
+def partitioned_writer(rows: DataFrame, column: str, open_files: int) -> DataFrameWriter:
+    return with_open_files(rows, open_files).write.partitionBy(column)
+
+
 def parquet_writer(rows: DataFrame, column: str) -> DataFrameWriter:
     return partitioned_writer(rows, column, OPEN_PARQUET_FILES).option("parquet.block.size", ROW_GROUP_BYTES)
 

@@ -18,7 +18,8 @@ from chartreach.operators.duplicates import drop_redelivered
 from chartreach.schemas import CHART_COLUMNS
 from chartreach.sources.delimited import CSV_OPTIONS, RECORDS_PER_FILE
 from chartreach.sources.filesystem import join_path
-from chartreach.sources.monthly import MONTH, clean_dates, read_months
+from chartreach.sources.monthly import MONTH, OPEN_MONTHS, clean_dates, read_months
+from chartreach.sources.partitioned import with_open_files
 from chartreach.sources.scratch import materialize, scratch_scope
 from chartreach.sources.stored import KeyedTable
 from chartreach.sources.tables import small_table
@@ -29,10 +30,12 @@ class MonthSplit(StreamJob):
     """Files each row under its month as it arrives.
 
     Spark's file sink logs the files of each finished batch, and readers of the folder see only those.
+    As in ``split_by_month``, tasks write their own files of each month, without a shuffle or a sort. For that the
+    query runs in a copy of the session, so watch it through what ``start`` returns rather than ``spark.streams``.
     """
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        writer = clean_dates(stream).hint("rebalance", MONTH).writeStream.format("csv").partitionBy(MONTH)
+        writer = with_open_files(clean_dates(stream), OPEN_MONTHS).writeStream.format("csv").partitionBy(MONTH)
         return {"months": writer.options(**CSV_OPTIONS, maxRecordsPerFile=RECORDS_PER_FILE, path=self.archive)}
 
     @property

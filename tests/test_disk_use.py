@@ -3,9 +3,11 @@
 import gzip
 import re
 from datetime import UTC, datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming import DataStreamWriter
 
 from chartreach.analyses.cohort import Cohort
 from chartreach.analyses.quality import trend_label_audit
@@ -17,7 +19,8 @@ from chartreach.plans.validation import validate_raw_tables
 from chartreach.schemas import CHART_COLUMNS
 from chartreach.sources.monthly import read_months, split_by_month
 from chartreach.sources.scratch import measure
-from tests.helpers import assert_same_rows, chart_row, feature_row, files_in, plan_of, table, tuples
+from chartreach.streaming.charts import MonthSplit
+from tests.helpers import assert_same_rows, chart_row, feature_row, files_in, plan_of, session_with, table, tuples
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -166,3 +169,17 @@ def test_the_trend_audit_takes_more_tasks_for_more_rows(spark, monkeypatch):
         audit = trend_label_audit(table(spark, "charts", rows * copies))
         assert re.findall(r"hashpartitioning\(track_id.*, (\d+)\)", plan_of(audit)) == [str(copies)] * 2
         assert dict(tuples(audit.select("move", "row_count"))) == {"NEW": copies, "UP": 2 * copies}
+
+
+def test_arriving_rows_are_filed_under_their_months_without_a_shuffle_or_sort(spark, raw_paths, tmp_path, capsys):
+    session = session_with(spark, {})
+    settings, job = session.conf.getAll, MonthSplit(session, str(tmp_path / "job"))
+    with patch.object(DataStreamWriter, "start", autospec=True, side_effect=DataStreamWriter.start) as start:
+        (query,) = job.start(raw_paths[0])
+    query.awaitTermination()
+    assert int(start.call_args.args[0]._df.sparkSession.conf.get(OPEN_FILES)) > 2
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "Exchange" not in plan
+    assert dict(tuples(job.result().select("ym", "row_count"))) == {"2021-03": 2, "2021-04": 1}
+    assert session.conf.getAll == settings
