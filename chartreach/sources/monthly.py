@@ -15,6 +15,8 @@ from chartreach.sources.partitioned import partitioned_writer
 MONTH = "ym"
 # An open CSV file costs only a small buffer, so a task may keep one for each month of thirty years.
 OPEN_MONTHS = 360
+# The largest export that is gathered by month before it is written, which shuffles about 120 MB.
+MAX_GATHERED_ROWS = 1_000_000
 
 _FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
@@ -30,11 +32,15 @@ def split_by_month(charts: DataFrame, path: str, keep_other_months: bool = True,
     """Store an export under its months, replacing each month it covers as a whole.
 
     Spark stages the new months and swaps them in when all are written, so after a stop it is enough to
-    load the same export again. Each task writes its rows straight into its own files of their months, since a
-    shuffle or a sort would put nearly as much on disk again as the archive does.
+    load the same export again. A small export is rebalanced, which gives a small month one file. Of a large one,
+    each task writes its rows straight into its own files of their months, since a shuffle or a sort would put
+    nearly as much on disk again as the archive does.
     """
+    rows = clean_dates(charts)
+    if charts.count() <= MAX_GATHERED_ROWS:
+        rows = rows.hint("rebalance", MONTH)
     (
-        partitioned_writer(clean_dates(charts), MONTH, OPEN_MONTHS)
+        partitioned_writer(rows, MONTH, OPEN_MONTHS)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if keep_other_months else "static")
         .options(**CSV_OPTIONS, maxRecordsPerFile=RECORDS_PER_FILE)

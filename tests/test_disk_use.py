@@ -39,6 +39,12 @@ def raw_paths(spark, tmp_path):
     return [str(tmp_path / f"{name}.parquet") for name in tables]
 
 
+@pytest.fixture
+def large_exports(monkeypatch):
+    """Every export is split as a large one is."""
+    monkeypatch.setattr("chartreach.sources.monthly.MAX_GATHERED_ROWS", 0)
+
+
 @pytest.fixture
 def partitioned_writes(monkeypatch):
     """Of each write into folders by value: the plan of its rows, and how many values a task takes before it sorts."""
@@ -128,6 +134,7 @@ def test_validation_parts_rows_by_verdict_without_sorting_them(spark, raw_paths,
     assert [open_files > 2 for _, open_files in partitioned_writes] == [True, True]
 
 
+@pytest.mark.usefixtures("large_exports")
 def test_a_study_archives_its_export_compressed_and_unshuffled(spark, raw_paths, partitioned_writes, tmp_path):
     run = StudyRun(spark, *raw_paths, str(tmp_path / "study"))
     run.run("split")
@@ -139,6 +146,7 @@ def test_a_study_archives_its_export_compressed_and_unshuffled(spark, raw_paths,
     assert_same_rows(tuples(stored), tuples(spark.read.parquet(raw_paths[0])))
 
 
+@pytest.mark.usefixtures("large_exports")
 def test_a_second_export_replaces_all_files_of_its_months_without_a_shuffle(spark, partitioned_writes, tmp_path):
     split_by_month(table(spark, "charts", [chart_row(), chart_row(day="2021-04-01")] * 20), str(tmp_path))
     april = files_in(tmp_path / "ym=2021-04")
@@ -150,6 +158,7 @@ def test_a_second_export_replaces_all_files_of_its_months_without_a_shuffle(spar
 
 
 @pytest.mark.parametrize("open_months", [3, 13])
+@pytest.mark.usefixtures("large_exports")
 def test_mixed_months_are_split_unshuffled_however_few_files_may_be_open(
     spark, partitioned_writes, tmp_path, monkeypatch, open_months
 ):
