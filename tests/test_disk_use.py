@@ -16,10 +16,12 @@ from chartreach.plans.full_run import StudyRun
 from chartreach.plans.maintenance import MaintainedStudy
 from chartreach.plans.merging import CHART_RULES, CorrectedTable
 from chartreach.plans.validation import validate_raw_tables
+from chartreach.queries.ingest import resplit_reexported_months
 from chartreach.schemas import CHART_COLUMNS
 from chartreach.sources.monthly import read_months, split_by_month
 from chartreach.sources.scratch import measure
 from chartreach.streaming.charts import MonthSplit
+from tests.datasets import write_tables
 from tests.helpers import assert_same_rows, chart_row, feature_row, files_in, plan_of, session_with, table, tuples
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -157,6 +159,41 @@ def test_a_second_export_replaces_all_files_of_its_months_without_a_shuffle(spar
     assert files_in(tmp_path / "ym=2021-04") == april
 
 
+@pytest.mark.usefixtures("large_exports")
+def test_two_large_exports_are_archived_in_a_fraction_of_their_text(spark, tmp_path, monkeypatch):
+    archive = tmp_path / "archive"
+    monkeypatch.setattr("chartreach.queries.ingest.scratch_folder", lambda *_: str(archive))
+    first = [chart_row(f"T{number}", day) for day in ("2021-03-01", "2021-04-01") for number in range(500)]
+    second = [chart_row(f"T{number}", day) for day in ("2021-04-02", "2021-05-01") for number in range(300)]
+    totals = resplit_reexported_months(spark, write_tables(tmp_path, {"charts": first, "charts_reexport": second}))
+
+    expected = [("2021-03", 500, 500, 50_000), ("2021-04", 300, 300, 30_000), ("2021-05", 300, 300, 30_000)]
+    assert_same_rows(tuples(totals), expected)
+    text_bytes = sum(len(",".join(row.values())) for row in first[:500] + second)
+    assert 0 < sum(path.stat().st_size for path in archive.rglob("part-*")) < text_bytes / 3
+
+
+def test_plain_and_compressed_months_replace_each_other_and_are_read_together(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("chartreach.sources.monthly.MAX_GATHERED_ROWS", 4)
+    # The awkward titles are made up for the test.
+    titles = [' Say "Hi", 🌙 ', "two\r\nlines\n", "back\\slash\r", None]
+
+    def load(*days, **options):
+        rows = table(spark, "charts", (chart_row(day=day, title=title) for day in days for title in titles))
+        split_by_month(rows, str(tmp_path), **options)
+        return sorted({(path.parent.name, path.suffix) for path in tmp_path.rglob("part-*")})
+
+    def assert_stored(*days):
+        stored = read_months(spark, str(tmp_path)).select("chart_date", "title")
+        assert_same_rows(tuples(stored), [(day, title) for day in days for title in titles])
+
+    assert load("2021-03-01", "2021-04-01", gzip=False) == [("ym=2021-03", ".csv"), ("ym=2021-04", ".csv")]
+    assert load("2021-03-02", "2021-04-02") == [("ym=2021-03", ".gz"), ("ym=2021-04", ".gz")]
+    assert_stored("2021-03-02", "2021-04-02")
+    assert load("2021-04-03") == [("ym=2021-03", ".gz"), ("ym=2021-04", ".csv")]
+    assert_stored("2021-03-02", "2021-04-03")
+
+
 @pytest.mark.parametrize("open_months", [3, 13])
 @pytest.mark.usefixtures("large_exports")
 def test_mixed_months_are_split_unshuffled_however_few_files_may_be_open(
